@@ -1,0 +1,28 @@
+"""Which zones share at least one point."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roofatlas.functions import segments
+from roofatlas.operators.box_join import overlapping_pairs
+from roofatlas.operators.shapes import shape_edges, usable_shapes
+from roofatlas.operators.spatial_join import ZoneIndex
+
+
+def neighbouring_zones(zones: DataFrame, index: ZoneIndex) -> DataFrame:
+    """``gid`` and ``neighbour``, both ways round, for zones that meet; a corner is enough.
+
+    Two zones meet if their borders touch, or else if a ring of one starts inside the other. `index` must hold
+    all of `zones` under their ``gid``, and may hold more.
+    """
+    zones = usable_shapes(zones.select("gid", "geom"))
+    edges = shape_edges(zones, "gid").selectExpr("*", *segments.box("edge"))
+    touching = overlapping_pairs(edges).where(f"a.gid != b.gid AND {segments.touch('a.edge', 'b.edge')}")
+
+    rings = zones.selectExpr("gid AS neighbour", "explode(flatten(geom.coordinates)) AS ring")
+    starts = rings.selectExpr("neighbour", "ring[0][0] AS longitude", "ring[0][1] AS latitude")
+    enclosing = index.join_points(starts).where("gid != neighbour").join(zones, "gid", "left_semi")
+
+    pairs = touching.selectExpr("a.gid AS gid", "b.gid AS neighbour").union(enclosing.select("gid", "neighbour"))
+    both_ways = F.array(F.struct("gid", "neighbour"), F.expr("struct(neighbour AS gid, gid AS neighbour)"))
+    return pairs.select(F.inline(both_ways)).distinct()
