@@ -18,6 +18,7 @@ GEOMETRY_TYPE = "struct<type: string, coordinates: array<array<array<array<doubl
 BOX_COLUMNS = ("west", "south", "east", "north")
 USABLE_STATUSES = ("point", "ok")
 
+COORDINATES = ArrayType(ArrayType(ArrayType(ArrayType(DoubleType()))))
 _ENDS = [StructField(name, DoubleType()) for name in ("x1", "y1", "x2", "y2")]
 EDGE_LIST = ArrayType(StructType([StructField("polygon", IntegerType()), *_ENDS]))
 _INSPECTION = StructType([StructField("status", StringType()), *(StructField(n, DoubleType()) for n in BOX_COLUMNS)])

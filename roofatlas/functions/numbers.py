@@ -31,6 +31,11 @@ def parse_integer(text: Column) -> Column:
     return F.when(text.rlike(rf"\A *{INTEGER_PATTERN} *\z"), text.try_cast("bigint"))
 
 
+def exact_sum(value: Column) -> Column:
+    """A sum to ten decimals that, unlike one of doubles, does not depend on the order of the rows."""
+    return F.sum(value.cast("decimal(28, 10)")).cast("double")
+
+
 def percentage(part: Column, whole: Column) -> Column:
     """From 0 to 100 and unrounded; null when the whole is 0."""
     return F.try_divide(part, whole) * 100

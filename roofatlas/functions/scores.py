@@ -11,6 +11,7 @@ from roofatlas.functions.numbers import percentage
 # The upper ends of bands 1 to 5. Only the last one belongs to its band.
 BAND_EDGES = (0.6, 0.74, 0.83, 0.94, 1.0)
 BAND_COLUMNS = ("score_1", "score_2", "score_3", "score_4", "score_5")
+BAND_SCHEMA = ", ".join(f"{name} bigint" for name in BAND_COLUMNS)
 
 # Insurers deliver scores as bins from 0 to 4; this one and all below it are low.
 HIGHEST_LOW_BIN = 1
@@ -31,11 +32,15 @@ def score_band(score: Column, edges: Sequence[float] = BAND_EDGES) -> Column:
     return band.when(score <= edges[-1], len(edges))
 
 
-def score_statistics(edges: Sequence[float] = BAND_EDGES) -> list[Column]:
-    """The aggregates ``avg`` and ``score_1`` to ``score_5`` over a ``score`` column."""
+def band_counts(edges: Sequence[float] = BAND_EDGES) -> list[Column]:
+    """The aggregates ``score_1`` to ``score_5`` over a ``score`` column."""
     band = score_band(F.col("score"), edges)
-    counts = [F.count_if(band == number).alias(name) for number, name in enumerate(BAND_COLUMNS, start=1)]
-    return [F.avg("score").alias("avg"), *counts]
+    return [F.count_if(band == number).alias(name) for number, name in enumerate(BAND_COLUMNS, start=1)]
+
+
+def score_statistics(edges: Sequence[float] = BAND_EDGES) -> list[Column]:
+    """The mean of a ``score`` column as ``avg``, and its `band_counts`."""
+    return [F.avg("score").alias("avg"), *band_counts(edges)]
 
 
 def banded_count(data_type: str = "bigint") -> Column:

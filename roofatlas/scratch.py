@@ -15,6 +15,9 @@ from roofatlas import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# For each shared folder, the randomly named one within it that this run made.
+_own_folders: dict[str, str] = {}
+
 
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -27,8 +30,19 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession) -> str:
-    """An unused location under this application's part of the shared folder."""
-    return f"{_shared_folder(spark)}/roofatlas-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    """An unused location within this run's own part of the shared folder."""
+    shared = _shared_folder(spark)
+    own = _own_folders.setdefault(shared, f"{shared}/roofatlas-{uuid.uuid4().hex}")
+    return f"{own}/{uuid.uuid4().hex}"
+
+
+def discard_scratch() -> None:
+    """Remove the folders that `new_folder` made in this run. DataFrames that jobs returned become unreadable."""
+    while _own_folders:
+        _, own = _own_folders.popitem()
+        if storage.exists(own):
+            system, path = storage.resolve(own)
+            system.delete_dir(path)
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:

@@ -30,10 +30,10 @@ def write_documents(
     """
     folder = storage.qualified(records.sparkSession, folder)
 
-    def framed(rows: Iterator[tuple[str, str | None]]) -> Iterator[bytes]:
+    def framed(rows: Iterator[tuple[str, bytes | None]]) -> Iterator[bytes]:
         yield head.encode()
         for n, text in enumerate(text for _, text in rows if text is not None):
-            yield (separator + text if n else text).encode()
+            yield separator.encode() + text if n else text
         yield tail.encode()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,11 +44,12 @@ def write_documents(
 
     n_tasks = records.sparkSession.sparkContext.defaultParallelism
     in_order = records.repartition(n_tasks, "file_name").sortWithinPartitions("file_name", *order)
-    in_order.select("file_name", "text").mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
+    encoded = in_order.select("file_name", F.col("text").cast("binary"))
+    encoded.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
 
 
 def write_files(files: DataFrame, folder: str) -> None:
-    """Write each row's ``file_text`` under its ``file_name``, which must be unique."""
+    """Write each row's ``file_text``, text or bytes, under its ``file_name``, which must be unique."""
     write_documents(files.withColumnRenamed("file_text", "text"), folder)
 
 

@@ -92,8 +92,7 @@ class VersionedTable:
             partitions["" if value == _EMPTY_VALUE else value] = f"{change}/{name}"
         applied = {**current.applied, **dict([delivery] if delivery else [])}
         version = _Version(current.number + 1, partitions, applied)
-        text = json.dumps(version._asdict(), indent=1)
-        storage.write_whole(f"{self.location}/versions/{version.number:012}.json", [text.encode()])
+        storage.write_json(f"{self.location}/versions/{version.number:012}.json", version._asdict())
 
     def merge(
         self,
@@ -110,3 +109,13 @@ class VersionedTable:
         changes, found = materialize_measured(changes, touched=F.collect_set(F.col(self.partition_by).cast("string")))
         touched = set(found["touched"])
         self.replace_partitions(combine(self.read(touched), changes), delivery, touched)
+
+
+def adding_up(*counts: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """A way to `VersionedTable.merge` that sums the `counts` of rows which agree in all other columns."""
+
+    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        keys = [name for name in stored.columns if name not in counts]
+        return stored.unionByName(changes).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
+
+    return combine

@@ -17,6 +17,7 @@ from roofatlas.scratch import materialize
 
 REQUIRED_COLUMNS = ("property_id", "latitude", "longitude")
 POINT_COLUMNS = (*REQUIRED_COLUMNS, "area_malady")
+REJECT_COLUMNS = ("file_name", "line_no", "line_text", "status")
 SCAN_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
 
@@ -79,7 +80,3 @@ def parse_point_lines(lines: DataFrame) -> DataFrame:
         "status",
         *(f"if(status = 'ok', {name}, NULL) AS {name}" for name in POINT_COLUMNS),
     )
-
-
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where("status != 'ok'").select("file_name", "line_no", "line_text", "status")

@@ -84,6 +84,7 @@ def as_result_files(results: DataFrame) -> DataFrame:
     values = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in RESULT_COLUMNS)
     line = F.when(F.col("n_rows") > 0, F.concat(F.concat_ws(",", *values), F.lit("\n"))).otherwise("")
     return results.select(
+        "gid",
         to_file_name(F.format_string("%s_%s.csv", "gid", "zcta5ce10")).alias("file_name"),
         F.concat(F.lit(",".join(RESULT_COLUMNS) + "\n"), line).alias("file_text"),
     )

@@ -4,6 +4,7 @@ They take fully qualified locations (see `qualified`) and work inside tasks too.
 """
 
 import io
+import json
 import posixpath
 import re
 import uuid
@@ -35,23 +36,23 @@ def path_of(location: str) -> str:
     return posixpath.normpath(re.sub(ORIGIN_PATTERN, "", location) + "/").rstrip("/")
 
 
-def _open(location: str) -> tuple[fs.FileSystem, str]:
+def resolve(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
 def exists(location: str) -> bool:
-    system, path = _open(location)
+    system, path = resolve(location)
     return system.get_file_info(path).type != fs.FileType.NotFound
 
 
 def file_size(location: str) -> int | None:
     """The size in bytes of a plain file; None for a folder."""
-    system, path = _open(location)
+    system, path = resolve(location)
     return system.get_file_info(path).size
 
 
 def _entries(folder: str, kind: fs.FileType) -> list[str]:
-    system, path = _open(folder)
+    system, path = resolve(folder)
     found = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
     return sorted(entry.base_name for entry in found if entry.type == kind)
 
@@ -66,13 +67,13 @@ def folder_names(folder: str) -> list[str]:
 
 
 def read_text(location: str) -> str:
-    system, path = _open(location)
+    system, path = resolve(location)
     with system.open_input_stream(path, compression=None) as stream:
         return stream.read().decode(errors="replace")
 
 
 def read_first_line(location: str) -> str:
-    system, path = _open(location)
+    system, path = resolve(location)
     with io.TextIOWrapper(system.open_input_stream(path), encoding="utf-8-sig", errors="replace") as stream:
         return stream.readline().rstrip("\n")
 
@@ -84,7 +85,7 @@ def without_wildcards(location: str) -> str:
 
 def write_whole(location: str, chunks: Iterable[bytes]) -> None:
     """Write a file that is either complete or absent, however often the write is stopped or retried."""
-    system, path = _open(location)
+    system, path = resolve(location)
     folder = posixpath.dirname(path)
     draft = f"{folder}/.{uuid.uuid4().hex}.part"
     system.create_dir(folder)
@@ -92,3 +93,7 @@ def write_whole(location: str, chunks: Iterable[bytes]) -> None:
         for chunk in chunks:
             stream.write(chunk)
     system.move(draft, path)
+
+
+def write_json(location: str, value: object) -> None:
+    write_whole(location, [json.dumps(value, indent=1).encode(), b"\n"])
