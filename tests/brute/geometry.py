@@ -95,7 +95,7 @@ class Shape:
 
     def covers(self, p):
         odd = set()
-        for n in boxes_meeting(self.boxes, [p[0], p[1], 180, p[1]]):
+        for n in boxes_meeting(self.boxes, [p[0], p[1], math.inf, p[1]]):
             a, b = self.edges[n]
             if on_edge(a, b, p):
                 return True

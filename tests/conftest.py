@@ -45,6 +45,12 @@ def sample_tables():
     return Tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
+@pytest.fixture(scope="session")
+def larger_tables(request):
+    """Enough rows to learn from."""
+    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables") or "sf0.01"))
+
+
 @pytest.fixture(scope="session")
 def odd_tables(spark, tmp_path_factory):
     return Tables(write_tables(tmp_path_factory.mktemp("odd"), **odd_rows.all_tables()))

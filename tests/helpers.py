@@ -1,15 +1,18 @@
 """Building input tables, and comparing results without regard to row order."""
 
+import io
 import json
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from roofatlas import storage
 from roofatlas.sources.schemas import SCHEMAS
 
 
@@ -27,6 +30,13 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def write_point_files(folder, lines):
+    for line in sorted(lines, key=lambda line: line.line_no):
+        (folder / line.file_name).parent.mkdir(parents=True, exist_ok=True)
+        with (folder / line.file_name).open("a", encoding="utf-8") as file:
+            print(line.line_text, file=file)
+
+
 def as_tuples(rows):
     return [tuple(vars(row).values()) for row in rows]
 
@@ -74,3 +84,28 @@ def settings(spark, values):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def physical_plan(df):
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(location, after_writing=False):
+    """Stop any job when it comes to write a JSON file whose path contains `location`, or just after that."""
+    write_json = storage.write_json
+
+    def interrupted(path, value):
+        if location not in path or after_writing:
+            write_json(path, value)
+        if location in path:
+            raise Stopped
+
+    with mock.patch("roofatlas.sinks.versioned.storage", wraps=storage, write_json=interrupted):
+        yield
