@@ -2,7 +2,7 @@
 
 A geometry is a struct of its GeoJSON ``type`` and its ``coordinates``, always nested as polygon, ring, vertex,
 ``[longitude, latitude]``; Points and Polygons are wrapped to that depth. A polygon's first ring is its outline
-and the others are holes. Only `inspect_geometry` accepts geometries that are not usable.
+and the others are holes. Functions of the whole struct accept anything; those of ``coordinates`` need usable ones.
 """
 
 import numpy as np
@@ -10,23 +10,27 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from roofatlas.functions.outlines import Outlines, flags, nest, ranges
 
 GEOMETRY_TYPE = "struct<type: string, coordinates: array<array<array<array<double>>>>>"
+COORDINATES = ArrayType(ArrayType(ArrayType(ArrayType(DoubleType()))))
 BOX_COLUMNS = ("west", "south", "east", "north")
+BOX_FIELDS = [StructField(name, DoubleType()) for name in BOX_COLUMNS]
+
+# A geometry has the first of these that applies to it.
+STATUSES = ("missing", "empty", "bad_vertex", "bad_type", "point", "bad_ring", "self_crossing", "ok")
 USABLE_STATUSES = ("point", "ok")
+_POINT, _SELF_CROSSING, _OK = map(STATUSES.index, ("point", "self_crossing", "ok"))
 
-COORDINATES = ArrayType(ArrayType(ArrayType(ArrayType(DoubleType()))))
-_ENDS = [StructField(name, DoubleType()) for name in ("x1", "y1", "x2", "y2")]
-EDGE_LIST = ArrayType(StructType([StructField("polygon", IntegerType()), *_ENDS]))
-_INSPECTION = StructType([StructField("status", StringType()), *(StructField(n, DoubleType()) for n in BOX_COLUMNS)])
+_EDGE = StructType([StructField(name, DoubleType()) for name in ("x1", "y1", "x2", "y2")])
+_INSPECTION = StructType([StructField("status", StringType()), *BOX_FIELDS])
+_AUDIT = StructType([*_INSPECTION, StructField("area", DoubleType())])
 
 
-@F.arrow_udf(_INSPECTION)
-def inspect_geometry(geom: pa.Array) -> pa.Array:
-    """The bounding box and a ``status``: the first fault in the geometry's structure, else 'point' or 'ok'."""
+def _structure(geom: pa.Array) -> tuple[np.ndarray, Outlines]:
+    """Each geometry's place in `STATUSES`, without looking for crossings."""
     kind, coordinates = geom.flatten()
     shape = Outlines(coordinates)
     n = shape.n_rows
@@ -34,7 +38,7 @@ def inspect_geometry(geom: pa.Array) -> pa.Array:
     def is_kind(*names: str) -> np.ndarray:
         return pc.is_in(kind, pa.array(names, kind.type)).to_numpy(zero_copy_only=False)
 
-    is_point = is_kind("Point") & (np.bincount(shape.vertex_row, minlength=n) == 1)
+    is_point = is_kind("Point") & (shape.n_vertices == 1)
     long_enough = shape.ring_length >= 4
     first, last = shape.ring_first[long_enough], shape.ring_last[long_enough]
     unclosed = (shape.x[first] != shape.x[last]) | (shape.y[first] != shape.y[last])
@@ -46,47 +50,67 @@ def inspect_geometry(geom: pa.Array) -> pa.Array:
         "bad_type": ~(is_point | is_kind("Polygon", "MultiPolygon")),
         "point": is_point,
         "bad_ring": flags(n, shape.ring_row[~long_enough], shape.ring_row[long_enough][unclosed]),
-        "ok": np.ones(n, dtype=bool),
     }
-    status = pa.array(list(findings)).take(np.argmax(list(findings.values()), axis=0))
-    return pa.StructArray.from_arrays([status, *shape.box()], _INSPECTION.names)
-
-
-@F.arrow_udf(BooleanType())
-def crosses_itself(coordinates: pa.Array) -> pa.Array:
-    """Whether two edges cross at a single point that is an end of neither; false for null."""
-    edges = Outlines(coordinates).edges()
-    # Sweep from west to east: an edge is compared only with those that begin before it ends.
-    _, rank = np.unique(np.sort([edges.x1, edges.x2], axis=0), return_inverse=True)
-    begin, end = rank.reshape(2, -1) + edges.row * rank.size
-    order = np.argsort(begin)
-    edges = edges.take(order)
-    crossing = np.zeros(len(coordinates), dtype=bool)
+    return np.select(list(findings.values()), list(map(STATUSES.index, findings)), _OK), shape
+
+
+def _only(geom: pa.Array, wanted: np.ndarray) -> Outlines:
+    return Outlines(geom.field("coordinates").take(pa.array(np.arange(len(geom)), mask=~wanted)))
+
+
+def usable_outlines(geom: pa.Array) -> Outlines:
+    """A batch in which the geometries that are not usable have no polygons."""
+    return _only(geom, np.isin(_structure(geom)[0], (_POINT, _OK)))
+
+
+def _crosses_itself(shape: Outlines) -> np.ndarray:
+    """Sweep from west to east, comparing an edge only with those that begin before it ends."""
+    edges = shape.edges()
+    west, south, east, north = edges.box()
+    # Complex numbers sort by their real part first, which keeps the rows apart.
+    begin, end = edges.row + 1j * west, edges.row + 1j * east
+    order = np.argsort(begin, kind="stable")
+    crossing = np.zeros(shape.n_rows, dtype=bool)
     for i, j in ranges(np.arange(len(order)) + 1, np.searchsorted(begin[order], end[order], "right")):
-        one, other = edges.take(i), edges.take(j)
+        i, j = order[i], order[j]
+        level = (south[i] < north[j]) & (south[j] < north[i])
+        one, other = edges.take(i[level]), edges.take(j[level])
         crossing[one.row[(one.straddled_by(other) < 0) & (other.straddled_by(one) < 0)]] = True
-    return pa.array(crossing)
+    return crossing
 
 
-@F.arrow_udf(DoubleType())
-def plane_area(coordinates: pa.Array) -> pa.Array:
-    """The area in square degrees."""
-    shape = Outlines(coordinates)
-    return pa.array(shape.areas(shape.y))
+@F.arrow_udf(_INSPECTION)
+def inspect_geometry(geom: pa.Array) -> pa.Array:
+    """The bounding box and a ``status``: the first fault in the geometry's structure, else 'point' or 'ok'."""
+    status, shape = _structure(geom)
+    return pa.StructArray.from_arrays([pa.array(STATUSES).take(status), *shape.box()], _INSPECTION.names)
+
+
+@F.arrow_udf(_AUDIT)
+def audit_geometry(geom: pa.Array) -> pa.Array:
+    """`inspect_geometry`, plus the ``area`` in square degrees of those that are 'ok'.
+
+    A geometry with two edges that cross at a single point which is an end of neither is 'self_crossing' instead.
+    """
+    status, _ = _structure(geom)
+    shape = _only(geom, status == _OK)
+    status[_crosses_itself(shape)] = _SELF_CROSSING
+    findings = [pa.array(STATUSES).take(status), *shape.box(), shape.areas(shape.y)]
+    return pa.StructArray.from_arrays(findings, _AUDIT.names)
 
 
 @F.arrow_udf(DoubleType())
-def sphere_area(coordinates: pa.Array) -> pa.Array:
-    """The area in the cylindrical equal-area projection of a sphere of radius 1."""
-    shape = Outlines(coordinates)
-    return pa.array(np.radians(shape.areas(np.sin(np.radians(shape.y)))))
+def sphere_area(geom: pa.Array) -> pa.Array:
+    """The area in the cylindrical equal-area projection of a sphere of radius 1; null if not usable."""
+    shape = usable_outlines(geom)
+    return pa.array(np.radians(shape.areas(np.sin(np.radians(shape.y)))), mask=shape.n_polygons == 0)
 
 
-@F.arrow_udf(EDGE_LIST)
-def edge_list(coordinates: pa.Array) -> pa.Array:
-    """All edges with the number of their polygon, turned so that the inside lies on their left."""
-    edges = Outlines(coordinates).edges()
-    return nest(edges.to_arrow(), np.bincount(edges.row, minlength=len(coordinates)))
+@F.arrow_udf(ArrayType(_EDGE))
+def edge_list(geom: pa.Array) -> pa.Array:
+    """All edges, turned so that the inside lies on their left; none if the geometry is not usable."""
+    edges = usable_outlines(geom).edges()
+    return nest(pa.StructArray.from_arrays(edges[2:], _EDGE.names), np.bincount(edges.row, minlength=len(geom)))
 
 
 def vertex_count(coordinates: Column | str) -> Column:

@@ -11,14 +11,20 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-_PAIRS_AT_ONCE = 1 << 18
+_PAIRS_AT_ONCE = 1 << 15
+# Five doubles: the number of the polygon, and the two ends.
+_PACKED_EDGE_BYTES = 40
 # A determinant larger than this share of its terms has the right sign (Shewchuk, 1997).
 _SURE_SIGN = 4e-16
 
 
+def _lengths(lists: pa.Array) -> np.ndarray:
+    return lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+
+
 def unnest(lists: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The items of all lists, the list that each item is in, and each list's length (0 for null)."""
-    lengths = lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+    lengths = _lengths(lists)
     return lists.flatten(), np.repeat(np.arange(len(lists)), lengths), lengths
 
 
@@ -60,13 +66,21 @@ class Edges(NamedTuple):
     x2: np.ndarray
     y2: np.ndarray
 
-    @classmethod
-    def from_arrow(cls, lists: pa.Array) -> "Edges":
-        items, row, _ = unnest(lists)
-        return cls(row, *(items.field(name).to_numpy() for name in cls._fields[1:]))
+    def packed(self, starts: np.ndarray) -> pa.Array:
+        """The edges from each of `starts` to the next as bytes, which Spark moves far faster than nested lists."""
+        numbers = np.column_stack(self[1:])
+        offsets = np.append(starts, len(numbers)).astype(np.int64) * _PACKED_EDGE_BYTES
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(numbers.tobytes())]
+        return pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).cast(pa.binary())
 
-    def to_arrow(self) -> pa.Array:
-        return pa.StructArray.from_arrays(self[1:], self._fields[1:])
+    @classmethod
+    def unpack(cls, packed: pa.Array) -> "Edges":
+        packed = packed.cast(pa.large_binary())
+        _, offsets, data = packed.buffers()
+        offsets = np.frombuffer(offsets, np.int64, len(packed) + 1, 8 * packed.offset)
+        polygon, *ends = np.frombuffer(data[offsets[0] : offsets[-1]]).reshape(-1, 5).T
+        row = np.repeat(np.arange(len(packed)), np.diff(offsets) // _PACKED_EDGE_BYTES)
+        return cls(row, polygon.astype(np.int64), *ends)
 
     def box(self) -> list[np.ndarray]:
         """West, south, east and north of each edge."""
@@ -103,22 +117,21 @@ class Outlines:
         polygons, self.polygon_row, self.n_polygons = unnest(coordinates)
         rings, self.ring_polygon, self.n_rings = unnest(polygons)
         vertices, self.vertex_ring, self.ring_length = unnest(rings)
-        numbers, number_vertex, n_numbers = unnest(vertices)
-
-        xy = np.full((len(vertices), 2), np.nan)
-        is_pair = n_numbers == 2
-        xy[is_pair] = numbers.to_numpy(zero_copy_only=False)[is_pair[number_vertex]].reshape(-1, 2)
-        self.x, self.y = xy.T.copy()
+        n_numbers = _lengths(vertices)
+        numbers = np.append(vertices.flatten().to_numpy(zero_copy_only=False), [np.nan, np.nan])
+        x_at = np.where(n_numbers == 2, np.cumsum(n_numbers), 0) - 2
+        self.x, self.y = numbers[x_at], numbers[x_at + 1]
 
         self.ring_row = self.polygon_row[self.ring_polygon]
         self.vertex_row = self.ring_row[self.vertex_ring]
+        self.n_vertices = np.bincount(self.vertex_row, minlength=self.n_rows)
         self.ring_last = np.cumsum(self.ring_length) - 1
         self.ring_first = self.ring_last - self.ring_length + 1
         self.is_hole = np.diff(self.ring_polygon, prepend=-1) == 0
 
     def per_row(self, reduction: np.ufunc, values: np.ndarray) -> np.ndarray:
         """Reduce a value of each vertex over the vertices of each row; NaN for a row without any."""
-        counts = np.bincount(self.vertex_row, minlength=self.n_rows)
+        counts = self.n_vertices
         result = np.full(self.n_rows, np.nan)
         result[counts > 0] = reduction.reduceat(values, (np.cumsum(counts) - counts)[counts > 0])
         return result
@@ -152,6 +165,5 @@ class Outlines:
         ring = self.vertex_ring[start]
         backwards = ((self.ring_areas(self.y) > 0) == self.is_hole)[ring]
         start, end = np.where(backwards, end, start), np.where(backwards, start, end)
-        row = self.ring_row[ring]
-        polygon = self.ring_polygon[ring] - (np.cumsum(self.n_polygons) - self.n_polygons)[row]
-        return Edges(row, polygon.astype(np.int32), self.x[start], self.y[start], self.x[end], self.y[end])
+        ends = (self.x[start], self.y[start], self.x[end], self.y[end])
+        return Edges(self.ring_row[ring], self.ring_polygon[ring], *ends)

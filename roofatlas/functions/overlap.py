@@ -1,4 +1,4 @@
-"""The exact tests between a shape and the edges of a zone, for the pairs that a spatial join has found.
+"""The exact tests between a shape and the packed edges of a zone, for the pairs that a spatial join has found.
 
 A polygon covers its rings and every point from which a ray crosses them an odd number of times.
 """
@@ -37,13 +37,13 @@ def _rows_touching(some: Edges, others: Edges) -> np.ndarray:
 
 
 def _within_boxes(edges: Edges, boxes: list[np.ndarray]) -> Edges:
-    return edges.take(_boxes_meet(edges.box(), [side[edges.row] for side in boxes]))
+    return edges.take(np.flatnonzero(_boxes_meet(edges.box(), [side[edges.row] for side in boxes])))
 
 
 @F.arrow_udf(BooleanType())
 def shape_meets(coordinates: pa.Array, zone_edges: pa.Array) -> pa.Array:
     """Whether a ring of the shape starts in the zone, or an edge of the zone touches the shape or starts in it."""
-    shape, zone = Outlines(coordinates), Edges.from_arrow(zone_edges)
+    shape, zone = Outlines(coordinates), Edges.unpack(zone_edges)
     own, close = shape.edges(), _within_boxes(zone, shape.box())
     in_zone = _rows_enclosing(zone, shape.ring_row, shape.x[shape.ring_first], shape.y[shape.ring_first])
     around_zone = _rows_enclosing(own, close.row, close.x1, close.y1)
@@ -52,7 +52,7 @@ def shape_meets(coordinates: pa.Array, zone_edges: pa.Array) -> pa.Array:
 
 @F.arrow_udf(BooleanType())
 def point_meets(longitude: pa.Array, latitude: pa.Array, zone_edges: pa.Array) -> pa.Array:
-    x, y, zone = longitude.to_numpy(), latitude.to_numpy(), Edges.from_arrow(zone_edges)
+    x, y, zone = longitude.to_numpy(), latitude.to_numpy(), Edges.unpack(zone_edges)
     close = _within_boxes(zone, [x, y, x, y])
     on_border = close.row[close.side(x[close.row], y[close.row]) == 0]
     return pa.array(flags(len(x), on_border, _rows_enclosing(zone, np.arange(len(x)), x, y)))
@@ -69,7 +69,7 @@ def share_inside(coordinates: pa.Array, zone_edges: pa.Array) -> pa.Array:
     A region is the signed sum of the strips below its edges, so the area common to two regions is the signed
     sum of what their strips have in common. No polygon is clipped, and touching edges are no special case.
     """
-    shape, zone = Outlines(coordinates), Edges.from_arrow(zone_edges)
+    shape, zone = Outlines(coordinates), Edges.unpack(zone_edges)
     own, south = shape.edges(), shape.box()[1]
     (own_west, _, own_east, _), (zone_west, _, zone_east, _) = own.box(), zone.box()
     common = np.zeros(shape.n_rows)

@@ -9,9 +9,9 @@ from its northern end to the far west (Nehab and Hoppe, "Random-access rendering
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from roofatlas.functions.geometry import EDGE_LIST
+from roofatlas.functions.geometry import BOX_FIELDS, usable_outlines
 from roofatlas.functions.outlines import Edges, Outlines, nest, repeated
 
 # Every tile reaches this far beyond its square to the east and north: about 200 m. It is a power of two, so that
@@ -24,8 +24,8 @@ WHOLE_LEVEL = 6
 
 _EDGES_PER_TILE = 4
 _FAR = 360.0
-_PLACE = ("level", "tile_x", "tile_y")
-_TILE = StructType([*(StructField(name, LongType()) for name in _PLACE), StructField("edges", EDGE_LIST)])
+_PLACE = [StructField(name, LongType()) for name in ("level", "tile_x", "tile_y")]
+_TILE = StructType([*_PLACE, *BOX_FIELDS, StructField("edges", BinaryType())])
 
 # Edges, each with the level, column and row of a tile that it belongs in.
 Placed = tuple[Edges, np.ndarray, np.ndarray, np.ndarray]
@@ -45,8 +45,8 @@ def _cover(west: np.ndarray, south: np.ndarray, east: np.ndarray, north: np.ndar
 def _levels(shape: Outlines, edges: Edges) -> np.ndarray:
     """The finest level at which each zone has far fewer tiles than edges, and its edges span few tiles."""
     west, south, east, north = shape.box()
-    n_edges = np.bincount(edges.row)
-    mean_step = np.bincount(edges.row, abs(edges.x2 - edges.x1) + abs(edges.y2 - edges.y1)) / n_edges
+    n_edges = np.maximum(shape.n_vertices, 1)
+    mean_step = np.bincount(edges.row, abs(edges.x2 - edges.x1) + abs(edges.y2 - edges.y1), shape.n_rows) / n_edges
     size = np.maximum(np.sqrt(_EDGES_PER_TILE * (east - west) * (north - south) / n_edges), mean_step)
     return CUT_LEVELS[0] + np.searchsorted([MARGIN * 4**level for level in CUT_LEVELS[:-1]], size)
 
@@ -71,15 +71,16 @@ def _cut(edges: Edges, level: np.ndarray) -> list[Placed]:
     stretch, nth = repeated(abs(winding) * -np.diff(x[once]))
     k, start = once[stretch], np.sign(winding[stretch]) * _FAR
     spanning = Edges(e.row[k], e.polygon[k], start, abs(start), -start, abs(start))
-    return [reaching, (stand_ins, level[i], x, y), (spanning, level[i[k]], x[k] - 1 - nth // abs(winding[stretch]), y[k])]
+    spanned_x = x[k] - 1 - nth // abs(winding[stretch])
+    return [reaching, (stand_ins, level[i], x, y), (spanning, level[i[k]], spanned_x, y[k])]
 
 
 @F.arrow_udf(ArrayType(_TILE))
-def tile_list(coordinates: pa.Array) -> pa.Array:
-    """The tiles of a usable geometry, as ``level``, ``tile_x``, ``tile_y`` and ``edges``."""
-    shape = Outlines(coordinates)
-    edges = shape.edges()
-    i, x, y = _cover(*(_square(side, WHOLE_LEVEL)[edges.row] for side in shape.box()))
+def tile_list(geom: pa.Array) -> pa.Array:
+    """The tiles of a usable geometry: ``level``, ``tile_x``, ``tile_y``, the geometry's box, and packed ``edges``."""
+    shape = usable_outlines(geom)
+    edges, box = shape.edges(), shape.box()
+    i, x, y = _cover(*(_square(side[edges.row], WHOLE_LEVEL) for side in box))
     placed = [*_cut(edges, _levels(shape, edges)[edges.row]), (edges.take(i), np.full(len(i), WHOLE_LEVEL), x, y)]
 
     edges = Edges(*map(np.concatenate, zip(*(some for some, *_ in placed))))
@@ -87,5 +88,5 @@ def tile_list(coordinates: pa.Array) -> pa.Array:
     order = np.lexsort(place)
     starts = np.flatnonzero(np.diff(place[:, order], prepend=-1).any(axis=0))
     *where, row = (column[order[starts]] for column in place)
-    lists = nest(edges.take(order).to_arrow(), np.diff(starts, append=len(order)))
-    return nest(pa.StructArray.from_arrays([*where, lists], _TILE.names), np.bincount(row))
+    fields = [*where, *(side[row] for side in box), edges.take(order).packed(starts)]
+    return nest(pa.StructArray.from_arrays(fields, _TILE.names), np.bincount(row, minlength=len(geom)))

@@ -1,4 +1,4 @@
-"""Columns that are costly to compute."""
+"""Helpers for columns and rows that are costly to compute."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,3 +16,8 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
 def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
     """`with_fields` for separate columns."""
     return with_fields(df, F.struct(*(column.alias(name) for name, column in columns.items())))
+
+
+def spread(df: DataFrame, *by: str) -> DataFrame:
+    """Share out few but costly rows among all cores. Spark sizes tasks by bytes, and would give them to one."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *by)

@@ -6,36 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roofatlas.operators.components import with_component
-from roofatlas.operators.lookup import with_group_values
+from roofatlas.operators.lookup import Lookup, with_group_values
 from roofatlas.operators.proximity import clique_cube, within_distance
 from roofatlas.scratch import materialize
 
-_POSITION = ("latitude", "longitude")
-
 
 def density_clusters(points: DataFrame, key: str, metres: float, min_points: int, by: Sequence[str] = ()) -> DataFrame:
     """The ``role`` and ``cluster_id`` of points that have an integer `key` and a valid position.
 
-    A point is 'core' with at least `min_points` within `metres`, itself included; else 'border' if a core point is that
-    near; else 'noise'. A cluster is named after its least core key, and a border point joins the least it can.
+    A point is 'core' with at least `min_points` within `metres`, itself included; else 'border' if a core point is
+    that near; else 'noise'. A cluster is named after its least core key, and a border point joins the least it can.
 
-    Core points in one small cube are all near each other, so they enter the graph as a single node. That bounds the
-    links per node however crowded a place is.
+    Points at one position share their fate, so the work is done on distinct places. Core places in one small cube
+    are all near each other and enter the graph as a single node, which bounds the links however crowded a town is.
     """
-    points = materialize(points.select(*by, key, *_POSITION))
-    near = within_distance(points, points.withColumn("n", F.lit(1)), metres, {"n": F.sum}, by)
-    counted = materialize(near.groupBy(*points.columns).agg((F.sum("n") >= min_points).alias("is_core")))
-    in_cubes = with_group_values(
-        counted.withColumn("cube", clique_cube(metres)), [*by, "cube"], node=F.min(F.when(F.col("is_core"), F.col(key)))
-    )
-
-    probes = in_cubes.select(*by, *_POSITION, "is_core", F.expr(f"if(is_core, node, {key}) AS a"))
-    cores = in_cubes.where("is_core").select(*by, key, *_POSITION, F.col("node").alias("b"))
-    reached = within_distance(probes, cores, metres, {"b": F.min}, by)
+    place = [*by, "latitude", "longitude"]
+    points = materialize(points.select(*place, key))
+    places = points.groupBy(*place).agg(F.min(key).alias("least"), F.count("*").alias("n"))
+    near = within_distance(places.drop("n"), places, metres, {"n": F.sum}, by)
+    counted = materialize(near.groupBy(*place, "least").agg((F.sum("n") >= min_points).alias("is_core")))
+
+    least_core = F.min(F.when(F.col("is_core"), F.col("least")))
+    nodes = with_group_values(counted.withColumn("cube", clique_cube(metres)), [*by, "cube"], node=least_core)
+    nodes = nodes.selectExpr(*place, "is_core", "if(is_core, node, least) AS a")
+    reached = within_distance(nodes, nodes.where("is_core").withColumnRenamed("a", "b"), metres, {"b": F.min}, by)
     reached = materialize(reached.select(*by, "is_core", "a", "b").distinct())
 
-    members = cores.select(*by, key, "b").union(reached.where("NOT is_core").select(*by, "a", "b"))
-    labelled = with_component(members, "b", reached.where("is_core AND a != b"), by)
-    clusters = labelled.groupBy(*by, key).agg(F.min("component").alias("cluster_id"))
+    labelled = with_component(reached, "b", reached.where("is_core AND a != b"), by)
+    clusters = Lookup.of(labelled.groupBy(*by, "a").agg(F.min("component").alias("cluster_id")))
     role = F.when(F.col("is_core"), "core").when(F.col("cluster_id").isNotNull(), "border").otherwise("noise")
-    return counted.join(clusters, [*by, key], "left").select(*by, key, role.alias("role"), "cluster_id")
+    fates = clusters.join(nodes, [*by, "a"], "left").select(*place, role.alias("role"), "cluster_id")
+    return Lookup.of(fates).join(points, place).select(*by, key, "role", "cluster_id")

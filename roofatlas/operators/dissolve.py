@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from roofatlas.functions import segments
 from roofatlas.functions.rings import link_edges
 from roofatlas.operators.box_join import overlapping_pairs
+from roofatlas.operators.computed import spread
 from roofatlas.operators.lookup import with_group_values
 from roofatlas.operators.shapes import shape_edges
 from roofatlas.scratch import materialize, materialize_measured
@@ -98,4 +99,4 @@ def dissolve(polygons: DataFrame, by: str) -> DataFrame:
         F.collect_list("edge").alias("edges"),
     )
     groups = polygons.groupBy(by).agg(F.count("*").alias("n_shapes")).join(outlines, by, "left")
-    return groups.fillna(0.0, ["area", "perimeter"]).withColumn("coordinates", link_edges("edges")).drop("edges")
+    return spread(groups).fillna(0.0, ["area", "perimeter"]).withColumn("coordinates", link_edges("edges")).drop("edges")

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roofatlas.functions import segments
+from roofatlas.operators.computed import spread
 from roofatlas.operators.lookup import Lookup
-from roofatlas.operators.shapes import shape_edges, usable_shapes
+from roofatlas.operators.shapes import shape_edges
 from roofatlas.operators.spatial_join import ZoneIndex
 from roofatlas.scratch import materialize
 
@@ -18,7 +19,7 @@ _BLOCK = ["block_x", "block_y"]
 def _contending_edges(squares: DataFrame, zones: DataFrame, size: float, tie: float) -> DataFrame:
     """For each small square, the edges in the blocks around it that can be nearest to some point of the square."""
     block = size * _SQUARES_PER_BLOCK
-    edges = shape_edges(usable_shapes(zones), "gid").selectExpr("*", *segments.box("edge"))
+    edges = shape_edges(zones, "gid").selectExpr("*", *segments.box("edge"))
     for name, low, high in zip(_BLOCK, ("west", "south"), ("east", "north")):
         edges = edges.selectExpr("*", f"explode(sequence(floor({low} / {block}D), floor({high} / {block}D))) AS {name}")
     filed = Lookup.of(edges.select(*_BLOCK, "gid", "edge"))
@@ -30,7 +31,7 @@ def _contending_edges(squares: DataFrame, zones: DataFrame, size: float, tie: fl
         middle = (f"(({square} + 0.5D) * {size}D)" for square in _SQUARE)
         return filed.join(df, _BLOCK).selectExpr("*", f"{segments.distance('edge', *middle)} AS from_middle")
 
-    nearest = with_edges_around(squares).groupBy(*_SQUARE).agg(F.min("from_middle").alias("least"))
+    nearest = with_edges_around(spread(squares, *_SQUARE)).groupBy(*_SQUARE).agg(F.min("from_middle").alias("least"))
     # Moving within the square changes every distance by at most half its diagonal.
     contending = with_edges_around(nearest).where(F.col("from_middle") <= F.col("least") + 1.5 * size + tie)
     return contending.select(*_SQUARE, "gid", "edge")

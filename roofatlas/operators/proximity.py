@@ -8,17 +8,20 @@ and only the boxes on the rim are opened further.
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roofatlas.functions.positions import EARTH_RADIUS_METRES, unit_vector
+from roofatlas.operators.computed import spread
 from roofatlas.operators.lookup import Lookup
 from roofatlas.scratch import materialize, materialize_counted
 
 CROWD_SETTING = "spark.roofatlas.sitesPerCube"
-_DEFAULT_CROWD = 512
+_DEFAULT_CROWD = 1024
+# Inner cubes are opened only on a probe's rim, where about half of their sites are measured in vain.
+_INNER_CROWD = 96
 _SMALLEST_CUBE_METRES = 1e-6
 
 _AXES = ("x", "y", "z")
@@ -29,8 +32,8 @@ def _in_space(names: Sequence[str]) -> dict[str, Column]:
     return {name: part * EARTH_RADIUS_METRES for name, part in zip(names, unit_vector())}
 
 
-def _site_cubes(names: Sequence[str], size: float) -> list[str]:
-    return [f"floor({site} / {size}D) AS {name}" for site, name in zip(_SITE, names)]
+def _with_cube(sites: DataFrame, names: Sequence[str], size: float) -> DataFrame:
+    return sites.selectExpr("*", *(f"floor({site} / {size}D) AS {name}" for site, name in zip(_SITE, names)))
 
 
 def _length(parts: Sequence[str]) -> Column:
@@ -41,6 +44,61 @@ def _descend(df: DataFrame) -> DataFrame:
     return df.drop(*_CUBE).withColumnsRenamed(dict(zip(_INNER, _CUBE)))
 
 
+@dataclass(frozen=True)
+class _Search:
+    """The parts of a search that stay the same at every size of cube. Distances are straight lines."""
+
+    reach: float
+    probe_columns: list[str]
+    merge: Mapping[str, Callable[[str], Column]]
+    cube: list[str]
+    nearest_within: float | None
+
+    def merged(self) -> list[Column]:
+        return [function(name).alias(name) for name, function in self.merge.items()]
+
+    def run(self, probes: DataFrame, sites: DataFrame, inner_size: float, crowd: int) -> DataFrame:
+        stored = Lookup.of(sites)
+        crowded = stored.rows.groupBy(*self.cube).agg(F.count("*").alias("_n")).where(F.col("_n") > crowd).drop("_n")
+        if inner_size < _SMALLEST_CUBE_METRES or crowded.isEmpty():
+            return self._site_by_site(probes, stored)
+
+        crowds = Lookup.of(crowded)
+        loose = crowds.join(stored.rows, self.cube, "left_anti").sortWithinPartitions(*self.cube)
+        found = self._site_by_site(probes, Lookup.of(loose))
+        sites = _with_cube(crowds.join(stored.rows, self.cube, "left_semi"), _INNER, inner_size)
+        # The probes around a crowd are few for the work that they cause, and may all lie in one file.
+        met = self._box_by_box(spread(crowds.join(probes, self.cube, "left_semi"), *self.probe_columns), sites)
+        found = found.union(met.where("_whole").select(*self.probe_columns, *self.merge, F.lit(None).cast("double")))
+
+        on_rim = _descend(met.where("NOT _whole")).select(*self.probe_columns, *_PROBE, *_CUBE)
+        on_rim, n_on_rim = materialize_counted(on_rim)
+        if n_on_rim == 0:
+            return found
+        sites = _descend(sites).repartition(*self.cube).sortWithinPartitions(*self.cube)
+        return found.union(self.run(on_rim, sites, inner_size / 4, min(crowd, _INNER_CROWD)))
+
+    def _site_by_site(self, probes: DataFrame, sites: Lookup) -> DataFrame:
+        distance = _length([f"({probe} - {site})" for probe, site in zip(_PROBE, _SITE)])
+        pairs = sites.join(probes, self.cube).select(*self.probe_columns, *self.merge, distance.alias("distance"))
+        return pairs.where(F.col("distance") <= self.reach)
+
+    def _box_by_box(self, probes: DataFrame, sites: DataFrame) -> DataFrame:
+        """Pair probes with the tight boxes of the inner cubes in reach; ``_whole`` marks those that stay closed."""
+        bounds = [F.expr(f"{pick}({site}) AS {site}_{pick}") for site in _SITE for pick in ("min", "max")]
+        boxes = Lookup.of(sites.groupBy(*self.cube, *_INNER).agg(*bounds, *self.merged()))
+        axes = list(zip(_PROBE, _SITE))
+        near = _length([f"greatest({site}_min - {probe}, {probe} - {site}_max, 0D)" for probe, site in axes])
+        far = _length([f"greatest({site}_max - {probe}, {probe} - {site}_min)" for probe, site in axes])
+        met = boxes.join(probes, self.cube).withColumns({"_near": near, "_far": far}).where(F.col("_near") <= self.reach)
+        is_whole = F.col("_far") <= self.reach
+        kept = [*self.probe_columns, *self.merge, *_PROBE, *_INNER]
+        if self.nearest_within is None:
+            return met.select(*kept, is_whole.alias("_whole"))
+        surely_nearer = F.min("_far").over(Window.partitionBy(*self.probe_columns)) + self.nearest_within
+        return materialize(met.select(*kept, (is_whole & (F.col("_near") > surely_nearer)).alias("_whole")))
+
+
 def clique_cube(metres: float) -> Column:
     """A key that only positions within `metres` of each other can share."""
     return F.struct(*(F.floor(part / (metres / 2)).alias(name) for name, part in _in_space(_AXES).items()))
@@ -61,53 +119,18 @@ def within_distance(
     row are themselves within `metres` of each other. ``distance`` is in metres, and null for a box of sites.
     With `nearest_within`, sites that come that close to being a probe's nearest are never boxed.
     """
-    crowd = int(probes.sparkSession.conf.get(CROWD_SETTING, str(_DEFAULT_CROWD)))
-    chord = 2 * EARTH_RADIUS_METRES * math.sin(metres / (2 * EARTH_RADIUS_METRES))
-    merged = [function(name).alias(name) for name, function in merge.items()]
-    probe_columns, cube = probes.columns, [*by, *_CUBE]
-    size, inner_size = 4 * chord, chord / 2
+    if metres <= 0:
+        raise ValueError(f"The distance must be above 0, not {metres}")
+    reach = 2 * EARTH_RADIUS_METRES * math.sin(min(metres / (2 * EARTH_RADIUS_METRES), math.pi / 2))
+    search, size = _Search(reach, probes.columns, merge, [*by, *_CUBE], nearest_within), 4 * reach
 
-    sites = sites.withColumns(_in_space(_SITE)).groupBy(*by, *_SITE).agg(*merged)
-    sites = sites.selectExpr("*", *_site_cubes(_CUBE, size))
+    sites = sites.withColumns(_in_space(_SITE)).groupBy(*by, *_SITE).agg(*search.merged())
     probes = probes.withColumns(_in_space(_PROBE))
     for probe, name in zip(_PROBE, _CUBE):
-        first, last = (f"floor(({probe} {sign} {chord}D) / {size}D)" for sign in "-+")
+        first, last = (f"floor(({probe} {sign} {reach}D) / {size}D)" for sign in "-+")
         probes = probes.selectExpr("*", f"explode(sequence({first}, {last})) AS {name}")
 
-    found = []
-    while True:
-        stored = Lookup.of(sites)
-        crowded = stored.rows.groupBy(*cube).agg(F.count("*").alias("_n")).where(F.col("_n") > crowd).drop("_n")
-        has_crowds = size > _SMALLEST_CUBE_METRES and not crowded.isEmpty()
-        crowds = Lookup.of(crowded) if has_crowds else None
-        loose = Lookup.of(crowds.join(stored.rows, cube, "left_anti")) if crowds else stored
-        distance = _length([f"({probe} - {site})" for probe, site in zip(_PROBE, _SITE)])
-        pairs = loose.join(probes, cube).select(*probe_columns, *merge, distance.alias("distance"))
-        found.append(pairs.where(F.col("distance") <= chord))
-        if not crowds:
-            break
-
-        sites = crowds.join(stored.rows, cube, "left_semi").selectExpr("*", *_site_cubes(_INNER, inner_size))
-        met = _meet_boxes(probes, sites, cube, merged, chord)
-        if nearest_within is not None:
-            surely_nearer = F.min("_far").over(Window.partitionBy(*probe_columns)) + nearest_within
-            met = materialize(met.withColumn("_whole", F.col("_whole") & (F.col("_near") > surely_nearer)))
-        found.append(met.where("_whole").select(*probe_columns, *merge, F.lit(None).cast("double").alias("distance")))
-        probes, n_open = materialize_counted(_descend(met.where("NOT _whole")).select(*probe_columns, *_PROBE, *_CUBE))
-        if n_open == 0:
-            break
-        sites, size, inner_size = _descend(sites), inner_size, inner_size / 4
-
+    crowd = int(probes.sparkSession.conf.get(CROWD_SETTING, str(_DEFAULT_CROWD)))
+    found = search.run(probes, _with_cube(sites, _CUBE, size), reach / 2, crowd)
     along_surface = 2 * EARTH_RADIUS_METRES * F.asin(F.col("distance") / (2 * EARTH_RADIUS_METRES))
-    return reduce(DataFrame.union, found).withColumn("distance", along_surface)
-
-
-def _meet_boxes(probes: DataFrame, sites: DataFrame, cube: list[str], merged: list[Column], chord: float) -> DataFrame:
-    """Pair probes with the tight boxes of inner cubes in reach, giving their ``_near`` and ``_far`` distance."""
-    bounds = [F.expr(f"{pick}({site}) AS {site}_{pick}") for site in _SITE for pick in ("min", "max")]
-    boxes = Lookup.of(sites.groupBy(*cube, *_INNER).agg(*bounds, *merged))
-    axes = list(zip(_PROBE, _SITE))
-    near = _length([f"greatest({site}_min - {probe}, {probe} - {site}_max, 0D)" for probe, site in axes])
-    far = _length([f"greatest({site}_max - {probe}, {probe} - {site}_min)" for probe, site in axes])
-    met = boxes.join(probes, cube).withColumns({"_near": near, "_far": far}).where(F.col("_near") <= chord)
-    return met.withColumn("_whole", F.col("_far") <= chord)
+    return found.withColumn("distance", along_surface)

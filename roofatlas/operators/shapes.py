@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roofatlas.functions.geometry import USABLE_STATUSES, crosses_itself, edge_list, inspect_geometry
-from roofatlas.operators.computed import with_computed, with_fields
+from roofatlas.functions.geometry import USABLE_STATUSES, audit_geometry, edge_list, inspect_geometry
+from roofatlas.operators.computed import with_fields
 
 
 def inspected(df: DataFrame) -> DataFrame:
@@ -18,15 +18,12 @@ def usable_shapes(df: DataFrame) -> DataFrame:
 
 
 def audited(df: DataFrame) -> DataFrame:
-    """`inspected`, with the status 'self_crossing' in place of 'ok' where two edges of the geometry cross."""
-    well_formed = F.when(F.col("status") == "ok", F.col("geom.coordinates"))
-    checked = with_computed(inspected(df), _crossing=crosses_itself(well_formed))
-    status = F.when(F.col("_crossing"), "self_crossing").otherwise(F.col("status"))
-    return checked.withColumn("status", status).drop("_crossing")
+    """`inspected`, but telling 'self_crossing' from 'ok', and adding the ``area`` of the latter."""
+    return with_fields(df, audit_geometry("geom"))
 
 
 def sound_polygons(df: DataFrame) -> DataFrame:
-    """The rows whose area is well defined, with their boxes: usable polygons that do not cross themselves."""
+    """The rows whose ``area`` is well defined, with their boxes: usable polygons that do not cross themselves."""
     return audited(df).where(F.col("status") == "ok").drop("status")
 
 
@@ -36,5 +33,5 @@ def anchored(shapes: DataFrame) -> DataFrame:
 
 
 def shape_edges(shapes: DataFrame, *keep: str) -> DataFrame:
-    """One row per ``edge`` of usable shapes, with the inside on its left."""
-    return shapes.select(*keep, F.explode(edge_list("geom.coordinates")).alias("edge"))
+    """One row per ``edge`` of the usable shapes, with the inside on its left."""
+    return shapes.select(*keep, F.explode(edge_list("geom")).alias("edge"))

@@ -49,7 +49,7 @@ class ZoneIndex:
     def build(cls, zones: DataFrame) -> "ZoneIndex":
         """Index the usable ``geom`` values of `zones`. The other columns label a zone's matches."""
         labels = tuple(name for name in zones.columns if name != "geom")
-        cut = usable_shapes(zones).select(*labels, *BOX_COLUMNS, F.inline(tile_list("geom.coordinates")))
+        cut = zones.select(*labels, F.inline(tile_list("geom")))
         size = f"pow(4, level) * {MARGIN}D"
         is_cut = f"level != {WHOLE_LEVEL}"
         tiles = cut.selectExpr(

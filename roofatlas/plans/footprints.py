@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roofatlas.functions.cells import DEFAULT_RESOLUTION, to_hex
-from roofatlas.functions.geometry import USABLE_STATUSES, plane_area, vertex_count
+from roofatlas.functions.geometry import USABLE_STATUSES, vertex_count
 from roofatlas.functions.positions import METRES_PER_DEGREE
 from roofatlas.functions.scores import roof_score, score_band, score_statistics
 from roofatlas.operators.computed import with_computed
@@ -43,14 +43,13 @@ def footprint_geometry_audit(spark: SparkSession, source: str, output: str | Non
     """
     footprints = read_table(spark, source, "footprints")
     is_sound = F.col("status") == "ok"
-    outline = F.when(is_sound, F.col("geom.coordinates"))
     square_degree = METRES_PER_DEGREE**2 * F.cos(F.radians("latitude"))
     findings = materialize(
         anchored(audited(footprints)).select(
             "footprint_id",
             "status",
-            vertex_count(outline).alias("n_vertices"),
-            F.when(is_sound, plane_area(outline) * square_degree).alias("area_m2"),
+            F.when(is_sound, vertex_count("geom.coordinates")).alias("n_vertices"),
+            F.when(is_sound, F.col("area") * square_degree).alias("area_m2"),
             F.when(~F.col("status").isin(*USABLE_STATUSES), F.struct(*footprints.columns)).alias("rejected"),
         )
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roofatlas.functions.cells import DEFAULT_RESOLUTION, to_hex
 from roofatlas.functions.overlap import share_inside
-from roofatlas.operators.computed import with_computed
+from roofatlas.operators.computed import spread, with_computed
 from roofatlas.operators.hexgrid import with_cell, with_centre
 from roofatlas.operators.lookup import Lookup, with_group_values
 from roofatlas.operators.nearest_zone import nearest_zones
@@ -70,7 +70,7 @@ def zone_cells(index: ZoneIndex, resolution: int = DEFAULT_RESOLUTION) -> DataFr
         points = points.selectExpr("*", f"explode(sequence(1, {n_steps})) AS {axis}")
         points = points.withColumn(axis, F.expr(f"{low} + ({high} - {low}) * ({axis} - 0.5D) / {n_steps}"))
     cells = with_cell(points.select("latitude", "longitude"), resolution).select("cell").dropna().distinct()
-    return index.join_points(with_centre(cells, resolution)).select(*index.labels, "cell")
+    return index.join_points(with_centre(spread(cells), resolution)).select(*index.labels, "cell")
 
 
 def zone_hex_crosswalk(spark: SparkSession, source: str, resolution: int = DEFAULT_RESOLUTION) -> DataFrame:

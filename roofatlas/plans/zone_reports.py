@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roofatlas.functions.geometry import USABLE_STATUSES, sphere_area
+from roofatlas.functions.geometry import sphere_area
 from roofatlas.functions.numbers import percentage
 from roofatlas.functions.positions import EARTH_RADIUS_METRES
 from roofatlas.functions.scores import BAND_COLUMNS, band_counts, banded_count, worst_band_percentage
@@ -11,7 +11,6 @@ from roofatlas.functions.zipcodes import zip_prefix, zip_region
 from roofatlas.operators.lookup import Lookup, with_group_values
 from roofatlas.operators.ordered import value_ranks
 from roofatlas.operators.rates import MIN_SUPPORT
-from roofatlas.operators.shapes import inspected
 from roofatlas.plans.annotations import Annotations, reading_counts
 from roofatlas.plans.units import counted_units, unit_counts
 from roofatlas.plans.zone_summary import read_zone_index, read_zone_summary, zone_scores
@@ -101,9 +100,8 @@ def worst_roofs_per_zone(spark: SparkSession, source: str, n_places: int = 5) ->
 
 def zone_footprint_density(spark: SparkSession, source: str) -> DataFrame:
     """Area, buildings per square kilometre and scoring coverage of every ZIP area, empty ones included."""
-    is_usable = F.col("status").isin(*USABLE_STATUSES)
-    area = sphere_area(F.when(is_usable, F.col("geom.coordinates"))) * (EARTH_RADIUS_METRES / 1000) ** 2
-    zones = inspected(read_table(spark, source, "zones")).withColumn("area_km2", F.when(is_usable, area))
+    area = sphere_area("geom") * (EARTH_RADIUS_METRES / 1000) ** 2
+    zones = read_table(spark, source, "zones").withColumn("area_km2", area)
     scores = _read_zone_scores(spark, source)
     counts = scores.groupBy("gid").agg(F.count("*").alias("n_footprints"), F.count("score").alias("n_scored"))
     counted = zones.select("gid", "zcta5ce10", "area_km2").join(counts, "gid", "left")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from roofatlas import storage
 from roofatlas.functions.documents import KEEP_NULLS
 from roofatlas.functions.text import scanned_file_name
+from roofatlas.operators.computed import spread
 
 _COLLECTION_HEAD = '{"type":"FeatureCollection","features":['
 _COLLECTION_TAIL = "]}"
@@ -42,8 +43,7 @@ def write_documents(
             storage.write_whole(f"{folder}/{name}", framed(document))
         yield from ()
 
-    n_tasks = records.sparkSession.sparkContext.defaultParallelism
-    in_order = records.repartition(n_tasks, "file_name").sortWithinPartitions("file_name", *order)
+    in_order = spread(records, "file_name").sortWithinPartitions("file_name", *order)
     encoded = in_order.select("file_name", F.col("text").cast("binary"))
     encoded.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
 

@@ -7,6 +7,7 @@ as a folder ``{name}`` of those files, so every job runs on either form.
 from pyspark.sql import DataFrame, SparkSession
 
 from roofatlas import storage
+from roofatlas.operators.computed import spread
 from roofatlas.sources.count_files import read_count_files
 from roofatlas.sources.point_files import read_point_lines
 from roofatlas.sources.result_files import read_folder
@@ -40,7 +41,7 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     if not storage.exists(f"{folder}.parquet"):
         return _FILE_READERS[name](spark, folder)
     table = spark.read.schema(SCHEMAS[name]).parquet(storage.without_wildcards(f"{folder}.parquet"))
-    return _spread(table, name, f"{folder}.parquet")
+    return _spread_if_small(table, name, f"{folder}.parquet")
 
 
 def stream_table(spark: SparkSession, source: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -51,12 +52,12 @@ def stream_table(spark: SparkSession, source: str, name: str, files_per_batch: i
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # As a pattern, the name may be a single file as well as a folder.
     table = reader.parquet(f"{storage.without_wildcards(folder)}/{{{name}.parquet}}")
-    return _spread(table, name, f"{folder}/{name}.parquet")
+    return _spread_if_small(table, name, f"{folder}/{name}.parquet")
 
 
-def _spread(table: DataFrame, name: str, location: str) -> DataFrame:
+def _spread_if_small(table: DataFrame, name: str, location: str) -> DataFrame:
     """Share out a single small file, which one core would otherwise work through alone."""
     size = storage.file_size(location)
     if name in _COSTLY_TABLES and size is not None and size < _SMALL_FILE_BYTES:
-        return table.repartition(table.sparkSession.sparkContext.defaultParallelism)
+        return spread(table)
     return table

@@ -7,7 +7,8 @@ import pytest
 from hypothesis import assume, given, settings
 from hypothesis import strategies as st
 
-from roofatlas.functions.geometry import crosses_itself, edge_list
+from roofatlas.functions.geometry import audit_geometry
+from roofatlas.functions.outlines import Outlines
 from roofatlas.functions.overlap import point_meets, shape_meets, share_inside
 from roofatlas.functions.tiling import MARGIN, WHOLE_LEVEL, tile_list
 from tests.brute.geometry import Shape, polygons_area, swept_area
@@ -28,34 +29,46 @@ def column(*rows):
     return pa.array(rows, pa.list_(pa.list_(pa.list_(pa.list_(pa.float64())))))
 
 
+def geometries(*rows):
+    return pa.StructArray.from_arrays([["MultiPolygon"] * len(rows), column(*rows)], ["type", "coordinates"])
+
+
+def packed_edges(*rows):
+    edges = Outlines(column(*rows)).edges()
+    return edges.packed(edges.row.searchsorted(range(len(rows))))
+
+
 shapes_or_points = shapes() | shapes(most=1, corners=3) | vertices(1.0, 4).map(lambda vertex: [[[vertex]]])
 
 
 @thoroughly
 @given(st.lists(st.tuples(shapes_or_points, shapes_or_points), min_size=1, max_size=4))
 def test_meeting(pairs):
-    ones, others = (column(*side) for side in zip(*pairs))
-    assert shape_meets.func(ones, edge_list.func(others)).to_pylist() == [Shape(a).meets(Shape(b)) for a, b in pairs]
+    ones, others = zip(*pairs)
+    found = shape_meets.func(column(*ones), packed_edges(*others)).to_pylist()
+    assert found == [Shape(one).meets(Shape(other)) for one, other in pairs]
+    assert shape_meets.func(column(*ones)[1:], packed_edges(*others)[1:]).to_pylist() == found[1:]
 
 
 @thoroughly
 @given(st.lists(shapes(corners=4), min_size=1, max_size=4))
 def test_self_crossing(rows):
-    assert crosses_itself.func(column(None, *rows)).to_pylist() == [False, *(not Shape(row).is_sound() for row in rows)]
+    statuses = audit_geometry.func(geometries(None, *rows)).field("status").to_pylist()
+    assert statuses == ["empty", *("ok" if Shape(row).is_sound() else "self_crossing" for row in rows)]
 
 
 @thoroughly
 @given(shapes(most=1, corners=3), shapes(most=1, corners=3))
 def test_common_area(one, other):
     assume(polygons_area(one) > 0)
-    (share,) = share_inside.func(column(one), edge_list.func(column(other))).to_pylist()
+    (share,) = share_inside.func(column(one), packed_edges(other)).to_pylist()
     assert share * polygons_area(one) == pytest.approx(swept_area([Shape(one), Shape(other)], all), abs=1e-9)
 
 
 @thoroughly
 @given(shapes(2 * MARGIN, 8, corners=30), st.lists(vertices(MARGIN / 2, 34), min_size=10, max_size=20))
 def test_every_tile_that_reaches_a_point_knows_whether_the_zone_covers_it(zone, points):
-    cut = [tile for tile in tile_list.func(column(zone))[0] if tile["level"].as_py() != WHOLE_LEVEL]
+    cut = [tile for tile in tile_list.func(geometries(zone))[0] if tile["level"].as_py() != WHOLE_LEVEL]
     size = MARGIN * 4 ** cut[0]["level"].as_py()
     tiles = {(tile["tile_x"].as_py(), tile["tile_y"].as_py()): pa.array([tile["edges"]]) for tile in cut}
     for x, y in points:
@@ -67,5 +80,5 @@ def test_every_tile_that_reaches_a_point_knows_whether_the_zone_covers_it(zone,
 def test_a_point_is_on_a_slanted_border_only_if_it_is_exactly_there():
     zone = [[[[0.1, 0.1], [12.3, 36.7], [-5.0, 20.0], [0.1, 0.1]]]]
     points = [[0.1 + 12.2 * n / 500, 0.1 + 36.6 * n / 500] for n in range(500)]
-    found = point_meets.func(*map(pa.array, zip(*points)), edge_list.func(column(*[zone] * 500))).to_pylist()
+    found = point_meets.func(*map(pa.array, zip(*points)), packed_edges(*[zone] * 500)).to_pylist()
     assert found == [Shape(zone).covers(point) for point in points] and len(set(found)) == 2
