@@ -17,14 +17,15 @@ def _using(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def parse_document(text: Column, data_type: str) -> Column:
-    """Parse JSON text as `data_type`; null if it is broken.
+    """Parse JSON text as `data_type`; null if it is broken or does not fit.
 
-    Spark's parser stops after the first value and overlooks what follows. Wrapping the text in an object
-    with a last field of its own makes it read to the end.
+    Spark's parser stops after the first value and overlooks what follows. Wrapping the text in an object with a last
+    field of its own makes it read to the end. It also carries on after some errors, but then reports them.
     """
     wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(wrapped, f"document {data_type}, complete boolean", STRICT_JSON)
-    return _using(parsed, lambda fields: F.when(fields["complete"], fields["document"]))
+    options = {**STRICT_JSON, "columnNameOfCorruptRecord": "error"}
+    parsed = F.from_json(wrapped, f"document {data_type}, complete boolean, error string", options)
+    return _using(parsed, lambda fields: F.when(fields["complete"] & fields["error"].isNull(), fields["document"]))
 
 
 def number_at_path(text: Column, *path: str) -> Column:

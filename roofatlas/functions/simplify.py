@@ -45,4 +45,6 @@ def simplify(coordinates: pa.Array, tolerance: pa.Array) -> pa.Array:
     keep, error = essential_vertices(shape, shape.x + 1j * shape.y, tolerance.to_numpy()[shape.vertex_row])
     vertices = nest(pa.array(np.column_stack([shape.x, shape.y])[keep].ravel()), np.full(keep.sum(), 2))
     polygons = nest(nest(vertices, np.bincount(shape.vertex_ring[keep])), shape.n_rings)
-    return pa.StructArray.from_arrays([nest(polygons, shape.n_polygons), shape.per_row(np.fmax, error)], _SIMPLIFIED.names)
+    return pa.StructArray.from_arrays(
+        [nest(polygons, shape.n_polygons), shape.per_row(np.fmax, error)], _SIMPLIFIED.names
+    )

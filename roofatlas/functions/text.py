@@ -6,8 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StructType
 
+_QUOTED = r'"((?:[^"]++|"")*+)"'
 # One field and its comma. A quote opens a quoted value only at the start of a field.
-_CSV_FIELD = r'\G( *+(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+),'
+_CSV_FIELD = rf'\G( *+(?:{_QUOTED}|(?!"))[^,]*+),'
 
 # Characters that cannot stand in a file name, and the escape character itself.
 _NAME_ESCAPES = {"%": "%25", "/": "%2F", ":": "%3A", "\\": "%5C"}
@@ -46,7 +47,7 @@ def csv_fields(line: Column) -> Column:
 def csv_value(field: Column) -> Column:
     """A field without its quotes and the spaces around it."""
     bare = F.trim(field)
-    unquoted = F.replace(F.regexp_replace(bare, r'(?s)\A"(.*)"\z', "$1"), F.lit('""'), F.lit('"'))
+    unquoted = F.replace(F.regexp_replace(bare, rf"\A{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
     return F.when(bare.startswith('"'), F.trim(unquoted)).otherwise(bare)
 
 

@@ -85,7 +85,9 @@ def _commands(rings: list[list[int]]) -> Iterable[int]:
     pen = [0, 0]
     for ring in rings:
         steps = [(step << 1) ^ (step >> 63) for step in (now - before for before, now in zip(pen + ring, ring))]
-        yield from (1 << 3 | _MOVE_TO, *steps[:2], (len(ring) // 2 - 1) << 3 | _LINE_TO, *steps[2:], 1 << 3 | _CLOSE_PATH)
+        yield from (1 << 3 | _MOVE_TO, *steps[:2])
+        yield from ((len(ring) // 2 - 1) << 3 | _LINE_TO, *steps[2:])
+        yield 1 << 3 | _CLOSE_PATH
         pen = ring[-2:]
 
 

@@ -14,6 +14,7 @@ from roofatlas.plans import (
     point_exports,
     property_defects,
     publishing,
+    score_history,
     territories,
     unit_surroundings,
     zone_assignment,
@@ -46,6 +47,7 @@ _ALL = (
     zone_reports.zone_footprint_density,
     zone_reports.carrier_zone_exposure,
     zone_reports.zone_defect_rates,
+    zone_reports.zone_rates_from_tallies,
     zone_assignment.footprint_zone_pairs,
     zone_assignment.footprint_overlap_shares,
     zone_assignment.unmatched_footprint_nearest_zone,
@@ -63,6 +65,9 @@ _ALL = (
     footprints.survey_score_percentiles,
     footprints.approx_score_band_edges,
     duplicates.duplicate_footprint_groups,
+    duplicates.distinct_building_zone_summary,
+    score_history.zone_score_trend,
+    score_history.roof_score_changes,
     point_exports.ingest_point_files,
     point_exports.hex_counts,
     point_exports.defect_hexes_from_point_files,
@@ -79,6 +84,8 @@ _ALL = (
     unit_surroundings.stacked_positions,
     unit_surroundings.unit_accumulation,
     unit_surroundings.unit_building_match,
+    unit_surroundings.unit_position_audit,
+    unit_surroundings.carrier_bin_calibration,
     annotations.classifier_defect_lookup,
     annotations.location_hex_index,
     annotations.defect_area_points,

@@ -53,7 +53,8 @@ class LowScoreModel:
         )
         if not (seen["low"] and seen["other"]):
             return cls(math.log((seen["low"] + 1) / (seen["other"] + 1)) if any(seen.values()) else None, {})
-        fitted = LogisticRegression(regParam=_REGULARIZATION).fit(examples.withColumn("features", array_to_vector(F.col("features"))))
+        vectors = examples.withColumn("features", array_to_vector(F.col("features")))
+        fitted = LogisticRegression(regParam=_REGULARIZATION).fit(vectors)
         weights = fitted.coefficients.toArray().round(_DECIMALS).reshape(len(maladies), -1).tolist()
         return cls(round(fitted.intercept, _DECIMALS), dict(zip(maladies, weights)))
 
@@ -86,7 +87,10 @@ def low_score_from_defects(
     scores = property_scores(read_table(spark, source, "footprints"))
     labels = materialize(scores.select("property_id", (F.col("score") < BAND_EDGES[0]).cast("int").alias("label")))
     is_held_out = F.col("property_id") % _HELD_OUT_EVERY == 0
-    model = LowScoreModel.load(spark, saved_model) if saved_model else LowScoreModel.fit(findings, labels.where(~is_held_out))
+    if saved_model:
+        model = LowScoreModel.load(spark, saved_model)
+    else:
+        model = LowScoreModel.fit(findings, labels.where(~is_held_out))
     model.save(spark, f"{output}/model.json")
 
     predicted = model.predict(findings).join(labels, "property_id", "left")

@@ -31,7 +31,8 @@ def _fit_prior(histograms: pd.DataFrame) -> pd.DataFrame:
         return ((_log_gamma(start[:, None] + values) - _log_gamma(start)[:, None]) * weights).sum(axis=1)
 
     def fit_of_mean(log_odds: np.ndarray, strength: np.ndarray) -> np.ndarray:
-        return rising("positive", strength / (1 + np.exp(-log_odds))) + rising("negative", strength / (1 + np.exp(log_odds)))
+        alpha, beta = strength / (1 + np.exp(-log_odds)), strength / (1 + np.exp(log_odds))
+        return rising("positive", alpha) + rising("negative", beta)
 
     weakest, strongest = _STRENGTH_RANGE
     for _ in range(4):
@@ -56,9 +57,13 @@ def shrunk_defect_rates(spark: SparkSession, source: str) -> DataFrame:
     """
     checked = read_tallies(spark, source).where("count > 0")
     cells = materialize(checked.withColumn("n_pos", F.expr("greatest(0, least(n_pos, count))")))
-    terms = cells.selectExpr("malady", "stack(3, 'positive', n_pos, 'negative', count - n_pos, 'all', count) AS (term, value)")
+    terms = cells.selectExpr(
+        "malady", "stack(3, 'positive', n_pos, 'negative', count - n_pos, 'all', count) AS (term, value)"
+    )
     binned = terms.withColumn("bin", F.floor(F.log2("value") * _BINS_PER_DOUBLING)).groupBy("malady", "term", "bin")
     histograms = binned.agg(F.avg("value").alias("value"), F.count("*").alias("n"))
-    priors = histograms.groupBy("malady").applyInPandas(_fit_prior, "malady string, prior_mean double, prior_strength double")
+    priors = histograms.groupBy("malady").applyInPandas(
+        _fit_prior, "malady string, prior_mean double, prior_strength double"
+    )
     shrunk = F.expr("(n_pos + prior_strength * prior_mean) / (count + prior_strength)")
     return Lookup.of(priors).join(cells, ["malady"]).withColumn("shrunk_rate", shrunk)

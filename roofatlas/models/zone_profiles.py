@@ -23,7 +23,9 @@ def _k_means(profiles: DataFrame, n_profiles: int, k: int) -> DataFrame:
     arranged = profiles.repartition(math.ceil(n_profiles / _PROFILES_PER_TASK), *_SHARES).sortWithinPartitions(*_SHARES)
     vectors = arranged.withColumn("features", array_to_vector(F.array(*_SHARES)))
     for seed in range(_MAX_STARTS):
-        learner = KMeans(k=k, seed=seed, initSteps=2 + seed, maxIter=300, tol=5e-4, weightCol="n", predictionCol="group")
+        learner = KMeans(
+            k=k, seed=seed, initSteps=2 + seed, maxIter=300, tol=5e-4, weightCol="n", predictionCol="group"
+        )
         model = learner.fit(vectors)
         if sum(size > 0 for size in model.summary.clusterSizes) == k:
             return model.transform(vectors).drop("features")
@@ -33,7 +35,10 @@ def _k_means(profiles: DataFrame, n_profiles: int, k: int) -> DataFrame:
 def cluster_profiles(zones: DataFrame, k: int) -> DataFrame:
     """Add ``cluster``, from 1, to rows with ``share_1`` to ``share_5``. Numbers rise with a cluster's ``share_1``."""
     profiles, n_profiles = materialize_counted(zones.groupBy(*_SHARES).agg(F.count("*").alias("n")))
-    grouped = _k_means(profiles, n_profiles, k) if n_profiles > k else profiles.withColumn("group", F.xxhash64(*_SHARES))
+    if n_profiles > k:
+        grouped = _k_means(profiles, n_profiles, k)
+    else:
+        grouped = profiles.withColumn("group", F.xxhash64(*_SHARES))
     centres = grouped.groupBy("group").agg(*(F.sum(F.col(share) * F.col("n")) / F.sum("n") for share in _SHARES))
     in_order = [centre[0] for centre in sorted(centres.collect(), key=lambda centre: centre[1:])]
     cluster = F.array_position(F.lit(in_order).cast("array<bigint>"), F.col("group").cast("bigint"))

@@ -25,7 +25,9 @@ _BACKWARD = segments.edge("edge.x2", "edge.y2", "edge.x1", "edge.y1")
 
 def _net(edges: DataFrame, by: str) -> DataFrame:
     direction = "int(signum(if(edge.x1 = edge.x2, edge.y2 - edge.y1, edge.x2 - edge.x1)))"
-    turned = edges.selectExpr(by, f"if({direction} < 0, {_BACKWARD}, {_FORWARD}) AS edge", f"weight * {direction} AS weight")
+    turned = edges.selectExpr(
+        by, f"if({direction} < 0, {_BACKWARD}, {_FORWARD}) AS edge", f"weight * {direction} AS weight"
+    )
     return materialize(turned.groupBy(by, "edge").agg(F.sum("weight").alias("weight")).where("weight != 0"))
 
 
@@ -79,7 +81,9 @@ def _boundary(edges: DataFrame, by: str) -> DataFrame:
     """The edges with polygons on one side only, turned to have them on the left."""
     strips = with_group_values(edges, [by], width=F.avg(F.expr(segments.length("edge"))))
     first, last = "floor(edge.x1 / width)", "floor(edge.x2 / width)"
-    overhead = strips.selectExpr(by, f"explode(sequence({first}, {last})) AS strip", "edge AS over", "weight AS over_weight")
+    overhead = strips.selectExpr(
+        by, f"explode(sequence({first}, {last})) AS strip", "edge AS over", "weight AS over_weight"
+    )
     # Each edge meets itself in its own strip, so none is lost from the join.
     pairs = strips.selectExpr("*", f"{first} AS strip").join(overhead, [by, "strip"])
     at_start, at_end = segments.side("over", "edge.x1", "edge.y1"), segments.side("over", "edge.x2", "edge.y2")
@@ -91,7 +95,7 @@ def _boundary(edges: DataFrame, by: str) -> DataFrame:
 
 
 def dissolve(polygons: DataFrame, by: str) -> DataFrame:
-    """For each `by` group of sound polygons: ``n_shapes``, and ``area``, ``perimeter`` and ``coordinates`` of their union."""
+    """Per group of sound polygons: ``n_shapes``, and their union's ``area``, ``perimeter`` and ``coordinates``."""
     edges = _meeting_only_at_ends(shape_edges(polygons, by).withColumn("weight", F.lit(1)), by)
     outlines = _boundary(edges, by).groupBy(by).agg(
         F.expr("sum((edge.x1 - edge.x2) * (edge.y1 + edge.y2)) / 2").alias("area"),
@@ -99,4 +103,6 @@ def dissolve(polygons: DataFrame, by: str) -> DataFrame:
         F.collect_list("edge").alias("edges"),
     )
     groups = polygons.groupBy(by).agg(F.count("*").alias("n_shapes")).join(outlines, by, "left")
-    return spread(groups).fillna(0.0, ["area", "perimeter"]).withColumn("coordinates", link_edges("edges")).drop("edges")
+    return (
+        spread(groups).fillna(0.0, ["area", "perimeter"]).withColumn("coordinates", link_edges("edges")).drop("edges")
+    )

@@ -11,7 +11,7 @@ from roofatlas.scratch import materialize, materialize_measured
 
 BROADCAST_BYTES_SETTING = "spark.roofatlas.broadcastBytes"
 ROWS_PER_TASK_SETTING = "spark.roofatlas.rowsPerTask"
-_DEFAULT_BROADCAST_BYTES = 128 << 20
+_DEFAULT_BROADCAST_BYTES = 64 << 20
 _DEFAULT_ROWS_PER_TASK = 1_000_000
 
 # Bounds the broadcast list of salted keys. Lighter keys are joined unsalted.
@@ -90,9 +90,10 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str) -
     hot = F.broadcast(materialize(tasks.where("_tasks > 1").orderBy(F.desc("_tasks")).limit(_MAX_SALTED_KEYS)))
     n_tasks = F.coalesce("_tasks", F.lit(1))
 
-    # A salt drawn from the row's content sends the row to the same place when a lost task runs again.
-    content = F.xxhash64(*(field.name for field in facts.schema if isinstance(field.dataType, AtomicType)))
-    facts = facts.join(hot, "_key", "left").withColumn("_salt", F.pmod(content, n_tasks))
+    # A row's content and partition, unlike its position or a random number, are the same when a lost task runs again.
+    content = (field.name for field in facts.schema if isinstance(field.dataType, AtomicType))
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *content), n_tasks)
+    facts = facts.join(hot, "_key", "left").withColumn("_salt", salt)
     lookup = lookup.join(hot, "_key", "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_tasks - 1)))
     facts, lookup = (side.drop("_key", "_tasks") for side in (facts, lookup))
     return facts.join(lookup.hint("merge"), [*on, "_salt"], how).drop("_salt")

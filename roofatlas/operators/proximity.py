@@ -90,7 +90,8 @@ class _Search:
         axes = list(zip(_PROBE, _SITE))
         near = _length([f"greatest({site}_min - {probe}, {probe} - {site}_max, 0D)" for probe, site in axes])
         far = _length([f"greatest({site}_max - {probe}, {probe} - {site}_min)" for probe, site in axes])
-        met = boxes.join(probes, self.cube).withColumns({"_near": near, "_far": far}).where(F.col("_near") <= self.reach)
+        met = boxes.join(probes, self.cube).withColumns({"_near": near, "_far": far})
+        met = met.where(F.col("_near") <= self.reach)
         is_whole = F.col("_far") <= self.reach
         kept = [*self.probe_columns, *self.merge, *_PROBE, *_INNER]
         if self.nearest_within is None:

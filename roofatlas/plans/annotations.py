@@ -23,7 +23,9 @@ _TYPE_PREFIX_LENGTH = 6
 
 def classifier_defects(reported_types: DataFrame, types: DataFrame, keys: DataFrame) -> DataFrame:
     """One row per classifier with a known type: its least ``annotation_type_id``, ``malady`` and ``data_key``."""
-    named = types.select(F.col("id").alias("annotation_type_id"), F.substr("name", F.lit(_TYPE_PREFIX_LENGTH + 1)).alias("malady"))
+    named = types.select(
+        F.col("id").alias("annotation_type_id"), F.substr("name", F.lit(_TYPE_PREFIX_LENGTH + 1)).alias("malady")
+    )
     candidates = reported_types.join(named, "annotation_type_id").groupBy("vision_classifier_id")
     chosen = candidates.agg(F.min(F.struct("annotation_type_id", "malady")).alias("type"))
     return chosen.select("vision_classifier_id", "type.*").join(keys, "malady", "left")
@@ -76,14 +78,17 @@ class Annotations:
         """The locations that count on a map: those with a property and a valid position."""
         return self.locations.where(F.col("property_id").isNotNull() & is_valid_position())
 
-    def per_location_cell(self, by: Sequence[str], resolution: int = DEFAULT_RESOLUTION) -> DataFrame:
+    def per_location_cell(self, by: Sequence[str], resolution: int, readings: DataFrame | None = None) -> DataFrame:
         """The `reading_counts` of each group and mapped location, with its ``property_id`` and ``cell``."""
         cells = with_cell(self.mapped_locations(), resolution).select("gtu_id", "property_id", "cell")
-        return self.readings().groupBy(*by, "gtu_id").agg(*reading_counts()).join(cells, "gtu_id")
-
-    def per_hex(self, by: Sequence[str], resolution: int = DEFAULT_RESOLUTION) -> DataFrame:
-        """The `reading_counts` of each group and ``hex``."""
-        cells = self.per_location_cell(by, resolution).groupBy(*by, "cell")
+        readings = self.readings() if readings is None else readings
+        return readings.groupBy(*by, "gtu_id").agg(*reading_counts()).join(cells, "gtu_id")
+
+    def per_hex(
+        self, by: Sequence[str], resolution: int = DEFAULT_RESOLUTION, readings: DataFrame | None = None
+    ) -> DataFrame:
+        """The `reading_counts` of each group and ``hex``, over the given `readings` or else over all."""
+        cells = self.per_location_cell(by, resolution, readings).groupBy(*by, "cell")
         counts = cells.agg(F.sum("count").alias("count"), F.sum("n_pos").alias("n_pos"))
         return counts.select(*by, to_hex().alias("hex"), "count", "n_pos")
 
@@ -91,7 +96,9 @@ class Annotations:
         """Each ``property_id`` and ``malady`` that was checked, with its `reading_counts` and ``largest_area``."""
         by_location = self.readings().groupBy("gtu_id", "malady").agg(*reading_counts(), F.max("area").alias("area"))
         by_property = by_location.join(self.properties(), "gtu_id").groupBy("property_id", "malady")
-        return by_property.agg(*(F.sum(name).alias(name) for name in ("count", "n_pos")), F.max("area").alias("largest_area"))
+        return by_property.agg(
+            *(F.sum(name).alias(name) for name in ("count", "n_pos")), F.max("area").alias("largest_area")
+        )
 
 
 def classifier_defect_lookup(spark: SparkSession, source: str) -> DataFrame:

@@ -44,7 +44,9 @@ def low_score_hexes(
     scale = ColorScale(palette, vmin, vmax)
     counts = units_per_cell(read_units(spark, source, carrier), ["carrier"], resolution, highest_low_bin)
     layer = low_score_layer(counts, scale, min_support)
-    write_layers(hexagon_records(layer, "carrier", ["count", "pct"]), f"{output_folder(spark, output)}/layers", "carrier")
+    write_layers(
+        hexagon_records(layer, "carrier", ["count", "pct"]), f"{output_folder(spark, output)}/layers", "carrier"
+    )
     return layer.select("carrier", "hex", "count", "n_low", "pct", "pct_scaled", "color_index", *channels(), "tooltip")
 
 

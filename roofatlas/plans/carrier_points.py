@@ -85,8 +85,10 @@ def score_point_tiles(
     )
     tile = ("tile_x", "tile_y")
     records = point_records(on_map, "carrier", [*tile, "unit_id", "score_binned"])
-    order = ["carrier", *(F.shiftright(axis, STORED_ZOOM - zoom) for zoom in zooms for axis in tile), *tile, "unit_id"]
-    in_order = records.repartitionByRange(*order).sortWithinPartitions(*order)
+    order = ["carrier", *(F.shiftright(axis, STORED_ZOOM - zoom) for zoom in zooms for axis in tile), *tile]
+    # The input split is the last key, so that points stacked on one position are still shared among tasks.
+    ranged = records.withColumn("split", F.spark_partition_id()).repartitionByRange(*order, "split")
+    in_order = ranged.drop("split").sortWithinPartitions(*order)
     stored = write_table(in_order, f"{output_folder(spark, output)}/points", "carrier")
 
     zoomed = stored.withColumn("zoom", F.explode(F.lit(zooms)))

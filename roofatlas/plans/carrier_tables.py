@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from roofatlas.functions.numbers import finite
 from roofatlas.functions.positions import is_valid_position
 from roofatlas.functions.scores import is_low_bin
+from roofatlas.operators.lookup import Lookup
 from roofatlas.plans.units import PLAIN_NAMES, read_units
 from roofatlas.scratch import output_folder
 from roofatlas.sinks.versioned import VersionedTable
@@ -15,7 +16,9 @@ UNIT_KEY = ["carrier", "unit_id"]
 # A unit's current row is the greatest in this order, with null least.
 _RECENCY = ["scored_at", "score_binned", "unit_latitude", "unit_longitude"]
 
-_LOADED_SCHEMA = "unit_id bigint, carrier string, latitude double, longitude double, score_binned int, scored_at timestamp"
+_LOADED_SCHEMA = (
+    "unit_id bigint, carrier string, latitude double, longitude double, score_binned int, scored_at timestamp"
+)
 _CURRENT_SCHEMA = (
     "carrier string, unit_id bigint, unit_latitude double, unit_longitude double, score_binned int, scored_at timestamp"
 )
@@ -58,7 +61,12 @@ def current_rows(units: DataFrame) -> DataFrame:
 
 
 def keep_current(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return current_rows(stored.unionByName(arrived))
+    """Merge two tables of `current_rows`. After a small delivery, the units that it leaves alone are not shuffled."""
+    mentioned = Lookup.of_stored(arrived.select(*UNIT_KEY))
+    if not mentioned.is_small:
+        return current_rows(stored.unionByName(arrived))
+    contested, untouched = (mentioned.join(stored, UNIT_KEY, how) for how in ("left_semi", "left_anti"))
+    return untouched.unionByName(current_rows(contested.unionByName(arrived)))
 
 
 def merge_unit_scores(delivery: DataFrame, output: str) -> DataFrame:

@@ -34,7 +34,9 @@ def defect_hot_spots(
     expected_spread = F.expr("deviation * sqrt(try_divide(n_near * (n - n_near), n - 1))")
     z = F.try_divide(F.col("n_near") * (near_mean - F.col("mean")), expected_spread)
     spot = F.when(F.col("z") > critical_z, "hot").when(F.col("z") < -critical_z, "cold").otherwise("none")
-    scored = pooled.select("malady", to_hex().alias("hex"), "rate", "n_near", near_mean.alias("near_mean"), z.alias("z"))
+    scored = pooled.select(
+        "malady", to_hex().alias("hex"), "rate", "n_near", near_mean.alias("near_mean"), z.alias("z")
+    )
     return scored.withColumn("spot", spot)
 
 

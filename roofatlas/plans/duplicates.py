@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roofatlas.functions.geometry import BOX_COLUMNS
+from roofatlas.functions.scores import score_statistics
 from roofatlas.operators.box_join import overlapping_pairs
 from roofatlas.operators.components import with_component
 from roofatlas.operators.lookup import Lookup, with_group_values
 from roofatlas.operators.shapes import usable_shapes
+from roofatlas.plans.zone_summary import read_zone_index, zone_scores
 from roofatlas.scratch import materialize, materialize_counted
 from roofatlas.sources.tables import read_table
 
@@ -23,7 +25,10 @@ def _area(box: str) -> str:
 
 
 def _common(a: str, b: str) -> str:
-    sides = (f"greatest(least({a}.{high}, {b}.{high}) - greatest({a}.{low}, {b}.{low}), 0D)" for low, high in (("west", "east"), ("south", "north")))
+    sides = (
+        f"greatest(least({a}.{high}, {b}.{high}) - greatest({a}.{low}, {b}.{low}), 0D)"
+        for low, high in (("west", "east"), ("south", "north"))
+    )
     return f"({' * '.join(sides)})"
 
 
@@ -49,7 +54,9 @@ def _links_between_members(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Those pairs of groups ``a`` and ``b`` in which a box of the bundle ``one`` is linked to a box of ``other``."""
 
     def contenders(own: str, facing: str) -> DataFrame:
-        sides = pairs.selectExpr(f"{own}.bundle", "one.node AS one", "other.node AS other", "a", "b", f"{facing} AS facing")
+        sides = pairs.selectExpr(
+            f"{own}.bundle", "one.node AS one", "other.node AS other", "a", "b", f"{facing} AS facing"
+        )
         boxes = Lookup.of_stored(sides).join(members, ["bundle"])
         boxes = boxes.where(_may_link("box", _area("box"), "facing", "facing.least_area"))
         return boxes.select("one", "other", "a", "b", F.col("box").alias(f"{own}_box")).distinct()
@@ -72,7 +79,9 @@ def _grouped_bundles(bundles: DataFrame, members: DataFrame) -> DataFrame:
     undecided, n_undecided = materialize_counted(undecided.where("a != b"))
     if n_undecided == 0:
         return grouped
-    return with_component(grouped.withColumnRenamed("component", "part"), "part", _links_between_members(undecided, members))
+    return with_component(
+        grouped.withColumnRenamed("component", "part"), "part", _links_between_members(undecided, members)
+    )
 
 
 def duplicate_footprint_groups(spark: SparkSession, source: str) -> DataFrame:
@@ -97,3 +106,12 @@ def duplicate_footprint_groups(spark: SparkSession, source: str) -> DataFrame:
     )
     labelled = Lookup.of(groups.select("bundle", "group_id", "group_size", "current_id")).join(members, ["bundle"])
     return labelled.selectExpr("footprint_id", "group_id", "group_size", "footprint_id = current_id AS is_current")
+
+
+def distinct_building_zone_summary(spark: SparkSession, source: str) -> DataFrame:
+    """The zone summary with each building counted once, by its latest tracing, beside the number of all tracings."""
+    pairs = zone_scores(read_table(spark, source, "footprints"), read_zone_index(spark, source), "footprint_id")
+    marked = pairs.join(duplicate_footprint_groups(spark, source).hint("merge"), "footprint_id")
+    zones = marked.withColumn("score", F.when(F.col("is_current"), F.col("score"))).groupBy("gid", "zcta5ce10")
+    counts = [F.count("*").alias("n_tracings"), F.count_if("is_current").alias("n_buildings")]
+    return zones.agg(*counts, *score_statistics())

@@ -94,5 +94,7 @@ def approx_score_band_edges(
     scoped = scores.selectExpr("score", "explode(array('all', string(survey_id))) AS scope").where("scope IS NOT NULL")
     edges = F.percentile_approx("score", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
     sketched = scoped.groupBy("scope").agg(F.count("*").alias("n_scores"), edges.alias("edge"))
-    listed = sketched.select("scope", "n_scores", F.inline(F.arrays_zip(F.lit(list(percents)).alias("percent"), "edge")))
+    listed = sketched.select(
+        "scope", "n_scores", F.inline(F.arrays_zip(F.lit(list(percents)).alias("percent"), "edge"))
+    )
     return listed.select("scope", "percent", "n_scores", "edge")

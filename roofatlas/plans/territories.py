@@ -43,9 +43,11 @@ def _with_block(zones: DataFrame, fair_load: float) -> DataFrame:
 
     def cut(df: DataFrame, by: list[str], axis: str, n_parts: str) -> DataFrame:
         running = with_running_total(df, by, [axis, "gid"], "weight")
-        return running.withColumn("part", F.expr(f"floor((before + weight / 2) / total * {n_parts})")).drop("before", "total")
+        part = F.expr(f"floor((before + weight / 2) / total * {n_parts})")
+        return running.withColumn("part", part).drop("before", "total")
 
-    strips = cut(zones, ["landmass"], "longitude", "n_blocks").withColumn("strip", F.expr("floor(part * n_strips / n_blocks)"))
+    strip = F.expr("floor(part * n_strips / n_blocks)")
+    strips = cut(zones, ["landmass"], "longitude", "n_blocks").withColumn("strip", strip)
     blocks_in_strip = "(ceil((strip + 1) * n_blocks / n_strips) - ceil(strip * n_blocks / n_strips))"
     blocks = cut(strips, ["landmass", "strip"], "latitude", blocks_in_strip)
     return blocks.withColumn("block", F.when(is_heavy, F.array("gid")).otherwise(F.array("landmass", "strip", "part")))
@@ -71,7 +73,8 @@ def _made_contiguous(zones: DataFrame, links: DataFrame) -> DataFrame:
         loads = zones.groupBy(F.col("territory").alias("across")).agg(F.sum("load").alias("load"))
         bordering = _with_both_ends(links, zones, "territory").where("territory IS NULL").join(loads, "across")
         lightest = bordering.groupBy("gid").agg(F.min(F.struct("load", "across"))["across"].alias("lightest"))
-        zones = zones.join(lightest, "gid", "left").withColumn("territory", F.coalesce("territory", "lightest")).drop("lightest")
+        offered = zones.join(lightest, "gid", "left")
+        zones = offered.withColumn("territory", F.coalesce("territory", "lightest")).drop("lightest")
 
 
 def inspection_territories(spark: SparkSession, source: str, n_territories: int = 12) -> DataFrame:

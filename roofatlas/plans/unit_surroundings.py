@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roofatlas.functions.numbers import finite
+from roofatlas.functions.positions import is_valid_position
+from roofatlas.functions.scores import score_statistics
 from roofatlas.operators.lookup import Lookup
 from roofatlas.operators.proximity import within_distance
 from roofatlas.operators.shapes import anchored, usable_shapes
 from roofatlas.plans.footprints import with_score
-from roofatlas.plans.units import counted_units, placed_units, read_units, unit_counts
+from roofatlas.plans.units import PLAIN_NAMES, counted_units, placed_units, read_units, unit_counts
+from roofatlas.plans.zone_summary import read_zone_index
 from roofatlas.scratch import materialize
 from roofatlas.sources.tables import read_table
 
@@ -23,6 +27,30 @@ def stacked_positions(spark: SparkSession, source: str, one_in: int = 1000) -> D
     return stacks.where(F.col("n_rows") * one_in >= n_valid).withColumn("n_valid", F.lit(n_valid).cast("bigint"))
 
 
+def unit_position_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Why each insurer's rows do or do not appear on the maps, and how many could be recovered.
+
+    The ``status`` is 'in_zone'; else 'swapped' if the row would be with latitude and longitude exchanged; else
+    'missing', 'out_of_range', 'at_origin' or 'outside_zones'.
+    """
+    units = read_units(spark, source).select("carrier", *(finite(F.col(a)).alias(b) for a, b in PLAIN_NAMES.items()))
+    places = materialize(units.groupBy("carrier", F.struct(*_POSITION).alias("given")).agg(F.count("*").alias("n")))
+    both_ways = "stack(2, false, given.latitude, given.longitude, true, given.longitude, given.latitude)"
+    readings = places.selectExpr("carrier", "given", f"{both_ways} AS (swapped, latitude, longitude)")
+    placed = read_zone_index(spark, source).join_points(readings.where(is_valid_position()))
+    found = placed.groupBy("carrier", "given").agg(F.min("swapped").alias("swapped"))
+    status = (
+        F.when(~F.col("swapped"), "in_zone")
+        .when(F.col("swapped"), "swapped")
+        .when(F.expr("given.latitude IS NULL OR given.longitude IS NULL"), "missing")
+        .when(~is_valid_position("given.latitude", "given.longitude"), "out_of_range")
+        .when(F.expr("given.latitude = 0 AND given.longitude = 0"), "at_origin")
+        .otherwise("outside_zones")
+    )
+    judged = places.join(found, ["carrier", "given"], "left")
+    return judged.groupBy("carrier", status.alias("status")).agg(F.sum("n").alias("n_rows"))
+
+
 def unit_accumulation(spark: SparkSession, source: str, metres: float = 200.0) -> DataFrame:
     """For every insured place, the same insurer's units and low-scoring roofs within a distance."""
     places = materialize(counted_units(read_units(spark, source)).groupBy("carrier", *_POSITION).agg(*unit_counts()))
@@ -50,3 +78,9 @@ def unit_building_match(spark: SparkSession, source: str, metres: float = 50.0)
     nearest = nearest_buildings(units.select(*_POSITION).distinct(), read_table(spark, source, "footprints"), metres)
     matched = Lookup.of(nearest).join(units, _POSITION, "left").fillna(0, ["n_candidates"])
     return matched.select(*units.columns, "footprint_id", "score", "n_candidates")
+
+
+def carrier_bin_calibration(spark: SparkSession, source: str, metres: float = 50.0) -> DataFrame:
+    """What each insurer's score bins mean: the scores and bands of the buildings that the bin's units stand on."""
+    bins = unit_building_match(spark, source, metres).groupBy("carrier", "score_binned")
+    return bins.agg(F.count("*").alias("n_units"), F.count("score").alias("n_scored"), *score_statistics())

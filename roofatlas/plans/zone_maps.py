@@ -84,7 +84,9 @@ def write_region_documents(features: DataFrame, folder: str) -> None:
 def describe_region_documents(spark: SparkSession, folder: str) -> DataFrame:
     """What each document of `write_region_documents` holds, read from the document itself."""
     properties = f"properties struct<{BAND_SCHEMA}, percentage_1 double>"
-    lines = with_fields(read_feature_collections(spark, folder), F.from_json("feature", f"geometry string, {properties}"))
+    lines = with_fields(
+        read_feature_collections(spark, folder), F.from_json("feature", f"geometry string, {properties}")
+    )
     geom = parse_geometry(F.col("geometry"), F.col("geometry_type"))
     features = lines.withColumn("geometry_type", F.get_json_object("geometry", "$.type")).select(
         F.regexp_extract("file_name", REGION_DOCUMENT % "([0-9])", 1).alias("region"),

@@ -62,7 +62,10 @@ def spread_estimates(zones: DataFrame, links: DataFrame) -> DataFrame:
         frontier = zones.where(F.col("hops") == hops - 1).select(F.col("gid").alias("neighbour"), "estimate")
         offers = links.join(frontier, "neighbour").groupBy("gid").agg(F.avg("estimate").alias("offer"))
         filled = zones.join(offers, "gid", "left").withColumns(
-            {"hops": F.coalesce("hops", F.when(F.col("offer").isNotNull(), hops)), "estimate": F.nvl("estimate", "offer")}
+            {
+                "hops": F.coalesce("hops", F.when(F.col("offer").isNotNull(), hops)),
+                "estimate": F.nvl("estimate", "offer"),
+            }
         )
         zones, progress = materialize_measured(
             filled.drop("offer"), reached=F.count_if(F.col("hops") == hops), blank=F.count_if(F.col("hops").isNull())

@@ -58,7 +58,9 @@ def _in_tiles(zones: DataFrame, min_zoom: int, max_zoom: int) -> DataFrame:
     zoom = F.col("zoom")
     buffer = BUFFER / EXTENT / F.pow(2, zoom)
     for name, (low, high) in spans.items():
-        placed = placed.withColumn(name, F.explode(F.sequence(tile_number(low - buffer, zoom), tile_number(high + buffer, zoom))))
+        placed = placed.withColumn(
+            name, F.explode(F.sequence(tile_number(low - buffer, zoom), tile_number(high + buffer, zoom)))
+        )
     return placed
 
 

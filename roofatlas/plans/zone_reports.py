@@ -8,10 +8,12 @@ from roofatlas.functions.numbers import percentage
 from roofatlas.functions.positions import EARTH_RADIUS_METRES
 from roofatlas.functions.scores import BAND_COLUMNS, band_counts, banded_count, worst_band_percentage
 from roofatlas.functions.zipcodes import zip_prefix, zip_region
+from roofatlas.operators.hexgrid import with_centre, with_parsed_cell
 from roofatlas.operators.lookup import Lookup, with_group_values
 from roofatlas.operators.ordered import value_ranks
 from roofatlas.operators.rates import MIN_SUPPORT
 from roofatlas.plans.annotations import Annotations, reading_counts
+from roofatlas.plans.defect_maps import exact_rates, read_tallies
 from roofatlas.plans.units import counted_units, unit_counts
 from roofatlas.plans.zone_summary import read_zone_index, read_zone_summary, zone_scores
 from roofatlas.scratch import materialize
@@ -142,3 +144,11 @@ def zone_defect_rates(spark: SparkSession, source: str) -> DataFrame:
         )
     )
     return totals.where(F.col("count") > MIN_SUPPORT)
+
+
+def zone_rates_from_tallies(spark: SparkSession, source: str) -> DataFrame:
+    """Carry delivered hexagon counts over to ZIP areas, each cell counting for the area that holds its centre."""
+    cells = with_centre(with_parsed_cell(read_tallies(spark, source)))
+    zones = read_zone_index(spark, source).join_points(cells).groupBy("gid", "malady", "zcta5ce10")
+    sums = (F.sum(name).alias(name) for name in ("count", "n_pos"))
+    return exact_rates(zones.agg(F.count("*").alias("n_cells"), *sums))

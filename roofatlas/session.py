@@ -9,10 +9,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Deduplication state is kept for good, so it belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Recording the Python call site of every column operation costs more than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One job generates more classes than the default of 100, and recompiled classes start cold.

@@ -55,7 +55,9 @@ def write_files(files: DataFrame, folder: str) -> None:
 
 def write_count_arrays(counts: DataFrame, folder: str) -> None:
     """One JSON array of ``{hex, count}`` per ``file_name``, in hex order."""
-    records = counts.withColumn("text", F.when(F.col("hex").isNotNull(), F.to_json(F.struct("hex", "count"), KEEP_NULLS)))
+    records = counts.withColumn(
+        "text", F.when(F.col("hex").isNotNull(), F.to_json(F.struct("hex", "count"), KEEP_NULLS))
+    )
     write_documents(records, folder, ["hex"], "[", ",", "]\n")
 
 

@@ -79,7 +79,9 @@ class VersionedTable:
             rows = rows.fillna("", [self.partition_by])
         return rows.select(*StructType.fromDDL(self.schema).names)
 
-    def replace_partitions(self, rows: DataFrame, delivery: Delivery | None = None, emptied: Collection[str] = ()) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, delivery: Delivery | None = None, emptied: Collection[str] = ()
+    ) -> None:
         """Replace the partitions that occur in `rows` or are named in `emptied`, and keep all others."""
         current = self._current()
         change = f"change={current.number + 1}-{uuid.uuid4().hex[:8]}"

@@ -3,6 +3,8 @@
 ``{malady}_areas.json`` counts the properties that have the defect, ``all_{malady}_areas.json`` all that were checked.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,11 +38,10 @@ def read_count_files(spark: SparkSession, folder: str) -> DataFrame:
         mode="FAILFAST",
         pathGlobFilter=f"*{_SUFFIX}",
     )
-    name = F.col("file_name")
-    stem = from_file_name(name).substr(F.lit(1), F.length(from_file_name(name)) - len(_SUFFIX))
-    has_totals = name.isin([name for name in names if TOTALS_PREFIX + name in names])
-    roles = F.when(~name.startswith(TOTALS_PREFIX), F.lit([False])).when(has_totals, F.lit([False, True]))
-    named = with_computed(records, file_name=scanned_file_name())
+    stem = F.col("stem")
+    named = with_computed(records, stem=F.regexp_extract(scanned_file_name(), rf"(?s)(.*){re.escape(_SUFFIX)}", 1))
+    has_totals = stem.isin([name.removesuffix(_SUFFIX) for name in names if TOTALS_PREFIX + name in names])
+    roles = F.when(~stem.startswith(TOTALS_PREFIX), F.lit([False])).when(has_totals, F.lit([False, True]))
     tallies = named.withColumn("is_total", F.explode(roles.otherwise(F.lit([True]))))
-    malady = F.substr(stem, F.when(F.col("is_total"), len(TOTALS_PREFIX) + 1).otherwise(1))
+    malady = F.substr(from_file_name(stem), F.when(F.col("is_total"), len(TOTALS_PREFIX) + 1).otherwise(1))
     return tallies.select("hex", malady.alias("malady"), "is_total", "count")

@@ -26,7 +26,9 @@ def _typed(field: StructField, header: tuple[str, ...]) -> Column:
     return text.try_cast(field.dataType).alias(field.name)
 
 
-def read_headed_csv(spark: SparkSession, files: Iterable[str], schema: str, optional: Collection[str] = ()) -> DataFrame:
+def read_headed_csv(
+    spark: SparkSession, files: Iterable[str], schema: str, optional: Collection[str] = ()
+) -> DataFrame:
     """The columns of `schema`, and ``file_name``, from files that may each order their columns differently.
 
     Other columns are ignored, and a value that does not fit its type becomes null. A file that lacks a column

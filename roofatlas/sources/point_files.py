@@ -23,7 +23,9 @@ SCAN_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
 def with_origin(text: DataFrame, folder: str) -> DataFrame:
     """Lines scanned from `folder`, with their file's name below it and the offset of the split they came from."""
-    below = F.substr(F.regexp_replace(scanned_path(), storage.ORIGIN_PATTERN, ""), F.lit(len(storage.path_of(folder)) + 2))
+    below = F.substr(
+        F.regexp_replace(scanned_path(), storage.ORIGIN_PATTERN, ""), F.lit(len(storage.path_of(folder)) + 2)
+    )
     return text.select(
         below.alias("file_name"), F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("line_text")
     )

@@ -52,7 +52,9 @@ def result_files(files: DataFrame) -> DataFrame:
 def data_lines(files: DataFrame) -> DataFrame:
     """The lines below the header of all result files, typed. ``is_sound`` tells the well-formed ones."""
     pieces = F.split(F.regexp_replace("file_text", r"\r?\n\z", ""), r"\r?\n")
-    lines = files.where(F.col("file_name").rlike(_RESULT_NAME)).select("file_name", F.posexplode(pieces).alias("n", "line"))
+    lines = files.where(F.col("file_name").rlike(_RESULT_NAME)).select(
+        "file_name", F.posexplode(pieces).alias("n", "line")
+    )
     fields = F.split("line", ",")
     gid, zipcode, mean, *counts = (F.get(fields, position) for position in range(len(RESULT_COLUMNS)))
     typed = with_computed(
@@ -63,7 +65,9 @@ def data_lines(files: DataFrame) -> DataFrame:
         no_avg=mean == "",
         **{name: count.try_cast("bigint") for name, count in zip(BAND_COLUMNS, counts)},
     )
-    in_range = " AND ".join(["(no_avg OR avg IS NOT NULL)", *(f"{name} IS NOT NULL" for name in ("gid", *BAND_COLUMNS))])
+    in_range = " AND ".join(
+        ["(no_avg OR avg IS NOT NULL)", *(f"{name} IS NOT NULL" for name in ("gid", *BAND_COLUMNS))]
+    )
     return typed.select(
         "file_name",
         (F.col("n") + 1).cast("bigint").alias("line_no"),

@@ -22,7 +22,8 @@ def read_shape_files(spark: SparkSession, folder: str) -> DataFrame:
 def parse_shapes(shapes: DataFrame) -> DataFrame:
     """Add ``geom``, its box and a ``status``: 'missing', 'malformed', 'unsupported', 'unusable' or 'ok'."""
     text, header = F.col("st_asgeojson"), F.col("_header")
-    parsed = with_computed(with_computed(shapes, _header=geojson_header(text)), geom=parse_geometry(text, header["type"]))
+    typed = with_computed(shapes, _header=geojson_header(text))
+    parsed = with_computed(typed, geom=parse_geometry(text, header["type"]))
     status = (
         F.when(text.isNull() | (F.trim(text) == ""), "missing")
         .when(header.isNull(), "malformed")

@@ -23,8 +23,14 @@ _FILE_READERS = {
     "zone_shapes": read_shape_files,
 }
 
-# Rows of these tables take far longer to parse than to move.
-_COSTLY_TABLES = ("footprints", "zones", "zone_shapes", "annotation", "point_lines")
+# Tables whose rows take far longer to parse than to move, each with a column that tells its rows apart.
+_COSTLY_TABLES = {
+    "footprints": "footprint_id",
+    "zones": "gid",
+    "zone_shapes": "gid",
+    "annotation": "annotation_id",
+    "point_lines": "line_no",
+}
 _SMALL_FILE_BYTES = 32 << 20
 
 
@@ -59,5 +65,5 @@ def _spread_if_small(table: DataFrame, name: str, location: str) -> DataFrame:
     """Share out a single small file, which one core would otherwise work through alone."""
     size = storage.file_size(location)
     if name in _COSTLY_TABLES and size is not None and size < _SMALL_FILE_BYTES:
-        return spread(table)
+        return spread(table, _COSTLY_TABLES[name])
     return table

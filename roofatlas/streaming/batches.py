@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from roofatlas.sinks.versioned import Delivery
 
 
-def run_stream(stream: DataFrame, apply_batch: Callable[[DataFrame, Delivery], None], output: str, follow: bool) -> None:
+def run_stream(
+    stream: DataFrame, apply_batch: Callable[[DataFrame, Delivery], None], output: str, follow: bool
+) -> None:
     """Feed `apply_batch` all that has arrived since the last run; with `follow`, keep waiting for more.
 
     Progress is saved in ``{output}/progress``. After a stop, Spark replays the unfinished batch under the same number,

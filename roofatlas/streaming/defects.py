@@ -7,41 +7,61 @@ from roofatlas.functions.times import utc_day, utc_week
 from roofatlas.operators.lookup import Lookup
 from roofatlas.operators.ordered import with_previous
 from roofatlas.plans.annotations import Annotations
-from roofatlas.scratch import materialize, output_folder
+from roofatlas.scratch import materialize_measured, output_folder
 from roofatlas.sinks.versioned import Delivery, VersionedTable, adding_up
 from roofatlas.sources.tables import stream_table
 from roofatlas.streaming.batches import run_stream
 
 _WEEKLY_RESOLUTION = 3
+# Annotations that agree in these columns are one reading; the digest stands for the text of data_points.
+_READING = ["gtu_id", "vision_classifier_id", "created_at", "digest"]
+_SEEN_SCHEMA = (
+    "gtu_id bigint, vision_classifier_id bigint, created_at timestamp, digest binary, malady string, area double, "
+    "week date, batch bigint"
+)
 _WEEKS_SCHEMA = "week date, malady string, hex string, count bigint, n_pos bigint, quarter date"
 
 _SUBJECT = ["property_id", "malady"]
-_READINGS_SCHEMA = "property_id bigint, malady string, created_at timestamp, annotation_id bigint, area double, batch bigint"
-_ALERTS_SCHEMA = "annotation_id bigint, property_id bigint, malady string, day date, area_malady double, previous_id bigint"
+_READINGS_SCHEMA = (
+    "property_id bigint, malady string, created_at timestamp, annotation_id bigint, area double, batch bigint"
+)
+_ALERTS_SCHEMA = (
+    "annotation_id bigint, property_id bigint, malady string, day date, area_malady double, previous_id bigint"
+)
 
 
 def stream_weekly_defect_rates(
-    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None, follow: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    follow: bool = False,
 ) -> DataFrame:
     """Track each defect's weekly rate per large hexagon as annotations arrive, counting redelivered ones once.
 
     The counts are kept in ``{output}/weeks``, divided by quarter, so that a late row rewrites only its own quarter.
+    ``{output}/seen`` remembers the readings. It is a table and not streaming state, because it must grow for good,
+    and because copies within a batch can then be merged before they are shuffled.
     """
     output = output_folder(spark, output)
     annotations = Annotations.read(spark, source)
+    seen = VersionedTable(spark, f"{output}/seen", _SEEN_SCHEMA, "batch")
     weeks = VersionedTable(spark, f"{output}/weeks", _WEEKS_SCHEMA, "quarter")
 
-    def apply_batch(readings: DataFrame, delivery: Delivery) -> None:
-        # Spark saves the deduplication state only if a batch is read to its end, even a replayed one.
-        changes = annotations.with_rows(materialize(readings)).per_hex(["week", "malady"], _WEEKLY_RESOLUTION)
+    def apply_batch(batch: DataFrame, delivery: Delivery) -> None:
+        if not seen.has_applied(delivery):
+            digested = batch.withColumn("digest", F.unhex(F.coalesce(F.sha2("data_points", 256), F.lit(""))))
+            readings = annotations.with_rows(digested.where("created_at IS NOT NULL")).readings()
+            distinct = readings.select(*_READING, "malady", "area", utc_week("created_at").alias("week")).distinct()
+            distinct, span = materialize_measured(distinct, first=F.min("week"), last=F.max("week"))
+            earlier = seen.read().where(F.col("week").between(span["first"], span["last"]))
+            unseen = distinct.join(earlier, _READING, "left_anti")
+            seen.replace_partitions(unseen.withColumn("batch", F.lit(delivery.number)), delivery)
+        new = seen.read([str(delivery.number)])
+        changes = annotations.per_hex(["week", "malady"], _WEEKLY_RESOLUTION, new)
         weeks.merge(changes.withColumn("quarter", F.trunc("week", "quarter")), adding_up("count", "n_pos"), delivery)
 
-    reading = ["gtu_id", "vision_classifier_id", "created_at"]
-    arriving = stream_table(spark, source, "annotation", files_per_batch).dropna(subset=reading)
-    # The state remembers a digest, because a document can be many kilobytes long.
-    first_seen = arriving.withColumn("digest", F.unhex(F.sha2("data_points", 256))).dropDuplicates([*reading, "digest"])
-    weekly = first_seen.select("gtu_id", "vision_classifier_id", "data_points", utc_week("created_at").alias("week"))
-    run_stream(weekly, apply_batch, output, follow)
+    run_stream(stream_table(spark, source, "annotation", files_per_batch), apply_batch, output, follow)
     return weeks.read().selectExpr("week", "malady", "hex", "count", "n_pos", "n_pos / count AS rate")
 
 
@@ -58,7 +78,11 @@ def new_defect_alerts(readings: DataFrame) -> DataFrame:
 
 
 def stream_new_defect_alerts(
-    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None, follow: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    follow: bool = False,
 ) -> DataFrame:
     """Raise an alert when a defect appears on a property whose previous reading was clear.
 

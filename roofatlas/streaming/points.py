@@ -24,11 +24,16 @@ _CELLS_SCHEMA = "carrier string, hex string, count bigint, n_low bigint"
 
 
 def stream_hex_counts(
-    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None, follow: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    follow: bool = False,
 ) -> DataFrame:
     """Watch the folder ``{source}/point_lines`` for new CSV exports, and keep each export's hexagon counts current.
 
-    Files must be moved there whole. The counts are kept in ``{output}/counts``, rejected lines in ``{output}/quarantine``.
+    Files must be moved there whole. The counts are kept in ``{output}/counts``, and the rejected lines in
+    ``{output}/quarantine``.
     """
     output, inbox = output_folder(spark, output), f"{storage.qualified(spark, source)}/point_lines"
     counts = VersionedTable(spark, f"{output}/counts", _COUNTS_SCHEMA, "export_name")
@@ -56,7 +61,11 @@ def cell_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def stream_current_low_score_hexes(
-    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None, follow: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    follow: bool = False,
 ) -> DataFrame:
     """Keep each insurer's low-score hexagons current as units are scored again or move, each unit counting once.
 
@@ -74,7 +83,7 @@ def stream_current_low_score_hexes(
         arrived = materialize(current_rows(batch))
         before = materialize(Lookup.of_stored(arrived.select(*UNIT_KEY)).join(units.read(), UNIT_KEY, "left_semi"))
         # The cells go first: until the units are merged too, a replay finds the same earlier rows.
-        cells.merge(cell_changes(before, keep_current(before, arrived)), still_occupied, delivery)
+        cells.merge(cell_changes(before, current_rows(before.unionByName(arrived))), still_occupied, delivery)
         units.merge(arrived, keep_current, delivery)
 
     run_stream(stream_table(spark, source, "unit_scores", files_per_batch), apply_batch, output, follow)

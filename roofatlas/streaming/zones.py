@@ -27,7 +27,11 @@ def _combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def stream_zone_summary(
-    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None, follow: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    follow: bool = False,
 ) -> DataFrame:
     """Keep the ZIP statistics in ``{output}/summary`` current as footprints arrive, instead of recomputing them all.
 

@@ -67,7 +67,10 @@ def defect_hexes_from_point_files(t):
 def clamped_defect_hexes(t):
     rows = []
     for own in _supported(tallies(t)):
-        rates = [(malady, cell, n, rate := hundredths(n_pos / n), max(0.05, min(0.5, rate))) for malady, cell, n, n_pos in own]
+        rates = [
+            (malady, cell, n, rate := hundredths(n_pos / n), max(0.05, min(0.5, rate)))
+            for malady, cell, n, n_pos in own
+        ]
         scale = stretch(row[4] for row in rates)
         rows += [(*row, scale(row[4]), entry(scale(row[4])), *viridis(entry(scale(row[4])))) for row in rates]
     return rows
@@ -90,13 +93,29 @@ def _proper_cells(t):
 def hex_tally_rollup(t):
     rows = []
     for level in (5, 4, 3):
-        for key, own in grouped(_proper_cells(t), lambda cell: (cell[0], level, hexes.ancestor(cell[1], level))).items():
+        for key, own in grouped(
+            _proper_cells(t), lambda cell: (cell[0], level, hexes.ancestor(cell[1], level))
+        ).items():
             n, n_pos = sum(cell[2] for cell in own), sum(cell[3] for cell in own)
             if n > 10:
                 rows.append((*key, len(own), n, n_pos, n_pos / n))
     return rows
 
 
+def zone_rates_from_tallies(t):
+    pairs = [
+        ((z.gid, cell[0], z.zcta5ce10), *cell[2:])
+        for cell in _proper_cells(t)
+        for z in zones_at(t, *hexes.centre(cell[1]))
+    ]
+    return [
+        (*key, len(own), n, n_pos, n_pos / n)
+        for key, own in grouped(pairs, lambda pair: pair[0]).items()
+        for n, n_pos in [(sum(pair[1] for pair in own), sum(pair[2] for pair in own))]
+        if n > 10
+    ]
+
+
 def defect_hot_spots(t):
     rows = []
     for own in _supported(_proper_cells(t)):
@@ -124,7 +143,11 @@ def defect_hex_patches(t):
 
 def location_hex_index(t):
     return [
-        (g.id, g.property_id, *(hexes.hex_of(g.latitude, g.longitude, level) if is_valid else None for level in (5, 6, 9)))
+        (
+            g.id,
+            g.property_id,
+            *(hexes.hex_of(g.latitude, g.longitude, level) if is_valid else None for level in (5, 6, 9)),
+        )
         for g in t.gtu
         for is_valid in [valid_position(g.latitude, g.longitude)]
     ]
@@ -133,7 +156,9 @@ def location_hex_index(t):
 def classifier_defect_lookup(t):
     names, keys = {row.id: row.name for row in t.annotation_type}, {row.malady: row.data_key for row in t.defect_keys}
     rows = []
-    for classifier, n in Counter(a.vision_classifier_id for a in t.annotation if a.vision_classifier_id is not None).items():
+    for classifier, n in Counter(
+        a.vision_classifier_id for a in t.annotation if a.vision_classifier_id is not None
+    ).items():
         reported = (row.annotation_type_id for row in t.auto_ingest_predict if row.vision_classifier_id == classifier)
         chosen = min((type_id for type_id in reported if type_id in names), default=None)
         malady = None if names.get(chosen) is None else names[chosen][6:]
@@ -148,7 +173,9 @@ def readings(t):
     for a in (a for a in t.annotation if a.vision_classifier_id in keyed and a.gtu_id in locations):
         malady, key = keyed[a.vision_classifier_id]
         area = json_number(a.data_points, key)
-        rows.append(SimpleNamespace(**vars(a), **vars(locations[a.gtu_id]), malady=malady, area=area, found=(area or 0) > 0))
+        rows.append(
+            SimpleNamespace(**vars(a), **vars(locations[a.gtu_id]), malady=malady, area=area, found=(area or 0) > 0)
+        )
     return rows
 
 
@@ -174,7 +201,15 @@ def defect_hexes_from_annotations(t):
 
 def defect_area_points(t):
     return [
-        (r.annotation_id, r.vision_classifier_id, r.malady, r.area, r.property_id, finite(r.latitude), finite(r.longitude))
+        (
+            r.annotation_id,
+            r.vision_classifier_id,
+            r.malady,
+            r.area,
+            r.property_id,
+            finite(r.latitude),
+            finite(r.longitude),
+        )
         for r in readings(t)
         if r.found
     ]
@@ -186,7 +221,16 @@ def zone_defect_rates(t):
     for key, own in grouped(pairs, lambda pair: (pair[1].gid, pair[0].malady, pair[1].zcta5ce10)).items():
         areas = [r.area for r, _ in own if r.found]
         if len(own) > 10:
-            rows.append((*key, len(own), len(areas), len(areas) / len(own), sum(areas, 0.0), len({r.property_id for r, _ in own})))
+            rows.append(
+                (
+                    *key,
+                    len(own),
+                    len(areas),
+                    len(areas) / len(own),
+                    sum(areas, 0.0),
+                    len({r.property_id for r, _ in own}),
+                )
+            )
     return rows
 
 
@@ -256,7 +300,10 @@ def defect_density_clusters(t):
         ids, positions = np.array(list(places)), np.array(list(places.values())).T
         near = {key: set(ids[metres_apart(*place, *positions) <= 1000].tolist()) for key, place in places.items()}
         cores = {key for key in near if len(near[key]) >= 5}
-        clusters = {key: min(members) for key, members in components(cores, [(a, b) for a in cores for b in near[a] & cores]).items()}
+        clusters = {
+            key: min(members)
+            for key, members in components(cores, [(a, b) for a in cores for b in near[a] & cores]).items()
+        }
         for key in places:
             cluster = min((clusters[other] for other in near[key] & cores), default=None)
             rows.append((malady, key, "core" if key in cores else "noise" if cluster is None else "border", cluster))
@@ -267,7 +314,9 @@ def stream_weekly_defect_rates(t):
     distinct = {(r.gtu_id, r.vision_classifier_id, r.created_at, r.data_points): r for r in mapped(t) if r.created_at}
 
     def key(r):
-        return r.created_at.date() - timedelta(r.created_at.weekday()), r.malady, hexes.hex_of(r.latitude, r.longitude, 3)
+        return r.created_at.date() - timedelta(r.created_at.weekday()), r.malady, hexes.hex_of(
+            r.latitude, r.longitude, 3
+        )
 
     return [(*row, row[4] / row[3]) for row in _counts(distinct.values(), key)]
 
@@ -291,7 +340,12 @@ def database_snapshot(t):
 
 
 def publish_all_layers(t):
-    layers = {points.low_score_hexes: 4, points.score_points: 4, defect_hexes_from_counts: 4, defect_hexes_from_annotations: 5}
+    layers = {
+        points.low_score_hexes: 4,
+        points.score_points: 4,
+        defect_hexes_from_counts: 4,
+        defect_hexes_from_annotations: 5,
+    }
     rows = []
     for job, colored in layers.items():
         for name, own in grouped(job(t), lambda row: str(row[0])).items():

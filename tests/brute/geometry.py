@@ -72,7 +72,9 @@ def polygons_area(polygons):
 def boxes_meeting(boxes, box, slack=0):
     """The positions in an array of boxes of those that come within `slack` of `box`."""
     boxes = boxes.reshape(-1, 4)
-    return np.flatnonzero((boxes[:, :2] <= np.add(box[2:], slack)).all(1) & (boxes[:, 2:] >= np.add(box[:2], -slack)).all(1))
+    return np.flatnonzero(
+        (boxes[:, :2] <= np.add(box[2:], slack)).all(1) & (boxes[:, 2:] >= np.add(box[:2], -slack)).all(1)
+    )
 
 
 class Shape:

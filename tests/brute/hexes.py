@@ -57,7 +57,7 @@ def hex_of(latitude, longitude, resolution=6):
 
 @cache
 def _find(name):
-    """The face and lattice point of a cell, by trying every way to lay its digits out; None if there is no such cell."""
+    """The face and lattice point of a cell, by trying every way to lay its digits out; None if it is no cell."""
     if len(name) != 15 or set(name) - set("0123456789abcdef"):
         return None
     number = int(name, 16)

@@ -22,6 +22,7 @@ from tests.brute.values import (
     plain,
     ratio,
     red_to_green,
+    statistics,
     stretch,
 )
 from tests.brute.zones import buildings, zones_at
@@ -60,8 +61,12 @@ def ingest_point_files(t):
 
 
 def stream_hex_counts(t):
-    cells = grouped((row for row in ingest_point_files(t) if row[3] == "ok"), lambda row: (row[2], hexes.hex_of(*row[5:7])))
-    return [(*key, sum(row[4] is not None for row in rows), len({row[0] for row in rows})) for key, rows in cells.items()]
+    cells = grouped(
+        (row for row in ingest_point_files(t) if row[3] == "ok"), lambda row: (row[2], hexes.hex_of(*row[5:7]))
+    )
+    return [
+        (*key, sum(row[4] is not None for row in rows), len({row[0] for row in rows})) for key, rows in cells.items()
+    ]
 
 
 def hex_counts(t):
@@ -125,7 +130,9 @@ def carrier_against_market(t):
         for (carrier, cell), (n, low) in _tallies(_counted(t), lambda u: (u.carrier, hexes.hex_of(*u.position))).items()
         if market[cell][0] - n > 10
     ]
-    sums = {carrier: list(map(sum, list(zip(*own))[1:])) for carrier, own in grouped(comparable, lambda row: row[0]).items()}
+    sums = {
+        carrier: list(map(sum, list(zip(*own))[1:])) for carrier, own in grouped(comparable, lambda row: row[0]).items()
+    }
     return [(carrier, *totals, ratio(*totals[2:])) for carrier, totals in sums.items()]
 
 
@@ -173,14 +180,21 @@ def ingest_carrier_files(t):
     rows = []
     for carrier, own in _by_carrier(units(t)):
         ids, bins = ([v for u in own if (v := getattr(u, name)) is not None] for name in ("unit_id", "score_binned"))
-        faults = (len(own) - len(ids), sum(not u.is_placed for u in own), len(own) - len(bins), sum(u.is_low for u in own))
+        faults = (
+            len(own) - len(ids),
+            sum(not u.is_placed for u in own),
+            len(own) - len(bins),
+            sum(u.is_low for u in own),
+        )
         rows.append((carrier, len(own), len(set(ids)), *faults, min(bins, default=None), max(bins, default=None)))
     return rows
 
 
 def _current(t):
     versions = grouped((u for u in units(t) if u.unit_id is not None), lambda u: (u.carrier, u.unit_id)).values()
-    return [max(own, key=lambda u: nulls_first(u.scored_at, u.score_binned, *map(finite, u.position))) for own in versions]
+    return [
+        max(own, key=lambda u: nulls_first(u.scored_at, u.score_binned, *map(finite, u.position))) for own in versions
+    ]
 
 
 def unit_score_upsert(t):
@@ -192,7 +206,9 @@ def stream_current_low_score_hexes(t):
 
 
 def carrier_zone_exposure(t):
-    pairs = [SimpleNamespace(**vars(u), zone=(z.gid, z.zcta5ce10)) for u in _counted(t) for z in zones_at(t, *u.position)]
+    pairs = [
+        SimpleNamespace(**vars(u), zone=(z.gid, z.zcta5ce10)) for u in _counted(t) for z in zones_at(t, *u.position)
+    ]
     market = Counter(u.zone for u in pairs)
     cells = _tallies(pairs, lambda u: (u.carrier, u.zone))
     return [(carrier, *zone, n, low, low / n, n / market[zone]) for (carrier, zone), (n, low) in cells.items()]
@@ -224,3 +240,22 @@ def unit_building_match(t):
         tied = [(f.footprint_id, f.score) for distance, f in near if distance <= metres.min() + 0.001]
         rows.append((u.carrier, u.unit_id, *u.position, u.score_binned, *min(tied, default=(None, None)), len(near)))
     return rows
+
+
+def carrier_bin_calibration(t):
+    return [
+        (*key, len(own), sum(row[6] is not None for row in own), *statistics([row[6] for row in own]))
+        for key, own in grouped(unit_building_match(t), lambda row: (row[0], row[4])).items()
+    ]
+
+
+def unit_position_audit(t):
+    def status(u):
+        for name, position in (("in_zone", u.position), ("swapped", u.position[::-1])):
+            if valid_position(*position) and zones_at(t, *position):
+                return name
+        if not u.is_placed:
+            return "missing" if None in map(finite, u.position) else "out_of_range"
+        return "at_origin" if u.position == (0, 0) else "outside_zones"
+
+    return [(*key, n) for key, n in Counter((u.carrier, status(u)) for u in units(t)).items()]

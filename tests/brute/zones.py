@@ -3,8 +3,9 @@
 import math
 import re
 from collections import Counter
+from datetime import date
 from functools import cache
-from itertools import count
+from itertools import count, pairwise
 from types import SimpleNamespace
 
 import numpy as np
@@ -131,7 +132,17 @@ def compact_zone_files(t):
             digits = all(re.fullmatch("[0-9]+", field) for field in (gid, zipcode, *counts))
             has_avg = avg == "" or (" " not in avg and decimal(avg) is not None)
             if digits and has_avg and all(int(field) < 2**63 for field in (gid, *counts)):
-                rows.append((file.file_name, line_no, padded(zipcode)[0], int(gid), padded(zipcode), decimal(avg), *map(int, counts)))
+                rows.append(
+                    (
+                        file.file_name,
+                        line_no,
+                        padded(zipcode)[0],
+                        int(gid),
+                        padded(zipcode),
+                        decimal(avg),
+                        *map(int, counts),
+                    )
+                )
     return rows
 
 
@@ -140,7 +151,12 @@ def zone_file_audit(t):
     per_gid = Counter(file.gid for file in _files(t))
     rows = []
     for f in _files(t):
-        faults = {"stray": not f.zip, "unknown_zone": f.gid not in known, "empty": f.n < 2, "damaged": f.file_name not in readable}
+        faults = {
+            "stray": not f.zip,
+            "unknown_zone": f.gid not in known,
+            "empty": f.n < 2,
+            "damaged": f.file_name not in readable,
+        }
         status = next((name for name, applies in faults.items() if applies), "ok")
         rows.append((f.file_name, f.gid, f.zip, f.n, status, f.zip and per_gid[f.gid]))
     return rows
@@ -183,7 +199,13 @@ def ingest_zone_shapes(t):
         measures = [None] * 8
         if shape:
             n_polygons = 0 if value["type"] == "Point" else len(shape.polygons)
-            measures = [value["type"], n_polygons, sum(len(p) - 1 for p in shape.polygons), shape.n_vertices, *shape.box]
+            measures = [
+                value["type"],
+                n_polygons,
+                sum(len(p) - 1 for p in shape.polygons),
+                shape.n_vertices,
+                *shape.box,
+            ]
         rows.append((gid, status, *measures))
     return rows
 
@@ -271,7 +293,13 @@ def footprint_hex_summary(t):
 def survey_score_percentiles(t):
     scored = (f for f in buildings(t) if f.survey_id is not None and f.score is not None)
     return [
-        (f.footprint_id, f.survey_id, f.score, len(rows), ((all_ < f.score).sum() + (all_ == f.score).sum() / 2) / len(rows) * 100)
+        (
+            f.footprint_id,
+            f.survey_id,
+            f.score,
+            len(rows),
+            ((all_ < f.score).sum() + (all_ == f.score).sum() / 2) / len(rows) * 100,
+        )
         for rows in grouped(scored, lambda f: f.survey_id).values()
         for all_ in [np.array([f.score for f in rows])]
         for f in rows
@@ -283,9 +311,13 @@ def supported_zones(t):
 
 
 def zone_choropleth_layer(t):
-    rows = [(gid, zipcode, sum(counts), hundredths(counts[0] / sum(counts))) for gid, zipcode, counts in supported_zones(t)]
+    rows = [
+        (gid, zipcode, sum(counts), hundredths(counts[0] / sum(counts))) for gid, zipcode, counts in supported_zones(t)
+    ]
     scale = stretch(row[3] for row in rows)
-    return [(*row, scale(row[3]), index, *red_to_green(index, True)) for row in rows for index in [entry(scale(row[3]))]]
+    return [
+        (*row, scale(row[3]), index, *red_to_green(index, True)) for row in rows for index in [entry(scale(row[3]))]
+    ]
 
 
 def zip_prefix_rollup(t):
@@ -348,7 +380,9 @@ def zone_footprint_density(t):
     for z in t.zones:
         area, n, n_scored = None, len(_met(t).get(z.gid, [])), len(_scored(t, z.gid))
         if Shape.of(z.geom):
-            projected = [[[(math.radians(x), math.sin(math.radians(y))) for x, y in r] for r in p] for p in z.geom["coordinates"]]
+            projected = [
+                [[(math.radians(x), math.sin(math.radians(y))) for x, y in r] for r in p] for p in z.geom["coordinates"]
+            ]
             area = polygons_area(projected) * 6371.0088**2
         rows.append((z.gid, z.zcta5ce10, area, n, n_scored, ratio(n_scored, n), ratio(n, area)))
     return rows
@@ -359,7 +393,9 @@ def unmatched_footprint_nearest_zone(t):
     for f in (f for f in buildings(t) if f.shape and f.footprint_id not in matched):
         distances = {z.gid: z.shape.distance(f.shape.anchor) for z in zones_near(t, f.shape.anchor * 2, 0.6)}
         least = min(distances.values(), default=1)
-        nearest = (min(gid for gid, d in distances.items() if d <= least + 1e-9), least) if least <= 0.5 else (None, None)
+        nearest = (
+            (min(gid for gid, d in distances.items() if d <= least + 1e-9), least) if least <= 0.5 else (None, None)
+        )
         rows.append((f.footprint_id, *f.shape.anchor, *nearest))
     return rows
 
@@ -398,7 +434,9 @@ def low_score_zone_clusters(t):
 def zone_score_gap_fill(t):
     known = {gid: (0, values[0]) for gid, values in summaries(t).items() if values[0] is not None}
     for hops in count(1):
-        offers = {z.gid: [known[n][1] for n in neighbours(t)[z.gid] if n in known] for z in t.zones if z.gid not in known}
+        offers = {
+            z.gid: [known[n][1] for n in neighbours(t)[z.gid] if n in known] for z in t.zones if z.gid not in known
+        }
         if not any(offers.values()):
             return [(z.gid, z.zcta5ce10, *known.get(z.gid, (None, None))) for z in t.zones]
         known |= {gid: (hops, mean(values)) for gid, values in offers.items() if values}
@@ -417,3 +455,35 @@ def duplicate_footprint_groups(t):
         (own, min(members), len(members), own == max(members, key=lambda m: nulls_first(usable[m].scored_at, m)))
         for own, members in components(ids, links).items()
     ]
+
+
+def distinct_building_zone_summary(t):
+    current = {row[0] for row in duplicate_footprint_groups(t) if row[3]}
+    return [
+        (gid, zipcode, len(_met(t)[gid]), len(scores), *statistics(scores))
+        for gid, zipcode, *_ in zone_score_summary(t)
+        for scores in [[f.score for f in _met(t)[gid] if f.footprint_id in current]]
+    ]
+
+
+def zone_score_trend(t):
+    rows = []
+    for z in t.zones:
+        timed, before = (f for f in _scored(t, z.gid) if f.scored_at), None
+        quarters = grouped(timed, lambda f: date(f.scored_at.year, (f.scored_at.month - 1) // 3 * 3 + 1, 1))
+        for quarter in sorted(quarters):
+            avg, *counts = statistics([f.score for f in quarters[quarter]])
+            worst, change = ratio(counts[0], sum(counts), 100), None if before is None else avg - before
+            rows.append((z.gid, z.zcta5ce10, quarter, len(quarters[quarter]), avg, worst, change))
+            before = avg
+    return rows
+
+
+def roof_score_changes(t):
+    scored = (f for f in buildings(t) if None not in (f.property_id, f.scored_at, f.score) and 0 <= f.score <= 1)
+    days = grouped(scored, lambda f: (f.property_id, f.scored_at.date()))
+    return [
+        (*new, *old[1:], "improved" if new[2] > old[2] else "worsened")
+        for old, new in pairwise(sorted((*key, min(f.score for f in own)) for key, own in days.items()))
+        if old[0] == new[0] and abs(new[2] - old[2]) >= 0.125
+    ]

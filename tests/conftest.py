@@ -22,7 +22,8 @@ CRAMPED = {BROADCAST_BYTES_SETTING: "0", ROWS_PER_TASK_SETTING: "40", CROWD_SETT
 @pytest.fixture(scope="session")
 def spark(request):
     session = build_session(
-        "local[4]", {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"}
+        "local[4]",
+        {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"},
     )
     session.sparkContext.setLogLevel("ERROR")
     # No result may depend on the session's time zone.

@@ -46,7 +46,10 @@ def rows_of(df):
 
 
 def _parsed(row):
-    return tuple(json.loads(value) if isinstance(value, str) and value.startswith('{"type":"Feature"') else value for value in row)
+    return tuple(
+        json.loads(value) if isinstance(value, str) and value.startswith('{"type":"Feature"') else value
+        for value in row
+    )
 
 
 def _sort_key(row):

@@ -46,7 +46,9 @@ def point(vertex):
 
 def flower(x, y, radius, n_vertices):
     angles = (math.tau * n / n_vertices for n in range(n_vertices))
-    return ring(*((x + r * math.cos(a), y + r * math.sin(a)) for a in angles for r in [radius * (1 + math.sin(9 * a) / 4)]))
+    return ring(
+        *((x + r * math.cos(a), y + r * math.sin(a)) for a in angles for r in [radius * (1 + math.sin(9 * a) / 4)])
+    )
 
 
 UNUSABLE = [
@@ -70,9 +72,33 @@ UNUSABLE = [
     {"type": None, "coordinates": [[box(5, 5, 1)]]},
 ]
 
-ODD_NUMBERS = ['"0.7"', '" 8e-1 "', '".5"', '"+1."', "6.000e-01", "-1", "1.2", "1", "0", "-0.0", "null", "true", "1e999"]
+ODD_NUMBERS = [
+    '"0.7"',
+    '" 8e-1 "',
+    '".5"',
+    '"+1."',
+    "6.000e-01",
+    "-1",
+    "1.2",
+    "1",
+    "0",
+    "-0.0",
+    "null",
+    "true",
+    "1e999",
+]
 ODD_NUMBERS += ['"NaN"', '"n/a"', '"0.5d"', '"0x1p-1"', '"Infinity"', '""', "[0.5]", '{"value": 0.5}', "NaN", "01"]
-ODD_DOCUMENTS = [None, "", "{}", "null", "[]", "7", '{"score": 0.5}', '{"Score": {"value": 0.5}}', "{'score': {'value': 0.5}}"]
+ODD_DOCUMENTS = [
+    None,
+    "",
+    "{}",
+    "null",
+    "[]",
+    "7",
+    '{"score": 0.5}',
+    '{"Score": {"value": 0.5}}',
+    "{'score': {'value': 0.5}}",
+]
 ODD_DOCUMENTS += ['{"score": {"value": 0.5}', '{"score": {"value": 0.5}} x', '{"score": {"value": 0.5}}}']
 ODD_DOCUMENTS += ['[{"score": {"value": 0.5}}]', '{"facets": [{"score": {"value": 0.1}}], "score": {"value": 0.9}}']
 
@@ -134,14 +160,25 @@ def _position(rng):
 def footprints(rng):
     geoms = [_outline(rng) for _ in range(700)] + UNUSABLE
     geoms += [polygon(box(-10, 60, 500, 1)), polygon(box(20, 20, 1)), polygon(box(200, 40, 8)), point([-60.0, 10.0])]
-    geoms += [polygon(ring((1, 1), (2, 2), (3, 3))), multipolygon([box(-8, 310, 1)], [box(70, 310, 1)]), polygon(flower(64, 128, 1, 90))]
+    geoms += [
+        polygon(ring((1, 1), (2, 2), (3, 3))),
+        multipolygon([box(-8, 310, 1)], [box(70, 310, 1)]),
+        polygon(flower(64, 128, 1, 90)),
+    ]
     geoms += [polygon(box(40 + n / 4, 90, 1)) for n in range(12)] + [polygon(box(10, 10, 1)), point(at(9, 9))] * 4
     places = (_near(rng, town, 0.0004) for town in TOWNS for _ in range(25))
     geoms += [polygon(square(longitude, latitude, rng.uniform(0.00004, 0.00009))) for latitude, longitude in places]
     numbers = ODD_NUMBERS + [0.6, 0.74, 0.83, 0.94] * 3 + [round(rng.uniform(0.45, 1), 3) for _ in range(60)]
     documents = ODD_DOCUMENTS + [f'{{"model": "é", "score": {{"value": {number}}}}}' for number in numbers]
     return [
-        (n, rng.choice([None, *range(120)]), rng.choice([None, 1, 1, 1, 2, 3, 100 + n]), geom, documents[n % len(documents)], _time(rng))
+        (
+            n,
+            rng.choice([None, *range(120)]),
+            rng.choice([None, 1, 1, 1, 2, 3, 100 + n]),
+            geom,
+            documents[n % len(documents)],
+            _time(rng),
+        )
         for n, geom in zip(rng.sample(range(-50, 5000), len(geoms)), geoms)
     ]
 
@@ -156,13 +193,31 @@ def zone_shapes():
         rows.append((gid, json.dumps({"coordinates": coordinates, "type": geom["type"]}, indent=gid % 2 or None)))
     outline = json.dumps([box(0, 0, 4)])
     broken = [None, "", "  ", "null", "[]", '"Polygon"', "{}", rows[0][1][:40], rows[0][1] + "}", "__import__('os')"]
-    broken += [f'{{"type": {kind}, "coordinates": {outline}}}' for kind in ('"MultiPolygon"', '"Point"', '"polygon"', "7", "null")]
+    broken += [
+        f'{{"type": {kind}, "coordinates": {outline}}}'
+        for kind in ('"MultiPolygon"', '"Point"', '"polygon"', "7", "null")
+    ]
     broken += [
         f'{{"type": "Polygon", "coordinates": {coordinates}}}'
-        for coordinates in ("[]", "[[]]", "null", json.dumps(outline), json.dumps([box(0, 0, 4)[:-1]]), '[[["1", "2"]]]')
+        for coordinates in (
+            "[]",
+            "[[]]",
+            "null",
+            json.dumps(outline),
+            json.dumps([box(0, 0, 4)[:-1]]),
+            '[[["1", "2"]]]',
+        )
+    ]
+    broken += [
+        '{"type": "Point"}',
+        '{"type": "Point", "coordinates": [1, 2, 3]}',
+        '{"type": "Point", "coordinates": [1, 91]}',
+    ]
+    broken += [
+        '{"type": "Point", "coordinates": ["1", "2"]}',
+        '{"type": "Point", "coordinates": [true, 2]}',
+        f"[{rows[1][1]}]",
     ]
-    broken += ['{"type": "Point"}', '{"type": "Point", "coordinates": [1, 2, 3]}', '{"type": "Point", "coordinates": [1, 91]}']
-    broken += ['{"type": "Point", "coordinates": ["1", "2"]}', '{"type": "Point", "coordinates": [true, 2]}', f"[{rows[1][1]}]"]
     extra = [rows[0], (2, rows[2][1]), (None, rows[0][1]), (999, rows[0][1])]
     return [*rows[:5], *rows[7:], *extra, *((6, text) for text in broken)]
 
@@ -186,7 +241,10 @@ def zone_files():
         ("16_55002.csv", f"{HEADER}\n12,123456,0.9,0,0,0,7,0\n16,55002,1,1,1,1,1,1,1\n16,55002,1,1,1,1,1,1\r"),
         ("999_37999.csv", f"{HEADER}\n999,37999,0.6,0,1,0,0,0\n"),
         ("998_37998.csv", ""),
-        *((name, f"{HEADER}\n5,602,0.5,1,0,0,0,0\n") for name in ("5_602.csv.tmp", "5_602.CSV", "notes.txt", ".5_602.csv", "5_602.csv\n")),
+        *(
+            (name, f"{HEADER}\n5,602,0.5,1,0,0,0,0\n")
+            for name in ("5_602.csv.tmp", "5_602.CSV", "notes.txt", ".5_602.csv", "5_602.csv\n")
+        ),
         (f"{'0' * 18}5_602.csv", ""),
     ]
 
@@ -194,28 +252,59 @@ def zone_files():
 def unit_scores(rng):
     carriers = ["large"] * 5 + ["Large", "two words ", "007", "a/b=c%2F [é]*"]
     rows = [
-        (rng.choice([None, *range(400)]), rng.choice(carriers), *_position(rng), rng.choice([None, -1, 9, *range(5), *range(5)]), _time(rng))
+        (
+            rng.choice([None, *range(400)]),
+            rng.choice(carriers),
+            *_position(rng),
+            rng.choice([None, -1, 9, *range(5), *range(5)]),
+            _time(rng),
+        )
         for _ in range(1500)
     ]
-    rows += [(n, "one_bin", *TOWNS[0], 3, None) for n in range(12)] + [(1, "no_bin", *TOWNS[0], None, None), (None, "", 1.0, 1.0, 2, None)]
+    rows += [(n, "one_bin", *TOWNS[0], 3, None) for n in range(12)] + [
+        (1, "no_bin", *TOWNS[0], None, None),
+        (None, "", 1.0, 1.0, 2, None),
+    ]
     rows += [(n, "tie", *TOWNS[1], int(n >= 23) * 4, None) for n in range(40)] + [(1, "large", -0.0, 0.0, 1, None)]
-    rows += [(7, "ends", latitude, longitude, 1, None) for latitude in (85.0511, -85.0511, 90.0) for longitude in (180.0, -180.0)]
+    rows += [
+        (7, "ends", latitude, longitude, 1, None)
+        for latitude in (85.0511, -85.0511, 90.0)
+        for longitude in (180.0, -180.0)
+    ]
     return rows + rng.sample(rows, 80)
 
 
 def point_lines(rng):
-    layouts = ["property_id,latitude,longitude", ',area_malady, longitude ,"latitude",property_id', "remark,latitude,longitude,property_id,area_malady"]
-    exports = ["all_tarp_area"] * 3 + ["tarp_area", "all_rust é_area", "hail_area", "all_all_x_area", "all_x_area", "other"]
+    layouts = [
+        "property_id,latitude,longitude",
+        ',area_malady, longitude ,"latitude",property_id',
+        "remark,latitude,longitude,property_id,area_malady",
+    ]
+    exports = ["all_tarp_area"] * 3 + [
+        "tarp_area",
+        "all_rust é_area",
+        "hail_area",
+        "all_all_x_area",
+        "all_x_area",
+        "all_area",
+        "all__area",
+        "other",
+    ]
     files = {}
     for n, export in enumerate(exports):
         header = layouts[n % len(layouts)]
         lines = files[f"{export}/{n}.csv"] = [header]
         for _ in range(150 if export.startswith("all_") else 50):
-            latitude, longitude = ("" if value is None else rng.choice(["{}", '"{}"', " {} ", "{:e}"]).format(value) for value in _position(rng))
+            latitude, longitude = (
+                "" if value is None else rng.choice(["{}", '"{}"', " {} ", "{:e}"]).format(value)
+                for value in _position(rng)
+            )
             values = {
                 "property_id": rng.choice(["", "pending", "1.5", str(2**63), "-4", ' "12" ', *map(str, range(30))]),
                 "area_malady": rng.choice(["", "0.0", "12.5", "NaN", "1e999", "big"]),
-                "remark": rng.choice(["", "屋根", '"gate locked, seen from road"', '"a ""barn"""', '5" pipe', f'"{"x, " * 3000}"']),
+                "remark": rng.choice(
+                    ["", "屋根", '"gate locked, seen from road"', '"a ""barn"""', '5" pipe', f'"{"x, " * 3000}"']
+                ),
             }
             values |= {"latitude": latitude, "longitude": longitude, "": "7"}
             lines.append(",".join(values[name.strip(' "')] for name in header.split(",")))
@@ -233,13 +322,23 @@ def hex_tallies(rng):
     cells = {hexes.hex_of(*TOWNS[0]), "860800007ffffff", hexes.hex_of(52.0, 180.0)}
     for _ in range(3):
         cells |= {other for cell in cells for other in hexes.neighbours(cell)}
-    not_cells = ["", "nonsense", "85283473fffffff", "86283472FFFFFFF", "86283473fffffff", "86080000fffffff", "86f600007ffffff"]
+    not_cells = [
+        "",
+        "nonsense",
+        "85283473fffffff",
+        "86283472FFFFFFF",
+        "86283473fffffff",
+        "86080000fffffff",
+        "86f600007ffffff",
+    ]
     rows = []
     for malady in ("tarp", "Tarp", "grêle/2"):
         for cell in sorted(cells) + not_cells:
             total = rng.choice([0, 3, 10, 11, 16, 40, 40, 400, 2_000_000])
             rows += [(cell, malady, True, total)] * (rng.random() < 0.9)
-            rows += [(cell, malady, False, int(total * rng.choice([0, 0.125, 0.25, 0.575, 0.625, 1.5])))] * (rng.random() < 0.8)
+            rows += [
+                (cell, malady, False, int(total * rng.choice([0, 0.125, 0.25, 0.575, 0.625, 1.5])))
+            ] * (rng.random() < 0.8)
     flat = [(cell, "flat", is_total, 30 if is_total else 3) for cell in sorted(cells)[:9] for is_total in (True, False)]
     return [*rows, *flat, (min(cells), "single", True, 20), (min(cells), "unchecked", False, 20)]
 
@@ -255,7 +354,15 @@ def annotation(rng):
         classifier = rng.choice([1, 1, 1, 2, 2, 3, 3, 4, 4, 5, 6, 7, 8, 9, 10, None])
         key = json.dumps(keys.get(classifier, "area_tarp"), ensure_ascii=rng.random() < 0.5)
         document = f'{{"area_roof": 100, {key}: {rng.choice([0, 0, 0, 12.5, 3, rng.choice(ODD_NUMBERS)])}}}'
-        broken = [None, "{}", document[:-1], document + ",", document.upper(), f'{{"draft": {document}}}', f"[{document}]"]
+        broken = [
+            None,
+            "{}",
+            document[:-1],
+            document + ",",
+            document.upper(),
+            f'{{"draft": {document}}}',
+            f"[{document}]",
+        ]
         long = f'{document[:-1]}, "mask": "{"🏠 " * 9000}"}} '
         text = rng.choices([document, rng.choice(broken), long], [300, 30, 1])[0]
         rows.append((rng.choice([None, 999, 5, 5, 5, *rng.sample(range(260), 30)]), classifier, text, _time(rng)))
@@ -274,7 +381,33 @@ def all_tables(seed=0):
         "hex_tallies": hex_tallies(rng),
         "gtu": gtu(rng),
         "annotation": annotation(rng),
-        "auto_ingest_predict": [(1, 11), (1, 11), (2, 12), (3, 13), (3, 5), (4, 17), (4, 14), (5, 15), (5, 17), (6, 16), (7, None), (None, 11), (9, 11), (10, 18)],
-        "annotation_type": list(enumerate(["label_tarp", "model_tarp", "dégâ🏠_hail", "label_rust", "label_Tarp", None, "label_rust", "misc"], start=11)),
-        "defect_keys": [("tarp", "area_tarp"), ("hail", "area.grêle x"), ("rust", "area_rust"), ("", "area_none"), ("moss", "area_moss")],
+        "auto_ingest_predict": [
+            (1, 11),
+            (1, 11),
+            (2, 12),
+            (3, 13),
+            (3, 5),
+            (4, 17),
+            (4, 14),
+            (5, 15),
+            (5, 17),
+            (6, 16),
+            (7, None),
+            (None, 11),
+            (9, 11),
+            (10, 18),
+        ],
+        "annotation_type": list(
+            enumerate(
+                ["label_tarp", "model_tarp", "dégâ🏠_hail", "label_rust", "label_Tarp", None, "label_rust", "misc"],
+                start=11,
+            )
+        ),
+        "defect_keys": [
+            ("tarp", "area_tarp"),
+            ("hail", "area.grêle x"),
+            ("rust", "area_rust"),
+            ("", "area_none"),
+            ("moss", "area_moss"),
+        ],
     }

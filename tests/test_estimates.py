@@ -34,12 +34,17 @@ def with_held_out_scores_changed(tables, folder, key, names=()):
 
 def test_distinct_properties_are_estimated_closely(spark, tables):
     mapped = defects.mapped(tables)
-    scopes = grouped(mapped, lambda r: (r.malady, hexes.hex_of(r.latitude, r.longitude))) | grouped(mapped, lambda r: (r.malady, "all"))
+    scopes = grouped(mapped, lambda r: (r.malady, hexes.hex_of(r.latitude, r.longitude))) | grouped(
+        mapped, lambda r: (r.malady, "all")
+    )
     rows = approx_properties_per_hex(spark, tables.folder).collect()
     assert_same_rows([row[:3] for row in rows], [(*key, len(own)) for key, own in scopes.items()])
     for row in rows:
         own = scopes[row[:2]]
-        for estimate, exact in ((row.n_properties, {r.property_id for r in own}), (row.n_found, {r.property_id for r in own if r.found})):
+        for estimate, exact in (
+            (row.n_properties, {r.property_id for r in own}),
+            (row.n_found, {r.property_id for r in own if r.found}),
+        ):
             assert estimate == pytest.approx(len(exact), rel=0.03)
 
 
@@ -47,7 +52,10 @@ def test_band_edges_are_scores_of_nearly_the_right_rank(spark, tables):
     scored = [f for f in zones.buildings(tables) if f.score is not None]
     scopes = {"all": scored, **grouped((f for f in scored if f.survey_id is not None), lambda f: str(f.survey_id))}
     rows = approx_score_band_edges(spark, tables.folder).collect()
-    assert_same_rows([row[:3] for row in rows], [(name, p, len(own)) for name, own in scopes.items() for p in (2, 20, 40, 60, 80, 98)])
+    assert_same_rows(
+        [row[:3] for row in rows],
+        [(name, p, len(own)) for name, own in scopes.items() for p in (2, 20, 40, 60, 80, 98)],
+    )
     for scope, percent, n, edge in rows:
         scores = np.array([f.score for f in scopes[scope]])
         assert edge in scores
@@ -62,7 +70,9 @@ def test_thinning_keeps_twenty_real_rows_per_cell_whatever_the_layout(spark, tab
     assert chosen.keys() == cells.keys()
     for key, own in cells.items():
         assert [row[2:4] for row in chosen[key]] == [(len(own), len(own) / min(20, len(own)))] * min(20, len(own))
-        assert Counter(row[4:] for row in chosen[key]) <= Counter((u.unit_id, *u.position[::-1], u.score_binned) for u in own)
+        assert Counter(row[4:] for row in chosen[key]) <= Counter(
+            (u.unit_id, *u.position[::-1], u.score_binned) for u in own
+        )
     with settings(spark, OTHER_LAYOUT):
         assert_same_rows(thinned_score_points(spark, tables.folder), rows)
 
@@ -80,18 +90,28 @@ def test_low_scores_are_predicted_without_the_held_out_labels(spark, larger_tabl
     rows = low_score_from_defects(spark, larger_tables.folder, str(tmp_path / "out")).collect()
     scores = defects.property_scores(larger_tables)
     properties = {r.property_id for r in defects.of_properties(larger_tables)}
-    assert_same_rows([row[:3] for row in rows], [(p, int(scores[p] < 0.6) if p in scores else None, p % 5 == 0) for p in properties])
-    low, other = (np.array([row.probability for row in rows if row.held_out and row.label == label]) for label in (1, 0))
+    assert_same_rows(
+        [row[:3] for row in rows], [(p, int(scores[p] < 0.6) if p in scores else None, p % 5 == 0) for p in properties]
+    )
+    low, other = (
+        np.array([row.probability for row in rows if row.held_out and row.label == label]) for label in (1, 0)
+    )
     area_under_roc = (np.sign(low[:, None] - other).mean() + 1) / 2
     assert area_under_roc >= 0.65
-    assert json.loads((tmp_path / "out/quality.json").read_text())["area_under_roc"] == pytest.approx(area_under_roc, abs=0.005)
+    assert json.loads((tmp_path / "out/quality.json").read_text())["area_under_roc"] == pytest.approx(
+        area_under_roc, abs=0.005
+    )
 
     probabilities = {row.property_id: row.probability for row in rows}
     changed = with_held_out_scores_changed(larger_tables, tmp_path / "changed", "property_id", DEFECT_TABLES)
     with settings(spark, OTHER_LAYOUT):
-        assert {row.property_id: row.probability for row in low_score_from_defects(spark, changed).collect()} == probabilities
+        assert {
+            row.property_id: row.probability for row in low_score_from_defects(spark, changed).collect()
+        } == probabilities
 
-    unscored = write_tables(tmp_path / "unscored", **{name: as_tuples(getattr(larger_tables, name)) for name in DEFECT_TABLES})
+    unscored = write_tables(
+        tmp_path / "unscored", **{name: as_tuples(getattr(larger_tables, name)) for name in DEFECT_TABLES}
+    )
     assert {row.probability for row in low_score_from_defects(spark, unscored).collect()} == {None}
     reused = low_score_from_defects(spark, unscored, saved_model=str(tmp_path / "out/model.json"))
     assert {row.property_id: row.probability for row in reused.collect()} == probabilities
@@ -99,9 +119,13 @@ def test_low_scores_are_predicted_without_the_held_out_labels(spark, larger_tabl
 
 def test_missing_scores_are_estimated_without_the_held_out_scores(spark, larger_tables, tmp_path):
     usable = [f for f in zones.buildings(larger_tables) if f.shape]
-    in_range = grouped((f for f in usable if f.score is not None and 0 <= f.score <= 1), lambda f: f.footprint_id % 5 == 0)
+    in_range = grouped(
+        (f for f in usable if f.score is not None and 0 <= f.score <= 1), lambda f: f.footprint_id % 5 == 0
+    )
     rows = missing_score_estimates(spark, larger_tables.folder, str(tmp_path / "out")).collect()
-    wanted = [(f.footprint_id, f.score is not None, f.score) for f in in_range[True] + [f for f in usable if f.score is None]]
+    wanted = [
+        (f.footprint_id, f.score is not None, f.score) for f in in_range[True] + [f for f in usable if f.score is None]
+    ]
     assert_same_rows([row[:3] for row in rows], wanted)
     assert all(0 <= row.estimate <= 1 for row in rows)
 
@@ -119,7 +143,10 @@ def test_missing_scores_are_estimated_without_the_held_out_scores(spark, larger_
 
 def test_zone_profiles_settle_into_five_ordered_clusters(spark, larger_tables):
     rows = zone_profile_clusters(spark, larger_tables.folder).collect()
-    expected = [(gid, zipcode, *(n / sum(counts) for n in counts)) for gid, zipcode, counts in zones.supported_zones(larger_tables)]
+    expected = [
+        (gid, zipcode, *(n / sum(counts) for n in counts))
+        for gid, zipcode, counts in zones.supported_zones(larger_tables)
+    ]
     assert_same_rows([row[:7] for row in rows], expected)
     profiles, own = np.array([row[2:7] for row in rows]), np.array([row.cluster - 1 for row in rows])
     assert set(own) == set(range(5))
@@ -139,17 +166,24 @@ def test_few_distinct_profiles_leave_no_cluster_empty(spark, n_profiles):
     rows = [(n / 8, 1 - n / 8, 0.0, 0.0, 0.0) for n in range(n_profiles)] * 2
     clustered = cluster_profiles(spark.createDataFrame(rows, [f"share_{n}" for n in range(1, 6)]), 5)
     clusters = [row.cluster for row in sorted(set(clustered.collect()))]
-    assert len(clusters) == n_profiles and clusters == sorted(clusters) and set(clusters) == set(range(1, min(5, n_profiles) + 1))
+    assert len(clusters) == n_profiles and clusters == sorted(clusters) and set(clusters) == set(
+        range(1, min(5, n_profiles) + 1)
+    )
 
 
 def mean_log_likelihood(cells, prior_mean, strength):
     a, b, log_gamma = strength * prior_mean, strength * (1 - prior_mean), math.lgamma
-    own = sum(times * (log_gamma(k + a) + log_gamma(n - k + b) - log_gamma(n + a + b)) for (n, k), times in cells.items())
+    own = sum(
+        times * (log_gamma(k + a) + log_gamma(n - k + b) - log_gamma(n + a + b)) for (n, k), times in cells.items()
+    )
     return own / cells.total() + log_gamma(a + b) - log_gamma(a) - log_gamma(b)
 
 
 def test_the_prior_of_each_defect_is_the_most_likely_one(spark, tables, tmp_path):
-    all_or_nothing = [(str(n), "either", True, 50) for n in range(9)] + [("0", "either", False, 50), ("1", "either", False, -5)]
+    all_or_nothing = [(str(n), "either", True, 50) for n in range(9)] + [
+        ("0", "either", False, 50),
+        ("1", "either", False, -5),
+    ]
     source = write_tables(tmp_path, hex_tallies=as_tuples(tables.hex_tallies) + all_or_nothing)
     rows = shrunk_defect_rates(spark, source).collect()
     expected = [(malady, cell, n, max(0, min(n, k))) for malady, cell, n, k in defects.tallies(tables) if n > 0]
@@ -157,8 +191,12 @@ def test_the_prior_of_each_defect_is_the_most_likely_one(spark, tables, tmp_path
     for own in grouped(rows, lambda row: row.malady).values():
         ((prior_mean, strength),) = {row[4:6] for row in own}
         assert 0.000001 <= prior_mean <= 0.999999 and 0.01 <= strength <= 10000
-        assert [row.shrunk_rate for row in own] == pytest.approx([(row[3] + strength * prior_mean) / (row[2] + strength) for row in own])
-        means = np.clip([0, 1, *np.linspace(0.02, 0.98, 25), *(prior_mean * np.linspace(0.8, 1.2, 9))], 0.000001, 0.999999)
+        assert [row.shrunk_rate for row in own] == pytest.approx(
+            [(row[3] + strength * prior_mean) / (row[2] + strength) for row in own]
+        )
+        means = np.clip(
+            [0, 1, *np.linspace(0.02, 0.98, 25), *(prior_mean * np.linspace(0.8, 1.2, 9))], 0.000001, 0.999999
+        )
         strengths = np.clip([*np.geomspace(0.01, 10000, 19), strength * 0.9, strength * 1.1], 0.01, 10000)
         cells = Counter(row[2:4] for row in own)
         best = max(mean_log_likelihood(cells, m, s) for m in means for s in strengths)

@@ -63,6 +63,8 @@ def test_tooltips_spell_numbers_plainly(spark):
 
 
 def test_no_value_can_lead_a_file_name_out_of_its_folder(spark):
-    names = values(spark, "string", "../up", "..", "a:b\\c", "%2F", "_hidden", "Two words_é").withColumn("name", to_file_name(F.col("x")))
+    names = values(spark, "string", "../up", "..", "a:b\\c", "%2F", "_hidden", "Two words_é").withColumn(
+        "name", to_file_name(F.col("x"))
+    )
     for row in names.withColumn("again", from_file_name(F.col("name"))).collect():
         assert row.again == row.x and "/" not in row.name and row.name[0] not in "._"

@@ -72,7 +72,9 @@ def test_every_tile_that_reaches_a_point_knows_whether_the_zone_covers_it(zone,
     size = MARGIN * 4 ** cut[0]["level"].as_py()
     tiles = {(tile["tile_x"].as_py(), tile["tile_y"].as_py()): pa.array([tile["edges"]]) for tile in cut}
     for x, y in points:
-        for square in {(math.floor((x - dx) / size), math.floor((y - dy) / size)) for dx in (0, MARGIN) for dy in (0, MARGIN)}:
+        for square in {
+            (math.floor((x - dx) / size), math.floor((y - dy) / size)) for dx in (0, MARGIN) for dy in (0, MARGIN)
+        }:
             is_met = square in tiles and point_meets.func(pa.array([x]), pa.array([y]), tiles[square])[0].as_py()
             assert is_met == Shape(zone).covers([x, y])
 

@@ -5,7 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from roofatlas.functions.cells import ancestor, is_cell, to_hex
-from roofatlas.operators.hexgrid import cell_outlines, with_cell, with_cells, with_centre, with_neighbours, with_parsed_cell
+from roofatlas.operators.hexgrid import (
+    cell_outlines,
+    with_cell,
+    with_cells,
+    with_centre,
+    with_neighbours,
+    with_parsed_cell,
+)
 from tests.brute import hexes
 
 # Well-known H3 cells. (0, 0) lies in a pentagon's base cell.

@@ -35,7 +35,9 @@ def source_without(folder, tables, missing):
         (defects.stream_new_defect_alerts, "annotation", "alerts"),
     ],
 )
-def test_a_stream_survives_stops_before_and_after_a_merge(spark, odd_tables, tmp_path, expected, streamed, last_written):
+def test_a_stream_survives_stops_before_and_after_a_merge(
+    spark, odd_tables, tmp_path, expected, streamed, last_written
+):
     job, output = JOBS[expected.__name__], str(tmp_path / "out")
     source = source_without(tmp_path / "in", odd_tables, streamed)
 
@@ -44,7 +46,11 @@ def test_a_stream_survives_stops_before_and_after_a_merge(spark, odd_tables, tmp
             files = in_three(list(grouped(odd_tables.point_lines, lambda line: line.file_name).values()))[n]
             write_point_files(tmp_path / "in/point_lines", sum(files, []))
         else:
-            write_rows(f"{source}/{streamed}.parquet/{n}.parquet", streamed, in_three(as_tuples(getattr(odd_tables, streamed)))[n])
+            write_rows(
+                f"{source}/{streamed}.parquet/{n}.parquet",
+                streamed,
+                in_three(as_tuples(getattr(odd_tables, streamed)))[n],
+            )
 
     arrive(0)
     arrive(1)
@@ -74,7 +80,9 @@ def test_deliveries_can_be_stopped_and_repeated(spark, odd_tables, tmp_path, exp
 
 
 def test_units_without_an_id_are_set_aside(spark, tmp_path):
-    write_rows(tmp_path / "unit_scores.parquet", "unit_scores", [(None, "c", 1.0, 2.0, 3, None), (1, "c", 1.0, 2.0, 3, None)])
+    write_rows(
+        tmp_path / "unit_scores.parquet", "unit_scores", [(None, "c", 1.0, 2.0, 3, None), (1, "c", 1.0, 2.0, 3, None)]
+    )
     JOBS["unit_score_upsert"](spark, str(tmp_path), str(tmp_path / "out"))
     quarantine = VersionedTable(spark, f"file://{tmp_path}/out/quarantine", SCHEMAS["unit_scores"], "carrier")
     assert quarantine.read().collect() == [(None, "c", 1.0, 2.0, 3, None)]

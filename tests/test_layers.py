@@ -69,7 +69,9 @@ def test_exported_findings_can_be_counted_as_point_files(spark, odd_tables, tmp_
     defect_area_points(spark, odd_tables.folder, str(tmp_path), classifier=4)
     (tmp_path / "point_lines").symlink_to(tmp_path / "exports")
     counted = hex_counts(spark, str(tmp_path)).where("count > 0").drop("export_name")
-    assert_same_rows(counted, [(row[1], row[4]) for row in defects.hex_count_merge(odd_tables) if row[0] == 4 and row[4]])
+    assert_same_rows(
+        counted, [(row[1], row[4]) for row in defects.hex_count_merge(odd_tables) if row[0] == 4 and row[4]]
+    )
 
 
 def test_either_colour_bound_may_be_left_out_but_they_may_not_cross(spark, odd_tables):
@@ -85,7 +87,9 @@ def test_a_precomputed_layer_is_published_as_it_is(spark, tmp_path):
         export_hexagon_layer(layer.drop("fill_color"), "Count {count}", str(tmp_path))
     assert not list(tmp_path.iterdir())
     records = export_hexagon_layer(layer, "Count {count}", str(tmp_path), name="storm {malady}").collect()
-    assert [record.asDict() for record in records] == [{**layer.first().asDict(), "name": "storm tarp", "tooltip": "Count -3"}]
+    assert [record.asDict() for record in records] == [
+        {**layer.first().asDict(), "name": "storm tarp", "tooltip": "Count -3"}
+    ]
 
 
 def test_publishing_again_after_a_stop_writes_only_the_missing_layers(spark, odd_tables, tmp_path):
@@ -94,7 +98,9 @@ def test_publishing_again_after_a_stop_writes_only_the_missing_layers(spark, odd
     assert not (tmp_path / "manifest.json").exists()
     written = set(tmp_path.glob("score_points/data/**/*.json"))
 
-    assert_same_rows(publish_all_layers(spark, odd_tables.folder, str(tmp_path)), defects.publish_all_layers(odd_tables))
+    assert_same_rows(
+        publish_all_layers(spark, odd_tables.folder, str(tmp_path)), defects.publish_all_layers(odd_tables)
+    )
     assert written and set(tmp_path.glob("score_points/data/**/*.json")) == written
     for layer in json.loads((tmp_path / "manifest.json").read_text()):
         assert len(json_lines(urlsplit(layer["folder"]).path)) == layer["n_records"]

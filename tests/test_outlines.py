@@ -87,7 +87,10 @@ def test_simplified_shapes_stay_within_the_tolerance(spark, tables):
         assert (row.n_before, row.n_after) == (zone.shape.n_vertices, Shape(polygons).n_vertices)
         for before, after in zip(sum(zone.shape.polygons, []), sum(polygons, [])):
             assert len(after) >= 4 and after[0] == after[-1] == before[0]
-            kept = [*accumulate(after[1:-1], lambda last, vertex: before.index(vertex, last + 1), initial=0), len(before) - 1]
+            kept = [
+                *accumulate(after[1:-1], lambda last, vertex: before.index(vertex, last + 1), initial=0),
+                len(before) - 1,
+            ]
             errors += [edge_distance(before[a], before[b], p) for a, b in pairwise(kept) for p in before[a + 1 : b]]
             budget += max(4, douglas_peucker_size(before, 0.002))
         assert max(errors) == pytest.approx(row.max_error, abs=1e-12) and row.max_error <= 0.002
@@ -102,14 +105,23 @@ def test_hexagon_features_outline_their_cells(spark, tables, tmp_path):
         feature = json.loads(row.feature)
         (corners,) = feature["geometry"]["coordinates"]
         color = list(layer[row.malady, row.hex][7:10])
-        assert feature["properties"] == {"hex": row.hex, "count": row["count"], "pct_pos": row.pct_pos, "fill_color": color}
-        assert corners[0] == corners[-1] and len(corners) == len(hexes.neighbours(row.hex)) + 1 and ring_area(corners) > 0
+        assert feature["properties"] == {
+            "hex": row.hex,
+            "count": row["count"],
+            "pct_pos": row.pct_pos,
+            "fill_color": color,
+        }
+        assert (
+            corners[0] == corners[-1] and len(corners) == len(hexes.neighbours(row.hex)) + 1 and ring_area(corners) > 0
+        )
         for x, y in corners:
             for reach, is_inside in ((0.99999, True), (1.00001, False)):
                 place = (row.latitude + (y - row.latitude) * reach, row.longitude + (x - row.longitude) * reach)
                 assert (hexes.hex_of(*place) == row.hex) == is_inside
     documents = [json.loads(file.read_text()) for file in (tmp_path / "documents").iterdir()]
-    assert sorted(len(document["features"]) for document in documents) == sorted(map(len, grouped(rows, lambda row: row.malady).values()))
+    assert sorted(len(document["features"]) for document in documents) == sorted(
+        map(len, grouped(rows, lambda row: row.malady).values())
+    )
 
 
 def varint(data):
@@ -139,7 +151,9 @@ def message(data):
 def decode_tile(data):
     layer = message(*message(data)[3])
     assert (layer[15], layer[1], layer[5]) == ([2], [b"zones"], [4096])
-    values = [v[1][0].decode() if v[1] else struct.unpack("<d", *v[3])[0] if v[3] else v[4][0] for v in map(message, layer[4])]
+    values = [
+        v[1][0].decode() if v[1] else struct.unpack("<d", *v[3])[0] if v[3] else v[4][0] for v in map(message, layer[4])
+    ]
     features = {}
     for feature in map(message, layer[2]):
         tags, commands, pen, rings = packed(*feature[2]), iter(packed(*feature[4])), [0, 0], []
@@ -171,5 +185,7 @@ def test_vector_tiles_show_each_scored_zone_where_it_is(spark, tables, tmp_path)
         if all(edge_distance(a, b, [x, y]) > 0.0015 for a, b in zone.shape.edges):
             (tile_x, pixel_x), (tile_y, pixel_y) = (divmod(value, 4096) for value in tile_of(y, x, zoom + 12))
             _, rings = tiles.get((zoom, tile_x, tile_y), {}).get(zone.gid, ({}, []))
-            winding = sum(math.copysign(1, ring_area(ring)) for ring in rings if Shape([[ring]]).covers([pixel_x, pixel_y]))
+            winding = sum(
+                math.copysign(1, ring_area(ring)) for ring in rings if Shape([[ring]]).covers([pixel_x, pixel_y])
+            )
             assert (winding > 0) == zone.shape.covers([x, y])

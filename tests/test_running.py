@@ -15,7 +15,9 @@ from tests.helpers import assert_same_rows, physical_plan, settings
 
 def test_a_job_runs_from_the_command_line(spark, sample_tables, tmp_path):
     words = ["defect_hexes_from_counts", sample_tables.folder, "--malady", "tarp"]
-    cli.run(spark, cli.build_parser().parse_args([*words, "--output", f"{tmp_path}/out", "--result", f"{tmp_path}/rows"]))
+    cli.run(
+        spark, cli.build_parser().parse_args([*words, "--output", f"{tmp_path}/out", "--result", f"{tmp_path}/rows"])
+    )
     expected = [row for row in defects.defect_hexes_from_counts(sample_tables) if row[0] == "tarp"]
     assert_same_rows(spark.read.parquet(f"{tmp_path}/rows"), expected)
     assert (tmp_path / "out/layers/malady=tarp").is_dir()

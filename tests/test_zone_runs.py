@@ -34,7 +34,9 @@ def test_the_summary_of_the_sample_tables_is_written_one_file_per_zone(spark, sa
     files = contents(tmp_path / "zone_files")
     assert len(files) == len(sample_tables.zones)
     for zone in sample_tables.zones:
-        assert (files[f"{zone.gid}_{zone.zcta5ce10}.csv"] == f"{HEADER}\n") == (zone.gid not in zones.summaries(sample_tables))
+        assert (files[f"{zone.gid}_{zone.zcta5ce10}.csv"] == f"{HEADER}\n") == (
+            zone.gid not in zones.summaries(sample_tables)
+        )
     assert_same_rows(stored_results(spark, tmp_path), full_summary(sample_tables))
 
 
@@ -49,7 +51,8 @@ def test_a_stopped_run_resumed_and_repaired_equals_an_unbroken_one(spark, odd_ta
         assert resume_zone_summary(spark, source, str(output)).count() == len(all_zones) - 3
         assert resume_zone_summary(spark, source, str(output)).count() == 0
         assert [row.gid for row in repair_zone_summary(spark, source, str(output), ["3"]).collect()] == [2]
-    assert f"{len(all_zones)} zones in all, {len(all_zones) - 3} pending" in caplog.text and "1 zones to rerun" in caplog.text
+    assert f"{len(all_zones)} zones in all, {len(all_zones) - 3} pending" in caplog.text
+    assert "1 zones to rerun" in caplog.text
     assert_same_rows(stored_results(spark, tmp_path), full_summary(odd_tables))
 
 
@@ -65,7 +68,9 @@ def test_only_due_files_are_ever_replaced(spark, odd_tables, tmp_path):
     after = contents(tmp_path)
     assert after.keys() == before.keys()
     assert {name for name in after if after[name] != before[name]} == {"2_37002.csv", "3_37003.csv", "13_41001.csv"}
-    assert [row[:3] for row in repair_zone_summary(spark, odd_tables.folder, str(tmp_path)).collect()] == [(13, "41001", 0)]
+    assert [
+        row[:3] for row in repair_zone_summary(spark, odd_tables.folder, str(tmp_path)).collect()
+    ] == [(13, "41001", 0)]
 
 
 def test_there_is_a_feature_collection_for_each_region(spark, odd_tables, tmp_path):
@@ -101,7 +106,9 @@ def test_the_choropleth_is_written_with_geometry_and_colour(spark, odd_tables, t
     rows = zone_maps.zone_choropleth_layer(spark, odd_tables.folder, str(tmp_path)).collect()
     documents = map(json.loads, contents(tmp_path / "documents").values())
     features = {feature["properties"]["gid"]: feature for document in documents for feature in document["features"]}
-    assert {gid: feature["properties"]["fill_color"] for gid, feature in features.items()} == {row.gid: list(row[-3:]) for row in rows}
+    assert {gid: feature["properties"]["fill_color"] for gid, feature in features.items()} == {
+        row.gid: list(row[-3:]) for row in rows
+    }
     assert features[2]["geometry"] == {"type": "Polygon", "coordinates": odd_tables.zones[1].geom["coordinates"][0]}
 
 
@@ -114,4 +121,6 @@ def test_rejected_shapes_outlines_and_lines_are_set_aside(spark, odd_tables, tmp
     assert_same_rows(quarantine(zone_maps.ingest_zone_shapes, "gid", "status"), bad_shapes)
     bad_outlines = [row[:2] for row in zones.footprint_geometry_audit(odd_tables) if row[1] not in ("ok", "point")]
     assert_same_rows(quarantine(footprint_geometry_audit, "footprint_id", "status"), bad_outlines)
-    assert ("10_74004.csv", 2, "10,740") in quarantine(compact_zone_files, "file_name", "line_no", "line_text").collect()
+    assert (
+        ("10_74004.csv", 2, "10,740") in quarantine(compact_zone_files, "file_name", "line_no", "line_text").collect()
+    )
