@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
-from roofatlas.functions.outlines import Outlines, flags, nest, ranges
+from roofatlas.functions.outlines import Outlines, flags, nest
 
 GEOMETRY_TYPE = "struct<type: string, coordinates: array<array<array<array<double>>>>>"
 COORDINATES = ArrayType(ArrayType(ArrayType(ArrayType(DoubleType()))))
@@ -54,27 +54,16 @@ def _structure(geom: pa.Array) -> tuple[np.ndarray, Outlines]:
     return np.select(list(findings.values()), list(map(STATUSES.index, findings)), _OK), shape
 
 
-def _only(geom: pa.Array, wanted: np.ndarray) -> Outlines:
-    return Outlines(geom.field("coordinates").take(pa.array(np.arange(len(geom)), mask=~wanted)))
-
-
 def usable_outlines(geom: pa.Array) -> Outlines:
     """A batch in which the geometries that are not usable have no polygons."""
-    return _only(geom, np.isin(_structure(geom)[0], (_POINT, _OK)))
+    return Outlines(geom.field("coordinates"), only=np.isin(_structure(geom)[0], (_POINT, _OK)))
 
 
 def _crosses_itself(shape: Outlines) -> np.ndarray:
-    """Sweep from west to east, comparing an edge only with those that begin before it ends."""
     edges = shape.edges()
-    west, south, east, north = edges.box()
-    # Complex numbers sort by their real part first, which keeps the rows apart.
-    begin, end = edges.row + 1j * west, edges.row + 1j * east
-    order = np.argsort(begin, kind="stable")
     crossing = np.zeros(shape.n_rows, dtype=bool)
-    for i, j in ranges(np.arange(len(order)) + 1, np.searchsorted(begin[order], end[order], "right")):
-        i, j = order[i], order[j]
-        level = (south[i] < north[j]) & (south[j] < north[i])
-        one, other = edges.take(i[level]), edges.take(j[level])
+    for i, j in edges.close_pairs():
+        one, other = edges.take(i), edges.take(j)
         crossing[one.row[(one.straddled_by(other) < 0) & (other.straddled_by(one) < 0)]] = True
     return crossing
 
@@ -93,7 +82,7 @@ def audit_geometry(geom: pa.Array) -> pa.Array:
     A geometry with two edges that cross at a single point which is an end of neither is 'self_crossing' instead.
     """
     status, _ = _structure(geom)
-    shape = _only(geom, status == _OK)
+    shape = Outlines(geom.field("coordinates"), only=status == _OK)
     status[_crosses_itself(shape)] = _SELF_CROSSING
     findings = [pa.array(STATUSES).take(status), *shape.box(), shape.areas(shape.y)]
     return pa.StructArray.from_arrays(findings, _AUDIT.names)

@@ -93,6 +93,17 @@ class Edges(NamedTuple):
         """Pair each position in `rows` with every edge of the row named there."""
         return ranges(np.searchsorted(self.row, rows, "left"), np.searchsorted(self.row, rows, "right"))
 
+    def close_pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The positions of each two edges of a row whose boxes meet, by a sweep from west to east."""
+        west, south, east, north = self.box()
+        # Complex numbers sort by their real part first, which keeps the rows apart.
+        begin, end = self.row + 1j * west, self.row + 1j * east
+        order = np.argsort(begin, kind="stable")
+        for i, j in ranges(np.arange(len(order)) + 1, np.searchsorted(begin[order], end[order], "right")):
+            i, j = order[i], order[j]
+            level = (south[i] <= north[j]) & (south[j] <= north[i])
+            yield i[level], j[level]
+
     def side(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         """Exactly: 1 where a point lies left of its edge's line, -1 right of it, 0 on it."""
         left, right = (self.x2 - self.x1) * (y - self.y1), (self.y2 - self.y1) * (x - self.x1)
@@ -110,9 +121,11 @@ class Edges(NamedTuple):
 
 
 class Outlines:
-    """The ``coordinates`` of a batch. A vertex that is not exactly two numbers reads as NaN."""
+    """The ``coordinates`` of a batch, or of `only` some rows. A vertex that is not two numbers reads as NaN."""
 
-    def __init__(self, coordinates: pa.Array):
+    def __init__(self, coordinates: pa.Array, only: np.ndarray | None = None):
+        if only is not None:
+            coordinates = coordinates.take(pa.array(np.arange(len(only)), mask=~only))
         self.n_rows = len(coordinates)
         polygons, self.polygon_row, self.n_polygons = unnest(coordinates)
         rings, self.ring_polygon, self.n_rings = unnest(polygons)

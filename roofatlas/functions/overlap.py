@@ -11,10 +11,6 @@ from pyspark.sql.types import BooleanType, DoubleType
 from roofatlas.functions.outlines import Edges, Outlines, flags
 
 
-def _boxes_meet(one: list[np.ndarray], other: list[np.ndarray]) -> np.ndarray:
-    return (one[0] <= other[2]) & (other[0] <= one[2]) & (one[1] <= other[3]) & (other[1] <= one[3])
-
-
 def _rows_enclosing(edges: Edges, row: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """The rows in which a polygon has an odd number of edges due north of one of the row's points."""
     found = []
@@ -28,26 +24,34 @@ def _rows_enclosing(edges: Edges, row: np.ndarray, x: np.ndarray, y: np.ndarray)
 
 
 def _rows_touching(some: Edges, others: Edges) -> np.ndarray:
-    found = []
-    for i, j in others.beside(some.row):
-        one, other = some.take(i), others.take(j)
-        straddling = (one.straddled_by(other) <= 0) & (other.straddled_by(one) <= 0)
-        found.append(one.row[straddling & _boxes_meet(one.box(), other.box())])
+    both, found = Edges(*map(np.concatenate, zip(some, others))), []
+    for i, j in both.close_pairs():
+        mixed = (i < len(some.row)) != (j < len(some.row))
+        one, other = both.take(i[mixed]), both.take(j[mixed])
+        found.append(one.row[(one.straddled_by(other) <= 0) & (other.straddled_by(one) <= 0)])
     return np.concatenate(found)
 
 
 def _within_boxes(edges: Edges, boxes: list[np.ndarray]) -> Edges:
-    return edges.take(np.flatnonzero(_boxes_meet(edges.box(), [side[edges.row] for side in boxes])))
+    """The edges whose own box meets that of their row."""
+    (west, south, east, north), (left, bottom, right, top) = edges.box(), (side[edges.row] for side in boxes)
+    return edges.take(np.flatnonzero((west <= right) & (left <= east) & (south <= top) & (bottom <= north)))
 
 
 @F.arrow_udf(BooleanType())
 def shape_meets(coordinates: pa.Array, zone_edges: pa.Array) -> pa.Array:
-    """Whether a ring of the shape starts in the zone, or an edge of the zone touches the shape or starts in it."""
+    """Whether a ring of the shape starts in the zone, or else an edge of the zone touches the shape or starts in it."""
     shape, zone = Outlines(coordinates), Edges.unpack(zone_edges)
-    own, close = shape.edges(), _within_boxes(zone, shape.box())
-    in_zone = _rows_enclosing(zone, shape.ring_row, shape.x[shape.ring_first], shape.y[shape.ring_first])
-    around_zone = _rows_enclosing(own, close.row, close.x1, close.y1)
-    return pa.array(flags(shape.n_rows, in_zone, around_zone, _rows_touching(close, own)))
+    starts = (shape.ring_row, shape.x[shape.ring_first], shape.y[shape.ring_first])
+    meets = flags(shape.n_rows, _rows_enclosing(zone, *starts))
+
+    close = _within_boxes(zone.take(~meets[zone.row]), shape.box())
+    own = Outlines(coordinates, only=flags(shape.n_rows, close.row)).edges()
+    meets[_rows_touching(close, own)] = True
+
+    close = close.take(~meets[close.row])
+    meets[_rows_enclosing(own, close.row, close.x1, close.y1)] = True
+    return pa.array(meets)
 
 
 @F.arrow_udf(BooleanType())

@@ -34,11 +34,6 @@ def _straddle(e: str, f: str) -> str:
     return f"signum({side(e, f'{f}.x1', f'{f}.y1')}) * signum({side(e, f'{f}.x2', f'{f}.y2')})"
 
 
-def touch(e: str, f: str) -> str:
-    """Whether two edges whose boxes meet share at least one point."""
-    return f"({_straddle(e, f)} <= 0 AND {_straddle(f, e)} <= 0)"
-
-
 def cross(e: str, f: str) -> str:
     """Whether two edges cross at a single point that is an end of neither."""
     return f"({_straddle(e, f)} < 0 AND {_straddle(f, e)} < 0)"

@@ -5,6 +5,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roofatlas.operators.computed import spread
 from roofatlas.operators.lookup import Lookup
 from roofatlas.plans.defect_maps import read_tallies
 from roofatlas.scratch import materialize
@@ -62,7 +63,7 @@ def shrunk_defect_rates(spark: SparkSession, source: str) -> DataFrame:
     )
     binned = terms.withColumn("bin", F.floor(F.log2("value") * _BINS_PER_DOUBLING)).groupBy("malady", "term", "bin")
     histograms = binned.agg(F.avg("value").alias("value"), F.count("*").alias("n"))
-    priors = histograms.groupBy("malady").applyInPandas(
+    priors = spread(histograms, "malady").groupBy("malady").applyInPandas(
         _fit_prior, "malady string, prior_mean double, prior_strength double"
     )
     shrunk = F.expr("(n_pos + prior_strength * prior_mean) / (count + prior_strength)")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +11,7 @@ from roofatlas.operators.lookup import Lookup, rows_per_task, with_group_values
 from roofatlas.scratch import materialize, materialize_counted
 
 
-def _label_small_graph(links: pa.Table) -> pa.Table:
+def _label_small_graph(links: pd.DataFrame) -> pd.DataFrame:
     """Hook every tree to its least neighbour and flatten it, until no link joins two trees."""
     ends = np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()])
     nodes, numbered = np.unique(ends, return_inverse=True)
@@ -22,8 +22,8 @@ def _label_small_graph(links: pa.Table) -> pa.Table:
         while (root[root] != root).any():
             root = root[root]
         a, b = root[a], root[b]
-    group = links.take(np.zeros(len(nodes), dtype=np.int64)).drop_columns(["a", "b"])
-    return group.append_column("node", pa.array(nodes)).append_column("component", pa.array(nodes[root]))
+    group = {name: links[name].iloc[0] for name in links.columns.drop(["a", "b"])}
+    return pd.DataFrame({**group, "node": nodes, "component": nodes[root]})
 
 
 def _leaders(links: DataFrame, by: list[str], seed: int) -> DataFrame:
@@ -37,7 +37,7 @@ def _label(links: DataFrame, by: list[str], depth: int) -> DataFrame:
     links, n_links = materialize_counted(links)
     if n_links <= rows_per_task(links):
         schema = links.select(*by, F.col("a").alias("node"), F.col("a").alias("component")).schema
-        return links.groupBy(*by).applyInArrow(_label_small_graph, schema)
+        return links.groupBy(*by).applyInPandas(_label_small_graph, schema)
 
     leaders = Lookup.of(_leaders(links, by, depth))
     for end in "ab":

@@ -25,13 +25,14 @@ def _contending_edges(squares: DataFrame, zones: DataFrame, size: float, tie: fl
     filed = Lookup.of(edges.select(*_BLOCK, "gid", "edge"))
 
     def with_edges_around(df: DataFrame) -> DataFrame:
+        df = spread(df)
         for name, square in zip(_BLOCK, _SQUARE):
             own = f"floor({square} / {_SQUARES_PER_BLOCK})"
             df = df.selectExpr("*", f"explode(sequence({own} - 1, {own} + 1)) AS {name}")
         middle = (f"(({square} + 0.5D) * {size}D)" for square in _SQUARE)
         return filed.join(df, _BLOCK).selectExpr("*", f"{segments.distance('edge', *middle)} AS from_middle")
 
-    nearest = with_edges_around(spread(squares, *_SQUARE)).groupBy(*_SQUARE).agg(F.min("from_middle").alias("least"))
+    nearest = with_edges_around(squares).groupBy(*_SQUARE).agg(F.min("from_middle").alias("least"))
     # Moving within the square changes every distance by at most half its diagonal.
     contending = with_edges_around(nearest).where(F.col("from_middle") <= F.col("least") + 1.5 * size + tie)
     return contending.select(*_SQUARE, "gid", "edge")

@@ -59,11 +59,11 @@ class _Search:
 
     def run(self, probes: DataFrame, sites: DataFrame, inner_size: float, crowd: int) -> DataFrame:
         stored = Lookup.of(sites)
-        crowded = stored.rows.groupBy(*self.cube).agg(F.count("*").alias("_n")).where(F.col("_n") > crowd).drop("_n")
-        if inner_size < _SMALLEST_CUBE_METRES or crowded.isEmpty():
+        sizes = stored.rows.groupBy(*self.cube).agg(F.count("*").alias("_n"))
+        crowds = Lookup.of(sizes.where(F.col("_n") > crowd).drop("_n"))
+        if crowds.is_empty or inner_size < _SMALLEST_CUBE_METRES:
             return self._site_by_site(probes, stored)
 
-        crowds = Lookup.of(crowded)
         loose = crowds.join(stored.rows, self.cube, "left_anti").sortWithinPartitions(*self.cube)
         found = self._site_by_site(probes, Lookup.of(loose))
         sites = _with_cube(crowds.join(stored.rows, self.cube, "left_semi"), _INNER, inner_size)

@@ -114,3 +114,9 @@ class ZoneIndex:
         probes = points.selectExpr("*", f"explode({self._keys_at(*position)}) AS tile")
         matches = self._with_tiles(probes, *position, *position).where(point_meets(*position, "edges"))
         return matches.select(*points.columns, *self.labels)
+
+
+def neighbouring_zones(zones: DataFrame, index: ZoneIndex) -> DataFrame:
+    """``gid`` and ``neighbour``, both ways round, for the zones of an index that share a point; a corner is enough."""
+    pairs = index.join_shapes(zones.selectExpr("gid AS neighbour", "geom")).where("gid < neighbour")
+    return pairs.selectExpr("stack(2, gid, neighbour, neighbour, gid) AS (gid, neighbour)")

@@ -47,7 +47,9 @@ def _bundle_key() -> Column:
     for low, high in (("west", "east"), ("south", "north")):
         step = f"pow(2, floor(log2({high} - {low})) - 3)"
         snapped += [step, f"floor({low} / {step})", f"floor({high} / {step})"]
-    return F.expr(f"if(east > west AND north > south, array({', '.join(snapped)}), array({', '.join(BOX_COLUMNS)}))")
+    numbers = f"if(east > west AND north > south, array({', '.join(snapped)}), array(0, 0, {', '.join(BOX_COLUMNS)}))"
+    # Spark groups and joins on a struct in generated code, but not on an array.
+    return F.expr(f"struct({', '.join(f'{numbers}[{n}] AS k{n}' for n in range(len(snapped)))})")
 
 
 def _links_between_members(pairs: DataFrame, members: DataFrame) -> DataFrame:
@@ -104,8 +106,14 @@ def duplicate_footprint_groups(spark: SparkSession, source: str) -> DataFrame:
         group_size=F.sum("n"),
         current_id=F.max("latest")["footprint_id"],
     )
-    labelled = Lookup.of(groups.select("bundle", "group_id", "group_size", "current_id")).join(members, ["bundle"])
-    return labelled.selectExpr("footprint_id", "group_id", "group_size", "footprint_id = current_id AS is_current")
+    # Most buildings are traced once, and need no entry.
+    retraced = Lookup.of(groups.where("group_size > 1").select("bundle", "group_id", "group_size", "current_id"))
+    return retraced.join(members.select("footprint_id", "bundle"), ["bundle"], "left").selectExpr(
+        "footprint_id",
+        "coalesce(group_id, footprint_id) AS group_id",
+        "coalesce(group_size, 1) AS group_size",
+        "coalesce(footprint_id = current_id, true) AS is_current",
+    )
 
 
 def distinct_building_zone_summary(spark: SparkSession, source: str) -> DataFrame:

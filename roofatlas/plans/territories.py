@@ -8,12 +8,11 @@ others join the lightest territory that they touch.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roofatlas.operators.adjacency import neighbouring_zones
 from roofatlas.operators.components import with_component
 from roofatlas.operators.lookup import with_group_values
 from roofatlas.operators.ordered import with_running_total
 from roofatlas.operators.shapes import anchored, usable_shapes
-from roofatlas.operators.spatial_join import ZoneIndex
+from roofatlas.operators.spatial_join import ZoneIndex, neighbouring_zones
 from roofatlas.plans.zone_neighbours import scored_zones
 from roofatlas.scratch import materialize, materialize_measured
 from roofatlas.sources.tables import read_table

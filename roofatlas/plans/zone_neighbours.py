@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from roofatlas.functions.numbers import percentage
 from roofatlas.functions.scores import banded_count
-from roofatlas.operators.adjacency import neighbouring_zones
 from roofatlas.operators.components import with_component
 from roofatlas.operators.lookup import with_group_values
-from roofatlas.operators.spatial_join import ZoneIndex
+from roofatlas.operators.spatial_join import ZoneIndex, neighbouring_zones
 from roofatlas.plans.zone_summary import summarize_zones
 from roofatlas.scratch import materialize, materialize_measured
 from roofatlas.sources.tables import read_table
@@ -44,7 +43,9 @@ def low_score_zone_clusters(spark: SparkSession, source: str, poor_share: float
     index = ZoneIndex.build(zones)
     scored = scored_zones(read_table(spark, source, "footprints"), zones, index)
     poor = materialize(scored.where(F.try_divide("score_1", "n_banded") >= poor_share))
-    links = neighbouring_zones(zones.join(poor, "gid", "left_semi"), index).toDF("a", "b").where("a < b")
+    links = neighbouring_zones(zones, index).toDF("a", "b").where("a < b")
+    for end in links.columns:
+        links = links.join(poor.select(F.col("gid").alias(end)), end, "left_semi")
     clusters = with_group_values(
         with_component(poor, "gid", links).withColumnRenamed("component", "cluster_id"),
         ["cluster_id"],

@@ -1,14 +1,16 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from roofatlas.jobs import JOBS
 from roofatlas.operators.lookup import BROADCAST_BYTES_SETTING, ROWS_PER_TASK_SETTING
 from roofatlas.operators.proximity import CROWD_SETTING
 from roofatlas.scratch import discard_scratch
 from roofatlas.session import build_session
 from tests import odd_rows
 from tests.brute.tables import Tables
-from tests.helpers import settings, write_tables
+from tests.helpers import rows_of, settings, write_tables
 
 
 def pytest_addoption(parser):
@@ -61,3 +63,15 @@ def odd_tables(spark, tmp_path_factory):
 def tables(request):
     name = request.config.getoption("--tables")
     return Tables(os.path.join(os.environ["TEST_DATA_DIR"], name)) if name else request.getfixturevalue("odd_tables")
+
+
+@pytest.fixture(scope="module")
+def job_results(request, spark, job_source):
+    """The future rows of each job that the module tests. Small jobs leave cores idle, so several run at once."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        name: pool.submit(lambda job: rows_of(job(spark, job_source)), JOBS[name])
+        for name in (item.callspec.params["name"] for item in selected)
+    }
+    pool.shutdown(cancel_futures=True)
