@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from roofatlas.functions.numbers import parse_decimal
 
@@ -16,6 +17,11 @@ def _using(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def json_text(schema: StructType, name: str) -> Column:
+    """A column of documents as text, whether it holds text already, or variants, maps or structs."""
+    return F.col(name) if isinstance(schema[name].dataType, StringType) else F.to_json(name)
+
+
 def parse_document(text: Column, data_type: str) -> Column:
     """Parse JSON text as `data_type`; null if it is broken or does not fit.
 

@@ -12,10 +12,12 @@ from roofatlas.scratch import materialize, materialize_measured
 BROADCAST_BYTES_SETTING = "spark.roofatlas.broadcastBytes"
 ROWS_PER_TASK_SETTING = "spark.roofatlas.rowsPerTask"
 _DEFAULT_BROADCAST_BYTES = 64 << 20
-_DEFAULT_ROWS_PER_TASK = 1_000_000
+_DEFAULT_ROWS_PER_TASK = 250_000
 
 # Bounds the broadcast list of salted keys. Lighter keys are joined unsalted.
 _MAX_SALTED_KEYS = 10_000
+# Bounds the copies made of a hot key's lookup rows.
+_MAX_TASKS_PER_KEY = 20_000
 _WORD = 8
 
 
@@ -76,7 +78,7 @@ class Lookup:
         """``facts.join(rows, on, how)`` for an inner, left, semi or anti join.
 
         A small lookup is broadcast, so the facts are not shuffled at all. A large one is joined by shuffle, with
-        each hot key of the facts spread over as many tasks as its rows need.
+        each hot key of the facts spread over as many tasks as its rows need; finding those takes a pass of its own.
         """
         if self.is_small:
             return facts.join(F.broadcast(self.rows), list(on), how)
@@ -88,7 +90,7 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str) -
     facts, lookup = (side.withColumn("_key", F.xxhash64(*on)) for side in (facts, lookup))
     tasks = facts.groupBy("_key").agg(F.ceil(F.count("*") / rows_per_task(facts)).alias("_tasks"))
     hot = F.broadcast(materialize(tasks.where("_tasks > 1").orderBy(F.desc("_tasks")).limit(_MAX_SALTED_KEYS)))
-    n_tasks = F.coalesce("_tasks", F.lit(1))
+    n_tasks = F.least(F.coalesce("_tasks", F.lit(1)), F.lit(_MAX_TASKS_PER_KEY))
 
     # A row's content and partition, unlike its position or a random number, are the same when a lost task runs again.
     content = (field.name for field in facts.schema if isinstance(field.dataType, AtomicType))

@@ -117,6 +117,6 @@ class ZoneIndex:
 
 
 def neighbouring_zones(zones: DataFrame, index: ZoneIndex) -> DataFrame:
-    """``gid`` and ``neighbour``, both ways round, for the zones of an index that share a point; a corner is enough."""
+    """``gid`` and ``neighbour``, in both orders, for the zones of an index that share a point; a corner is enough."""
     pairs = index.join_shapes(zones.selectExpr("gid AS neighbour", "geom")).where("gid < neighbour")
     return pairs.selectExpr("stack(2, gid, neighbour, neighbour, gid) AS (gid, neighbour)")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roofatlas.functions.cells import DEFAULT_RESOLUTION, to_hex
-from roofatlas.functions.documents import number_under_key
+from roofatlas.functions.documents import json_text, number_under_key
 from roofatlas.functions.numbers import finite
 from roofatlas.functions.positions import is_valid_position
 from roofatlas.operators.computed import with_computed
@@ -67,7 +67,7 @@ class Annotations:
     def readings(self) -> DataFrame:
         """The rows whose classifier has a data key, with its ``malady`` and the ``area`` under that key, if any."""
         keyed = self.classifiers.join(self.rows.where("gtu_id IS NOT NULL"), ["vision_classifier_id"])
-        area = number_under_key(F.col("data_points"), F.col("data_key"))
+        area = number_under_key(json_text(keyed.schema, "data_points"), F.col("data_key"))
         return with_computed(keyed, area=area).drop("data_points", "data_key")
 
     def properties(self) -> DataFrame:

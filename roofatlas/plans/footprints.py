@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roofatlas.functions.cells import DEFAULT_RESOLUTION, to_hex
+from roofatlas.functions.documents import json_text
 from roofatlas.functions.geometry import USABLE_STATUSES, vertex_count
 from roofatlas.functions.positions import METRES_PER_DEGREE
 from roofatlas.functions.scores import roof_score, score_band, score_statistics
@@ -24,7 +25,8 @@ _QUANTILE_ACCURACY = 2000
 
 def with_score(footprints: DataFrame) -> DataFrame:
     """Replace the JSON ``predictions`` by the ``score`` in them."""
-    return with_computed(footprints, score=roof_score(F.col("predictions"))).drop("predictions")
+    score = roof_score(json_text(footprints.schema, "predictions"))
+    return with_computed(footprints, score=score).drop("predictions")
 
 
 def footprint_score_bands(spark: SparkSession, source: str) -> DataFrame:

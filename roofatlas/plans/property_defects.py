@@ -38,21 +38,21 @@ def property_defect_profile(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _verdict_pairs(verdicts: DataFrame, subject: str, judge: str, by: list[str]) -> DataFrame:
-    """Count, for each two judges ``a`` and ``b``, the subjects that both have judged, by which of them ``found``.
+def _paired_findings(findings: DataFrame, subject: str, check: str, by: list[str]) -> DataFrame:
+    """Count, for each two checks ``a`` and ``b``, the subjects that have had both, by which of them ``found`` a defect.
 
-    Subjects with the same list of verdicts are counted first. Only those few distinct lists, each no longer than
+    Subjects with the same list of findings are counted first. Only those few distinct lists, each no longer than
     the catalogue of defects or classifiers, are expanded into pairs.
     """
-    lists = verdicts.groupBy(*by, subject).agg(F.sort_array(F.collect_list(F.struct(judge, "found"))).alias("verdicts"))
-    patterns = lists.groupBy(*by, "verdicts").agg(F.count("*").alias("n"))
-    firsts = patterns.selectExpr("*", "posexplode(verdicts) AS (place, first)")
-    pairs = firsts.selectExpr("*", "explode(slice(verdicts, place + 2, size(verdicts))) AS second")
+    lists = findings.groupBy(*by, subject).agg(F.sort_array(F.collect_list(F.struct(check, "found"))).alias("findings"))
+    patterns = lists.groupBy(*by, "findings").agg(F.count("*").alias("n"))
+    firsts = patterns.selectExpr("*", "posexplode(findings) AS (place, first)")
+    pairs = firsts.selectExpr("*", "explode(slice(findings, place + 2, size(findings))) AS second")
 
     def subjects(condition: str) -> Column:
         return F.expr(f"sum(if({condition}, n, 0))")
 
-    return pairs.groupBy(*by, F.col(f"first.{judge}").alias("a"), F.col(f"second.{judge}").alias("b")).agg(
+    return pairs.groupBy(*by, F.col(f"first.{check}").alias("a"), F.col(f"second.{check}").alias("b")).agg(
         F.sum("n").alias("n_common"),
         subjects("first.found").alias("n_a"),
         subjects("second.found").alias("n_b"),
@@ -63,7 +63,7 @@ def _verdict_pairs(verdicts: DataFrame, subject: str, judge: str, by: list[str])
 def defect_cooccurrence(spark: SparkSession, source: str) -> DataFrame:
     """Which roof defects occur together. A ``lift`` above 1 means more often than if they were independent."""
     checked = Annotations.read(spark, source).per_property().withColumn("found", F.col("n_pos") > 0)
-    return _verdict_pairs(checked, "property_id", "malady", []).selectExpr(
+    return _paired_findings(checked, "property_id", "malady", []).selectExpr(
         "a AS malady_a",
         "b AS malady_b",
         "n_common AS n_checked",
@@ -78,10 +78,10 @@ def classifier_agreement(spark: SparkSession, source: str) -> DataFrame:
     """How often two classifiers of the same defect agree on the locations that both have read, and would by chance."""
     annotations = Annotations.read(spark, source)
     measured = annotations.readings().where("area IS NOT NULL")
-    verdicts = measured.groupBy("malady", "gtu_id", "vision_classifier_id").agg((F.max("area") > 0).alias("found"))
-    known = verdicts.join(annotations.locations, "gtu_id", "left_semi")
+    findings = measured.groupBy("malady", "gtu_id", "vision_classifier_id").agg((F.max("area") > 0).alias("found"))
+    known = findings.join(annotations.locations, "gtu_id", "left_semi")
     share_a, share_b = "(n_a / n_common)", "(n_b / n_common)"
-    return _verdict_pairs(known, "gtu_id", "vision_classifier_id", ["malady"]).selectExpr(
+    return _paired_findings(known, "gtu_id", "vision_classifier_id", ["malady"]).selectExpr(
         "a AS classifier_a",
         "b AS classifier_b",
         "malady",

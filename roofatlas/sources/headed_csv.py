@@ -1,7 +1,7 @@
 """Headed CSV files whose columns are found by name.
 
 Given a schema, Spark binds CSV columns by position, and would silently swap latitude and longitude in a file that
-lists them the other way round.
+lists them in the other order.
 """
 
 import csv
@@ -27,12 +27,13 @@ def _typed(field: StructField, header: tuple[str, ...]) -> Column:
 
 
 def read_headed_csv(
-    spark: SparkSession, files: Iterable[str], schema: str, optional: Collection[str] = ()
+    spark: SparkSession, files: Iterable[str], schema: str, optional: Collection[str] = (), multi_line: bool = False
 ) -> DataFrame:
     """The columns of `schema`, and ``file_name``, from files that may each order their columns differently.
 
     Other columns are ignored, and a value that does not fit its type becomes null. A file that lacks a column
-    which is not `optional` raises `ValueError` before any row is read.
+    which is not `optional` raises `ValueError` before any row is read. With `multi_line`, quoted values may hold line
+    breaks, but each file is then read by a single task.
     """
     fields = StructType.fromDDL(schema).fields
     by_header = defaultdict(list)
@@ -46,6 +47,6 @@ def read_headed_csv(
     tables = []
     for header, paths in by_header.items():
         as_text = ", ".join(f"_c{position} string" for position in range(len(header)))
-        rows = spark.read.csv(paths, schema=as_text, header=True, escape='"')
+        rows = spark.read.csv(paths, schema=as_text, header=True, escape='"', multiLine=multi_line)
         tables.append(rows.select(*(_typed(field, header) for field in fields), scanned_file_name().alias("file_name")))
     return reduce(DataFrame.union, tables) if tables else empty_table(spark, f"{schema}, file_name string")

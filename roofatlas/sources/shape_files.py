@@ -16,7 +16,7 @@ def read_shape_files(spark: SparkSession, folder: str) -> DataFrame:
     """All CSV files of a folder as the table ``zone_shapes``."""
     folder = storage.qualified(spark, folder)
     files = [f"{folder}/{name}" for name in storage.file_names(folder) if name.endswith(".csv")]
-    return read_headed_csv(spark, files, SCHEMAS["zone_shapes"]).drop("file_name")
+    return read_headed_csv(spark, files, SCHEMAS["zone_shapes"], multi_line=True).drop("file_name")
 
 
 def parse_shapes(shapes: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from roofatlas.functions.numbers import to_hundredths
 from roofatlas.functions.scores import score_band, score_statistics
 from roofatlas.functions.text import fill_template, from_file_name, to_file_name
 from roofatlas.operators.coloring import ColorScale
+from roofatlas.plans.footprints import with_score
 
 
 def values(spark, data_type, *items):
@@ -19,6 +20,13 @@ def test_rates_are_cut_to_two_decimals_exactly_as_numpy_does(spark):
     assert np.array_equal(table["y"], table["x"].to_numpy().round(2))
 
 
+@pytest.mark.parametrize(
+    "predictions", ["""parse_json('{"score": {"value": 0.5}}')""", "map('score', map('value', '.5'))"]
+)
+def test_predictions_need_not_be_text(spark, predictions):
+    assert with_score(spark.sql(f"SELECT {predictions} AS predictions")).first().score == 0.5
+
+
 def test_scores_on_the_band_edges(spark):
     scores = values(spark, "double", -0.1, 0.59, 0.6, 0.74, 0.83, 0.94, 1.0, 1.2, None).toDF("n", "score")
     assert scores.agg(*score_statistics()).first() == (pytest.approx(0.725), 2, 1, 1, 1, 2)

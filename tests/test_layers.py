@@ -10,7 +10,7 @@ from roofatlas.plans.carrier_hexes import low_score_hexes
 from roofatlas.plans.carrier_points import read_point_tile, score_point_tiles, score_points
 from roofatlas.plans.defect_maps import clamped_defect_hexes, defect_hexes_from_annotations
 from roofatlas.plans.point_exports import hex_counts, ingest_point_files
-from roofatlas.plans.publishing import export_hexagon_layer, publish_all_layers
+from roofatlas.plans.publishing import export_layer, publish_all_layers
 from tests.brute import defects, points
 from tests.brute.values import grouped
 from tests.helpers import Stopped, assert_same_rows, json_lines, stopping_at
@@ -84,14 +84,21 @@ def test_either_colour_bound_may_be_left_out_but_they_may_not_cross(spark, odd_t
 def test_a_precomputed_layer_is_published_as_it_is(spark, tmp_path):
     layer = spark.sql("SELECT 'tarp' AS malady, 'any text' AS hex, -3L AS count, array(1, 2, 3) AS fill_color")
     with pytest.raises(ValueError, match="fill_color"):
-        export_hexagon_layer(layer.drop("fill_color"), "Count {count}", str(tmp_path))
+        export_layer(layer.drop("fill_color"), "Count {count}", str(tmp_path))
     assert not list(tmp_path.iterdir())
-    records = export_hexagon_layer(layer, "Count {count}", str(tmp_path), name="storm {malady}").collect()
+    records = export_layer(layer, "Count {count}", str(tmp_path), name="storm {malady}").collect()
     assert [record.asDict() for record in records] == [
         {**layer.first().asDict(), "name": "storm tarp", "tooltip": "Count -3"}
     ]
 
 
+def test_precomputed_points_are_published_with_their_position(spark, tmp_path):
+    layer = spark.sql("SELECT 'c' AS carrier, 40D AS latitude, -96D AS longitude, array(1, 2, 3) AS fill_color")
+    export_layer(layer, "At {latitude}", str(tmp_path), by="carrier")
+    (record,) = json_lines(tmp_path / "layers/name=c")
+    assert (record["position"], record["fill_color"], record["tooltip"]) == ([-96, 40], [1, 2, 3], "At 40")
+
+
 def test_publishing_again_after_a_stop_writes_only_the_missing_layers(spark, odd_tables, tmp_path):
     with stopping_at("defect_hexes_from_counts/versions"), pytest.raises(Stopped):
         publish_all_layers(spark, odd_tables.folder, str(tmp_path))
