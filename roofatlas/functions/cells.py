@@ -16,9 +16,14 @@ RESOLUTION_SHIFT = 52
 BASE_SHIFT = 45
 
 
-def digit_shift(resolution: int) -> int:
+def require_resolution(resolution: int) -> None:
     if not 0 <= resolution <= FINEST_RESOLUTION:
         raise ValueError(f"H3 resolutions run from 0 to {FINEST_RESOLUTION}, not {resolution}")
+
+
+def digit_shift(resolution: int) -> int:
+    """How many bits lie below the digit of a resolution."""
+    require_resolution(resolution)
     return 3 * (FINEST_RESOLUTION - resolution)
 
 

@@ -57,7 +57,7 @@ def ranges(starts: np.ndarray, stops: np.ndarray) -> Iterator[tuple[np.ndarray,
 
 
 class Edges(NamedTuple):
-    """Straight edges in the order of the rows that they belong to."""
+    """Straight edges, each with the row of the batch and the polygon that it belongs to."""
 
     row: np.ndarray
     polygon: np.ndarray
@@ -66,6 +66,10 @@ class Edges(NamedTuple):
     x2: np.ndarray
     y2: np.ndarray
 
+    @classmethod
+    def joined(cls, *parts: "Edges") -> "Edges":
+        return cls(*map(np.concatenate, zip(*parts)))
+
     def packed(self, starts: np.ndarray) -> pa.Array:
         """The edges from each of `starts` to the next as bytes, which Spark moves far faster than nested lists."""
         numbers = np.column_stack(self[1:])
@@ -90,7 +94,7 @@ class Edges(NamedTuple):
         return Edges(*(column[which] for column in self))
 
     def beside(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pair each position in `rows` with every edge of the row named there."""
+        """Pair each position in `rows` with every edge of the row named there. The edges must be in row order."""
         return ranges(np.searchsorted(self.row, rows, "left"), np.searchsorted(self.row, rows, "right"))
 
     def close_pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:

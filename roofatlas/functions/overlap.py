@@ -24,7 +24,7 @@ def _rows_enclosing(edges: Edges, row: np.ndarray, x: np.ndarray, y: np.ndarray)
 
 
 def _rows_touching(some: Edges, others: Edges) -> np.ndarray:
-    both, found = Edges(*map(np.concatenate, zip(some, others))), []
+    both, found = Edges.joined(some, others), []
     for i, j in both.close_pairs():
         mixed = (i < len(some.row)) != (j < len(some.row))
         one, other = both.take(i[mixed]), both.take(j[mixed])

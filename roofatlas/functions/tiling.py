@@ -6,6 +6,8 @@ is, on the edges that leave or enter the row. So the chains can be replaced by o
 from its northern end to the far west (Nehab and Hoppe, "Random-access rendering of general vector graphics", 2008).
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -27,19 +29,35 @@ _FAR = 360.0
 _PLACE = [StructField(name, LongType()) for name in ("level", "tile_x", "tile_y")]
 _TILE = StructType([*_PLACE, *BOX_FIELDS, StructField("edges", BinaryType())])
 
-# Edges, each with the level, column and row of a tile that it belongs in.
-Placed = tuple[Edges, np.ndarray, np.ndarray, np.ndarray]
+
+class _Placed(NamedTuple):
+    """Edges, each with the level, column and row of a tile that it belongs in."""
+
+    edges: Edges
+    level: np.ndarray
+    x: np.ndarray
+    y: np.ndarray
+
+    def take(self, which: np.ndarray) -> "_Placed":
+        return _Placed(self.edges.take(which), self.level[which], self.x[which], self.y[which])
 
 
-def _square(coordinate: np.ndarray, level: np.ndarray | int, margins_back: int = 0) -> np.ndarray:
-    return (np.floor(coordinate / MARGIN).astype(np.int64) - margins_back) >> (2 * level)
+def _own_tile(coordinate: np.ndarray, level: np.ndarray) -> np.ndarray:
+    """The column or row of the square that holds a coordinate."""
+    return np.floor(coordinate / MARGIN).astype(np.int64) >> (2 * level)
 
 
-def _cover(west: np.ndarray, south: np.ndarray, east: np.ndarray, north: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Every square within the given ranges, as the number of its range, its column and its row."""
+def _first_tile(coordinate: np.ndarray, level: np.ndarray) -> np.ndarray:
+    """The first column or row of tiles that reaches a coordinate, counting margins."""
+    return (np.floor(coordinate / MARGIN).astype(np.int64) - 1) >> (2 * level)
+
+
+def _place(edges: Edges, level: np.ndarray, tiles: list[np.ndarray]) -> _Placed:
+    """Put each edge in every tile of its range, given as first column, first row, last column and last row."""
+    west, south, east, north = tiles
     width = east - west + 1
-    which, nth = repeated(width * (north - south + 1))
-    return which, west[which] + nth % width[which], south[which] + nth // width[which]
+    i, nth = repeated(width * (north - south + 1))
+    return _Placed(edges.take(i), level[i], west[i] + nth % width[i], south[i] + nth // width[i])
 
 
 def _levels(shape: Outlines, edges: Edges) -> np.ndarray:
@@ -51,42 +69,60 @@ def _levels(shape: Outlines, edges: Edges) -> np.ndarray:
     return CUT_LEVELS[0] + np.searchsorted([MARGIN * 4**level for level in CUT_LEVELS[:-1]], size)
 
 
-def _cut(edges: Edges, level: np.ndarray) -> list[Placed]:
+def _real_edges(edges: Edges, level: np.ndarray) -> _Placed:
+    """Each edge in the tiles that its box reaches."""
     west, south, east, north = edges.box()
-    first_x = _square(west, level, 1)
-    i, x, y = _cover(first_x, _square(south, level, 1), _square(east, level), _square(north, level))
-    reaching = (edges.take(i), level[i], x, y)
-
-    leaves = (_square(edges.y2, level, 1)[i] > y).astype(np.int64) - (_square(edges.y1, level, 1)[i] > y)
-    i, x, y, leaves = (column[leaves != 0] for column in (i, x, y, leaves))
-    e, out = edges.take(i), leaves > 0
-    top = np.where(out, e.y2, e.y1)
-    stand_ins = Edges(e.row, e.polygon, np.where(out, e.x2, -_FAR), top, np.where(out, -_FAR, e.x1), top)
-
-    # West of its edge a stand-in spans whole tiles, where those of opposite directions cancel. The running sum
-    # from the east counts what is left; it returns to 0 at the western end of every row of every polygon.
-    once = np.flatnonzero(x == first_x[i])
-    once = once[np.lexsort((-x[once], y[once], e.polygon[once], e.row[once]))]
-    winding = np.cumsum(leaves[once])[:-1]
-    stretch, nth = repeated(abs(winding) * -np.diff(x[once]))
-    k, start = once[stretch], np.sign(winding[stretch]) * _FAR
-    spanning = Edges(e.row[k], e.polygon[k], start, abs(start), -start, abs(start))
-    spanned_x = x[k] - 1 - nth // abs(winding[stretch])
-    return [reaching, (stand_ins, level[i], x, y), (spanning, level[i[k]], spanned_x, y[k])]
+    reach = [_first_tile(west, level), _first_tile(south, level), _own_tile(east, level), _own_tile(north, level)]
+    return _place(edges, level, reach)
+
+
+def _northward(placed: _Placed) -> np.ndarray:
+    """1 for an edge that leaves its tile's row to the north, -1 for one that enters it from there, else 0."""
+    starts_north, ends_north = (_first_tile(y, placed.level) > placed.y for y in (placed.edges.y1, placed.edges.y2))
+    return ends_north.astype(np.int64) - starts_north
+
+
+def _stand_ins(crossing: _Placed) -> _Placed:
+    """Continue each edge that leaves or enters a row by one between its northern end and the far west."""
+    edges, leaves = crossing.edges, _northward(crossing) > 0
+    top = np.where(leaves, edges.y2, edges.y1)
+    start, end = np.where(leaves, edges.x2, -_FAR), np.where(leaves, -_FAR, edges.x1)
+    return crossing._replace(edges=edges._replace(x1=start, y1=top, x2=end, y2=top))
+
+
+def _spanning_stand_ins(crossing: _Placed) -> _Placed:
+    """The stand-ins for tiles wholly west of their edges, where those of opposite directions cancel.
+
+    A running sum from the east counts what is left. It returns to 0 at the western end of each row of each polygon,
+    and it is what puts an edge into the tiles that lie wholly inside a zone.
+    """
+    first = crossing.take(crossing.x == _first_tile(crossing.edges.box()[0], crossing.level))
+    from_east = first.take(np.lexsort((-first.x, first.y, first.edges.polygon)))
+    winding = np.cumsum(_northward(from_east))[:-1]
+    stretch, nth = repeated(abs(winding) * -np.diff(from_east.x))
+    placed, winding = from_east.take(stretch), winding[stretch]
+    start = np.sign(winding) * _FAR
+    across_the_map = placed.edges._replace(x1=start, y1=abs(start), x2=-start, y2=abs(start))
+    return placed._replace(edges=across_the_map, x=placed.x - 1 - nth // abs(winding))
+
+
+def _as_tiles(parts: list[_Placed], shape: Outlines) -> pa.Array:
+    edges = Edges.joined(*(part.edges for part in parts))
+    keys = np.vstack([np.hstack([(part.level, part.x, part.y) for part in parts]), edges.row])
+    order = np.lexsort(keys)
+    starts = np.flatnonzero(np.diff(keys[:, order], prepend=-1).any(axis=0))
+    level, x, y, row = (column[order[starts]] for column in keys)
+    fields = [level, x, y, *(side[row] for side in shape.box()), edges.take(order).packed(starts)]
+    return nest(pa.StructArray.from_arrays(fields, _TILE.names), np.bincount(row, minlength=shape.n_rows))
 
 
 @F.arrow_udf(ArrayType(_TILE))
 def tile_list(geom: pa.Array) -> pa.Array:
     """The tiles of a usable geometry: ``level``, ``tile_x``, ``tile_y``, the geometry's box, and packed ``edges``."""
     shape = usable_outlines(geom)
-    edges, box = shape.edges(), shape.box()
-    i, x, y = _cover(*(_square(side[edges.row], WHOLE_LEVEL) for side in box))
-    placed = [*_cut(edges, _levels(shape, edges)[edges.row]), (edges.take(i), np.full(len(i), WHOLE_LEVEL), x, y)]
-
-    edges = Edges(*map(np.concatenate, zip(*(some for some, *_ in placed))))
-    place = np.vstack([np.hstack([where for _, *where in placed]), edges.row])
-    order = np.lexsort(place)
-    starts = np.flatnonzero(np.diff(place[:, order], prepend=-1).any(axis=0))
-    *where, row = (column[order[starts]] for column in place)
-    fields = [*where, *(side[row] for side in box), edges.take(order).packed(starts)]
-    return nest(pa.StructArray.from_arrays(fields, _TILE.names), np.bincount(row, minlength=len(geom)))
+    edges = shape.edges()
+    real = _real_edges(edges, _levels(shape, edges)[edges.row])
+    crossing = real.take(_northward(real) != 0)
+    coarse = np.full(len(edges.row), WHOLE_LEVEL)
+    whole = _place(edges, coarse, [_own_tile(side[edges.row], coarse) for side in shape.box()])
+    return _as_tiles([real, _stand_ins(crossing), _spanning_stand_ins(crossing), whole], shape)

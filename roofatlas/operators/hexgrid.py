@@ -1,5 +1,7 @@
 """Positions to H3 cells and back, as chains of native Spark projections: no UDF, no join and no extra package.
 
+A position is projected onto the nearest face of the icosahedron and snapped to the lattice of its resolution. Its id
+is the path from there up to a base cell (Sahr, White and Kimerling, "Geodesic discrete global grid systems", 2003).
 Each step replaces the working columns of the one before; their names begin with ``_h3_``.
 """
 
@@ -19,6 +21,7 @@ _N_FACES = len(icosahedron.FACES)
 _AXES = ("x", "y", "z")
 # Base cells lie within two steps of a face's centre along either axis.
 _REACH = range(-2, 3)
+_ON_FACE = ("valid", "face")
 
 
 class _Chain:
@@ -40,7 +43,8 @@ class _Chain:
         self._df = self._select([f"inline(array(struct({', '.join(fields)})))"])
 
     def finish(self, **columns: str) -> DataFrame:
-        """Add result columns. The generator keeps later filters from being rewritten in terms of every step."""
+        """Add or replace result columns. The generator keeps later filters from being pushed through every step."""
+        self._kept = [name for name in self._kept if name.strip("`") not in columns]
         return self._select([f"inline(array(struct({', '.join(f'{v} AS `{k}`' for k, v in columns.items())})))"])
 
 
@@ -96,45 +100,57 @@ def _base_cell_table() -> str:
     return array_sql(sum(value << 3 * n for n, value in enumerate([*factors, base])) for base, factors in found)
 
 
-def _index(df: DataFrame, latitude: str, longitude: str, resolution: str, finest: int, name: str) -> DataFrame:
-    cells.digit_shift(finest)
-    depth = finest + finest % 2
+def _to_nearest_centre(chain: _Chain, resolution: str, depth: int) -> None:
+    """Snap ``i`` and ``j`` to the centre of their cell, and express that in the lattice of the resolution `depth`."""
 
-    def by_resolution(factors: Iterable[complex]) -> list[str]:
-        return [f"{array_sql(part)}[{resolution}]" for part in zip(*map(lattice, factors))]
+    def times(factors: Iterable[complex]) -> dict[str, str]:
+        return _times("$i", "$j", *(f"{array_sql(part)}[{resolution}]" for part in zip(*map(lattice, factors))))
 
-    chain = _Chain(df)
-    _onto_nearest_face(chain, latitude, longitude)
-    place = ("valid", "face")
-    chain.step(*place, **_times("$i", "$j", *by_resolution(refinement(r) for r in range(finest + 1))))
+    chain.step(*_ON_FACE, **times(refinement(level) for level in range(depth + 1)))
     # Three families of parallel lines cut the plane into triangles, six of which make up each hexagon.
     chain.step(
-        *place,
+        *_ON_FACE,
         i="floor((floor(2 * $i - $j) + floor($i + $j) + 2) / 3)",
         j="floor((floor(2 * $j - $i) + floor($i + $j) + 2) / 3)",
     )
-    # Going on to the central descendant at an even depth gives every row the same number of steps back up.
-    deepest = _times("$i", "$j", *by_resolution(refinement(depth) / refinement(r) for r in range(finest + 1)))
-    chain.fenced_step(*place, digits="0L", **deepest)
+    chain.fenced_step(*_ON_FACE, **times(refinement(depth) / refinement(level) for level in range(depth + 1)))
 
+
+def _up_to_base_cell(chain: _Chain, depth: int) -> None:
+    """Climb two resolutions at a time, collecting the ``digits`` on the way, until ``i`` and ``j`` name a base cell."""
     offset_i, offset_j, pair = (f"{table}[int(pmod($i, 7) * 7 + pmod($j, 7))]" for table in _grandchild_tables())
     for n in range(depth // 2):
-        digits = f"$digits | shiftleft(bigint({pair}), {6 * n})"
-        chain.step(*place, digits=digits, i=f"($i - {offset_i}) div 7", j=f"($j - {offset_j}) div 7")
+        digits = f"{'$digits' if n else '0L'} | shiftleft(bigint({pair}), {6 * n})"
+        chain.step(*_ON_FACE, digits=digits, i=f"($i - {offset_i}) div 7", j=f"($j - {offset_j}) div 7")
+
 
-    shifts = [3 * (depth - level) for level in range(1, finest + 1)]
-    digits = [f"(shiftright($digits, {shift}) & 7)" for shift in shifts]
+def _cell_id(chain: _Chain, resolution: str, depth: int) -> str:
+    """Look up the base cell, turn the digits to its axes, and give the expression that packs them into an id."""
+    levels = range(1, min(depth, cells.FINEST_RESOLUTION) + 1)
+    digits = [f"(shiftright($digits, {3 * (depth - level)}) & 7)" for level in levels]
     slot = f"int(($face * {len(_REACH)} + $i - {_REACH[0]}) * {len(_REACH)} + $j - {_REACH[0]})"
     chain.fenced_step("valid", "digits", entry=f"{_base_cell_table()}[{slot}]", leading=cells.leading_digit_sql(digits))
-    chain.step("valid", "digits", base="shiftright($entry, 21)", turn="shiftright($entry, int(3 * $leading)) & 7")
+    chain.step("valid", "digits", base="shiftright($entry, 3 * 7)", turn="shiftright($entry, int(3 * $leading)) & 7")
     parts = [
         f"{cells.CELL_MODE}L",
         f"shiftleft(bigint({resolution}), {cells.RESOLUTION_SHIFT})",
         f"shiftleft(bigint($base), {cells.BASE_SHIFT})",
-        *(f"shiftleft({digit} * $turn % 7, {cells.digit_shift(n)})" for n, digit in enumerate(digits, start=1)),
+        *(f"shiftleft({digit} * $turn % 7, {cells.digit_shift(level)})" for level, digit in zip(levels, digits)),
         f"(shiftleft(1L, 3 * ({cells.FINEST_RESOLUTION} - {resolution})) - 1)",
     ]
-    return chain.finish(**{name: f"if($valid, {' | '.join(parts)}, NULL)"})
+    return f"if($valid, {' | '.join(parts)}, NULL)"
+
+
+def _index(df: DataFrame, latitude: str, longitude: str, resolution: str, finest: int, name: str) -> DataFrame:
+    """`resolution` is an expression, at most `finest`. All rows climb from the same even depth at or below that."""
+    cells.require_resolution(finest)
+    depth = max(finest + finest % 2, 2)
+    chain = _Chain(df)
+    _onto_nearest_face(chain, latitude, longitude)
+    _to_nearest_centre(chain, resolution, depth)
+    _up_to_base_cell(chain, depth)
+    cell = _cell_id(chain, resolution, depth)
+    return chain.finish(**{name: cell})
 
 
 def with_cell(
@@ -150,7 +166,7 @@ def with_cell(
 
 def with_cells(points: DataFrame, resolutions: Sequence[int]) -> DataFrame:
     """One row per input row and ``resolution``, with the ``cell`` that the position itself has there."""
-    cells.digit_shift(min(resolutions))
+    cells.require_resolution(min(resolutions))
     repeated = points.withColumn("resolution", F.explode(F.lit(sorted(set(resolutions)))))
     return _index(repeated, "latitude", "longitude", "resolution", max(resolutions), "cell")
 
@@ -169,7 +185,7 @@ def _corner_tables() -> tuple[str, ...]:
     return tuple(array_sql(part, "double") for part in zip(*(vector for pair in pairs for vector in pair)))
 
 
-def _locate(df: DataFrame, resolution: int, towards: str, reach: complex) -> DataFrame:
+def _locate(df: DataFrame, resolution: int, towards: str, reach: complex, prefix: str = "") -> DataFrame:
     """Add the ``latitude`` and ``longitude`` that lie `reach` times the step to digit `towards` from ``cell``."""
     chain = _Chain(df)
     digits = cells.digits_sql("cell", resolution)
@@ -192,7 +208,8 @@ def _locate(df: DataFrame, resolution: int, towards: str, reach: complex) -> Dat
             for axis, table in zip(_AXES, _corner_tables())
         }
     )
-    return chain.finish(latitude="degrees(atan2($z, hypot($x, $y)))", longitude="degrees(atan2($y, $x))")
+    angles = {"latitude": "atan2($z, hypot($x, $y))", "longitude": "atan2($y, $x)"}
+    return chain.finish(**{prefix + name: f"degrees({angle})" for name, angle in angles.items()})
 
 
 def _directions(df: DataFrame, resolution: int) -> DataFrame:
@@ -217,8 +234,9 @@ def cell_outlines(df: DataFrame, resolution: int = DEFAULT_RESOLUTION) -> DataFr
 
 def with_neighbours(df: DataFrame, resolution: int = DEFAULT_RESOLUTION) -> DataFrame:
     """One row per input row and ``neighbour``: the six cells that share an edge with ``cell``, five for a pentagon."""
-    next_centres = _locate(_directions(df, resolution), resolution, "_towards", 1 + 0j)
-    return with_cell(next_centres, resolution, name="neighbour").select(*df.columns, "neighbour")
+    next_centres = _locate(_directions(df, resolution), resolution, "_towards", 1 + 0j, "_next_")
+    indexed = with_cell(next_centres, resolution, "_next_latitude", "_next_longitude", "neighbour")
+    return indexed.select(*df.columns, "neighbour")
 
 
 def with_parsed_cell(df: DataFrame, resolution: int = DEFAULT_RESOLUTION) -> DataFrame:

@@ -9,7 +9,6 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterable
-from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -18,6 +17,8 @@ from pyspark.sql import SparkSession
 ORIGIN_PATTERN = r"\A[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?"
 _WRITE_BUFFER_BYTES = 1 << 16
 
+_file_systems: dict[str, tuple[fs.FileSystem, str]] = {}
+
 
 def qualified(spark: SparkSession, path: str) -> str:
     """Spell out the file system that Spark would use for `path`."""
@@ -37,7 +38,12 @@ def path_of(location: str) -> str:
 
 
 def resolve(location: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe=":/@"))
+    """The file system of a location, and its path there."""
+    origin = re.match(ORIGIN_PATTERN, location)[0]
+    if origin not in _file_systems:
+        _file_systems[origin] = fs.FileSystem.from_uri(origin.replace("s3a:", "s3:") + "/")
+    system, root = _file_systems[origin]
+    return system, root.rstrip("/") + path_of(location)
 
 
 def exists(location: str) -> bool:

@@ -89,9 +89,9 @@ def settings(spark, values):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
-def physical_plan(df):
+def physical_plan(df, mode="simple"):
     with redirect_stdout(io.StringIO()) as printed:
-        df.explain()
+        df.explain(mode)
     return printed.getvalue()
 
 

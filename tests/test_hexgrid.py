@@ -1,5 +1,6 @@
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from roofatlas.operators.hexgrid import (
     with_parsed_cell,
 )
 from tests.brute import hexes
+from tests.helpers import physical_plan, settings
 
 # Well-known H3 cells. (0, 0) lies in a pentagon's base cell.
 KNOWN_CELLS = [
@@ -73,3 +75,10 @@ def test_the_cells_of_a_resolution_tile_the_globe(spark, resolution):
 def test_resolutions_out_of_range_are_refused(spark):
     with pytest.raises(ValueError, match="from 0 to 15"):
         with_cell(spark.sql("SELECT 0D AS latitude, 0D AS longitude"), 16)
+
+
+def test_generated_methods_stay_small_enough_for_the_jit_compiler(spark):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        places = spark.range(9).selectExpr("nullif(double(id), 1) AS latitude", "nullif(double(id), 2) AS longitude")
+        plan = physical_plan(with_neighbours(with_cell(places, 9), 9), "codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan))) < 8000
