@@ -1,7 +1,7 @@
 """Plane geometry of tables with one straight edge per row, as SQL text for join conditions and projections.
 
 An edge is a struct with the fields ``x1``, ``y1``, ``x2`` and ``y2``; its ends may coincide. The tests use no
-tolerance and no division, so they are exact at vertices, for edges along an axis and for coordinates on a binary
+division, so they are exact at vertices, for edges along an axis and for coordinates on a binary
 lattice. Elsewhere only a point within about 1e-16 of an edge's length from it can be misjudged.
 """
 
@@ -29,6 +29,12 @@ def side(e: str, x: str, y: str) -> str:
     return f"(({e}.x2 - {e}.x1) * ({y} - {e}.y1) - ({e}.y2 - {e}.y1) * ({x} - {e}.x1))"
 
 
+def passes_through(e: str, x: str, y: str, tolerance: float = 0.0) -> str:
+    """Whether the point lies between the edge's ends, and no farther than `tolerance` to one side."""
+    is_between = f"({x} - {e}.x1) * ({x} - {e}.x2) + ({y} - {e}.y1) * ({y} - {e}.y2) < 0"
+    return f"({is_between} AND abs({side(e, x, y)}) <= {tolerance}D * {length(e)})"
+
+
 def _straddle(e: str, f: str) -> str:
     """-1 if the ends of `f` lie on opposite sides of the line of `e`, 0 if one lies on it, else 1."""
     return f"signum({side(e, f'{f}.x1', f'{f}.y1')}) * signum({side(e, f'{f}.x2', f'{f}.y2')})"

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from roofatlas.functions import segments
 from roofatlas.functions.rings import link_edges
 from roofatlas.operators.box_join import overlapping_pairs
-from roofatlas.operators.computed import spread
+from roofatlas.operators.computed import spread, with_computed
 from roofatlas.operators.lookup import with_group_values
 from roofatlas.operators.shapes import shape_edges
 from roofatlas.scratch import materialize, materialize_measured
 
-_MAX_CUTTING_PASSES = 32
+# A crossing is rounded to a double, which bends its edges. Nearly parallel ones can then cross again without end, so
+# if exact cutting does not settle, edges are also drawn to vertices within a tenth of a micrometre, in degrees.
+_TOLERANCE_BY_PASS = (0.0,) * 4 + (1e-12,) * 28
 _FORWARD = segments.edge("edge.x1", "edge.y1", "edge.x2", "edge.y2")
 _BACKWARD = segments.edge("edge.x2", "edge.y2", "edge.x1", "edge.y1")
 
@@ -31,29 +33,23 @@ def _net(edges: DataFrame, by: str) -> DataFrame:
     return materialize(turned.groupBy(by, "edge").agg(F.sum("weight").alias("weight")).where("weight != 0"))
 
 
-def _cuts(edges: DataFrame, by: str) -> DataFrame:
+def _cuts(edges: DataFrame, by: str, tolerance: float) -> DataFrame:
     """The points ``x``, ``y`` within an ``edge`` at which another edge ends or crosses it."""
-    a, b = "a.edge", "b.edge"
-
-    def cut(condition: str, edge: str, x: str, y: str, is_crossing: bool) -> str:
-        return f"if({condition}, named_struct('edge', {edge}, 'x', {x}, 'y', {y}, 'is_crossing', {is_crossing}), NULL)"
-
-    found = []
-    for own, other in (("a", b), ("b", a)):
-        for x, y in ((f"{other}.x1", f"{other}.y1"), (f"{other}.x2", f"{other}.y2")):
-            in_box = f"{x} BETWEEN {own}.west AND {own}.east AND {y} BETWEEN {own}.south AND {own}.north"
-            found.append(cut(f"{in_box} AND {segments.side(f'{own}.edge', x, y)} = 0", f"{own}.edge", x, y, False))
-
-    before, after = segments.side(b, f"{a}.x1", f"{a}.y1"), segments.side(b, f"{a}.x2", f"{a}.y2")
-    # Held within both boxes, a crossing with an edge along an axis lies exactly on that edge.
-    x = f"least(a.east, b.east, greatest(a.west, b.west, {a}.x1 + along * ({a}.x2 - {a}.x1)))"
-    y = f"least(a.north, b.north, greatest(a.south, b.south, {a}.y1 + along * ({a}.y2 - {a}.y1)))"
-    found += [cut("along IS NOT NULL", edge, x, y, True) for edge in (a, b)]
-
     pairs = overlapping_pairs(edges.selectExpr(by, "edge", *segments.box("edge")), [by])
-    pairs = pairs.selectExpr("*", f"if({segments.cross(a, b)}, {before} / ({before} - {after}), NULL) AS along")
-    points = pairs.selectExpr(by, f"inline(array({', '.join(found)}))")
-    return points.where("NOT (x = edge.x1 AND y = edge.y1) AND NOT (x = edge.x2 AND y = edge.y2)")
+    before, after = segments.side("b.edge", "a.edge.x1", "a.edge.y1"), segments.side("b.edge", "a.edge.x2", "a.edge.y2")
+    along = f"if({segments.cross('a.edge', 'b.edge')}, {before} / ({before} - {after}), NULL)"
+    # Held within both boxes, a crossing with an edge along an axis lies exactly on that edge.
+    x = "least(a.east, b.east, greatest(a.west, b.west, a.edge.x1 + along * (a.edge.x2 - a.edge.x1)))"
+    y = "least(a.north, b.north, greatest(a.south, b.south, a.edge.y1 + along * (a.edge.y2 - a.edge.y1)))"
+    crossed = with_computed(pairs, along=F.expr(along)).selectExpr(
+        by,
+        f"if(along IS NOT NULL, struct({x} AS x, {y} AS y), NULL) AS crossing",
+        "stack(2, a.edge, b.edge, b.edge, a.edge) AS (edge, other)",
+    )
+    three_points = "stack(3, other.x1, other.y1, false, other.x2, other.y2, false, crossing.x, crossing.y, true)"
+    points = crossed.selectExpr(by, "edge", f"{three_points} AS (x, y, is_crossing)")
+    is_an_end = "(x = edge.x1 AND y = edge.y1) OR (x = edge.x2 AND y = edge.y2)"
+    return points.where(f"if(is_crossing, NOT ({is_an_end}), {segments.passes_through('edge', 'x', 'y', tolerance)})")
 
 
 def _split(edges: DataFrame, cuts: DataFrame, by: str) -> DataFrame:
@@ -67,9 +63,9 @@ def _split(edges: DataFrame, cuts: DataFrame, by: str) -> DataFrame:
 
 
 def _meeting_only_at_ends(edges: DataFrame, by: str) -> DataFrame:
-    for _ in range(_MAX_CUTTING_PASSES):
+    for tolerance in _TOLERANCE_BY_PASS:
         edges = _net(edges, by)
-        cuts, found = materialize_measured(_cuts(edges, by), only_crossings=F.min("is_crossing"))
+        cuts, found = materialize_measured(_cuts(edges, by, tolerance), only_crossings=F.min("is_crossing"))
         if found["only_crossings"] is None:
             return edges
         # Cuts at existing vertices are exact. They go first, so that overlapping edges cancel before any is bent.

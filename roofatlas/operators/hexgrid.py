@@ -22,6 +22,7 @@ _AXES = ("x", "y", "z")
 # Base cells lie within two steps of a face's centre along either axis.
 _REACH = range(-2, 3)
 _ON_FACE = ("valid", "face")
+_MOVES_PER_STEP = 8
 
 
 class _Chain:
@@ -121,7 +122,8 @@ def _up_to_base_cell(chain: _Chain, depth: int) -> None:
     offset_i, offset_j, pair = (f"{table}[int(pmod($i, 7) * 7 + pmod($j, 7))]" for table in _grandchild_tables())
     for n in range(depth // 2):
         digits = f"{'$digits' if n else '0L'} | shiftleft(bigint({pair}), {6 * n})"
-        chain.step(*_ON_FACE, digits=digits, i=f"($i - {offset_i}) div 7", j=f"($j - {offset_j}) div 7")
+        take_step = chain.fenced_step if n % 3 == 2 else chain.step
+        take_step(*_ON_FACE, digits=digits, i=f"($i - {offset_i}) div 7", j=f"($j - {offset_j}) div 7")
 
 
 def _cell_id(chain: _Chain, resolution: str, depth: int) -> str:
@@ -190,13 +192,15 @@ def _locate(df: DataFrame, resolution: int, towards: str, reach: complex, prefix
     chain = _Chain(df)
     digits = cells.digits_sql("cell", resolution)
     scales = [*(1 / refinement(level) for level in range(1, resolution + 1)), reach / refinement(resolution)]
-    terms = [
+    slot = f"{cells.base_sql('cell')} * 7 + {cells.leading_digit_sql([*digits, towards])}"
+    chain.fenced_step(slot=slot, i="0D", j="0D")
+    moves = [
         [f"{array_sql(part, 'double')}[{digit}]" for part in zip(*(axial(step(d) * scale) for d in range(7)))]
         for digit, scale in zip([*digits, towards], scales)
     ]
-    offset_i, offset_j = (" + ".join(part) for part in zip(*terms))
-    slot = f"{cells.base_sql('cell')} * 7 + {cells.leading_digit_sql([*digits, towards])}"
-    chain.fenced_step(slot=slot, i=offset_i, j=offset_j)
+    for first in range(0, len(moves), _MOVES_PER_STEP):
+        along_i, along_j = zip(*moves[first : first + _MOVES_PER_STEP])
+        chain.fenced_step("slot", i=" + ".join(["$i", *along_i]), j=" + ".join(["$j", *along_j]))
 
     face, origin_i, origin_j, *rotation = (f"{table}[$slot]" for table in _frame_tables())
     turned = _times("$i", "$j", *rotation)

@@ -15,6 +15,7 @@ from tests.helpers import rows_of, settings, write_tables
 
 def pytest_addoption(parser):
     parser.addoption("--tables", help="check the jobs on this folder of TEST_DATA_DIR instead of on the odd rows")
+    parser.addoption("--odd-seed", type=int, default=0, help="draw other odd rows")
     parser.addoption("--cramped", action="store_true", help="run all tests with the limits of the fixture `cramped`")
 
 
@@ -55,8 +56,9 @@ def larger_tables(request):
 
 
 @pytest.fixture(scope="session")
-def odd_tables(spark, tmp_path_factory):
-    return Tables(write_tables(tmp_path_factory.mktemp("odd"), **odd_rows.all_tables()))
+def odd_tables(request, spark, tmp_path_factory):
+    rows = odd_rows.all_tables(request.config.getoption("--odd-seed"))
+    return Tables(write_tables(tmp_path_factory.mktemp("odd"), **rows))
 
 
 @pytest.fixture(scope="session")

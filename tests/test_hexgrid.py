@@ -77,8 +77,9 @@ def test_resolutions_out_of_range_are_refused(spark):
         with_cell(spark.sql("SELECT 0D AS latitude, 0D AS longitude"), 16)
 
 
-def test_generated_methods_stay_small_enough_for_the_jit_compiler(spark):
+@pytest.mark.parametrize("resolution", [6, 9, 15])
+def test_generated_methods_stay_small_enough_for_the_jit_compiler(spark, resolution):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         places = spark.range(9).selectExpr("nullif(double(id), 1) AS latitude", "nullif(double(id), 2) AS longitude")
-        plan = physical_plan(with_neighbours(with_cell(places, 9), 9), "codegen")
+        plan = physical_plan(with_neighbours(with_cell(places, resolution), resolution), "codegen")
     assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan))) < 8000

@@ -69,6 +69,16 @@ def test_dissolving_touching_and_tangled_shapes(spark, tmp_path):
         check_outline(row, [Shape.of(geom) for geom in geoms])
 
 
+def test_dissolving_nearly_parallel_edges_with_decimal_coordinates(spark, tmp_path):
+    rng = random.Random(2)
+    lattice = [[round(-96 + x * 0.01, 6), round(38 + y * 0.01, 6)] for x in range(7) for y in range(7)]
+    triangles = ([rng.sample(lattice, 3) for _ in range(5)] for _ in range(400))
+    tangles = [[polygon(corners + corners[:1]) for corners in group] for group in triangles]
+    for row, geoms in zip(dissolved(spark, tmp_path, tangles), tangles, strict=True):
+        area = pytest.approx(swept_area([Shape.of(geom) for geom in geoms], any), abs=1e-11)
+        assert row.area == area and polygons_area(json.loads(row.geojson)["coordinates"]) == area
+
+
 def douglas_peucker_size(line, tolerance):
     farthest = max(((edge_distance(line[0], line[-1], p), n) for n, p in enumerate(line[1:-1], 1)), default=(0, 0))
     if farthest[0] <= tolerance:
