@@ -1,6 +1,6 @@
 """CSV exports of property points: loading them, counting them per hexagon, and mapping defect rates from them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roofatlas.functions.cells import DEFAULT_RESOLUTION, to_hex
@@ -12,7 +12,7 @@ from roofatlas.scratch import materialize, output_folder
 from roofatlas.sinks.documents import write_count_arrays
 from roofatlas.sinks.tables import write_table
 from roofatlas.sources.count_files import count_file_name, read_count_files
-from roofatlas.sources.point_files import POINT_COLUMNS, REJECT_COLUMNS, parse_point_lines
+from roofatlas.sources.point_files import POINT_COLUMNS, REJECT_COLUMNS, export_names, parse_point_lines
 from roofatlas.sources.tables import read_table
 
 # The export "{malady}_area" lists the properties that have a defect, and "all_{malady}_area" all that were checked.
@@ -34,12 +34,18 @@ def count_points(lines: DataFrame, resolution: int = DEFAULT_RESOLUTION) -> tupl
     return counts, by_file.where("status != 'ok'").select(*REJECT_COLUMNS)
 
 
-def _count_exports(spark: SparkSession, source: str, output: str, resolution: int) -> DataFrame:
-    counts, rejected = count_points(read_table(spark, source, "point_lines"), resolution)
+def _count_exports(lines: DataFrame, output: str, resolution: int) -> DataFrame:
+    counts, rejected = count_points(lines, resolution)
     write_table(rejected, f"{output}/quarantine")
     return counts.drop("n_files")
 
 
+def _write_counts(counts: DataFrame, lines: DataFrame, file_name: Column, output: str) -> None:
+    """One array for each export that `file_name` gives a name, empty if the export has no points."""
+    records = counts.unionByName(export_names(lines), allowMissingColumns=True).withColumn("file_name", file_name)
+    write_count_arrays(records.where("file_name IS NOT NULL"), f"{output}/counts")
+
+
 def ingest_point_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Load point exports with differing column orders into one typed table, giving every line a status.
 
@@ -62,10 +68,9 @@ def hex_counts(
 
     Writes the map-ready arrays ``{output}/counts/{export}.json`` and the rejected lines to ``{output}/quarantine``.
     """
-    output = output_folder(spark, output)
-    counts = _count_exports(spark, source, output, resolution)
-    file_name = to_file_name(F.concat("export_name", F.lit(".json")))
-    write_count_arrays(counts.withColumn("file_name", file_name), f"{output}/counts")
+    output, lines = output_folder(spark, output), read_table(spark, source, "point_lines")
+    counts = _count_exports(lines, output, resolution)
+    _write_counts(counts, lines, to_file_name(F.concat("export_name", F.lit(".json"))), output)
     return counts
 
 
@@ -82,8 +87,8 @@ def defect_hexes_from_point_files(
     Writes ``{output}/counts``, ``{output}/layers/malady={name}`` and ``{output}/quarantine``.
     """
     scale, output = ColorScale(DEFECT_PALETTE, vmin, vmax), output_folder(spark, output)
-    counts = _count_exports(spark, source, output, resolution).where(F.col("export_name").rlike(_DEFECT_EXPORT))
-    file_name = count_file_name(F.regexp_extract("export_name", _DEFECT_EXPORT, 1))
-    write_count_arrays(counts.withColumn("file_name", file_name), f"{output}/counts")
+    lines = read_table(spark, source, "point_lines")
+    stem = F.when(F.col("export_name").rlike(_DEFECT_EXPORT), F.regexp_extract("export_name", _DEFECT_EXPORT, 1))
+    _write_counts(_count_exports(lines, output, resolution), lines, count_file_name(stem), output)
     tallies = paired_tallies(read_count_files(spark, f"{output}/counts"))
     return export_defect_layers(defect_layer(tallies, "malady", scale), "malady", output)

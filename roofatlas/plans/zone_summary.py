@@ -27,7 +27,12 @@ REPAIR_PREFIXES = ("37", "38", "40", "41", "42", "63", "64", "65", "73", "74")
 
 def zone_scores(footprints: DataFrame, index: ZoneIndex, *keep: str) -> DataFrame:
     """One row per footprint and zone that it meets: the `keep` columns, ``score`` and the zone's labels."""
-    return index.join_shapes(with_score(footprints).select(*keep, "score", "geom")).drop("geom")
+    footprints = footprints.select(*keep, "predictions", "geom")
+    if index.tiles.is_small:
+        # Only the predictions of matches are parsed, which saves most of the work when few zones are wanted.
+        return with_score(index.join_shapes(footprints).drop("geom"))
+    # This join shuffles, and a score is far smaller than its document.
+    return index.join_shapes(with_score(footprints)).drop("geom")
 
 
 def summarize_zones(footprints: DataFrame, index: ZoneIndex, band_edges: Sequence[float] = BAND_EDGES) -> DataFrame:

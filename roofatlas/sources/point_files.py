@@ -20,6 +20,8 @@ POINT_COLUMNS = (*REQUIRED_COLUMNS, "area_malady")
 REJECT_COLUMNS = ("file_name", "line_no", "line_text", "status")
 SCAN_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
+_EXPORT_NAME = "substring_index(file_name, '/', 1) AS export_name"
+
 
 def with_origin(text: DataFrame, folder: str) -> DataFrame:
     """Lines scanned from `folder`, with their file's name below it and the offset of the split they came from."""
@@ -46,6 +48,11 @@ def read_point_lines(spark: SparkSession, folder: str) -> DataFrame:
     return numbered(with_origin(spark.read.options(**SCAN_OPTIONS).text(storage.without_wildcards(folder)), folder))
 
 
+def export_names(lines: DataFrame) -> DataFrame:
+    """The ``export_name`` of each file, whether or not it holds a point."""
+    return lines.where("line_no = 1").selectExpr(_EXPORT_NAME)
+
+
 def _layouts(lines: DataFrame) -> DataFrame:
     """For each file with a sound header: its number of fields, and where each point column is (0 if nowhere)."""
     headers = with_computed(lines.where("line_no = 1"), names=F.transform(csv_fields(F.col("line_text")), csv_value))
@@ -78,7 +85,7 @@ def parse_point_lines(lines: DataFrame) -> DataFrame:
         "file_name",
         "line_no",
         "line_text",
-        "substring_index(file_name, '/', 1) AS export_name",
+        _EXPORT_NAME,
         "status",
         *(f"if(status = 'ok', {name}, NULL) AS {name}" for name in POINT_COLUMNS),
     )

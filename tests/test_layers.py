@@ -43,7 +43,7 @@ def test_points_can_be_fetched_by_carrier_and_tile(spark, odd_tables, tmp_path):
 
 def test_each_exports_counts_are_one_array_in_hex_order(spark, odd_tables, tmp_path):
     hex_counts(spark, odd_tables.folder, str(tmp_path))
-    expected = grouped(sorted(points.hex_counts(odd_tables)), lambda row: row[0])
+    expected = {"empty": [], **grouped(sorted(points.hex_counts(odd_tables)), lambda row: row[0])}
     assert {file.stem: json.loads(file.read_text()) for file in (tmp_path / "counts").iterdir()} == {
         export: [{"hex": cell, "count": n} for _, cell, n in rows] for export, rows in expected.items()
     }

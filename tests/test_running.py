@@ -5,12 +5,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from roofatlas import cli, scratch
+from roofatlas import cli, scratch, storage
 from roofatlas.jobs import JOBS
 from roofatlas.plans.units import read_units, units_per_cell
 from roofatlas.plans.zone_summary import read_zone_index, summarize_zones
 from tests.brute import defects
-from tests.helpers import assert_same_rows, physical_plan, settings
+from tests.helpers import Stopped, assert_same_rows, physical_plan, settings
 
 
 def test_a_job_runs_from_the_command_line(spark, sample_tables, tmp_path):
@@ -42,6 +42,18 @@ def test_only_this_runs_own_scratch_is_discarded(spark, tmp_path, monkeypatch):
     assert [folder.name for folder in tmp_path.iterdir()] == ["roofatlas-of-another-run"]
 
 
+def test_a_write_that_stops_halfway_leaves_the_earlier_file(tmp_path):
+    def half_a_file():
+        yield b"new" * 100_000
+        raise Stopped
+
+    (tmp_path / "1_00601.csv").write_text("earlier")
+    for name in ("1_00601.csv", "2_00602.csv"):
+        with pytest.raises(Stopped):
+            storage.write_whole(f"file://{tmp_path}/{name}", half_a_file())
+    assert [file.read_text() for file in tmp_path.glob("*.csv")] == ["earlier"]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
