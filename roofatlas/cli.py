@@ -65,6 +65,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run the chosen job, and save or print the rows that it returns."""
     options = vars(arguments).copy()
     job, result = JOBS[options.pop("job")], options.pop("result")
     rows = job(spark, **options)

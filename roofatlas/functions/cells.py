@@ -42,6 +42,7 @@ def base_sql(cell: str) -> str:
 
 
 def digits_sql(cell: str, resolution: int) -> list[str]:
+    """SQL for each of a cell's digits, coarsest first."""
     return [f"int(shiftright({cell}, {digit_shift(level)}) & 7)" for level in range(1, resolution + 1)]
 
 

@@ -56,6 +56,7 @@ def shape_meets(coordinates: pa.Array, zone_edges: pa.Array) -> pa.Array:
 
 @F.arrow_udf(BooleanType())
 def point_meets(longitude: pa.Array, latitude: pa.Array, zone_edges: pa.Array) -> pa.Array:
+    """Whether a position lies in the zone or on its border."""
     x, y, zone = longitude.to_numpy(), latitude.to_numpy(), Edges.unpack(zone_edges)
     close = _within_boxes(zone, [x, y, x, y])
     on_border = close.row[close.side(x[close.row], y[close.row]) == 0]

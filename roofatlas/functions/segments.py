@@ -1,8 +1,8 @@
 """Plane geometry of tables with one straight edge per row, as SQL text for join conditions and projections.
 
-An edge is a struct with the fields ``x1``, ``y1``, ``x2`` and ``y2``; its ends may coincide. The tests use no
-division, so they are exact at vertices, for edges along an axis and for coordinates on a binary
-lattice. Elsewhere only a point within about 1e-16 of an edge's length from it can be misjudged.
+An edge is a struct with the fields ``x1``, ``y1``, ``x2`` and ``y2``; its ends may coincide. `side` is exact at
+vertices, for edges along an axis and for coordinates on a binary lattice. Elsewhere only a point within about 1e-16
+of an edge's length from it can be misjudged.
 """
 
 

@@ -14,6 +14,8 @@ ROWS_PER_TASK_SETTING = "spark.roofatlas.rowsPerTask"
 _DEFAULT_BROADCAST_BYTES = 64 << 20
 _DEFAULT_ROWS_PER_TASK = 250_000
 
+# Hot keys are looked for among this many of the rows that would fill one task.
+_KEYS_SEEN_PER_TASK = 200
 # Bounds the broadcast list of salted keys. Lighter keys are joined unsalted.
 _MAX_SALTED_KEYS = 10_000
 # Bounds the copies made of a hot key's lookup rows.
@@ -85,11 +87,19 @@ class Lookup:
         return _salted_join(facts, self.rows, list(on), how)
 
 
+def _hot_keys(facts: DataFrame) -> DataFrame:
+    """Each ``_key`` that needs several ``_tasks``. An estimate will do: it decides only where rows are joined."""
+    share = min(1.0, _KEYS_SEEN_PER_TASK / rows_per_task(facts))
+    seen = facts.select("_key").sample(share, seed=0).groupBy("_key")
+    tasks = seen.agg(F.ceil(F.count("*") / share / rows_per_task(facts)).alias("_tasks"))
+    return materialize(tasks.where("_tasks > 1").orderBy(F.desc("_tasks")).limit(_MAX_SALTED_KEYS))
+
+
 def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
     # Keys are compared by hash, so that null is a key like any other. A collision only salts one key more.
-    facts, lookup = (side.withColumn("_key", F.xxhash64(*on)) for side in (facts, lookup))
-    tasks = facts.groupBy("_key").agg(F.ceil(F.count("*") / rows_per_task(facts)).alias("_tasks"))
-    hot = F.broadcast(materialize(tasks.where("_tasks > 1").orderBy(F.desc("_tasks")).limit(_MAX_SALTED_KEYS)))
+    key = F.xxhash64(*(F.col(name).try_cast(dict(facts.dtypes)[name]) for name in on))
+    facts, lookup = facts.withColumn("_key", key), lookup.withColumn("_key", key)
+    hot = F.broadcast(_hot_keys(facts))
     n_tasks = F.least(F.coalesce("_tasks", F.lit(1)), F.lit(_MAX_TASKS_PER_KEY))
 
     # A row's content and partition, unlike its position or a random number, are the same when a lost task runs again.

@@ -25,6 +25,7 @@ _CURRENT_SCHEMA = (
 
 
 def loaded_units_table(spark: SparkSession, output: str) -> VersionedTable:
+    """The table that `ingest_carrier_files` keeps in a fully qualified `output` folder."""
     return VersionedTable(spark, f"{output}/units", _LOADED_SCHEMA, "carrier")
 
 
@@ -51,6 +52,7 @@ def ingest_carrier_files(
 
 
 def current_units_table(spark: SparkSession, output: str) -> VersionedTable:
+    """The table of each unit's current row in a fully qualified `output` folder."""
     return VersionedTable(spark, f"{output}/current_units", _CURRENT_SCHEMA, "carrier")
 
 

@@ -47,9 +47,9 @@ def _bundle_key() -> Column:
     for low, high in (("west", "east"), ("south", "north")):
         step = f"pow(2, floor(log2({high} - {low})) - 3)"
         snapped += [step, f"floor({low} / {step})", f"floor({high} / {step})"]
-    numbers = f"if(east > west AND north > south, array({', '.join(snapped)}), array(0, 0, {', '.join(BOX_COLUMNS)}))"
-    # Spark groups and joins on a struct in generated code, but not on an array.
-    return F.expr(f"struct({', '.join(f'{numbers}[{n}] AS k{n}' for n in range(len(snapped)))})")
+    exact = ("0", "0", *BOX_COLUMNS)
+    fields = (F.expr(f"if(east > west AND north > south, {near}, {same})") for near, same in zip(snapped, exact))
+    return F.struct(*(field.alias(f"k{n}") for n, field in enumerate(fields)))
 
 
 def _links_between_members(pairs: DataFrame, members: DataFrame) -> DataFrame:

@@ -41,10 +41,12 @@ def summarize_zones(footprints: DataFrame, index: ZoneIndex, band_edges: Sequenc
 
 
 def read_zone_index(spark: SparkSession, source: str) -> ZoneIndex:
+    """The source's zones, ready to be joined to and labelled with ``gid`` and ``zcta5ce10``."""
     return ZoneIndex.build(read_table(spark, source, "zones"))
 
 
 def read_zone_summary(spark: SparkSession, source: str) -> DataFrame:
+    """`summarize_zones` over the whole source, without writing any files."""
     return summarize_zones(read_table(spark, source, "footprints"), read_zone_index(spark, source))
 
 

@@ -6,6 +6,9 @@ and column pruning for the next step.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,6 +20,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # For each shared folder, the randomly named one within it that this run made.
 _own_folders: dict[str, str] = {}
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -33,16 +37,34 @@ def new_folder(spark: SparkSession) -> str:
     """An unused location within this run's own part of the shared folder."""
     shared = _shared_folder(spark)
     own = _own_folders.setdefault(shared, f"{shared}/roofatlas-{uuid.uuid4().hex}")
-    return f"{own}/{uuid.uuid4().hex}"
+    folder = f"{own}/{uuid.uuid4().hex}"
+    _short_lived.get([]).append(folder)
+    return folder
+
+
+def _remove_own(folder: str) -> None:
+    if storage.exists(folder):
+        system, path = storage.resolve(folder)
+        system.delete_dir(path)
 
 
 def discard_scratch() -> None:
     """Remove the folders that `new_folder` made in this run. DataFrames that jobs returned become unreadable."""
     while _own_folders:
-        _, own = _own_folders.popitem()
-        if storage.exists(own):
-            system, path = storage.resolve(own)
-            system.delete_dir(path)
+        _remove_own(_own_folders.popitem()[1])
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the folders that `new_folder` makes within the block when it ends."""
+    made: list[str] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            _remove_own(folder)
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
@@ -65,5 +87,6 @@ def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame,
 
 
 def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize`, and count the rows in the same pass."""
     stored, measured = materialize_measured(df, n_rows=F.count("*"))
     return stored, measured["n_rows"]

@@ -35,6 +35,7 @@ _SMALL_FILE_BYTES = 32 << 20
 
 
 def has_table(spark: SparkSession, source: str, name: str) -> bool:
+    """Whether `source` holds the table, as Parquet or as delivered files."""
     folder = f"{storage.qualified(spark, source)}/{name}"
     return storage.exists(f"{folder}.parquet") or (name in _FILE_READERS and storage.exists(folder))
 

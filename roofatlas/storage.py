@@ -34,6 +34,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def path_of(location: str) -> str:
+    """A location without its scheme and host."""
     return posixpath.normpath(re.sub(ORIGIN_PATTERN, "", location) + "/").rstrip("/")
 
 

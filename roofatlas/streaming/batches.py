@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from roofatlas.scratch import short_lived_scratch
 from roofatlas.sinks.versioned import Delivery
 
 
@@ -15,8 +16,12 @@ def run_stream(
     Progress is saved in ``{output}/progress``. After a stop, Spark replays the unfinished batch under the same number,
     so a table that has recorded its `Delivery` skips it.
     """
-    writer = stream.writeStream.option("checkpointLocation", f"{output}/progress")
-    writer = writer.foreachBatch(lambda batch, number: apply_batch(batch, Delivery("stream", number)))
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        with short_lived_scratch():
+            apply_batch(batch, Delivery("stream", number))
+
+    writer = stream.writeStream.option("checkpointLocation", f"{output}/progress").foreachBatch(on_batch)
     query = (writer if follow else writer.trigger(availableNow=True)).start()
     try:
         query.awaitTermination()

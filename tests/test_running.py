@@ -37,7 +37,11 @@ def test_only_this_runs_own_scratch_is_discarded(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(scratch, "_own_folders", {})
     (tmp_path / "roofatlas-of-another-run").mkdir()
     monkeypatch.setattr(scratch, "_shared_folder", lambda spark: f"file://{tmp_path}")
-    assert all(str(tmp_path) in file for file in scratch.materialize(spark.range(3)).inputFiles())
+    kept = scratch.materialize(spark.range(3))
+    with scratch.short_lived_scratch():
+        scratch.materialize(kept)
+        assert len(list(tmp_path.glob("*/*"))) == 2
+    assert len(list(tmp_path.glob("*/*"))) == 1 and kept.count() == 3
     scratch.discard_scratch()
     assert [folder.name for folder in tmp_path.iterdir()] == ["roofatlas-of-another-run"]
 
