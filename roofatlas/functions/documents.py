@@ -1,4 +1,7 @@
-"""Values inside JSON text. Text that is not exactly one valid JSON document holds no values."""
+"""Values inside JSON text.
+
+Text that is not exactly one valid JSON document holds no values. Where a key is repeated, its last value counts.
+"""
 
 from collections.abc import Callable
 
@@ -47,4 +50,6 @@ def number_at_path(text: Column, *path: str) -> Column:
 
 def number_under_key(text: Column, key: Column) -> Column:
     """The finite number, quoted or not, under a top-level key that differs by row and is taken literally."""
-    return _using(F.try_element_at(parse_document(text, "map<string, string>"), key), parse_decimal)
+    entries = F.map_entries(parse_document(text, "map<string, string>"))
+    last = F.try_element_at(F.filter(entries, lambda entry: entry["key"] == key), F.lit(-1))
+    return _using(last["value"], parse_decimal)

@@ -101,6 +101,7 @@ ODD_DOCUMENTS = [
 ]
 ODD_DOCUMENTS += ['{"score": {"value": 0.5}', '{"score": {"value": 0.5}} x', '{"score": {"value": 0.5}}}']
 ODD_DOCUMENTS += ['[{"score": {"value": 0.5}}]', '{"facets": [{"score": {"value": 0.1}}], "score": {"value": 0.9}}']
+ODD_DOCUMENTS += ['{"score": {"value": 0.1, "value": 0.9}}', '{"score": {"value": 0.1}, "score": {}}']
 
 
 def zones():
@@ -363,6 +364,7 @@ def annotation(rng):
             f'{{"draft": {document}}}',
             f"[{document}]",
         ]
+        broken += [f"{document[:-1]}, {key}: 7}}", f"{document[:-1]}, {key}: null}}"]
         long = f'{document[:-1]}, "mask": "{"🏠 " * 9000}"}} '
         text = rng.choices([document, rng.choice(broken), long], [300, 30, 1])[0]
         rows.append((rng.choice([None, 999, 5, 5, 5, *rng.sample(range(260), 30)]), classifier, text, _time(rng)))
