@@ -2,30 +2,13 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roofatlas.operators.lookup import Lookup, rows_per_task, with_group_values
+from roofatlas.operators.lookup import Lookup, with_group_values
 from roofatlas.scratch import materialize, materialize_counted
 
 
-def _label_small_graph(links: pd.DataFrame) -> pd.DataFrame:
-    """Hook every tree to its least neighbour and flatten it, until no link joins two trees."""
-    ends = np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()])
-    nodes, numbered = np.unique(ends, return_inverse=True)
-    a, b = numbered.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (a != b).any():
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while (root[root] != root).any():
-            root = root[root]
-        a, b = root[a], root[b]
-    group = {name: links[name].iloc[0] for name in links.columns.drop(["a", "b"])}
-    return pd.DataFrame({**group, "node": nodes, "component": nodes[root]})
-
-
 def _leaders(links: DataFrame, by: list[str], seed: int) -> DataFrame:
     """Each node's leader: of itself and its neighbours, the one with the least hash."""
     ends = F.array(*(F.struct(F.col(x).alias("node"), F.col(y).alias("other")) for x in "ab" for y in "ab"))
@@ -33,35 +16,41 @@ def _leaders(links: DataFrame, by: list[str], seed: int) -> DataFrame:
     return reachable.groupBy(*by, "node").agg(F.min_by("other", F.xxhash64(F.lit(seed), "other")).alias("leader"))
 
 
-def _label(links: DataFrame, by: list[str], depth: int) -> DataFrame:
-    links, n_links = materialize_counted(links)
-    if n_links <= rows_per_task(links):
-        schema = links.select(*by, F.col("a").alias("node"), F.col("a").alias("component")).schema
-        return links.groupBy(*by).applyInPandas(_label_small_graph, schema)
-
-    leaders = Lookup.of(_leaders(links, by, depth))
+def _contracted(links: DataFrame, leaders: Lookup, by: list[str]) -> DataFrame:
+    """The links that remain when every node is replaced by its leader."""
     for end in "ab":
         links = leaders.join(links.withColumnRenamed(end, "node"), [*by, "node"]).drop("node")
         links = links.withColumnRenamed("leader", end)
-    contracted = links.where("a != b").select(*by, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    of_leaders = Lookup.of(_label(contracted.distinct(), by, depth + 1).withColumnRenamed("node", "leader"))
-    labels = of_leaders.join(leaders.rows, [*by, "leader"], "left")
-    labels = labels.select(*by, "node", F.coalesce("component", "leader").alias("component"))
-    if depth > 0:
-        return labels
-    least = with_group_values(materialize(labels), [*by, "component"], least=F.min("node"))
-    return least.select(*by, "node", F.col("least").alias("component"))
+    return links.where("a != b").select(*by, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def with_component(nodes: DataFrame, node: str, links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``component``: the least node that chains of `links` (columns ``a`` and ``b``) join to the row's node.
+def _last_leaders(steps: Sequence[Lookup], by: list[str]) -> DataFrame:
+    """Each node's leader after all steps. Going backwards keeps every join as small as its step."""
+    later = steps[-1]
+    for step in reversed(steps[:-1]):
+        onward = Lookup(later.rows.toDF(*by, "leader", "last"), later.n_bytes)
+        followed = onward.join(step.rows, [*by, "leader"], "left")
+        later = Lookup.of(followed.select(*by, "node", F.coalesce("last", "leader").alias("leader")))
+    return later.rows
+
 
-    Nodes are 64-bit integers, and each `by` group is a graph of its own. The graph is contracted by merging nodes
-    into randomly chosen neighbours (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
-    Each step removes a constant share of the nodes, even on a long chain. What is left once the links fit the
-    per-task row limit is labelled directly.
+def component_labels(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """For each ``node`` that `links` (columns ``a`` and ``b``) name, the least node of its ``component``.
+
+    Nodes are 64-bit integers, and each `by` group is a graph of its own. The graph is contracted until no link is
+    left, by merging nodes into randomly chosen neighbours (Bögeholz, Brand and Todor, "In-database connected component
+    analysis", 2020). A new random order removes a constant share of the nodes, even on a long chain; using each order
+    twice also finishes a star of any size.
     """
-    graph = [*by, "_graph"]
-    labels = _label(links.select(*by, F.lit(0).alias("_graph"), "a", "b"), graph, 0)
-    labels = Lookup.of(labels.select(*by, F.col("node").alias(node), "component"))
+    by, steps = list(by), []
+    links, has_links = materialize(links.select(*by, "a", "b")), True
+    while has_links:
+        steps.append(Lookup.of(_leaders(links, by, seed=len(steps) // 2)))
+        links, has_links = materialize_counted(_contracted(links, steps[-1], by))
+    return with_group_values(_last_leaders(steps, by), [*by, "leader"], component=F.min("node")).drop("leader")
+
+
+def with_component(nodes: DataFrame, node: str, links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``component``: the least node that chains of `links` join to the row's node; see `component_labels`."""
+    labels = Lookup.of(component_labels(links, by).withColumnRenamed("node", node))
     return labels.join(nodes, [*by, node], "left").withColumn("component", F.coalesce("component", node))

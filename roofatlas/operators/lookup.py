@@ -1,13 +1,13 @@
 """Joins of a large, possibly skewed table to one that is usually, but not provably, small."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
-from roofatlas.scratch import materialize, materialize_measured
+from roofatlas.scratch import materialize_measured
 
 BROADCAST_BYTES_SETTING = "spark.roofatlas.broadcastBytes"
 ROWS_PER_TASK_SETTING = "spark.roofatlas.rowsPerTask"
@@ -16,12 +16,11 @@ _DEFAULT_ROWS_PER_TASK = 250_000
 
 # Hot keys are looked for among this many of the rows that would fill one task.
 _KEYS_SEEN_PER_TASK = 200
-# Bounds the broadcast list of salted keys. Lighter keys are joined unsalted.
-_MAX_SALTED_KEYS = 10_000
-# Bounds the copies made of a hot key's lookup rows.
-_MAX_TASKS_PER_KEY = 20_000
 _WORD = 8
 
+# Gives the join columns of a random share of the facts.
+KeySampler = Callable[[float], DataFrame]
+
 
 def rows_per_task(df: DataFrame) -> int:
     """How many rows of one key a single task may be given."""
@@ -76,31 +75,38 @@ class Lookup:
         limit = self.rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))
         return self.n_bytes <= int(limit)
 
-    def join(self, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    def join(
+        self, facts: DataFrame, on: Sequence[str], how: str = "inner", sample_keys: KeySampler | None = None
+    ) -> DataFrame:
         """``facts.join(rows, on, how)`` for an inner, left, semi or anti join.
 
         A small lookup is broadcast, so the facts are not shuffled at all. A large one is joined by shuffle, with
-        each hot key of the facts spread over as many tasks as its rows need; finding those takes a pass of its own.
+        each hot key of the facts spread over as many tasks as its rows need. Those keys are found in a sample of the
+        facts; where they are costly to compute, pass `sample_keys` to draw it before the costly steps.
         """
         if self.is_small:
             return facts.join(F.broadcast(self.rows), list(on), how)
-        return _salted_join(facts, self.rows, list(on), how)
+        sample_keys = sample_keys or (lambda share: facts.select(*on).sample(share, seed=0))
+        return _salted_join(facts, self.rows, list(on), how, sample_keys)
 
 
-def _hot_keys(facts: DataFrame) -> DataFrame:
+def _hot_keys(sample_keys: KeySampler, key: Column, limit: int) -> Lookup:
     """Each ``_key`` that needs several ``_tasks``. An estimate will do: it decides only where rows are joined."""
-    share = min(1.0, _KEYS_SEEN_PER_TASK / rows_per_task(facts))
-    seen = facts.select("_key").sample(share, seed=0).groupBy("_key")
-    tasks = seen.agg(F.ceil(F.count("*") / share / rows_per_task(facts)).alias("_tasks"))
-    return materialize(tasks.where("_tasks > 1").orderBy(F.desc("_tasks")).limit(_MAX_SALTED_KEYS))
+    share = min(1.0, _KEYS_SEEN_PER_TASK / limit)
+    seen = sample_keys(share).groupBy(key.alias("_key"))
+    return Lookup.of(seen.agg(F.ceil(F.count("*") / share / limit).alias("_tasks")).where("_tasks > 1"))
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
+def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str, sample_keys: KeySampler) -> DataFrame:
     # Keys are compared by hash, so that null is a key like any other. A collision only salts one key more.
     key = F.xxhash64(*(F.col(name).try_cast(dict(facts.dtypes)[name]) for name in on))
+    hot_keys = _hot_keys(sample_keys, key, rows_per_task(facts))
+    if hot_keys.is_empty:
+        return facts.join(lookup.hint("merge"), on, how)
+    # A list too long to broadcast is joined by shuffle, where adaptive execution splits the skewed partitions.
+    hot = F.broadcast(hot_keys.rows) if hot_keys.is_small else hot_keys.rows.hint("merge")
     facts, lookup = facts.withColumn("_key", key), lookup.withColumn("_key", key)
-    hot = F.broadcast(_hot_keys(facts))
-    n_tasks = F.least(F.coalesce("_tasks", F.lit(1)), F.lit(_MAX_TASKS_PER_KEY))
+    n_tasks = F.coalesce("_tasks", F.lit(1))
 
     # A row's content and partition, unlike its position or a random number, are the same when a lost task runs again.
     content = (field.name for field in facts.schema if isinstance(field.dataType, AtomicType))

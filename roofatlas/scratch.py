@@ -72,10 +72,10 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return storage.qualified(spark, output) if output else new_folder(spark)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `df` once, for use in several places."""
     folder = new_folder(df.sparkSession)
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
