@@ -24,33 +24,34 @@ def _contracted(links: DataFrame, leaders: Lookup, by: list[str]) -> DataFrame:
     return links.where("a != b").select(*by, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _last_leaders(steps: Sequence[Lookup], by: list[str]) -> DataFrame:
-    """Each node's leader after all steps. Going backwards keeps every join as small as its step."""
-    later = steps[-1]
-    for step in reversed(steps[:-1]):
-        onward = Lookup(later.rows.toDF(*by, "leader", "last"), later.n_bytes)
-        followed = onward.join(step.rows, [*by, "leader"], "left")
-        later = Lookup.of(followed.select(*by, "node", F.coalesce("last", "leader").alias("leader")))
-    return later.rows
+def _last_leaders(steps: Sequence[Lookup], by: list[str]) -> Lookup:
+    """Each node's leader after all steps. The steps shrink quickly, so most of them are followed in one pass."""
+    leaders = steps[0].rows
+    for step in steps[1:]:
+        followed = step.renamed(*by, "leader", "next").join(leaders, [*by, "leader"], "left")
+        leaders = followed.select(*by, "node", F.coalesce("next", "leader").alias("leader"))
+        leaders = leaders if step.is_small else materialize(leaders)
+    return Lookup.of(leaders) if steps[1:] else steps[0]
 
 
-def component_labels(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """For each ``node`` that `links` (columns ``a`` and ``b``) name, the least node of its ``component``.
+def component_leaders(links: DataFrame, by: Sequence[str] = ()) -> Lookup:
+    """For each ``node`` that the stored `links` (columns ``a`` and ``b``) name, one ``leader`` of its whole component.
 
     Nodes are 64-bit integers, and each `by` group is a graph of its own. The graph is contracted until no link is
     left, by merging nodes into randomly chosen neighbours (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020). A new random order removes a constant share of the nodes, even on a long chain; using each order
     twice also finishes a star of any size.
     """
-    by, steps = list(by), []
-    links, has_links = materialize(links.select(*by, "a", "b")), True
+    by, steps, has_links = list(by), [], True
     while has_links:
         steps.append(Lookup.of(_leaders(links, by, seed=len(steps) // 2)))
         links, has_links = materialize_counted(_contracted(links, steps[-1], by))
-    return with_group_values(_last_leaders(steps, by), [*by, "leader"], component=F.min("node")).drop("leader")
+    return _last_leaders(steps, by)
 
 
 def with_component(nodes: DataFrame, node: str, links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``component``: the least node that chains of `links` join to the row's node; see `component_labels`."""
-    labels = Lookup.of(component_labels(links, by).withColumnRenamed("node", node))
+    """Add ``component``: the least node that chains of `links` join to the row's node; see `component_leaders`."""
+    leaders = component_leaders(materialize(links.select(*by, "a", "b")), by).rows
+    labels = with_group_values(leaders, [*by, "leader"], component=F.min("node"))
+    labels = Lookup.of(labels.select(*by, F.col("node").alias(node), "component"))
     return labels.join(nodes, [*by, node], "left").withColumn("component", F.coalesce("component", node))

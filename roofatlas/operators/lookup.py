@@ -66,6 +66,10 @@ class Lookup:
         """Measure rows that are cheap to read again."""
         return cls(df, df.agg(total_bytes(df)).first()[0])
 
+    def renamed(self, *names: str) -> "Lookup":
+        """The same rows with other names for all columns."""
+        return Lookup(self.rows.toDF(*names), self.n_bytes)
+
     @property
     def is_empty(self) -> bool:
         return self.n_bytes == 0
