@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 
 from roofatlas import storage
 from roofatlas.llm.decontamination import find_contamination
+from roofatlas.llm.frames import fold_of
+from roofatlas.llm.language_model import score_texts, train_language_model
+from roofatlas.llm.near_duplicates import near_duplicate_classes
 from roofatlas.llm.packing import Packing, pack_pieces
 from roofatlas.llm.quality import BASE_THRESHOLDS, assess_quality, failed_rules
 from roofatlas.llm.substrings import find_repeated_passages
 from roofatlas.llm.token_counts import count_tokens
 from roofatlas.llm.token_files import read_token_files, write_token_files
 from roofatlas.llm.tokenizer import TokenizerFile
+from roofatlas.llm.toxicity import score_toxicity, train_toxicity
 from roofatlas.llm.url_filter import ALLOW, BLOCK, build_rule_index, judge_urls
 from roofatlas.scratch import output_folder
 
@@ -22,6 +26,7 @@ COUNTING_TOKENIZER = "byte_bpe_50k.json"
 PACKING = Packing(end_id=2, length=4096)
 FILE_END_ID = 1
 TOKEN_LIMIT = 512
+TOXIC_FROM = 0.3
 
 # The host, path and verdict of each URL rule.
 URL_RULES = (
@@ -40,6 +45,21 @@ def read_corpus_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(storage.without_wildcards(f"{source}/{name}.parquet"))
 
 
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's toxicity, by a network that never saw the labels of the held-out quarter."""
+    docs, labels = (read_corpus_table(spark, source, name) for name in ("documents", "labels"))
+    held_out = fold_of("doc_id", 4) == 2
+    scored = score_toxicity(docs, train_toxicity(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one that stays."""
+    classes = near_duplicate_classes(read_corpus_table(spark, source, "documents"))
+    return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
+
+
 def packed_piece_digests(docs: DataFrame) -> DataFrame:
     """The pieces of `docs` in sequences of 4096 tokens, each with a CRC-32 in place of its ids."""
     pieces = pack_pieces(docs, TokenizerFile.load(TRAINING_TOKENIZER), PACKING)
@@ -98,3 +118,12 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     found = find_repeated_passages(read_corpus_table(spark, source, "documents"))
     kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), _ODD_SPACING, " "))
     return found.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's log probability under a suffix tree that is learned from all but the held-out tenth."""
+    docs, held_out = read_corpus_table(spark, source, "documents"), fold_of("doc_id", 10) == 0
+    model = train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    columns = held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    return score_texts(docs, model).select("doc_id", *columns)

@@ -84,17 +84,17 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.bounds)
 
-    def hashes(self) -> np.ndarray:
+    def leading(self, starts: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:
+        """The `n_bytes` of `data` from each start, eight at most, as the high bytes of one integer."""
         eight_bytes = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        lengths = self.ends - self.starts
-
-        def leading(starts: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:
-            return eight_bytes[starts] << (np.maximum(8 - n_bytes, 0) << 3).view(np.uint64)
+        return eight_bytes[starts] << (np.maximum(8 - n_bytes, 0) << 3).view(np.uint64)
 
-        hashes = mix(leading(self.starts, lengths) + lengths.view(np.uint64) * GOLDEN)
+    def hashes(self) -> np.ndarray:
+        lengths = self.ends - self.starts
+        hashes = mix(self.leading(self.starts, lengths) + lengths.view(np.uint64) * GOLDEN)
         longer = np.flatnonzero(lengths > 8)
         for done in range(8, _LONG_WORD, 8):
-            hashes[longer] = mix(hashes[longer] + leading(self.starts[longer] + done, lengths[longer] - done))
+            hashes[longer] = mix(hashes[longer] + self.leading(self.starts[longer] + done, lengths[longer] - done))
             longer = longer[lengths[longer] > done + 8]
         hashes[longer] = np.fromiter(
             (xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]]) for word in longer), np.uint64
