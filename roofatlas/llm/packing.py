@@ -33,7 +33,7 @@ class Packing:
 
 def candidate_cuts(tokens: Tokens, packing: Packing) -> tuple[np.ndarray, np.ndarray]:
     """The ascending offsets at which a sequence may end, and the penalty of each."""
-    natural = np.union1d(tokens.offsets, tokens.sentence_ends)
+    natural = np.sort(np.append(tokens.offsets, tokens.sentence_ends))
     step = min(packing.sentence_step, packing.length)
     counts = np.append(-(-np.diff(natural) // step), 1)
     steps_in = ranges(0, counts)

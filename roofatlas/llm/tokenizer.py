@@ -1,16 +1,21 @@
 """Token ids from a public tokenizer file, exactly as its library gives them, with each distinct word encoded once."""
 
+import codecs
 import hashlib
 import json
 import os
 from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from importlib.metadata import version
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -22,25 +27,26 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # The steps of a tokenizer file under which no token reaches across the cuts of `_word_starts`.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_WORD_SPLITTERS = (
-    [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}],
-    [
-        {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
-        {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
-    ],
-)
-_LOCAL_NORMALIZERS = (
-    {"type": "NFC"},
-    {"type": "Lowercase"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
+_SPLIT_WITH_SPACES = [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]
+_SPLIT_WITHOUT_SPACES = [
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+]
+_LOWERCASE = {"type": "Lowercase"}
+_LOCAL_NORMALIZERS = ({"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, _LOWERCASE)
+# Those steps leave such a word in one piece, and at most drop its space and lower-case it.
+_PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ÿА-я]+\z"
 # The first bytes of the white-space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+# The first byte of À to ÿ, and the second byte, with its case bit set, of the two among them that are no letters.
+_ACCENTED_LEAD, _TIMES_OR_DIVIDED = 0xC3, 0xB7
+# The first and last of the marks that are cut off a word.
+_PUNCTUATION = "!", "/"
 
 # A worker forgets the words that it has encoded when they take this much memory.
 _MEMORY_BYTES = 192 << 20
 _BYTES_PER_ENTRY = 130
-_WORDS_PER_CALL = 2048
+_TEXTS_PER_CALL = 256
 
 
 @dataclass(frozen=True)
@@ -92,26 +98,38 @@ def _steps(section: dict | None, name: str) -> list[dict]:
 
 def _encodes_words_apart(definition: dict) -> bool:
     def reaches_across(token: dict) -> bool:
-        is_loose = token["lstrip"] or token["rstrip"] or token["single_word"]
-        return is_loose or any(char.isspace() or char in ".," for char in token["content"])
+        is_loose = token["lstrip"] or token["rstrip"] or token["single_word"] or token["content"].isalpha()
+        return is_loose or any(c.isspace() or _PUNCTUATION[0] <= c <= _PUNCTUATION[1] for c in token["content"])
 
     return (
-        _steps(definition["pre_tokenizer"], "pretokenizers") in _WORD_SPLITTERS
+        _steps(definition["pre_tokenizer"], "pretokenizers") in (_SPLIT_WITH_SPACES, _SPLIT_WITHOUT_SPACES)
         and all(step in _LOCAL_NORMALIZERS for step in _steps(definition["normalizer"], "normalizers"))
         and not any(map(reaches_across, definition["added_tokens"]))
     )
 
 
+def _byte_alphabet() -> str:
+    """How byte-level vocabularies write each byte: a visible one as itself, and the others from U+0100 on."""
+    spare = map(chr, range(256, 512))
+    return "".join(char if char.isprintable() and char != " " else next(spare) for char in map(chr, range(256)))
+
+
+def _between(data: np.ndarray, first: str, last: str) -> np.ndarray:
+    return data - np.uint8(ord(first)) <= ord(last) - ord(first)
+
+
 def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The offsets of texts, and the places within them at which a word splitter is sure to begin a new word."""
     before, here = data[:-1], data[1:]
     is_start = np.zeros(len(data) + 1, bool)
-    after_visible = before - np.uint8(ord("!")) <= ord("~") - ord("!")
-    after_letter = (before | 0x20) - np.uint8(ord("a")) < 26
+    after_visible, is_letter = _between(before, "!", "~"), _between(data | 0x20, "a", "z")
+    ends_letter = is_letter.copy()
+    ends_letter[1:] |= (before == _ACCENTED_LEAD) & (here | 0x20 != _TIMES_OR_DIVIDED)
     is_start[1:-1] = after_visible & ((here == ord(" ")) | (here == ord("\n")) | (here == ord("\r")))
-    is_start[1:-1] |= after_letter & ((here == ord(".")) | (here == ord(",")))
-    wide = np.flatnonzero((before == ord(" ")) & (here > 0x7F))
-    is_start[wide[~np.isin(here[wide], _WIDE_SPACE_LEADS)]] = True
+    is_start[1:-1] |= ends_letter[:-1] & _between(here, *_PUNCTUATION)
+    is_start[2:-1] |= after_visible[:-1] & (here[:-1] == ord("\n")) & is_letter[2:]
+    spaces = np.flatnonzero((before == ord(" ")) & (here > ord(" ")) & ~is_start[:-2])
+    is_start[spaces[~np.isin(here[spaces], _WIDE_SPACE_LEADS)]] = True
     is_start[offsets] = True
     return np.flatnonzero(is_start)
 
@@ -122,53 +140,77 @@ def _ends_sentence(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return after_stop | (here == ord("\n")) | (here == ord("\r"))
 
 
-class Encoder:
-    """Encodes whole texts, with no added special tokens, truncation or padding.
+class _WordIds:
+    """The ids of single words, remembered up to a bound.
 
-    Most words of a corpus have occurred before. Where the file's steps are known to encode words independently, texts
-    are cut into words, and the library is asked only for the new ones. Any other tokenizer gets the texts uncut.
+    Preparing a word costs the library four times as much as encoding it, so plain words go straight to its model.
     """
 
-    def __init__(self, file: TokenizerFile) -> None:
+    def __init__(self, tokenizer: Tokenizer, definition: dict) -> None:
+        self._tokenizer, self._alphabet = tokenizer, _byte_alphabet()
+        self._drops_spaces = _steps(definition["pre_tokenizer"], "pretokenizers") == _SPLIT_WITHOUT_SPACES
+        self._lower_cases = _LOWERCASE in _steps(definition["normalizer"], "normalizers")
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
-        if file.library == "sentencepiece":
-            self._model = SentencePieceProcessor(model_proto=file.content)
-            self.n_ids, self.cuts_words = self._model.get_piece_size(), False
-        else:
-            self._model = Tokenizer.from_buffer(file.content)
-            self._model.no_truncation()
-            self._model.no_padding()
-            self.n_ids = max(self._model.get_vocab().values()) + 1
-            self.cuts_words = _encodes_words_apart(json.loads(file.content))
-
-    def _ask_library(self, texts: list[str]) -> list[bytes]:
-        if isinstance(self._model, Tokenizer):
-            ids = (encoding.ids for encoding in self._model.encode_batch_fast(texts, add_special_tokens=False))
-        else:
-            ids = self._model.encode(texts, num_threads=1)
-        return [array("I", each).tobytes() for each in ids]
 
-    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+    def _of_plain(self, words: list[str]) -> list[bytes]:
+        joined = "\n".join(words)
+        joined = joined.replace(" ", "") if self._drops_spaces else joined
+        joined = joined.lower() if self._lower_cases else joined
+        spelled = codecs.charmap_decode(joined.encode(), "strict", self._alphabet)[0].split(self._alphabet[ord("\n")])
+        tokenize = self._tokenizer.model.tokenize
+        return [array("I", [token.id for token in tokenize(word)]).tobytes() for word in spelled]
+
+    def __call__(self, distinct: pa.Array) -> np.ndarray:
         if self._known_bytes > _MEMORY_BYTES:
             self._known, self._known_bytes = {}, 0
         words = distinct.to_numpy(zero_copy_only=False)
         found = np.fromiter(map(self._known.get, words), object, len(words))
         missing = np.flatnonzero(np.equal(found, None))
-        for done in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[done : done + _WORDS_PER_CALL]
-            new_words = words[places].tolist()
-            new_ids = self._ask_library(new_words)
-            found[places] = np.array(new_ids, object)
-            self._known.update(zip(new_words, new_ids))
-            self._known_bytes += len(places) * _BYTES_PER_ENTRY + sum(map(len, new_words)) + sum(map(len, new_ids))
-        return pa.array(found, pa.large_binary())
+        is_plain = pc.match_substring_regex(distinct.take(missing), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        found[missing[is_plain]] = np.fromiter(self._of_plain(words[missing[is_plain]].tolist()), object)
+        found[missing[~is_plain]] = np.fromiter(_whole_ids(self._tokenizer, distinct.take(missing[~is_plain])), object)
+        self._known.update(zip(words[missing], found[missing]))
+        self._known_bytes += len(missing) * _BYTES_PER_ENTRY + sum(map(len, chain(words[missing], found[missing])))
+        return found
+
+
+def _whole_ids(model: Tokenizer | SentencePieceProcessor, texts: pa.Array) -> Iterator[bytes]:
+    for done in range(0, len(texts), _TEXTS_PER_CALL):
+        some = texts[done : done + _TEXTS_PER_CALL].to_pylist()
+        if isinstance(model, Tokenizer):
+            ids = (encoding.ids for encoding in model.encode_batch_fast(some, add_special_tokens=False))
+        else:
+            ids = model.encode(some, num_threads=1)
+        yield from (array("I", each).tobytes() for each in ids)
+
+
+class Encoder:
+    """Encodes whole texts, with no added special tokens, truncation or padding.
+
+    Most words of a corpus have occurred before. Where the file's steps are known to encode words independently, texts
+    are cut into words, and the library is asked only for the new ones. Any other tokenizer gets the texts uncut.
+    """
+
+    def __init__(self, file: TokenizerFile) -> None:
+        # Spark runs a worker for each core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        if file.library == "sentencepiece":
+            model = SentencePieceProcessor(model_proto=file.content)
+            self.n_ids, self.cuts_words = model.get_piece_size(), False
+        else:
+            model, definition = Tokenizer.from_buffer(file.content), json.loads(file.content)
+            model.no_truncation()
+            model.no_padding()
+            self.n_ids, self.cuts_words = max(model.get_vocab().values()) + 1, _encodes_words_apart(definition)
+        self._ids_of = _WordIds(model, definition) if self.cuts_words else partial(_whole_ids, model)
 
     def encode(self, texts: pa.Array) -> Tokens:
         """Null counts as empty. Sentence ends are found only where texts are cut into words."""
         data, offsets = flat_bytes(texts)
         starts = _word_starts(data, offsets) if self.cuts_words else np.unique(offsets)
         words = binary_column(data, starts).view(pa.string()).dictionary_encode()
-        packed, packed_offsets = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
+        distinct_ids = pa.array(self._ids_of(words.dictionary), pa.large_binary())
+        packed, packed_offsets = flat_bytes(distinct_ids.take(words.indices))
         sentence_ends = packed_offsets[1:-1][_ends_sentence(data, starts[1:-1])]
         return Tokens(packed.view(np.uint32), packed_offsets[np.searchsorted(starts, offsets)] // 4, sentence_ends // 4)
