@@ -21,9 +21,9 @@ def in_ordered_shards(docs: DataFrame, content: str, shard_bytes: int) -> DataFr
     Null ids come last, and rows with equal ids are ordered by a hash of their content. Unlike range partitioning, the
     bounds come from exact sizes and not from a sample of rows. Only the bounds are collected: 16 bytes per shard.
     """
-    # The input partition lets even a flood of identical rows be divided.
-    tie = F.shiftleft(F.hash(content).cast("long"), 32) + F.spark_partition_id()
     doc_id = F.col("doc_id").cast("long")
+    # The input partition lets even a flood of identical rows be divided.
+    tie = F.shiftleft(F.shiftleft(doc_id.isNull().cast("long"), 32) + F.hash(content), 30) + F.spark_partition_id()
     rows = docs.select(doc_id, content, F.coalesce(doc_id, F.lit(_LAST)).alias("rank"), tie.alias("tie"))
     n_bytes = F.sum(F.coalesce(F.octet_length(content), F.lit(0)).cast("long") + ROW_BYTES).alias("n_bytes")
     placed = with_running_total(rows.groupBy("rank", "tie").agg(n_bytes), [], ["rank", "tie"], "n_bytes")

@@ -67,7 +67,8 @@ class SuffixTree:
             parents = level.edges.get_indexer(pair_keys(parents, column))
         contexts, parents = contexts[parents >= 0], parents[parents >= 0]
         edges = pd.Index(pair_keys(parents, contexts[:, -1]))
-        return SuffixTree(self.root, (*self.levels, Level(edges, contexts, edges[:0], np.empty(0), np.zeros(len(edges)))))
+        level = Level(edges, contexts, edges[:0], np.empty(0), np.zeros(len(edges)))
+        return SuffixTree(self.root, (*self.levels, level))
 
     def sequences(self, keys: np.ndarray) -> np.ndarray:
         """The next symbol and then the context, for pair keys of the deepest level."""
@@ -78,7 +79,7 @@ class SuffixTree:
 
         A distribution is smoothed by `prior` imagined observations from the shorter context, and its other symbols
         share what is left as they do there. It is retained if its Kullback-Leibler divergence from the shorter
-        context's reaches `least_divergence`, and outweighs its parameters by the Bayesian information criterion.
+        context's reaches `least_divergence`, and saves more than it takes to name its symbols and their counts.
         """
         level, is_total = self.levels[-1], keys & ANY == ANY
         totals = np.ones(len(level.edges))
@@ -96,7 +97,8 @@ class SuffixTree:
         own_rest = (totals - by_node(counts) + prior * shorter_rest) / (totals + prior)
 
         divergence = by_node(own * np.log(own / shorter)) + own_rest * np.log(own_rest / shorter_rest)
-        is_state = (divergence >= least_divergence) & (2 * totals * divergence > by_node(None) * np.log(totals))
+        description = by_node(None) * (np.log(len(self.root)) + np.log(totals) / 2)
+        is_state = (divergence >= least_divergence) & (totals * divergence > description)
         fitted = level._replace(
             entries=pd.Index(keys[is_state[node]]),
             log_probabilities=np.log10(own[is_state[node]]),
