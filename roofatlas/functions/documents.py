@@ -3,6 +3,7 @@
 Text that is not exactly one valid JSON document holds no values. Where a key is repeated, its last value counts.
 """
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -14,6 +15,9 @@ from roofatlas.functions.numbers import parse_decimal
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
+# A key that no document can know.
+_SECRET = f"k{uuid.uuid4().hex[:16]}"
+
 
 def _using(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once, however often `body` uses it."""
@@ -25,24 +29,30 @@ def json_text(schema: StructType, name: str) -> Column:
     return F.col(name) if isinstance(schema[name].dataType, StringType) else F.to_json(name)
 
 
-def parse_document(text: Column, data_type: str) -> Column:
-    """Parse JSON text as `data_type`; null if it is broken or does not fit.
+def parse_object(text: Column, fields: str | None = None) -> Column:
+    """Parse a JSON object as a struct of `fields`, or else as a map of texts; null if it is broken or does not fit.
 
-    Spark's parser stops after the first value and overlooks what follows. Wrapping the text in an object with a last
-    field of its own makes it read to the end. It also carries on after some errors, but then reports them.
+    Spark's parser stops after the first value and overlooks what follows. So the text is put in a list before a
+    marker, and counts only if that list turns out to hold one item and then the marker. The parser also carries on
+    after some errors, but then reports them.
     """
-    wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
+    item_type = f"struct<{fields}, {_SECRET}: string>" if fields else "map<string, string>"
+    wrapped = F.concat(F.lit(f'{{"{_SECRET}":['), text, F.lit(f',{{"{_SECRET}":""}}]}}'))
     options = {**STRICT_JSON, "columnNameOfCorruptRecord": "error"}
-    parsed = F.from_json(wrapped, f"document {data_type}, complete boolean, error string", options)
-    return _using(parsed, lambda fields: F.when(fields["complete"] & fields["error"].isNull(), fields["document"]))
+
+    def only_item(parsed: Column) -> Column:
+        items = parsed[_SECRET]
+        return F.when(F.get(items, 1)[_SECRET].isNotNull() & parsed["error"].isNull(), F.get(items, 0))
+
+    return _using(F.from_json(wrapped, f"{_SECRET} array<{item_type}>, error string", options), only_item)
 
 
 def number_at_path(text: Column, *path: str) -> Column:
     """The finite number, quoted or not, that a fixed path of keys leads to."""
     data_type = "string"
-    for key in reversed(path):
+    for key in reversed(path[1:]):
         data_type = f"struct<`{key}`: {data_type}>"
-    value = parse_document(text, data_type)
+    value = parse_object(text, f"`{path[0]}`: {data_type}")
     for key in path:
         value = value[key]
     return _using(value, parse_decimal)
@@ -50,6 +60,6 @@ def number_at_path(text: Column, *path: str) -> Column:
 
 def number_under_key(text: Column, key: Column) -> Column:
     """The finite number, quoted or not, under a top-level key that differs by row and is taken literally."""
-    entries = F.map_entries(parse_document(text, "map<string, string>"))
+    entries = F.map_entries(parse_object(text))
     last = F.try_element_at(F.filter(entries, lambda entry: entry["key"] == key), F.lit(-1))
     return _using(last["value"], parse_decimal)

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType
 
+from roofatlas.functions.geometry import usable_outlines
 from roofatlas.functions.outlines import Edges, Outlines, flags
 
 
@@ -39,19 +40,22 @@ def _within_boxes(edges: Edges, boxes: list[np.ndarray]) -> Edges:
 
 
 @F.arrow_udf(BooleanType())
-def shape_meets(coordinates: pa.Array, zone_edges: pa.Array) -> pa.Array:
-    """Whether a ring of the shape starts in the zone, or else an edge of the zone touches the shape or starts in it."""
-    shape, zone = Outlines(coordinates), Edges.unpack(zone_edges)
+def shape_meets(geom: pa.Array, zone_edges: pa.Array) -> pa.Array:
+    """Whether a ring of the shape starts in the zone, or else an edge of the zone touches the shape or starts in it.
+
+    Null if the shape is not usable.
+    """
+    shape, zone = usable_outlines(geom), Edges.unpack(zone_edges)
     starts = (shape.ring_row, shape.x[shape.ring_first], shape.y[shape.ring_first])
     meets = flags(shape.n_rows, _rows_enclosing(zone, *starts))
 
     close = _within_boxes(zone.take(~meets[zone.row]), shape.box())
-    own = Outlines(coordinates, only=flags(shape.n_rows, close.row)).edges()
+    own = Outlines(geom.field("coordinates"), only=flags(shape.n_rows, close.row)).edges()
     meets[_rows_touching(close, own)] = True
 
     close = close.take(~meets[close.row])
     meets[_rows_enclosing(own, close.row, close.x1, close.y1)] = True
-    return pa.array(meets)
+    return pa.array(meets, mask=shape.n_polygons == 0)
 
 
 @F.arrow_udf(BooleanType())

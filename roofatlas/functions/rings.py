@@ -1,61 +1,74 @@
-"""Linking the boundary edges of one region into polygons."""
-
-import cmath
-from collections import defaultdict
-from collections.abc import Iterator
+"""Linking the boundary edges of regions into polygons, for a whole batch at once. Vertices are complex numbers."""
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from roofatlas.functions.geometry import COORDINATES
+from roofatlas.functions.outlines import nest, ranges, repeated, unnest
+
+
+def _following(group: np.ndarray, start: np.ndarray, end: np.ndarray, leftward: int) -> np.ndarray:
+    """For each edge, the one of its group that leaves its end with the sharpest turn: 1 to the left, -1 the right."""
+    _, vertex = np.unique(np.append(start, end), return_inverse=True)
+    leaves, arrives = group << 32 | vertex.reshape(2, -1)
+    by_start, following = np.argsort(leaves), np.arange(len(start))
+    for i, j in ranges(*(np.searchsorted(leaves[by_start], arrives, side) for side in ("left", "right"))):
+        j = by_start[j]
+        order = np.lexsort((leftward * np.angle((end[j] - start[j]) / (end[i] - start[i])), i))
+        sharpest = order[np.diff(i, append=-1) != 0]
+        following[i[sharpest]] = j[sharpest]
+    return following
+
 
+def _cycles(following: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each edge, the least edge of its cycle and the number of steps to it, by pointer doubling."""
+    least, steps = np.arange(len(following)), np.zeros(len(following), np.int64)
+    for doubling in range(len(following).bit_length()):
+        is_less = least[following] < least
+        steps = np.where(is_less, steps[following] + (1 << doubling), steps)
+        least, following = np.minimum(least, least[following]), following[following]
+    return least, steps
 
-def _rings(edges: list[dict]) -> Iterator[np.ndarray]:
-    """Closed rings of complex vertices, none of which passes through a vertex twice."""
-    leaving = defaultdict(list)
-    for x1, y1, x2, y2 in sorted(tuple(edge.values()) for edge in edges):
-        leaving[complex(x1, y1)].append(complex(x2, y2))
-    # The sharpest left turn stays with the same piece of the region where two pieces touch at a corner.
-    following = {
-        (start, end): (end, max(leaving[end], key=lambda onward: cmath.phase((onward - end) / (end - start))))
-        for start, ends in leaving.items()
-        for end in ends
-    }
-    for edge in list(following):
-        path = {edge[0]: None}
-        while edge in following:
-            vertex, edge = edge[1], following.pop(edge)
-            if vertex in path:
-                loop = [vertex, path.popitem()[0]]
-                while loop[-1] != vertex:
-                    loop.append(path.popitem()[0])
-                yield np.array(loop[::-1])
-            path[vertex] = None
-
-
-def _area(ring: np.ndarray) -> float:
-    spokes = ring - ring[0]
-    return (spokes[:-1].conjugate() * spokes[1:]).imag.sum() / 2
-
-
-def _encloses(ring: np.ndarray, point: complex) -> bool:
-    spokes = ring - point
-    return np.angle(spokes[:-1].conjugate() * spokes[1:]).sum() > np.pi
-
-
-def _polygons(edges: list[dict]) -> list:
-    rings = sorted(((_area(ring), ring) for ring in _rings(edges)), key=lambda measured: measured[0])
-    polygons = [[ring] for area, ring in rings if area > 0]
-    for hole in (ring for area, ring in rings if area < 0):
-        longest = np.argmax(abs(np.diff(hole)))
-        on_hole = (hole[longest] + hole[longest + 1]) / 2
-        next((polygon for polygon in polygons if _encloses(polygon[0], on_hole)), polygons[-1]).append(hole)
-    return [[np.column_stack([ring.real, ring.imag]).tolist() for ring in polygon] for polygon in reversed(polygons)]
+
+def _outlines_around(
+    row: np.ndarray, area: np.ndarray, ring: np.ndarray, start: np.ndarray, end: np.ndarray
+) -> np.ndarray:
+    """For each hole, the smallest outline of its row around it; for each outline, itself."""
+    by_area, holes = np.lexsort((area, row)), np.flatnonzero(area < 0)
+    rank, outline = np.argsort(by_area), np.arange(len(area))
+    longest = np.lexsort((abs(end - start), ring))[np.searchsorted(ring, holes, "right") - 1]
+    on_hole, smallest = (start[longest] + end[longest]) / 2, np.searchsorted(row, row[holes], "right") - 1
+    for i, j in ranges(*(np.searchsorted(row[ring], row[holes], side) for side in ("left", "right"))):
+        pairs, pair = np.unique(i << 32 | ring[j], return_inverse=True)
+        turning = np.bincount(pair, np.angle((start[j] - on_hole[i]).conjugate() * (end[j] - on_hole[i])))
+        hole, around = np.divmod(pairs[turning > np.pi], 1 << 32)
+        np.minimum.at(smallest, hole[area[around] > 0], rank[around[area[around] > 0]])
+    outline[holes] = by_area[smallest]
+    return outline
 
 
 @F.arrow_udf(COORDINATES)
 def link_edges(boundaries: pa.Array) -> pa.Array:
     """MultiPolygon coordinates from edges that have the region on their left and meet only at their ends."""
-    nested = pa.list_(pa.list_(pa.list_(pa.list_(pa.float64()))))
-    return pa.array([_polygons(edges.as_py() or []) for edges in boundaries], nested)
+    edges, row, _ = unnest(boundaries)
+    x1, y1, x2, y2 = (field.to_numpy() for field in edges.flatten())
+    order = np.lexsort((y2, x2, y1, x1, row))
+    start, end = (x1 + 1j * y1)[order], (x2 + 1j * y2)[order]
+    # Turning left stays with one piece where two touch at a corner. Turning right then parts a piece's rings.
+    piece, _ = _cycles(_following(row, start, end, 1))
+    least, steps = _cycles(_following(piece, start, end, -1))
+    order = np.lexsort((-steps, least))
+    start, end = start[order], end[order]
+    least, first, ring, length = np.unique(least[order], return_index=True, return_inverse=True, return_counts=True)
+
+    area = np.bincount(ring, ((start - start[first][ring]).conjugate() * (end - start[first][ring])).imag) / 2
+    outline = _outlines_around(row[least], area, ring, start, end)
+    rings = np.lexsort((area, area < 0, outline, -area[outline], row[least]))
+    rings = rings[(area[rings] != 0) & (area[outline[rings]] > 0)]
+    which, nth = repeated(length[rings] + 1)
+    vertices = start[first[rings][which] + nth % length[rings][which]]
+
+    closed = nest(nest(pa.array(vertices.view(np.float64)), np.full(len(vertices), 2)), length[rings] + 1)
+    polygons = nest(closed, np.diff(np.flatnonzero(area[rings] > 0), append=len(rings)))
+    return nest(polygons, np.bincount(row[least][area > 0], minlength=len(boundaries)))

@@ -1,14 +1,12 @@
 """Polygons drawn into web map tiles, in the public Mapbox Vector Tile format (version 2.1)."""
 
-import struct
-from collections.abc import Iterable
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType
 
-from roofatlas.functions.outlines import Outlines, nest
+from roofatlas.functions.outlines import Outlines, nest, repeated, unnest
 from roofatlas.functions.positions import MERCATOR_LATITUDE_LIMIT
 from roofatlas.functions.simplify import essential_vertices
 
@@ -61,50 +59,74 @@ def drawn_rings(coordinates: pa.Array, zoom: pa.Array, tile_x: pa.Array, tile_y:
     return nest(rings, np.bincount(shape.ring_row[shows], minlength=shape.n_rows))
 
 
-def _varints(numbers: Iterable[int]) -> bytes:
-    encoded = bytearray()
-    for number in numbers:
-        while number > 127:
-            encoded.append(number & 127 | 128)
-            number >>= 7
-        encoded.append(number)
-    return bytes(encoded)
-
-
-def _field(tag: int, value: int | float | str | bytes) -> bytes:
-    """One field of a protocol buffer message."""
-    if isinstance(value, int):
-        return _varints([tag << 3, value % 2**64])
-    if isinstance(value, float):
-        return _varints([tag << 3 | 1]) + struct.pack("<d", value)
-    payload = value.encode() if isinstance(value, str) else value
-    return _varints([tag << 3 | 2, len(payload)]) + payload
-
-
-def _commands(rings: list[list[int]]) -> Iterable[int]:
-    pen = [0, 0]
-    for ring in rings:
-        steps = [(step << 1) ^ (step >> 63) for step in (now - before for before, now in zip(pen + ring, ring))]
-        yield from (1 << 3 | _MOVE_TO, *steps[:2])
-        yield from ((len(ring) // 2 - 1) << 3 | _LINE_TO, *steps[2:])
-        yield 1 << 3 | _CLOSE_PATH
-        pen = ring[-2:]
-
-
-def _tile(layer: str, features: list[dict]) -> bytes:
-    keys, values, fields = {}, {}, [_field(15, 2), _field(1, layer), _field(5, EXTENT)]
-    for feature in features:
-        tags = []
-        for key, value in feature["properties"].items():
-            if value is not None:
-                typed = _field({str: 1, float: 3, int: 4}[type(value)], value)
-                tags += [keys.setdefault(key, len(keys)), values.setdefault(typed, len(values))]
-        parts = (feature["id"], _varints(tags), _POLYGON, _varints(_commands(feature["rings"])))
-        fields.append(_field(2, b"".join(_field(tag, part) for tag, part in enumerate(parts, start=1))))
-    return _field(3, b"".join([*fields, *(_field(3, key) for key in keys), *(_field(4, value) for value in values)]))
+def _as_binary(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(data.tobytes())])
+
+
+def _varints(numbers: np.ndarray) -> pa.Array:
+    numbers = np.asarray(numbers).astype(np.uint64)
+    lengths = 1 + np.searchsorted(np.uint64(1) << np.arange(7, 64, 7, dtype=np.uint64), numbers, "right")
+    which, nth = repeated(lengths)
+    groups = (numbers[which] >> (7 * nth).astype(np.uint64)).astype(np.uint8)
+    return _as_binary(np.where(nth + 1 < lengths[which], groups | 128, groups & 127), lengths)
+
+
+def _side_by_side(*columns: pa.Array | pa.Scalar | bytes) -> pa.Array:
+    return pc.binary_join_element_wise(*columns, b"")
+
+
+def _in_runs(items: pa.Array, lengths: np.ndarray) -> pa.Array:
+    return pc.binary_join(nest(items, lengths), b"")
+
+
+def _field(tag: int, values: pa.Array) -> pa.Array:
+    """Each value as one field of a protocol buffer message; null stays null."""
+    if pa.types.is_integer(values.type):
+        parts = bytes([tag << 3]), _varints(values.fill_null(0))
+    elif pa.types.is_floating(values.type):
+        parts = bytes([tag << 3 | 1]), _as_binary(np.asarray(values, "<f8"), np.full(len(values), 8))
+    else:
+        parts = bytes([tag << 3 | 2]), _varints(pc.binary_length(values).fill_null(0)), values.cast(pa.binary())
+    return pc.if_else(values.is_valid(), _side_by_side(*parts), None)
+
+
+def _geometries(features: pa.Array) -> pa.Array:
+    """For each list of rings, the commands that draw it, with every vertex as a step from the one before."""
+    rings, feature, n_rings = unnest(features)
+    numbers, ring, length = unnest(rings)
+    vertices, continues = numbers.to_numpy().reshape(-1, 2), np.diff(feature[ring[::2]], prepend=-1) == 0
+    steps = (vertices - np.roll(vertices, 1, axis=0) * continues[:, None]).ravel()
+    first = np.cumsum(length + 3) - length - 3
+    commands, nth = np.full(len(steps) + 3 * len(rings), 1 << 3 | _CLOSE_PATH), repeated(length)[1]
+    commands[first], commands[first + 3] = 1 << 3 | _MOVE_TO, (length // 2 - 1) << 3 | _LINE_TO
+    commands[first[ring] + nth + 1 + (nth > 1)] = (steps << 1) ^ (steps >> 63)
+    return _in_runs(_in_runs(_varints(commands), length + 3), n_rings)
+
+
+def _tags_and_values(properties: pa.Array, tile: np.ndarray, n_tiles: int) -> tuple[pa.Array, pa.Array]:
+    """Each feature's pairs of key and value numbers, and each tile's list of its distinct values."""
+
+    def typed(column: pa.Array) -> pa.Array:
+        return _field(4 if pa.types.is_integer(column.type) else 3 if pa.types.is_floating(column.type) else 1, column)
+
+    coded = pa.concat_arrays(map(typed, properties.flatten())).dictionary_encode()
+    codes = coded.indices.fill_null(-1).to_numpy().reshape(properties.type.num_fields, -1).T
+    feature, key = np.nonzero(codes >= 0)
+    listed, place = np.unique(tile[feature] << 32 | codes[feature, key], return_inverse=True)
+    numbers = np.column_stack([key, place - np.searchsorted(listed, tile[feature] << 32)]).ravel()
+    tags = _in_runs(_varints(numbers), 2 * np.bincount(feature, minlength=len(tile)))
+    values = _field(4, coded.dictionary.take(listed & 0xFFFFFFFF))
+    return tags, _in_runs(values, np.bincount(listed >> 32, minlength=n_tiles))
 
 
 @F.arrow_udf(BinaryType())
 def encode_tile(layer: pa.Array, features: pa.Array) -> pa.Array:
     """A tile of one layer, from structs of an ``id``, `drawn_rings` as ``rings``, and ``properties``."""
-    return pa.array([_tile(name.as_py(), listed.as_py()) for name, listed in zip(layer, features)], pa.binary())
+    listed, tile, n_features = unnest(features)
+    ids, rings, properties = listed.flatten()
+    tags, values = _tags_and_values(properties, tile, len(features))
+    kind, version, extent = (_field(tag, pa.array([value]))[0] for tag, value in ((3, _POLYGON), (15, 2), (5, EXTENT)))
+    messages = _field(2, _side_by_side(_field(1, ids), _field(2, tags), kind, _field(4, _geometries(rings))))
+    keys = b"".join(_field(3, pa.array(properties.type.names)).to_pylist())
+    return _field(3, _side_by_side(version, _field(1, layer), extent, _in_runs(messages, n_features), keys, values))

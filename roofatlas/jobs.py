@@ -10,6 +10,7 @@ from roofatlas.plans import (
     defect_maps,
     defect_patterns,
     duplicates,
+    footprint_store,
     footprints,
     point_exports,
     property_defects,
@@ -31,6 +32,8 @@ _ALL = (
     zone_summary.zone_score_summary,
     zone_summary.resume_zone_summary,
     zone_summary.repair_zone_summary,
+    zone_summary.listed_zone_summary,
+    footprint_store.footprint_spatial_store,
     zone_runs.zone_file_audit,
     zone_runs.compact_zone_files,
     zone_runs.zone_run_progress,
@@ -70,10 +73,12 @@ _ALL = (
     score_history.roof_score_changes,
     point_exports.ingest_point_files,
     point_exports.hex_counts,
+    point_exports.hex_column_counts,
     point_exports.defect_hexes_from_point_files,
     carrier_tables.ingest_carrier_files,
     carrier_tables.unit_score_upsert,
     carrier_hexes.low_score_hexes,
+    carrier_hexes.republish_carrier_maps,
     carrier_hexes.low_score_hex_pyramid,
     carrier_hexes.smoothed_low_score_hexes,
     carrier_hexes.carrier_against_market,
@@ -86,6 +91,7 @@ _ALL = (
     unit_surroundings.unit_building_match,
     unit_surroundings.unit_position_audit,
     unit_surroundings.carrier_bin_calibration,
+    unit_surroundings.carrier_defect_exposure,
     annotations.classifier_defect_lookup,
     annotations.location_hex_index,
     annotations.defect_area_points,

@@ -12,8 +12,6 @@ from roofatlas.scratch import materialize
 
 _MEAN_RANGE = (0.000001, 0.999999)
 _STRENGTH_RANGE = (0.01, 10_000.0)
-# Counts up to a few thousand get a histogram bin each; larger ones share bins of this many per doubling.
-_BINS_PER_DOUBLING = 4096
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -54,15 +52,14 @@ def shrunk_defect_rates(spark: SparkSession, source: str) -> DataFrame:
     """Learn how much each defect's rate varies between hexagons, and pull thin cells toward the norm, not hide them.
 
     The likelihood depends on the cells only through the histograms of their positive, negative and total counts.
-    Spark reduces the cells to those, and each defect's prior is then fitted from a table of bounded size.
+    Spark reduces the cells to those, and each defect's prior is then fitted from one row per distinct count.
     """
     checked = read_tallies(spark, source).where("count > 0")
     cells = materialize(checked.withColumn("n_pos", F.expr("greatest(0, least(n_pos, count))")))
     terms = cells.selectExpr(
         "malady", "stack(3, 'positive', n_pos, 'negative', count - n_pos, 'all', count) AS (term, value)"
     )
-    binned = terms.withColumn("bin", F.floor(F.log2("value") * _BINS_PER_DOUBLING)).groupBy("malady", "term", "bin")
-    histograms = binned.agg(F.avg("value").alias("value"), F.count("*").alias("n"))
+    histograms = terms.groupBy("malady", "term", "value").agg(F.count("*").alias("n"))
     priors = spread(histograms, "malady").groupBy("malady").applyInPandas(
         _fit_prior, "malady string, prior_mean double, prior_strength double"
     )

@@ -7,6 +7,8 @@ Between the steps an ``edge`` runs eastward (or due north), and its ``weight`` i
 left than on its right.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +16,13 @@ from roofatlas.functions import segments
 from roofatlas.functions.rings import link_edges
 from roofatlas.operators.box_join import overlapping_pairs
 from roofatlas.operators.computed import spread, with_computed
-from roofatlas.operators.lookup import with_group_values
+from roofatlas.operators.lookup import Lookup, with_group_values
 from roofatlas.operators.shapes import shape_edges
-from roofatlas.scratch import materialize, materialize_measured
+from roofatlas.scratch import materialize, materialize_counted
 
-# A crossing is rounded to a double, which bends its edges. Nearly parallel ones can then cross again without end, so
-# if exact cutting does not settle, edges are also drawn to vertices within a tenth of a micrometre, in degrees.
-_TOLERANCE_BY_PASS = (0.0,) * 4 + (1e-12,) * 28
+# A crossing is rounded to a double, which bends its edges. Nearly parallel ones could then cross again without end, so
+# an edge is drawn to any vertex within this many degrees of it: about a tenth of a micrometre.
+PRECISION = 1e-12
 _FORWARD = segments.edge("edge.x1", "edge.y1", "edge.x2", "edge.y2")
 _BACKWARD = segments.edge("edge.x2", "edge.y2", "edge.x1", "edge.y1")
 
@@ -33,7 +35,7 @@ def _net(edges: DataFrame, by: str) -> DataFrame:
     return materialize(turned.groupBy(by, "edge").agg(F.sum("weight").alias("weight")).where("weight != 0"))
 
 
-def _cuts(edges: DataFrame, by: str, tolerance: float) -> DataFrame:
+def _cuts(edges: DataFrame, by: str) -> DataFrame:
     """The points ``x``, ``y`` within an ``edge`` at which another edge ends or crosses it."""
     pairs = overlapping_pairs(edges.selectExpr(by, "edge", *segments.box("edge")), [by])
     before, after = segments.side("b.edge", "a.edge.x1", "a.edge.y1"), segments.side("b.edge", "a.edge.x2", "a.edge.y2")
@@ -49,7 +51,7 @@ def _cuts(edges: DataFrame, by: str, tolerance: float) -> DataFrame:
     three_points = "stack(3, other.x1, other.y1, false, other.x2, other.y2, false, crossing.x, crossing.y, true)"
     points = crossed.selectExpr(by, "edge", f"{three_points} AS (x, y, is_crossing)")
     is_an_end = "(x = edge.x1 AND y = edge.y1) OR (x = edge.x2 AND y = edge.y2)"
-    return points.where(f"if(is_crossing, NOT ({is_an_end}), {segments.passes_through('edge', 'x', 'y', tolerance)})")
+    return points.where(f"if(is_crossing, NOT ({is_an_end}), {segments.passes_through('edge', 'x', 'y', PRECISION)})")
 
 
 def _split(edges: DataFrame, cuts: DataFrame, by: str) -> DataFrame:
@@ -63,14 +65,17 @@ def _split(edges: DataFrame, cuts: DataFrame, by: str) -> DataFrame:
 
 
 def _meeting_only_at_ends(edges: DataFrame, by: str) -> DataFrame:
-    for tolerance in _TOLERANCE_BY_PASS:
+    """Cut until nothing is left to cut. A group that needs no more cuts takes no part in later passes."""
+    settled = []
+    while True:
         edges = _net(edges, by)
-        cuts, found = materialize_measured(_cuts(edges, by, tolerance), only_crossings=F.min("is_crossing"))
-        if found["only_crossings"] is None:
-            return edges
-        # Cuts at existing vertices are exact. They go first, so that overlapping edges cancel before any is bent.
-        edges = _split(edges, cuts.where(F.col("is_crossing") == found["only_crossings"]), by)
-    raise ArithmeticError("Edges still cross after repeated cutting; their coordinates are too close to tell apart")
+        cuts, n_cuts = materialize_counted(_cuts(edges, by))
+        if not n_cuts:
+            return reduce(DataFrame.union, settled, edges)
+        # Cuts at existing vertices go first, so that overlapping edges cancel before any is bent by a crossing.
+        unsettled = Lookup.of(cuts.groupBy(by).agg(F.min("is_crossing").alias("is_crossing")))
+        settled.append(unsettled.join(edges, [by], "anti"))
+        edges = _split(unsettled.join(edges, [by], "semi"), unsettled.join(cuts, [by, "is_crossing"], "semi"), by)
 
 
 def _boundary(edges: DataFrame, by: str) -> DataFrame:

@@ -3,25 +3,27 @@
 Positions become points in space, filed in cubes, so the poles and longitude 180 need no care. Sites at the same
 position are merged first. Where a cube still holds a crowd, it is split into smaller boxes with merged values.
 A box wholly within reach of a probe answers for all its sites in one row, a box wholly out of reach is dropped,
-and only the boxes on the rim are opened further.
+and only the boxes on the rim are opened further. So among n sites in one place, a probe meets about √n rows.
 """
 
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roofatlas.functions.positions import EARTH_RADIUS_METRES, unit_vector
 from roofatlas.operators.computed import spread
 from roofatlas.operators.lookup import Lookup
-from roofatlas.scratch import materialize, materialize_counted
+from roofatlas.scratch import materialize
 
 CROWD_SETTING = "spark.roofatlas.sitesPerCube"
 _DEFAULT_CROWD = 1024
 # Inner cubes are opened only on a probe's rim, where about half of their sites are measured in vain.
-_INNER_CROWD = 96
+_INNER_CROWD = 16
 _SMALLEST_CUBE_METRES = 1e-6
 
 _AXES = ("x", "y", "z")
@@ -44,60 +46,72 @@ def _descend(df: DataFrame) -> DataFrame:
     return df.drop(*_CUBE).withColumnsRenamed(dict(zip(_INNER, _CUBE)))
 
 
+def _chord(metres: float) -> float:
+    return 2 * EARTH_RADIUS_METRES * math.sin(min(metres / (2 * EARTH_RADIUS_METRES), math.pi / 2))
+
+
+class _Level(NamedTuple):
+    """The cubes of one size: the sites of those that hold few, and for the others the boxes of their inner cubes."""
+
+    loose: Lookup
+    crowds: Lookup | None = None
+    boxes: Lookup | None = None
+
+
 @dataclass(frozen=True)
-class _Search:
-    """The parts of a search that stay the same at every size of cube. Distances are straight lines."""
+class _SiteIndex:
+    """Sites filed for searches of up to `reach`. Distances are straight lines."""
 
     reach: float
-    probe_columns: list[str]
-    merge: Mapping[str, Callable[[str], Column]]
+    values: list[str]
     cube: list[str]
-    nearest_within: float | None
-
-    def merged(self) -> list[Column]:
-        return [function(name).alias(name) for name, function in self.merge.items()]
-
-    def run(self, probes: DataFrame, sites: DataFrame, inner_size: float, crowd: int) -> DataFrame:
-        stored = Lookup.of(sites)
-        sizes = stored.rows.groupBy(*self.cube).agg(F.count("*").alias("_n"))
-        crowds = Lookup.of(sizes.where(F.col("_n") > crowd).drop("_n"))
-        if crowds.is_empty or inner_size < _SMALLEST_CUBE_METRES:
-            return self._site_by_site(probes, stored)
-
-        loose = crowds.join(stored.rows, self.cube, "left_anti").sortWithinPartitions(*self.cube)
-        found = self._site_by_site(probes, Lookup.of(loose))
-        sites = _with_cube(crowds.join(stored.rows, self.cube, "left_semi"), _INNER, inner_size)
-        # The probes around a crowd are few for the work that they cause, and may all lie in one file.
-        met = self._box_by_box(spread(crowds.join(probes, self.cube, "left_semi"), *self.probe_columns), sites)
-        found = found.union(met.where("_whole").select(*self.probe_columns, *self.merge, F.lit(None).cast("double")))
-
-        on_rim = _descend(met.where("NOT _whole")).select(*self.probe_columns, *_PROBE, *_CUBE)
-        on_rim, n_on_rim = materialize_counted(on_rim)
-        if n_on_rim == 0:
-            return found
-        sites = _descend(sites).repartition(*self.cube).sortWithinPartitions(*self.cube)
-        return found.union(self.run(on_rim, sites, inner_size / 4, min(crowd, _INNER_CROWD)))
-
-    def _site_by_site(self, probes: DataFrame, sites: Lookup) -> DataFrame:
-        distance = _length([f"({probe} - {site})" for probe, site in zip(_PROBE, _SITE)])
-        pairs = sites.join(probes, self.cube).select(*self.probe_columns, *self.merge, distance.alias("distance"))
-        return pairs.where(F.col("distance") <= self.reach)
-
-    def _box_by_box(self, probes: DataFrame, sites: DataFrame) -> DataFrame:
-        """Pair probes with the tight boxes of the inner cubes in reach; ``_whole`` marks those that stay closed."""
+    levels: list[_Level]
+
+    @classmethod
+    def build(
+        cls, sites: DataFrame, metres: float, merge: Mapping[str, Callable[[str], Column]], by: Sequence[str]
+    ) -> "_SiteIndex":
+        if metres <= 0:
+            raise ValueError(f"The distance must be above 0, not {metres}")
+        reach, cube, levels = _chord(metres), [*by, *_CUBE], []
+        merged = [function(name).alias(name) for name, function in merge.items()]
         bounds = [F.expr(f"{pick}({site}) AS {site}_{pick}") for site in _SITE for pick in ("min", "max")]
-        boxes = Lookup.of(sites.groupBy(*self.cube, *_INNER).agg(*bounds, *self.merged()))
-        axes = list(zip(_PROBE, _SITE))
+        crowd, inner_size = int(sites.sparkSession.conf.get(CROWD_SETTING, str(_DEFAULT_CROWD))), reach / 2
+        sites = _with_cube(sites.withColumns(_in_space(_SITE)).groupBy(*by, *_SITE).agg(*merged), _CUBE, 4 * reach)
+        while True:
+            stored = Lookup.of(sites)
+            sizes = stored.rows.groupBy(*cube).agg(F.count("*").alias("_n"))
+            crowds = Lookup.of(sizes.where(F.col("_n") > crowd).drop("_n"))
+            if crowds.is_empty or inner_size < _SMALLEST_CUBE_METRES:
+                return cls(reach, list(merge), cube, [*levels, _Level(stored)])
+            loose = Lookup.of(crowds.join(stored.rows, cube, "left_anti").sortWithinPartitions(*cube))
+            sites = _with_cube(crowds.join(stored.rows, cube, "left_semi"), _INNER, inner_size)
+            levels.append(_Level(loose, crowds, Lookup.of(sites.groupBy(*cube, *_INNER).agg(*bounds, *merged))))
+            sites = _descend(sites).repartition(*cube).sortWithinPartitions(*cube)
+            crowd, inner_size = min(crowd, _INNER_CROWD), inner_size / 4
+
+    def search(self, probes: DataFrame, reach: Column, opens_all: bool = False) -> DataFrame:
+        """The sites and whole boxes within each probe's `reach`. A box's ``distance`` is that of its far corner."""
+        columns, axes, found = probes.columns, list(zip(_PROBE, _SITE)), []
+        probes = probes.withColumns({**_in_space(_PROBE), "_reach": reach})
+        for probe, name in zip(_PROBE, _CUBE):
+            first, last = (f"floor(({probe} {sign} _reach) / {4 * self.reach}D)" for sign in "-+")
+            probes = probes.selectExpr("*", f"explode(sequence({first}, {last})) AS {name}")
+
+        to_site = _length([f"({probe} - {site})" for probe, site in axes])
         near = _length([f"greatest({site}_min - {probe}, {probe} - {site}_max, 0D)" for probe, site in axes])
         far = _length([f"greatest({site}_max - {probe}, {probe} - {site}_min)" for probe, site in axes])
-        met = boxes.join(probes, self.cube).withColumns({"_near": near, "_far": far})
-        met = met.where(F.col("_near") <= self.reach)
-        is_whole = F.col("_far") <= self.reach
-        kept = [*self.probe_columns, *self.merge, *_PROBE, *_INNER]
-        if self.nearest_within is None:
-            return met.select(*kept, is_whole.alias("_whole"))
-        surely_nearer = F.min("_far").over(Window.partitionBy(*self.probe_columns)) + self.nearest_within
-        return materialize(met.select(*kept, (is_whole & (F.col("_near") > surely_nearer)).alias("_whole")))
+        is_whole = F.lit(not opens_all) & (far <= F.col("_reach"))
+        for level in self.levels:
+            pairs = level.loose.join(probes, self.cube).where(to_site <= F.col("_reach"))
+            found.append(pairs.select(*columns, *self.values, to_site.alias("distance")))
+            if level.crowds:
+                # The probes around a crowd are few for the work that they cause, and may all lie in one file.
+                met = level.boxes.join(spread(level.crowds.join(probes, self.cube, "left_semi"), *columns), self.cube)
+                found.append(met.where(is_whole).select(*columns, *self.values, far))
+                on_rim = _descend(met.where(~is_whole & (near <= F.col("_reach"))))
+                probes = materialize(on_rim.select(*columns, *_PROBE, "_reach", *_CUBE))
+        return reduce(DataFrame.union, found)
 
 
 def clique_cube(metres: float) -> Column:
@@ -111,27 +125,29 @@ def within_distance(
     metres: float,
     merge: Mapping[str, Callable[[str], Column]],
     by: Sequence[str] = (),
-    nearest_within: float | None = None,
 ) -> DataFrame:
     """For each probe, rows that together stand for every site of its `by` group within `metres`, each site once.
 
     Both tables need a valid ``latitude`` and ``longitude``. A result row has the probe's columns and the `merge`
     columns of one or more sites, combined by their functions (such as ``F.sum`` or ``F.min``); sites that share a
-    row are themselves within `metres` of each other. ``distance`` is in metres, and null for a box of sites.
-    With `nearest_within`, sites that come that close to being a probe's nearest are never boxed.
+    row are themselves within `metres` of each other.
+    """
+    index = _SiteIndex.build(sites, metres, merge, by)
+    return index.search(probes, F.lit(index.reach)).drop("distance")
+
+
+def nearest_sites(probes: DataFrame, sites: DataFrame, metres: float, tie: float) -> DataFrame:
+    """For distinct probes with ``n_sites`` within `metres`: the least ``site`` within `tie` of being the nearest.
+
+    A first search counts the sites and bounds the least distance, and both are aggregated before any shuffle. A second
+    one, only that far, finds the few contenders.
     """
-    if metres <= 0:
-        raise ValueError(f"The distance must be above 0, not {metres}")
-    reach = 2 * EARTH_RADIUS_METRES * math.sin(min(metres / (2 * EARTH_RADIUS_METRES), math.pi / 2))
-    search, size = _Search(reach, probes.columns, merge, [*by, *_CUBE], nearest_within), 4 * reach
-
-    sites = sites.withColumns(_in_space(_SITE)).groupBy(*by, *_SITE).agg(*search.merged())
-    probes = probes.withColumns(_in_space(_PROBE))
-    for probe, name in zip(_PROBE, _CUBE):
-        first, last = (f"floor(({probe} {sign} {reach}D) / {size}D)" for sign in "-+")
-        probes = probes.selectExpr("*", f"explode(sequence({first}, {last})) AS {name}")
-
-    crowd = int(probes.sparkSession.conf.get(CROWD_SETTING, str(_DEFAULT_CROWD)))
-    found = search.run(probes, _with_cube(sites, _CUBE, size), reach / 2, crowd)
-    along_surface = 2 * EARTH_RADIUS_METRES * F.asin(F.col("distance") / (2 * EARTH_RADIUS_METRES))
-    return found.withColumn("distance", along_surface)
+    index = _SiteIndex.build(sites.withColumn("n", F.lit(1).cast("bigint")), metres, {"n": F.sum, "site": F.min}, [])
+    around = index.search(probes, F.lit(index.reach)).groupBy(*probes.columns)
+    bounded = materialize(around.agg(F.sum("n").alias("n_sites"), F.min("distance").alias("bound")))
+    contenders = index.search(bounded, F.least(F.col("bound") + tie, F.lit(index.reach)), opens_all=True)
+    listed = contenders.groupBy(*probes.columns, "n_sites").agg(
+        F.min("distance").alias("least"), F.collect_list(F.struct("site", "distance")).alias("found")
+    )
+    tied = F.filter("found", lambda found: found["distance"] <= F.col("least") + tie)
+    return listed.select(*probes.columns, F.array_min(tied["site"]).alias("site"), "n_sites")

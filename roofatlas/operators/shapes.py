@@ -4,7 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roofatlas.functions.geometry import USABLE_STATUSES, audit_geometry, edge_list, inspect_geometry
-from roofatlas.operators.computed import with_fields
+from roofatlas.operators.computed import with_computed, with_fields
+
+
+def boxed(df: DataFrame) -> DataFrame:
+    """Add the box of ``geom`` without leaving the JVM. All usable geometries remain, and so may some others."""
+    vertices = F.flatten(F.flatten("geom.coordinates"))
+    xs, ys = F.transform(vertices, lambda xy: F.get(xy, 0)), F.transform(vertices, lambda xy: F.get(xy, 1))
+    axes = with_computed(df, _xs=xs, _ys=ys)
+    box = {"west": F.array_min("_xs"), "south": F.array_min("_ys")}
+    box |= {"east": F.array_max("_xs"), "north": F.array_max("_ys")}
+    on_globe = "-180 <= west AND east <= 180 AND -90 <= south AND north <= 90"
+    return with_computed(axes, **box).drop("_xs", "_ys").where(on_globe)
 
 
 def inspected(df: DataFrame) -> DataFrame:

@@ -8,19 +8,22 @@ Tiles overlap by a margin. A shape no larger than that lies wholly in the tile o
 meets each zone in one row at most and nothing has to be deduplicated. The rare larger shapes meet whole zones on
 a coarse grid, each pair only in the square where their boxes begin to overlap (Dittrich and Seeger, ICDE 2000).
 
-The shapes are scanned once and, while the tiles are small enough to broadcast, never shuffled.
+Boxes are computed in the JVM, so only the candidates cross to Python, and only once. While the tiles are small enough
+to broadcast, the shapes are never shuffled. Beyond that, hot tiles are found in a sample drawn straight from the scan.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roofatlas.functions.geometry import BOX_COLUMNS
 from roofatlas.functions.overlap import point_meets, shape_meets
 from roofatlas.functions.tiling import CUT_LEVELS, MARGIN, WHOLE_LEVEL, tile_list
+from roofatlas.operators.computed import spread, with_computed
 from roofatlas.operators.lookup import Lookup, total_bytes
-from roofatlas.operators.shapes import usable_shapes
+from roofatlas.operators.shapes import boxed
 from roofatlas.scratch import materialize_measured
 
 
@@ -37,6 +40,14 @@ def _key_at(level: int, x: str, y: str) -> str:
     return _key(level, _square(x, level), _square(y, level))
 
 
+def _overlaps_tile(west: str, south: str, east: str, north: str) -> str:
+    return f"{west} <= tile_east AND tile_west <= {east} AND {south} <= tile_north AND tile_south <= {north}"
+
+
+_OVERLAP_BEGINS = _key_at(WHOLE_LEVEL, "greatest(west, tile_west)", "greatest(south, tile_south)")
+_IS_CANDIDATE = f"{_overlaps_tile(*BOX_COLUMNS)} AND (_small OR tile = {_OVERLAP_BEGINS})"
+
+
 @dataclass(frozen=True)
 class ZoneIndex:
     """Zones cut into tiles. Build it once and join to it as often as needed."""
@@ -49,7 +60,7 @@ class ZoneIndex:
     def build(cls, zones: DataFrame) -> "ZoneIndex":
         """Index the usable ``geom`` values of `zones`. The other columns label a zone's matches."""
         labels = tuple(name for name in zones.columns if name != "geom")
-        cut = zones.select(*labels, F.inline(tile_list("geom")))
+        cut = spread(zones).select(*labels, F.inline(tile_list("geom")))
         size = f"pow(4, level) * {MARGIN}D"
         is_cut = f"level != {WHOLE_LEVEL}"
         tiles = cut.selectExpr(
@@ -66,57 +77,76 @@ class ZoneIndex:
         levels = [level for level in CUT_LEVELS if level in measured["levels"]] or CUT_LEVELS[:1]
         return cls(Lookup(tiles, measured["n_bytes"]), labels, tuple(levels))
 
+    def only(self, condition: Column) -> "ZoneIndex":
+        """The index of the zones whose labels satisfy `condition`."""
+        return replace(self, tiles=Lookup.of_stored(self.tiles.rows.where(condition)))
+
     def _keys_at(self, x: str, y: str) -> str:
         return f"array({', '.join(_key_at(level, x, y) for level in self.levels)})"
 
-    def _with_tiles(self, probes: DataFrame, west: str, south: str, east: str, north: str) -> DataFrame:
-        if not self.tiles.is_small:
+    def _point_probes(self, points: DataFrame) -> DataFrame:
+        return points.selectExpr("*", f"explode({self._keys_at('longitude', 'latitude')}) AS tile")
+
+    def _box_probes(self, boxes: DataFrame) -> DataFrame:
+        west, south, east, north = (_square(side, 0) for side in BOX_COLUMNS)
+        is_small = f"{east} - {west} <= 1 AND {north} - {south} <= 1"
+        west, south, east, north = (_square(side, WHOLE_LEVEL) for side in BOX_COLUMNS)
+        column = f"sequence({_key(WHOLE_LEVEL, '_x', south)}, {_key(WHOLE_LEVEL, '_x', north)}, {_key(0, '0L', '1L')})"
+        # Both kinds of shape pass through the same two generators, so that the input is read only once.
+        return (
+            boxes.selectExpr("*", f"{is_small} AS _small")
+            .selectExpr("*", f"explode(if(_small, array(0L), sequence({west}, {east}))) AS _x")
+            .selectExpr("*", f"explode(if(_small, {self._keys_at('west', 'south')}, {column})) AS tile")
+        )
+
+    def _shape_probes(self, shapes: DataFrame) -> DataFrame:
+        return self._box_probes(boxed(shapes))
+
+    def _with_tiles(
+        self, rows: DataFrame, as_probes: Callable[[DataFrame], DataFrame], scan: DataFrame | None, how: str = "inner"
+    ) -> DataFrame:
+        probes, scan = as_probes(rows), rows if scan is None else scan
+        if how == "inner" and not self.tiles.is_small:
             # Most keys belong to a level that no zone uses at that place; those need not be shuffled.
             known = Lookup.of_stored(self.tiles.rows.select("tile"))
             if known.is_small:
                 probes = known.join(probes, ["tile"], "left_semi")
-        return self.tiles.join(probes, ["tile"]).where(
-            f"{west} <= tile_east AND tile_west <= {east} AND {south} <= tile_north AND tile_south <= {north}"
-        )
+        return self.tiles.join(probes, ["tile"], how, lambda share: as_probes(scan.sample(share, seed=0)))
 
     def covering_boxes(self) -> DataFrame:
         """Small boxes, as ``west``, ``south``, ``east`` and ``north``, that together cover all zones."""
         cut = self.tiles.rows.where(F.col("tile_level") != WHOLE_LEVEL)
         return cut.selectExpr(*(f"tile_{side} AS {side}" for side in BOX_COLUMNS))
 
-    def candidates(self, shapes: DataFrame) -> DataFrame:
-        """Pair rows that have a box once with each zone that they may meet, adding its labels and ``edges``.
+    def candidates(self, shapes: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+        """Pair each row once with each zone that its ``geom`` may meet, adding the zone's labels and ``edges``.
 
-        Within the row's box, those edges enclose exactly what the zone does.
+        Within the row's box, those edges enclose exactly what the zone does. If `shapes` is costly to compute, pass the
+        plain `scan` that it comes from, to be sampled in its place.
         """
-        west, south, east, north = (_square(side, 0) for side in BOX_COLUMNS)
-        is_small = f"{east} - {west} <= 1 AND {north} - {south} <= 1"
-        west, south, east, north = (_square(side, WHOLE_LEVEL) for side in BOX_COLUMNS)
-        column = f"sequence({_key(WHOLE_LEVEL, '_x', south)}, {_key(WHOLE_LEVEL, '_x', north)}, {_key(0, '0L', '1L')})"
-        # Both kinds of shape pass through the same two generators, so that the input is read only once.
-        probes = (
-            shapes.selectExpr("*", f"{is_small} AS _small")
-            .selectExpr("*", f"explode(if(_small, array(0L), sequence({west}, {east}))) AS _x")
-            .selectExpr("*", f"explode(if(_small, {self._keys_at('west', 'south')}, {column})) AS tile")
-        )
-        overlap_begins = _key_at(WHOLE_LEVEL, "greatest(west, tile_west)", "greatest(south, tile_south)")
-        pairs = self._with_tiles(probes, *BOX_COLUMNS).where(f"_small OR tile = {overlap_begins}")
+        pairs = self._with_tiles(shapes, self._shape_probes, scan).where(_IS_CANDIDATE)
         return pairs.select(*shapes.columns, *self.labels, "edges")
 
-    def join_shapes(self, shapes: DataFrame) -> DataFrame:
+    def join_shapes(self, shapes: DataFrame, scan: DataFrame | None = None) -> DataFrame:
         """One row, with the zone's labels added, for each row of `shapes` and each zone that its ``geom`` meets."""
-        matches = self.candidates(usable_shapes(shapes)).where(shape_meets("geom.coordinates", "edges"))
-        return matches.select(*shapes.columns, *self.labels)
+        return self.candidates(shapes, scan).where(shape_meets("geom", "edges")).drop("edges")
+
+    def unmatched(self, shapes: DataFrame, key: str) -> DataFrame:
+        """The unique `key` and the box of the usable shapes that meet no zone. Only those columns are regrouped."""
+        probes = self._with_tiles(shapes, self._shape_probes, None, "left")
+        own_tiles = (_key_at(level, "west", "south") for level in (self.levels[0], WHOLE_LEVEL))
+        tried = probes.where(f"({_IS_CANDIDATE}) OR tile IN ({', '.join(own_tiles)})")
+        tested = with_computed(tried, meets=shape_meets("geom", F.expr(f"if({_IS_CANDIDATE}, edges, X'')")))
+        return tested.groupBy(key, *BOX_COLUMNS).agg(F.max("meets").alias("meets")).where("NOT meets").drop("meets")
 
     def join_points(self, points: DataFrame) -> DataFrame:
         """`join_shapes` for rows with a valid ``latitude`` and ``longitude``."""
         position = ("longitude", "latitude")
-        probes = points.selectExpr("*", f"explode({self._keys_at(*position)}) AS tile")
-        matches = self._with_tiles(probes, *position, *position).where(point_meets(*position, "edges"))
-        return matches.select(*points.columns, *self.labels)
+        pairs = self._with_tiles(points, self._point_probes, None).where(_overlaps_tile(*position, *position))
+        return pairs.where(point_meets(*position, "edges")).select(*points.columns, *self.labels)
 
 
 def neighbouring_zones(zones: DataFrame, index: ZoneIndex) -> DataFrame:
     """``gid`` and ``neighbour``, in both orders, for the zones of an index that share a point; a corner is enough."""
-    pairs = index.join_shapes(zones.selectExpr("gid AS neighbour", "geom")).where("gid < neighbour")
+    pairs = index.join_shapes(spread(zones).selectExpr("gid AS neighbour", "geom")).where("gid < neighbour")
     return pairs.selectExpr("stack(2, gid, neighbour, neighbour, gid) AS (gid, neighbour)")

@@ -92,6 +92,13 @@ class Annotations:
         counts = cells.agg(F.sum("count").alias("count"), F.sum("n_pos").alias("n_pos"))
         return counts.select(*by, to_hex().alias("hex"), "count", "n_pos")
 
+    def current_readings(self) -> DataFrame:
+        """The ``area`` of the latest reading that has one, for each ``property_id`` and ``malady``."""
+        latest = F.max(F.struct("created_at", "annotation_id", "area")).alias("last")
+        by_location = self.readings().where("area IS NOT NULL").groupBy("gtu_id", "malady").agg(latest)
+        by_property = by_location.join(self.properties(), "gtu_id").groupBy("property_id", "malady")
+        return by_property.agg(F.max("last")["area"].alias("area"))
+
     def per_property(self) -> DataFrame:
         """Each ``property_id`` and ``malady`` that was checked, with its `reading_counts` and ``largest_area``."""
         by_location = self.readings().groupBy("gtu_id", "malady").agg(*reading_counts(), F.max("area").alias("area"))

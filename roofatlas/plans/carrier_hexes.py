@@ -13,10 +13,11 @@ from roofatlas.operators.coloring import ColorScale, with_scaled
 from roofatlas.operators.hexgrid import with_cells
 from roofatlas.operators.lookup import with_group_values
 from roofatlas.operators.rates import MIN_SUPPORT, pooled_with_neighbours, supported_rates
-from roofatlas.plans.units import counted_units, read_units, unit_counts, units_per_cell
+from roofatlas.plans.units import counted_units, delivered_carriers, read_units, unit_counts, units_per_cell
 from roofatlas.scratch import materialize, output_folder
 from roofatlas.sinks.layers import hexagon_records, write_layers
 from roofatlas.sinks.tables import write_table
+from roofatlas.sinks.versioned import VersionedTable
 
 LOW_SCORE_PALETTE = "RdYlGn_r"
 LOW_SCORE_TOOLTIP = "Fraction Low Roof Score: {pct}\nTotal Number of Properties {count}"
@@ -40,16 +41,48 @@ def low_score_hexes(
     highest_low_bin: int = HIGHEST_LOW_BIN,
     min_support: int = MIN_SUPPORT,
 ) -> DataFrame:
-    """Map each insurer's fraction of low roof scores per hexagon. Writes ``{output}/layers/carrier={name}``."""
+    """Map each insurer's fraction of low roof scores per hexagon. Replaces its layers in ``{output}/layers``."""
     scale = ColorScale(palette, vmin, vmax)
     counts = units_per_cell(read_units(spark, source, carrier), ["carrier"], resolution, highest_low_bin)
     layer = low_score_layer(counts, scale, min_support)
-    write_layers(
-        hexagon_records(layer, "carrier", ["count", "pct"]), f"{output_folder(spark, output)}/layers", "carrier"
-    )
+    records, folder = hexagon_records(layer, "carrier", ["count", "pct"]), f"{output_folder(spark, output)}/layers"
+    write_layers(records, folder, "carrier", delivered_carriers(spark, source, carrier))
     return layer.select("carrier", "hex", "count", "n_low", "pct", "pct_scaled", "color_index", *channels(), "tooltip")
 
 
+def republish_carrier_maps(
+    spark: SparkSession, source: str, output: str | None = None, carriers: Sequence[str] = ()
+) -> DataFrame:
+    """Make insurers' low-score maps again from a delivery of score files, and report how each hexagon changed.
+
+    In ``{output}/layers``, the layer of every delivered carrier, or only of those in `carriers`, is replaced in one
+    step, if need be by an empty one. Both sides of the report are read from the published layers.
+    """
+    folder = f"{output_folder(spark, output)}/layers"
+    remade = [name for name in delivered_carriers(spark, source) if name in carriers or not carriers]
+    counts = units_per_cell(read_units(spark, source).where(F.col("carrier").isin(remade)), ["carrier"])
+    records = hexagon_records(low_score_layer(counts, ColorScale(LOW_SCORE_PALETTE)), "carrier", ["count", "pct"])
+    before = VersionedTable.like(records, folder, "carrier", "json").read()
+    after = write_layers(records, folder, "carrier", remade)
+
+    color = F.format_string("%02x%02x%02x", *channels())
+    old = before.select("carrier", "hex", "count", "pct", color).toDF("carrier", "hex", *_side("old"))
+    new = after.select("carrier", "hex", "count", "pct", color).toDF("carrier", "hex", *_side("new"))
+    change = (
+        F.when(F.col("old_count").isNull(), "added")
+        .when(F.col("new_count").isNull(), "removed")
+        .when(F.expr("old_color != new_color"), "recolored")
+        .when(F.expr("old_count != new_count OR old_pct != new_pct"), "updated")
+        .otherwise("same")
+    )
+    both = old.join(new, ["carrier", "hex"], "full")
+    return both.select("carrier", "hex", change.alias("change"), *_side("old"), *_side("new"))
+
+
+def _side(name: str) -> list[str]:
+    return [f"{name}_{value}" for value in ("count", "pct", "color")]
+
+
 def low_score_hex_pyramid(
     spark: SparkSession, source: str, output: str | None = None, resolutions: Sequence[int] = (3, 4, 5, 6, 7, 8)
 ) -> DataFrame:

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roofatlas import storage
 from roofatlas.functions.cells import DEFAULT_RESOLUTION, to_hex
 from roofatlas.functions.colors import Palette, channels
 from roofatlas.functions.numbers import finite
@@ -14,20 +13,16 @@ from roofatlas.functions.scores import is_low_bin
 from roofatlas.functions.text import fill_template
 from roofatlas.operators.coloring import ColorScale
 from roofatlas.operators.hexgrid import with_cell
-from roofatlas.plans.units import PLAIN_NAMES, placed_units, read_units
+from roofatlas.plans.units import PLAIN_NAMES, delivered_carriers, placed_units, read_units
 from roofatlas.scratch import materialize, output_folder
 from roofatlas.sinks.layers import point_records, write_layers
-from roofatlas.sinks.tables import write_table
+from roofatlas.sinks.tables import read_written, write_table
 
 SCORE_PALETTE = "RdYlGn"
 SCORE_TOOLTIP = "Roof score: {score_binned}"
 
 # Stored points carry their tile at this zoom; a tile of any lower zoom is a range of those.
 STORED_ZOOM = 20
-_TILED_SCHEMA = (
-    "carrier string, tile_x int, tile_y int, unit_id bigint, position array<double>, score_binned int, "
-    "fill_color array<int>, tooltip string"
-)
 
 
 def score_point_layer(units: DataFrame, scale: ColorScale) -> DataFrame:
@@ -46,10 +41,11 @@ def score_points(
     vmin: float | None = None,
     vmax: float | None = None,
 ) -> DataFrame:
-    """Export every insured unit as a point coloured by its roof score. Writes ``{output}/layers/carrier={name}``."""
+    """Export every insured unit as a point coloured by its score. Replaces its layers in ``{output}/layers``."""
     layer = score_point_layer(read_units(spark, source, carrier), ColorScale(palette, vmin, vmax))
     records = point_records(layer, "carrier", ["unit_id", "score_binned"])
-    write_layers(records, f"{output_folder(spark, output)}/layers", "carrier")
+    folder = f"{output_folder(spark, output)}/layers"
+    write_layers(records, folder, "carrier", delivered_carriers(spark, source, carrier))
     return layer.select(
         "carrier", "unit_id", "longitude", "latitude", "score_binned", "score_binned_scaled", *channels(), "tooltip"
     )
@@ -101,7 +97,7 @@ def score_point_tiles(
 def read_point_tile(spark: SparkSession, output: str, carrier: str, zoom: int, tile_x: int, tile_y: int) -> DataFrame:
     """One carrier's points in one tile, from the `output` of `score_point_tiles`."""
     width = 1 << (STORED_ZOOM - zoom)
-    points = spark.read.schema(_TILED_SCHEMA).parquet(storage.without_wildcards(f"{output}/points"))
+    points = read_written(spark, f"{output}/points")
     for axis, number in (("tile_x", tile_x), ("tile_y", tile_y)):
         points = points.where(F.col(axis).between(number * width, (number + 1) * width - 1))
     return points.where(F.col("carrier") == carrier).drop("tile_x", "tile_y")

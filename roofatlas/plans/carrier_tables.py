@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from roofatlas.functions.numbers import finite
 from roofatlas.functions.positions import is_valid_position
 from roofatlas.functions.scores import is_low_bin
-from roofatlas.operators.lookup import Lookup
-from roofatlas.plans.units import PLAIN_NAMES, read_units
+from roofatlas.plans.units import PLAIN_NAMES, delivered_carriers, read_units
 from roofatlas.scratch import output_folder
+from roofatlas.sinks.change_log import ChangeLog, key_bucket
 from roofatlas.sinks.versioned import VersionedTable
-from roofatlas.sources.schemas import SCHEMAS
+from roofatlas.sources.schemas import SCHEMAS, empty_table
+from roofatlas.sources.score_files import unreadable_score_lines
+from roofatlas.sources.tables import delivered_folder
 
 UNIT_KEY = ["carrier", "unit_id"]
 # A unit's current row is the greatest in this order, with null least.
@@ -19,6 +21,7 @@ _RECENCY = ["scored_at", "score_binned", "unit_latitude", "unit_longitude"]
 _LOADED_SCHEMA = (
     "unit_id bigint, carrier string, latitude double, longitude double, score_binned int, scored_at timestamp"
 )
+_UNREADABLE_SCHEMA = f"{SCHEMAS['unit_scores']}, reason string"
 _CURRENT_SCHEMA = (
     "carrier string, unit_id bigint, unit_latitude double, unit_longitude double, score_binned int, scored_at timestamp"
 )
@@ -34,10 +37,16 @@ def ingest_carrier_files(
 ) -> DataFrame:
     """Load insurers' score files into the table ``{output}/units``, and report the quality of each carrier in it.
 
-    Loading a carrier again replaces that carrier's rows and no others.
+    Loading a carrier again replaces that carrier's rows and no others, even if its file now has none. Lines with a
+    value that cannot be read go to ``{output}/quarantine`` with the reason, and are left out of the report.
     """
-    table = loaded_units_table(spark, output_folder(spark, output))
-    table.replace_partitions(read_units(spark, source, carrier).withColumnsRenamed(PLAIN_NAMES))
+    output, carriers = output_folder(spark, output), delivered_carriers(spark, source, carrier)
+    folder = delivered_folder(spark, source, "unit_scores")
+    unreadable = unreadable_score_lines(spark, folder) if folder else empty_table(spark, _UNREADABLE_SCHEMA)
+    quarantine = VersionedTable(spark, f"{output}/quarantine", _UNREADABLE_SCHEMA, "carrier")
+    quarantine.replace_partitions(unreadable.where(F.col("carrier").isin(carriers)), emptied=carriers)
+    table = loaded_units_table(spark, output)
+    table.replace_partitions(read_units(spark, source, carrier).withColumnsRenamed(PLAIN_NAMES), emptied=carriers)
     by_carrier = table.read().groupBy("carrier")
     return by_carrier.agg(
         F.count("*").alias("n_rows"),
@@ -51,37 +60,33 @@ def ingest_carrier_files(
     )
 
 
-def current_units_table(spark: SparkSession, output: str) -> VersionedTable:
-    """The table of each unit's current row in a fully qualified `output` folder."""
-    return VersionedTable(spark, f"{output}/current_units", _CURRENT_SCHEMA, "carrier")
-
-
 def current_rows(units: DataFrame) -> DataFrame:
     """Each unit's most recent row. The choice is a maximum, so neither order nor repetition can change it."""
     known = units.where(F.col("unit_id").isNotNull()).withColumns({name: finite(F.col(name)) for name in PLAIN_NAMES})
-    return known.groupBy(*UNIT_KEY).agg(F.max(F.struct(*_RECENCY)).alias("row")).select(*UNIT_KEY, "row.*")
+    latest = known.groupBy(*UNIT_KEY).agg(F.max(F.struct(*_RECENCY)).alias("row")).select(*UNIT_KEY, "row.*")
+    return latest.select(*UNIT_KEY, *PLAIN_NAMES, "score_binned", "scored_at")
+
+
+def current_units_table(spark: SparkSession, output: str) -> ChangeLog:
+    """The table of each unit's current row in a fully qualified `output` folder."""
+    return ChangeLog(spark, f"{output}/current_units", _CURRENT_SCHEMA, key_bucket(*UNIT_KEY), current_rows)
 
 
-def keep_current(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Merge two tables of `current_rows`. After a small delivery, the units that it leaves alone are not shuffled."""
-    mentioned = Lookup.of_stored(arrived.select(*UNIT_KEY))
-    if not mentioned.is_small:
-        return current_rows(stored.unionByName(arrived))
-    contested, untouched = (mentioned.join(stored, UNIT_KEY, how) for how in ("left_semi", "left_anti"))
-    return untouched.unionByName(current_rows(contested.unionByName(arrived)))
+def unidentified_units_table(spark: SparkSession, output: str) -> ChangeLog:
+    """The distinct rows without a ``unit_id`` in a fully qualified `output` folder."""
+    return ChangeLog(spark, f"{output}/quarantine", SCHEMAS["unit_scores"], key_bucket("carrier"), DataFrame.distinct)
 
 
 def merge_unit_scores(delivery: DataFrame, output: str) -> DataFrame:
-    """Merge a delivery into ``{output}/current_units`` and return that table.
+    """Merge a delivery into ``{output}/current_units`` and return that table. Only the delivery is written.
 
     Rows without a ``unit_id`` go to ``{output}/quarantine``, each distinct row once however often it is delivered.
     """
     spark = delivery.sparkSession
     output = output_folder(spark, output)
-    quarantine = VersionedTable(spark, f"{output}/quarantine", SCHEMAS["unit_scores"], "carrier")
-    quarantine.merge(delivery.where("unit_id IS NULL"), lambda stored, new: stored.unionByName(new).distinct())
+    unidentified_units_table(spark, output).append(delivery.where("unit_id IS NULL").distinct())
     table = current_units_table(spark, output)
-    table.merge(current_rows(delivery), keep_current)
+    table.append(current_rows(delivery))
     return table.read()
 
 

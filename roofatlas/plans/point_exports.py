@@ -1,18 +1,29 @@
 """CSV exports of property points: loading them, counting them per hexagon, and mapping defect rates from them."""
 
+from collections.abc import Sequence
+from pathlib import PurePosixPath
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roofatlas.functions.cells import DEFAULT_RESOLUTION, to_hex
-from roofatlas.functions.text import to_file_name
+from roofatlas.functions.text import csv_value, to_file_name
 from roofatlas.operators.coloring import ColorScale
 from roofatlas.operators.hexgrid import with_cell
 from roofatlas.plans.defect_maps import DEFECT_PALETTE, defect_layer, export_defect_layers, paired_tallies
 from roofatlas.scratch import materialize, output_folder
 from roofatlas.sinks.documents import write_count_arrays
 from roofatlas.sinks.tables import write_table
+from roofatlas.sinks.versioned import VersionedTable
 from roofatlas.sources.count_files import count_file_name, read_count_files
-from roofatlas.sources.point_files import POINT_COLUMNS, REJECT_COLUMNS, export_names, parse_point_lines
+from roofatlas.sources.point_files import (
+    POINT_COLUMNS,
+    REJECT_COLUMNS,
+    export_names,
+    parse_point_lines,
+    read_csv_lines,
+    split_lines,
+)
 from roofatlas.sources.tables import read_table
 
 # The export "{malady}_area" lists the properties that have a defect, and "all_{malady}_area" all that were checked.
@@ -74,6 +85,55 @@ def hex_counts(
     return counts
 
 
+def count_columns(
+    lines: DataFrame, required: Sequence[str], output: str, resolution: int = DEFAULT_RESOLUTION
+) -> DataFrame:
+    """`hex_column_counts` for numbered CSV lines that each name their ``source``; see `split_lines` for `required`."""
+    points, is_kept = with_cell(split_lines(lines, required), resolution), F.col("status").isin("ok", "bad_id")
+    filled = F.transform("fields", lambda field: ~csv_value(field).isin("", "NaN"))
+    # Kept lines merge where the same columns are filled, while each rejected line stays a group of its own.
+    kept = F.when(is_kept, F.struct("cell", "names", filled.alias("filled"))).alias("kept")
+    rejected = F.when(~is_kept, F.struct(*REJECT_COLUMNS)).alias("rejected")
+    groups = materialize(points.groupBy("source", kept, rejected).count())
+
+    columns = groups.select("source", "count", "kept.*", F.posexplode("kept.names").alias("place", "column_name"))
+    is_first = F.array_position("names", F.col("column_name")) == F.col("place") + 1
+    counted = columns.where(is_first & ~F.col("column_name").isin("", *required[1:]))
+    counts = counted.groupBy("source", to_hex().alias("hex"), "column_name").agg(
+        F.sum("count").alias("n_lines"), F.expr("sum(if(filled[place], count, 0))").alias("n_filled")
+    )
+
+    sources = materialize(lines.select("source").distinct())
+    rejects = groups.where("rejected IS NOT NULL").select("source", "rejected.*")
+    quarantine = VersionedTable.like(rejects, f"{output}/quarantine", "source")
+    quarantine.replace_partitions(rejects, emptied=[source for (source,) in sources.collect()])
+    ids = counts.where(F.col("column_name") == required[0]).selectExpr("source", "hex", "n_filled AS count")
+    file_name = to_file_name(F.concat("source", F.lit(".json")))
+    records = ids.unionByName(sources, allowMissingColumns=True).withColumn("file_name", file_name)
+    write_count_arrays(records, f"{output}/counts")
+    return counts
+
+
+def hex_column_counts(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    id_column: str = "property_id",
+    latitude_column: str = "latitude",
+    longitude_column: str = "longitude",
+    resolution: int = DEFAULT_RESOLUTION,
+) -> DataFrame:
+    """Index any headed CSV file or folder by hexagon, and count the filled values of each of its columns per cell.
+
+    `source` is that file or folder. Writes the counts of the id column to ``{output}/counts/{its name}.json`` and the
+    rejected lines to ``{output}/quarantine``; a second run replaces what the first wrote for the same name.
+    """
+    name = PurePosixPath(source).name.removesuffix(".csv")
+    lines = read_csv_lines(spark, source).withColumn("source", F.lit(name))
+    required = [id_column, latitude_column, longitude_column]
+    return count_columns(lines, required, output_folder(spark, output), resolution)
+
+
 def defect_hexes_from_point_files(
     spark: SparkSession,
     source: str,
@@ -84,11 +144,11 @@ def defect_hexes_from_point_files(
 ) -> DataFrame:
     """Go from two point exports per defect, by way of hexagon count files, to a coloured layer of its rate.
 
-    Writes ``{output}/counts``, ``{output}/layers/malady={name}`` and ``{output}/quarantine``.
+    Writes ``{output}/counts``, ``{output}/layers`` and ``{output}/quarantine``.
     """
     scale, output = ColorScale(DEFECT_PALETTE, vmin, vmax), output_folder(spark, output)
     lines = read_table(spark, source, "point_lines")
     stem = F.when(F.col("export_name").rlike(_DEFECT_EXPORT), F.regexp_extract("export_name", _DEFECT_EXPORT, 1))
     _write_counts(_count_exports(lines, output, resolution), lines, count_file_name(stem), output)
     tallies = paired_tallies(read_count_files(spark, f"{output}/counts"))
-    return export_defect_layers(defect_layer(tallies, "malady", scale), "malady", output)
+    return export_defect_layers(defect_layer(tallies, "malady", scale), "malady", output, None)

@@ -21,13 +21,7 @@ def property_scores(footprints: DataFrame) -> DataFrame:
 
 def property_defect_profile(spark: SparkSession, source: str) -> DataFrame:
     """One line per property from its latest reading of each defect: what was checked, what was found, the largest."""
-    annotations = Annotations.read(spark, source)
-    measured = annotations.readings().where("area IS NOT NULL")
-    by_location = measured.groupBy("gtu_id", "malady").agg(
-        F.max(F.struct("created_at", "annotation_id", "area")).alias("last")
-    )
-    by_property = by_location.join(annotations.properties(), "gtu_id").groupBy("property_id", "malady")
-    current = by_property.agg(F.max("last")["area"].alias("area"))
+    current = Annotations.read(spark, source).current_readings()
     is_found = F.col("area") > 0
     return current.groupBy("property_id").agg(
         F.count("*").cast("int").alias("n_checked"),

@@ -2,12 +2,13 @@
 
 Each landmass gets its share of the territories. It is cut into north-south strips and each strip into blocks of equal
 load, which makes them compact and balanced. Where a block is not in one piece, its heaviest piece stays, and the
-others join the lightest territory that they touch.
+others join the lightest territory that they touch. Then border zones move until the loads are even again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roofatlas.operators.balance import balanced
 from roofatlas.operators.components import with_component
 from roofatlas.operators.lookup import with_group_values
 from roofatlas.operators.ordered import with_running_total
@@ -32,24 +33,22 @@ def _fair_load(zones: DataFrame, n_territories: int) -> float:
 
 
 def _with_block(zones: DataFrame, fair_load: float) -> DataFrame:
-    """Add ``block``. A zone above the fair load is one by itself."""
-    is_heavy = F.col("load") > fair_load
-    zones = zones.withColumn("weight", F.when(is_heavy, _EMPTY_ZONE_LOAD).otherwise(F.col("load")))
+    """Add ``block``."""
     shape = F.try_divide(F.stddev_pop("longitude") * F.cos(F.radians(F.avg("latitude"))), F.stddev_pop("latitude"))
-    n_blocks = F.greatest(F.round(F.sum("weight") / fair_load), F.lit(1))
+    n_blocks = F.greatest(F.round(F.sum("load") / fair_load), F.lit(1))
     n_strips = F.least(n_blocks, F.ceil(F.sqrt(n_blocks * shape) - 0.5))
     zones = with_group_values(zones, ["landmass"], n_blocks=n_blocks, n_strips=F.greatest(n_strips, F.lit(1)))
 
     def cut(df: DataFrame, by: list[str], axis: str, n_parts: str) -> DataFrame:
-        running = with_running_total(df, by, [axis, "gid"], "weight")
-        part = F.expr(f"floor((before + weight / 2) / total * {n_parts})")
+        running = with_running_total(df, by, [axis, "gid"], "load")
+        part = F.expr(f"floor((before + load / 2) / total * {n_parts})")
         return running.withColumn("part", part).drop("before", "total")
 
     strip = F.expr("floor(part * n_strips / n_blocks)")
     strips = cut(zones, ["landmass"], "longitude", "n_blocks").withColumn("strip", strip)
     blocks_in_strip = "(ceil((strip + 1) * n_blocks / n_strips) - ceil(strip * n_blocks / n_strips))"
     blocks = cut(strips, ["landmass", "strip"], "latitude", blocks_in_strip)
-    return blocks.withColumn("block", F.when(is_heavy, F.array("gid")).otherwise(F.array("landmass", "strip", "part")))
+    return blocks.withColumn("block", F.array("landmass", "strip", "part"))
 
 
 def _with_both_ends(links: DataFrame, zones: DataFrame, column: str) -> DataFrame:
@@ -76,11 +75,32 @@ def _made_contiguous(zones: DataFrame, links: DataFrame) -> DataFrame:
         zones = offered.withColumn("territory", F.coalesce("territory", "lightest")).drop("lightest")
 
 
-def inspection_territories(spark: SparkSession, source: str, n_territories: int = 12) -> DataFrame:
+def _described(zones: DataFrame, tolerance: float) -> DataFrame:
+    own = {"territory_id": F.min("gid"), "territory_zones": F.count("*"), "territory_worst_roofs": F.sum("score_1")}
+    zones = with_group_values(materialize(zones), ["territory"], **own, territory_load=F.sum("load"))
+    zones = with_group_values(zones, ["landmass"], n_peers=F.count_distinct("territory"), all_load=F.sum("load"))
+    imbalance = F.col("territory_load") / (F.col("all_load") / F.col("n_peers")) - 1
+    balance = (
+        F.when(F.col("is_heavy"), "heavy_zone")
+        .when(F.col("n_peers") == 1, "island")
+        .when(F.abs(imbalance) <= tolerance, "even")
+        .otherwise("uneven")
+    )
+    worst_roofs = F.col("score_1").alias("worst_roofs")
+    return zones.select("gid", "zcta5ce10", worst_roofs, *own, imbalance.alias("imbalance"), balance.alias("balance"))
+
+
+def inspection_territories(
+    spark: SparkSession, source: str, n_territories: int = 12, tolerance: float = 0.1
+) -> DataFrame:
     """Group the ZIP areas into contiguous, compact territories that hold about equal numbers of worst-band roofs.
 
-    One row per zone with a usable geometry; a territory is named after its least gid. No zone is split and no water
-    is bridged, so a very heavy zone or an island is a territory of its own, and there can be more than `n_territories`.
+    One row per zone with a usable geometry; a territory is named after its least gid. Its ``imbalance`` is by what
+    share its worst-band roofs differ from the mean of the territories that it can trade zones with. Its ``balance`` is
+    'even' if that is within `tolerance`, and 'uneven' where zones are too few or too large to allow it.
+
+    No zone is split and no water is bridged, so there can be more than `n_territories`: a 'heavy_zone' exceeds a fair
+    load by itself, and an 'island' is land that water or a heavy zone cuts off and that is too light to divide.
     """
     if n_territories < 1:
         raise ValueError("At least one territory is needed")
@@ -89,17 +109,12 @@ def inspection_territories(spark: SparkSession, source: str, n_territories: int
     links = materialize(neighbouring_zones(shapes, index))
     middles = anchored(usable_shapes(shapes)).select("gid", "longitude", "latitude")
     zones = scored_zones(read_table(spark, source, "footprints"), shapes, index).join(middles, "gid")
-    zones = with_component(zones, "gid", links.toDF("a", "b").where("a < b")).withColumnRenamed("component", "landmass")
     zones = materialize(zones.withColumn("load", F.col("score_1") + _EMPTY_ZONE_LOAD))
 
-    blocks = materialize(_with_block(zones, _fair_load(zones, n_territories)))
-    territories = with_group_values(
-        _made_contiguous(blocks, links),
-        ["territory"],
-        territory_id=F.min("gid"),
-        territory_zones=F.count("*"),
-        territory_worst_roofs=F.sum("score_1"),
-    )
-    return territories.selectExpr(
-        "gid", "zcta5ce10", "score_1 AS worst_roofs", "territory_id", "territory_zones", "territory_worst_roofs"
-    )
+    fair_load = _fair_load(zones, n_territories)
+    zones = zones.withColumn("is_heavy", F.col("load") > fair_load)
+    links = _with_both_ends(links, zones, "is_heavy").where("NOT (is_heavy OR across)").select("gid", "neighbour")
+    links = materialize(links)
+    zones = with_component(zones, "gid", links.toDF("a", "b").where("a < b")).withColumnRenamed("component", "landmass")
+    zones = _made_contiguous(materialize(_with_block(materialize(zones), fair_load)), links)
+    return _described(zones.drop("territory").join(balanced(zones, links, tolerance), "gid"), tolerance)

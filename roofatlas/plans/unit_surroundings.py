@@ -1,18 +1,21 @@
 """What lies at and around each insured unit, regardless of hexagon and ZIP borders."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roofatlas.functions.numbers import finite
 from roofatlas.functions.positions import is_valid_position
-from roofatlas.functions.scores import score_statistics
+from roofatlas.functions.scores import HIGHEST_LOW_BIN, score_statistics
 from roofatlas.operators.lookup import Lookup
-from roofatlas.operators.proximity import within_distance
+from roofatlas.operators.proximity import nearest_sites, within_distance
 from roofatlas.operators.shapes import anchored, usable_shapes
+from roofatlas.plans.annotations import Annotations
+from roofatlas.plans.carrier_tables import current_rows
 from roofatlas.plans.footprints import with_score
 from roofatlas.plans.units import PLAIN_NAMES, counted_units, placed_units, read_units, unit_counts
 from roofatlas.plans.zone_summary import read_zone_index
-from roofatlas.scratch import materialize
+from roofatlas.scratch import materialize, output_folder
+from roofatlas.sinks.tables import gathered, write_table
 from roofatlas.sources.tables import read_table
 
 _POSITION = ["latitude", "longitude"]
@@ -61,15 +64,10 @@ def unit_accumulation(spark: SparkSession, source: str, metres: float = 200.0) -
 
 def nearest_buildings(places: DataFrame, footprints: DataFrame, metres: float) -> DataFrame:
     """For distinct positions with a building within `metres`: the nearest one, its score, and ``n_candidates``."""
-    buildings = anchored(usable_shapes(with_score(footprints))).select(
-        *_POSITION, F.lit(1).cast("bigint").alias("n"), F.struct("footprint_id", "score").alias("building")
-    )
-    merge = {"n": F.sum, "building": F.min}
-    near = within_distance(places, buildings, metres, merge, nearest_within=_DISTANCE_TIE_METRES)
-    ties = F.col("distance") <= F.min("distance").over(Window.partitionBy(*_POSITION)) + _DISTANCE_TIE_METRES
-    contending = near.withColumn("building", F.when(ties, F.col("building")))
-    nearest = contending.groupBy(*_POSITION).agg(F.min("building").alias("building"), F.sum("n").alias("n_candidates"))
-    return nearest.select(*_POSITION, "building.*", "n_candidates")
+    building = F.struct("footprint_id", "score").alias("site")
+    buildings = anchored(usable_shapes(with_score(footprints))).select(*_POSITION, building)
+    nearest = nearest_sites(places, buildings, metres, _DISTANCE_TIE_METRES)
+    return nearest.select(*_POSITION, "site.*", F.col("n_sites").alias("n_candidates"))
 
 
 def unit_building_match(spark: SparkSession, source: str, metres: float = 50.0) -> DataFrame:
@@ -84,3 +82,31 @@ def carrier_bin_calibration(spark: SparkSession, source: str, metres: float = 50
     """What each insurer's score bins mean: the scores and bands of the buildings that the bin's units stand on."""
     bins = unit_building_match(spark, source, metres).groupBy("carrier", "score_binned")
     return bins.agg(F.count("*").alias("n_units"), F.count("score").alias("n_scored"), *score_statistics())
+
+
+def carrier_defect_exposure(
+    spark: SparkSession, source: str, output: str | None = None, metres: float = 50.0
+) -> DataFrame:
+    """Which roof defects stand on each insurer's units, and on how many of them the score bin gives no warning.
+
+    Each unit counts once, by its current row, and takes the current readings of the property at the nearest annotated
+    location. Writes the units with a finding to ``{output}/findings``, divided by carrier.
+    """
+    annotations, units = Annotations.read(spark, source), materialize(current_rows(read_units(spark, source)))
+    locations = annotations.mapped_locations().select(*_POSITION, F.struct("gtu_id", "property_id").alias("site"))
+    nearest = nearest_sites(placed_units(units).select(*_POSITION).distinct(), locations, metres, _DISTANCE_TIE_METRES)
+    matched = Lookup.of(nearest.select(*_POSITION, "site.property_id")).join(placed_units(units), _POSITION)
+    checked = Lookup.of(annotations.current_readings()).join(matched, ["property_id"])
+    checked = materialize(checked.select("carrier", "unit_id", "property_id", "malady", "area", "score_binned"))
+
+    is_found = F.col("area") > 0
+    write_table(gathered(checked.where(is_found), "carrier"), f"{output_folder(spark, output)}/findings", "carrier")
+    exposure = checked.groupBy("carrier", "malady").agg(
+        F.count("*").alias("n_checked"),
+        F.count_if(is_found).alias("n_found"),
+        (F.count_if(is_found) / F.count("*")).alias("rate"),
+        F.sum(F.greatest("area", F.lit(0.0))).alias("total_area"),
+        F.count_if(is_found & (F.col("score_binned") > HIGHEST_LOW_BIN)).alias("n_unwarned"),
+    )
+    sized = exposure.join(units.groupBy("carrier").agg(F.count("*").alias("n_units")), "carrier")
+    return sized.select("carrier", "malady", "n_units", *exposure.columns[2:])

@@ -9,7 +9,8 @@ from roofatlas.functions.cells import DEFAULT_RESOLUTION
 from roofatlas.functions.positions import is_valid_position
 from roofatlas.functions.scores import HIGHEST_LOW_BIN, is_low_bin
 from roofatlas.operators.hexgrid import with_cell
-from roofatlas.sources.tables import read_table
+from roofatlas.sources.score_files import carriers_with_files
+from roofatlas.sources.tables import delivered_folder, read_table
 
 PLAIN_NAMES = {"unit_latitude": "latitude", "unit_longitude": "longitude"}
 
@@ -20,6 +21,13 @@ def read_units(spark: SparkSession, source: str, carrier: str | None = None) ->
     return units if carrier is None else units.where(F.col("carrier") == carrier)
 
 
+def delivered_carriers(spark: SparkSession, source: str, carrier: str | None = None) -> list[str]:
+    """The carriers that `read_units` reads, including those whose file has no rows."""
+    folder = delivered_folder(spark, source, "unit_scores")
+    named = carriers_with_files(spark, folder) if folder else read_units(spark, source, carrier).select("carrier")
+    return [name for (name,) in named.distinct().collect() if carrier in (None, name)]
+
+
 def placed_units(units: DataFrame) -> DataFrame:
     """The rows with a valid position, which they now give as ``latitude`` and ``longitude``."""
     return units.withColumnsRenamed(PLAIN_NAMES).where(is_valid_position())

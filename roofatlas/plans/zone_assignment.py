@@ -11,7 +11,7 @@ from roofatlas.operators.computed import spread, with_computed
 from roofatlas.operators.hexgrid import with_cell, with_centre
 from roofatlas.operators.lookup import Lookup, with_group_values
 from roofatlas.operators.nearest_zone import nearest_zones
-from roofatlas.operators.shapes import anchored, sound_polygons, usable_shapes
+from roofatlas.operators.shapes import anchored, sound_polygons
 from roofatlas.operators.spatial_join import ZoneIndex
 from roofatlas.plans.zone_summary import read_zone_index
 from roofatlas.scratch import materialize
@@ -37,7 +37,7 @@ def footprint_overlap_shares(spark: SparkSession, source: str, min_share: float
     Points and self-crossing outlines have no well-defined area and are left out, on both sides.
     """
     index = ZoneIndex.build(sound_polygons(read_table(spark, source, "zones")).select("gid", "geom"))
-    pairs = index.candidates(sound_polygons(read_table(spark, source, "footprints").select("footprint_id", "geom")))
+    pairs = sound_polygons(index.candidates(read_table(spark, source, "footprints").select("footprint_id", "geom")))
     shares = with_computed(pairs, share=share_inside("geom.coordinates", "edges")).where(F.col("share") >= min_share)
     shares = shares.select("footprint_id", "gid", F.least("share", F.lit(1.0)).alias("share"))
     building = Window.partitionBy("footprint_id")
@@ -51,9 +51,8 @@ def unmatched_footprint_nearest_zone(spark: SparkSession, source: str, max_degre
     footprints = read_table(spark, source, "footprints").select("footprint_id", "geom")
     zones = read_table(spark, source, "zones").select("gid", "geom")
     index = ZoneIndex.build(zones)
-    anchors = anchored(usable_shapes(footprints)).select("footprint_id", "longitude", "latitude")
-    matched = index.join_shapes(footprints).select("footprint_id")
-    lost = materialize(anchors.join(matched.hint("merge"), "footprint_id", "left_anti"))
+    lost = anchored(index.unmatched(footprints, "footprint_id")).select("footprint_id", "longitude", "latitude")
+    lost = materialize(lost)
     nearest = Lookup.of(nearest_zones(lost, zones, index, max_degrees, _DISTANCE_TIE_DEGREES))
     return nearest.join(lost, ["longitude", "latitude"], "left").select(*lost.columns, "nearest_gid", "distance")
 

@@ -1,7 +1,6 @@
 """The ZIP map: zone statistics joined to their outlines and exported for display."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +10,11 @@ from roofatlas.functions.geojson import feature_json, parse_geometry, to_geojson
 from roofatlas.functions.geometry import BOX_COLUMNS, vertex_count
 from roofatlas.functions.scores import BAND_COLUMNS, BAND_SCHEMA, banded_count, worst_band_percentage
 from roofatlas.functions.text import to_file_name
-from roofatlas.functions.zipcodes import REGIONS, has_zip_prefix, padded_zip, zip_region
+from roofatlas.functions.zipcodes import REGIONS, padded_zip, zip_region
 from roofatlas.operators.coloring import ColorScale
 from roofatlas.operators.computed import with_fields
 from roofatlas.operators.rates import supported_rates
-from roofatlas.plans.zone_summary import read_zone_summary, zone_results
+from roofatlas.plans.zone_summary import N_STAGES, RESULTS_SCHEMA, StagedRun, read_zone_summary
 from roofatlas.scratch import materialize, materialize_counted, output_folder
 from roofatlas.sinks.documents import read_feature_collections, write_feature_collections
 from roofatlas.sinks.tables import gathered, write_table
@@ -27,7 +26,6 @@ from roofatlas.sources.tables import read_table
 logger = logging.getLogger(__name__)
 
 REGION_DOCUMENT = "zipcode_region_%s.json"
-_RESULTS_SCHEMA = f"gid bigint, zcta5ce10 string, n_rows int, avg double, {BAND_SCHEMA}, region string"
 
 
 def ingest_zone_shapes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -116,23 +114,22 @@ def zone_features(spark: SparkSession, source: str, output: str | None = None) -
     return features
 
 
-def zip_map_build(spark: SparkSession, source: str, output: str | None = None, stages: Sequence[str] = ()) -> DataFrame:
+def zip_map_build(
+    spark: SparkSession, source: str, output: str | None = None, n_stages: int = N_STAGES, store: str | None = None
+) -> DataFrame:
     """Build the whole ZIP map from raw footprints, and describe the ten documents that it publishes.
 
-    Finished zones, empty ones included, are kept in ``{output}/statistics``; run again after a stop, the job computes
-    only the others. Each ZIP prefix in `stages` is computed and saved by itself before the rest, which costs a scan
-    of the footprints and limits the work that a stop can lose. The documents go to ``{output}/documents``.
+    Finished zones, empty ones included, are saved in ``{output}/statistics`` after each stage; run again after a stop,
+    the job computes only the others. `n_stages` and `store` are as for `zone_score_summary`. The documents go to
+    ``{output}/documents``.
     """
-    output = output_folder(spark, output)
-    footprints, zones, shapes = (read_table(spark, source, name) for name in ("footprints", "zones", "zone_shapes"))
-    finished = VersionedTable(spark, f"{output}/statistics", _RESULTS_SCHEMA, "region")
-    for prefix in (*stages, ""):
-        unfinished = zones.where(has_zip_prefix([prefix])).join(finished.read(), "gid", "left_anti")
-        pending, n_pending = materialize_counted(unfinished)
-        logger.info("%d zones pending under prefix %r", n_pending, prefix)
-        if n_pending:
-            results = zone_results(footprints, pending).withColumn("region", zip_region())
-            finished.merge(gathered(results, "region"), DataFrame.unionByName)
+    output, staged = output_folder(spark, output), StagedRun(spark, source, n_stages, store)
+    zones, shapes = (read_table(spark, source, name) for name in ("zones", "zone_shapes"))
+    finished = VersionedTable(spark, f"{output}/statistics", f"{RESULTS_SCHEMA}, region string", "region")
+    pending, n_pending = materialize_counted(zones.join(finished.read(), "gid", "left_anti"))
+    logger.info("%d zones pending", n_pending)
+    for results in staged.results(pending):
+        finished.merge(gathered(results.withColumn("region", zip_region()), "region"), DataFrame.unionByName)
     write_region_documents(as_features(join_to_shapes(finished.read(), shapes)), f"{output}/documents")
     return describe_region_documents(spark, f"{output}/documents")
 

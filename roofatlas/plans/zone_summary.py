@@ -1,28 +1,46 @@
 """The mean roof score and five-band histogram of every ZIP area (a zone), and runs that resume or repair it.
 
 A run's folder holds one CSV file per finished zone. A file is there whole or not at all, so the folder itself is
-the record of progress.
+the record of progress. Zones are computed in stages of neighbouring ZIP codes, and each stage is saved before the next
+begins. A stage scans the footprints but tests and parses only its own; given a `store` from `footprint_spatial_store`,
+it also reads only its own, and many stages cost little more than one.
 """
 
+import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roofatlas.functions.scores import BAND_COLUMNS, BAND_EDGES, score_statistics
-from roofatlas.functions.zipcodes import has_zip_prefix
+from roofatlas import storage
+from roofatlas.functions.scores import BAND_COLUMNS, BAND_EDGES, BAND_SCHEMA, score_statistics
+from roofatlas.functions.zipcodes import has_zip_prefix, zip_prefix
 from roofatlas.operators.spatial_join import ZoneIndex
+from roofatlas.plans.footprint_store import FootprintStore
 from roofatlas.plans.footprints import with_score
-from roofatlas.scratch import materialize, materialize_counted, output_folder
+from roofatlas.scratch import materialize, materialize_counted, materialize_measured, output_folder
 from roofatlas.sinks.documents import write_files
-from roofatlas.sources.result_files import as_result_files, read_folder, result_files
+from roofatlas.sources.headed_csv import read_headed_csv
+from roofatlas.sources.result_files import (
+    BOOKKEEPING,
+    as_result_files,
+    read_folder,
+    result_files,
+    stored_statistics,
+    supersede,
+)
+from roofatlas.sources.schemas import empty_table
 from roofatlas.sources.tables import has_table, read_table
 
 logger = logging.getLogger(__name__)
 
 # The two-digit ZIP prefixes that a repair covers unless it is given others.
 REPAIR_PREFIXES = ("37", "38", "40", "41", "42", "63", "64", "65", "73", "74")
+N_STAGES = 3
+RESULTS_SCHEMA = f"gid bigint, zcta5ce10 string, n_rows int, avg double, {BAND_SCHEMA}"
 
 
 def zone_scores(footprints: DataFrame, index: ZoneIndex, *keep: str) -> DataFrame:
@@ -32,7 +50,7 @@ def zone_scores(footprints: DataFrame, index: ZoneIndex, *keep: str) -> DataFram
         # Only the predictions of matches are parsed, which saves most of the work when few zones are wanted.
         return with_score(index.join_shapes(footprints).drop("geom"))
     # This join shuffles, and a score is far smaller than its document.
-    return index.join_shapes(with_score(footprints)).drop("geom")
+    return index.join_shapes(with_score(footprints), footprints).drop("geom")
 
 
 def summarize_zones(footprints: DataFrame, index: ZoneIndex, band_edges: Sequence[float] = BAND_EDGES) -> DataFrame:
@@ -50,68 +68,178 @@ def read_zone_summary(spark: SparkSession, source: str) -> DataFrame:
     return summarize_zones(read_table(spark, source, "footprints"), read_zone_index(spark, source))
 
 
-def zone_results(footprints: DataFrame, zones: DataFrame, band_edges: Sequence[float] = BAND_EDGES) -> DataFrame:
+def zone_results(
+    footprints: DataFrame, zones: DataFrame, index: ZoneIndex, band_edges: Sequence[float] = BAND_EDGES
+) -> DataFrame:
     """A result for every zone: its summary with ``n_rows`` 1, or nulls with ``n_rows`` 0 if nothing meets it."""
-    index = ZoneIndex.build(zones.select("gid", "geom"))
-    # With no zone left to compute, the footprints are not read at all.
-    summary = summarize_zones(footprints.where(F.lit(not index.tiles.is_empty)), index, band_edges)
-    results = zones.select("gid", "zcta5ce10").join(summary, "gid", "left")
+    results = zones.select("gid", "zcta5ce10").join(summarize_zones(footprints, index, band_edges), "gid", "left")
     n_rows = F.col(BAND_COLUMNS[0]).isNotNull().cast("int")
     return results.select("gid", "zcta5ce10", n_rows.alias("n_rows"), "avg", *BAND_COLUMNS)
 
 
+@dataclass(frozen=True)
+class StagedRun:
+    """Computes zones in stages of such a size that all zones of the source would take `n_stages`."""
+
+    spark: SparkSession
+    source: str
+    n_stages: int = N_STAGES
+    store: str | None = None
+    band_edges: Sequence[float] = BAND_EDGES
+
+    def _stages(self, zones: DataFrame) -> list[list[str]]:
+        """The three-digit prefixes of each stage."""
+        if self.n_stages < 1:
+            raise ValueError("At least one stage is needed")
+        n_all, n_done, stages = max(read_table(self.spark, self.source, "zones").count(), 1), 0, {}
+        for prefix, n_zones in sorted(zones.groupBy(zip_prefix(3)).count().collect()):
+            stages.setdefault(n_done * self.n_stages // n_all, []).append(prefix)
+            n_done += n_zones
+        return list(stages.values())
+
+    def results(self, zones: DataFrame) -> Iterator[DataFrame]:
+        """The stored `zone_results` of one stage after another. With no zones, the footprints are not read at all."""
+        index = ZoneIndex.build(zones.select("gid", zip_prefix(3).alias("prefix"), "geom"))
+        store = FootprintStore.open(self.spark, self.store) if self.store else None
+        for prefixes in self._stages(zones):
+            logger.info("Computing the ZIP prefixes %s to %s", prefixes[0], prefixes[-1])
+            own = zones.where(zip_prefix(3).between(prefixes[0], prefixes[-1]))
+            own_index = index.only(F.col("prefix").between(prefixes[0], prefixes[-1]))
+            footprints = store.near(own) if store else read_table(self.spark, self.source, "footprints")
+            yield materialize(zone_results(footprints, own, own_index, self.band_edges))
+
+    def run(self, zones: DataFrame, save: Callable[[DataFrame], None]) -> DataFrame:
+        """`save` the results of each stage as soon as they are there, and return those of all."""
+        stages = [empty_table(self.spark, RESULTS_SCHEMA)]
+        for results in self.results(zones):
+            save(results)
+            stages.append(results)
+        return reduce(DataFrame.union, stages)
+
+
 def zone_score_summary(
-    spark: SparkSession, source: str, output: str | None = None, band_edges: Sequence[float] = BAND_EDGES
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    band_edges: Sequence[float] = BAND_EDGES,
+    n_stages: int = N_STAGES,
+    store: str | None = None,
 ) -> DataFrame:
     """Mean roof score and band counts of the buildings in each ZIP area.
 
-    Writes ``{output}/{gid}_{zip}.csv`` for every zone. One that meets no building gets the header alone, which
-    records it as finished, and has no row in the result.
+    Writes ``{output}/{gid}_{zip}.csv`` for every zone, in `n_stages`, so that `resume_zone_summary` can go on after a
+    stop. A zone that meets no building gets the header alone, which records it as finished, and has no row in the
+    result. Footprints come from the `store` that `footprint_spatial_store` wrote, if one is given.
     """
-    footprints, zones = (read_table(spark, source, name) for name in ("footprints", "zones"))
-    results = materialize(zone_results(footprints, zones, band_edges))
-    write_files(as_result_files(results), output_folder(spark, output))
+    output, staged = output_folder(spark, output), StagedRun(spark, source, n_stages, store, band_edges)
+    results = staged.run(read_table(spark, source, "zones"), lambda done: write_files(as_result_files(done), output))
     return results.where("n_rows = 1").drop("n_rows")
 
 
-def _results_so_far(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """The result files in `output`, after carrying over those that only the source's ``zone_files`` hold."""
+def _results_so_far(spark: SparkSession, source: str, output: str, redone: DataFrame | None = None) -> DataFrame:
+    """The result files in `output`, after carrying over those that only the source's ``zone_files`` hold.
+
+    The files of the `redone` zones are left behind in the source.
+    """
     present = result_files(read_folder(spark, output))
     if not has_table(spark, source, "zone_files"):
         return present
     carried = result_files(read_table(spark, source, "zone_files")).join(present, "file_name", "left_anti")
+    carried = carried if redone is None else carried.join(redone, "gid", "left_anti")
     write_files(carried, output)
     return present.unionByName(carried)
 
 
-def resume_zone_summary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def resume_zone_summary(
+    spark: SparkSession, source: str, output: str | None = None, n_stages: int = N_STAGES, store: str | None = None
+) -> DataFrame:
     """Continue a stopped zone summary: compute, write and return only the zones without a result file.
 
     `output` is the stopped run's folder. If the source has that run as ``zone_files``, it may also be a new folder,
     which then ends up with all results. Any result file marks its zone as done, even an empty or damaged one.
     """
-    output = output_folder(spark, output)
+    output, staged = output_folder(spark, output), StagedRun(spark, source, n_stages, store)
     zones = read_table(spark, source, "zones")
     pending, n_pending = materialize_counted(zones.join(_results_so_far(spark, source, output), "gid", "left_anti"))
     logger.info("%d zones in all, %d pending", zones.count(), n_pending)
-    results = materialize(zone_results(read_table(spark, source, "footprints"), pending))
-    write_files(as_result_files(results), output)
-    return results
+    return staged.run(pending, lambda done: write_files(as_result_files(done), output))
 
 
 def repair_zone_summary(
-    spark: SparkSession, source: str, output: str | None = None, prefixes: Sequence[str] = REPAIR_PREFIXES
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    prefixes: Sequence[str] = REPAIR_PREFIXES,
+    n_stages: int = N_STAGES,
+    store: str | None = None,
 ) -> DataFrame:
     """Compute again the zones under some ZIP prefixes whose result came out empty, and return their new results.
 
     `output` is as for `resume_zone_summary`. Each empty file is replaced in one step, under the name that it has;
     no other file is touched. Zones that stay empty are due again next time.
     """
-    output = output_folder(spark, output)
+    output, staged = output_folder(spark, output), StagedRun(spark, source, n_stages, store)
     is_due = F.col("is_empty") & has_zip_prefix(prefixes, "zipcode")
     due_files = materialize(_results_so_far(spark, source, output).where(is_due).select("gid", "file_name"))
     due, n_due = materialize_counted(read_table(spark, source, "zones").join(due_files, "gid", "left_semi"))
     logger.info("%d zones to rerun", n_due)
-    results = materialize(zone_results(read_table(spark, source, "footprints"), due))
-    write_files(as_result_files(results).drop("file_name").join(due_files, "gid"), output)
-    return results
+
+    def replace_due_files(done: DataFrame) -> None:
+        write_files(as_result_files(done).drop("file_name").join(due_files, "gid"), output)
+
+    return staged.run(due, replace_due_files)
+
+
+def _describe_listed(listed: DataFrame, zones: DataFrame, files: DataFrame) -> DataFrame:
+    """The state of each listed gid, and of each that has a result, as the files tell it."""
+    n_files = result_files(files).groupBy("gid").agg(F.count("*").alias("n_files"))
+    own_files = result_files(files).join(listed.join(zones, "gid", "left_semi"), "gid", "left_semi")
+    values = stored_statistics(own_files).select("gid", "avg", *BAND_COLUMNS)
+    gids = listed.withColumn("is_listed", F.lit(True)).join(n_files, "gid", "full").fillna(0, ["n_files"])
+    status = (
+        F.when(F.col("is_listed").isNull(), "unlisted")
+        .when(F.col("zcta5ce10").isNull(), "unknown")
+        .when(F.col(BAND_COLUMNS[0]).isNull(), "empty")
+        .otherwise("computed")
+    )
+    described = gids.join(zones.select("gid", "zcta5ce10"), "gid", "left").join(values, "gid", "left")
+    return described.select("gid", "zcta5ce10", status.alias("status"), "avg", *BAND_COLUMNS, "n_files")
+
+
+def listed_zone_summary(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    gids: Sequence[int] = (),
+    zone_list: str | None = None,
+    n_stages: int = N_STAGES,
+    store: str | None = None,
+) -> DataFrame:
+    """Compute anew the zones in `gids` and in the ``gid`` column of the CSV file `zone_list`, and describe the folder.
+
+    `output` is as for `resume_zone_summary`. A zone's new file supersedes all its earlier ones, whatever ZIP code they
+    name. The run notes each finished stage, so after a stop the same list computes only the rest; once it has ended,
+    the same list computes everything again.
+    """
+    output, zones = output_folder(spark, output), read_table(spark, source, "zones")
+    given = spark.range(1).select(F.explode(F.lit(list(gids)).cast("array<bigint>")).alias("gid"))
+    given = given.union(read_headed_csv(spark, filter(None, [zone_list]), "gid bigint").select("gid"))
+    listed, found = materialize_measured(given.dropna().distinct(), digest=F.hex(F.bit_xor(F.xxhash64("gid"))))
+    progress = f"{output}/{BOOKKEEPING}/list-{found['digest']}.json"
+    finished = json.loads(storage.read_text(progress)) if storage.exists(progress) else []
+
+    redone = zones.join(listed, "gid", "left_semi")
+    earlier = materialize(_results_so_far(spark, source, output, redone).selectExpr("gid", "file_name AS earlier"))
+    pending, n_pending = materialize_counted(redone.where(~zip_prefix(3).isin(finished)))
+    logger.info("%d zones to run", n_pending)
+
+    def save(done: DataFrame) -> None:
+        write_files(as_result_files(done), output)
+        files = as_result_files(done).join(earlier, "gid", "left")
+        supersede(output, *files.agg(F.collect_set("earlier"), F.collect_set("file_name")).first())
+        finished.extend(done.agg(F.collect_set(zip_prefix(3))).first()[0])
+        storage.write_json(progress, finished)
+
+    StagedRun(spark, source, n_stages, store).run(pending, save)
+    storage.write_json(progress, [])
+    return _describe_listed(listed, zones, materialize(read_folder(spark, output)))

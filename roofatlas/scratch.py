@@ -30,7 +30,7 @@ def _shared_folder(spark: SparkSession) -> str:
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="roofatlas-")
         spark.sparkContext.setCheckpointDir(folder)
-    return storage.qualified(spark, folder)
+    return storage.shared(spark, folder)
 
 
 def new_folder(spark: SparkSession) -> str:
@@ -42,7 +42,8 @@ def new_folder(spark: SparkSession) -> str:
     return folder
 
 
-def _remove_own(folder: str) -> None:
+def remove_own(folder: str) -> None:
+    """Remove a folder that this run made under a random name."""
     if storage.exists(folder):
         system, path = storage.resolve(folder)
         system.delete_dir(path)
@@ -51,7 +52,7 @@ def _remove_own(folder: str) -> None:
 def discard_scratch() -> None:
     """Remove the folders that `new_folder` made in this run. DataFrames that jobs returned become unreadable."""
     while _own_folders:
-        _remove_own(_own_folders.popitem()[1])
+        remove_own(_own_folders.popitem()[1])
 
 
 @contextmanager
@@ -64,12 +65,12 @@ def short_lived_scratch() -> Iterator[None]:
     finally:
         _short_lived.reset(token)
         for folder in made:
-            _remove_own(folder)
+            remove_own(folder)
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """Where a job writes: the caller's folder, or else a new scratch folder."""
-    return storage.qualified(spark, output) if output else new_folder(spark)
+    return storage.shared(spark, output) if output else new_folder(spark)
 
 
 def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:

@@ -1,22 +1,28 @@
-"""Parquet tables that are written once."""
+"""Parquet tables that a job writes whole."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roofatlas import storage
+from roofatlas.sinks.versioned import VersionedTable
+
+# The partition column of a table that is not divided.
+_UNDIVIDED = "all_rows"
 
 
 def write_table(df: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
-    """Write a new table, refusing a folder that exists, and return its rows as stored.
+    """Write a table, replacing in one step what an earlier run wrote there, and return its rows as stored.
 
     The `partition_by` column must not be null. It is read back with its declared type, so '0' stays text.
     """
-    df.write.parquet(folder, partitionBy=partition_by)
-    stored = df.sparkSession.read.schema(df.schema).parquet(storage.without_wildcards(folder))
-    if partition_by and df.schema[partition_by].dataType == StringType():
-        # Spark files the empty string under the same name as null.
-        stored = stored.fillna("", [partition_by])
-    return stored.select(*df.columns)
+    rows = df if partition_by else df.withColumn(_UNDIVIDED, F.lit(True))
+    table = VersionedTable.like(rows, folder, partition_by or _UNDIVIDED)
+    table.replace_partitions(rows, emptied=table.partitions())
+    return table.read().drop(_UNDIVIDED)
+
+
+def read_written(spark: SparkSession, folder: str) -> DataFrame:
+    """The current rows of a table or of the layers that a job has written."""
+    return VersionedTable.open(spark, folder).read().drop(_UNDIVIDED)
 
 
 def gathered(df: DataFrame, partition_by: str) -> DataFrame:

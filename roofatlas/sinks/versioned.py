@@ -3,12 +3,16 @@
 Overwriting partitions in place loses data when a job stops halfway. Here every change goes to a new folder below
 ``data``, and then a small numbered file below ``versions`` says which folder holds each partition and which
 deliveries have been applied. Readers follow the last such file, so a change that stops before writing it never
-happened. One job at a time may write. Nothing is ever deleted; see `VersionedTable.unused_folders`.
+happened. One job at a time may write.
+
+Nothing that an earlier run wrote is ever deleted; see `VersionedTable.unused_folders`. With the setting
+``spark.roofatlas.keptVersions``, a run removes its own folders once they are that many versions out of date.
 """
 
 import json
+import logging
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -19,12 +23,19 @@ from pyspark.sql.types import StringType, StructType
 
 from roofatlas import storage
 from roofatlas.functions.documents import KEEP_NULLS
-from roofatlas.scratch import materialize_measured
+from roofatlas.scratch import materialize_measured, remove_own
 from roofatlas.sources.schemas import empty_table
 
+logger = logging.getLogger(__name__)
+
 # The folder name that Spark gives the partition of the empty string.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+KEPT_VERSIONS_SETTING = "spark.roofatlas.keptVersions"
+
+# For each table, the folders that this run wrote, and the last version that used each.
+_own_folders: dict[str, dict[str, int]] = {}
+
 
 class Delivery(NamedTuple):
     """What a change is recorded as. A stream reuses its name with a rising number."""
@@ -37,6 +48,14 @@ class _Version(NamedTuple):
     number: int
     partitions: dict[str, str]
     applied: dict[str, int]
+    layout: dict[str, str] | None = None
+
+
+def _last_version(location: str) -> _Version:
+    names = [name for name in storage.file_names(f"{location}/versions") if name.endswith(".json")]
+    if not names:
+        return _Version(0, {}, {})
+    return _Version(**json.loads(storage.read_text(f"{location}/versions/{names[-1]}")))
 
 
 @dataclass(frozen=True)
@@ -49,15 +68,23 @@ class VersionedTable:
     partition_by: str
     file_format: str = "parquet"
 
-    def _current(self) -> _Version:
-        names = [name for name in storage.file_names(f"{self.location}/versions") if name.endswith(".json")]
-        if not names:
-            return _Version(0, {}, {})
-        return _Version(**json.loads(storage.read_text(f"{self.location}/versions/{names[-1]}")))
+    @classmethod
+    def like(cls, rows: DataFrame, location: str, partition_by: str, file_format: str = "parquet") -> "VersionedTable":
+        """A table for rows with the columns of `rows`."""
+        return cls(rows.sparkSession, location, rows.schema.toNullable().toDDL(), partition_by, file_format)
+
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> "VersionedTable":
+        """A table that has been written before."""
+        location = storage.qualified(spark, location)
+        if not (layout := _last_version(location).layout):
+            raise FileNotFoundError(f"{location} holds no table")
+        return cls(spark, location, **layout)
 
     def partitions(self) -> dict[str, str]:
         """The folder of each partition, by its value as text."""
-        return {value: f"{self.location}/data/{folder}" for value, folder in self._current().partitions.items()}
+        folders = _last_version(self.location).partitions
+        return {value: f"{self.location}/data/{folder}" for value, folder in folders.items()}
 
     def unused_folders(self) -> list[str]:
         """Folders that only older versions or stopped changes use, for whoever decides how long to keep them."""
@@ -65,8 +92,9 @@ class VersionedTable:
         written = {f"{change}/{name}" for change in changes for name in storage.folder_names(change)}
         return sorted(written - set(self.partitions().values()))
 
-    def has_applied(self, delivery: Delivery) -> bool:
-        return self._current().applied.get(delivery.name, -1) >= delivery.number
+    def unapplied(self, deliveries: Iterable[Delivery]) -> list[Delivery]:
+        applied = _last_version(self.location).applied
+        return [delivery for delivery in deliveries if applied.get(delivery.name, -1) < delivery.number]
 
     def read(self, values: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of some. Later changes do not affect the DataFrame."""
@@ -79,11 +107,9 @@ class VersionedTable:
             rows = rows.fillna("", [self.partition_by])
         return rows.select(*StructType.fromDDL(self.schema).names)
 
-    def replace_partitions(
-        self, rows: DataFrame, delivery: Delivery | None = None, emptied: Collection[str] = ()
-    ) -> None:
+    def replace_partitions(self, rows: DataFrame, *deliveries: Delivery, emptied: Collection[str] = ()) -> None:
         """Replace the partitions that occur in `rows` or are named in `emptied`, and keep all others."""
-        current = self._current()
+        current = _last_version(self.location)
         change = f"change={current.number + 1}-{uuid.uuid4().hex[:8]}"
         writer = rows.to(StructType.fromDDL(self.schema)).write.options(**KEEP_NULLS).partitionBy(self.partition_by)
         writer.save(f"{self.location}/data/{change}", self.file_format)
@@ -92,25 +118,35 @@ class VersionedTable:
         for name in storage.folder_names(f"{self.location}/data/{change}"):
             value = unquote(name.removeprefix(f"{self.partition_by}="))
             partitions["" if value == _EMPTY_VALUE else value] = f"{change}/{name}"
-        applied = {**current.applied, **dict([delivery] if delivery else [])}
-        version = _Version(current.number + 1, partitions, applied)
+        layout = {"schema": self.schema, "partition_by": self.partition_by, "file_format": self.file_format}
+        version = _Version(current.number + 1, partitions, current.applied | dict(deliveries), layout)
         storage.write_json(f"{self.location}/versions/{version.number:012}.json", version._asdict())
+        self._expire(version, change)
+
+    def _expire(self, version: _Version, change: str) -> None:
+        if not (n_kept := int(self.spark.conf.get(KEPT_VERSIONS_SETTING, "0"))):
+            return
+        own = _own_folders.setdefault(self.location, {})
+        in_use = [folder for folder in version.partitions.values() if folder in own or folder.startswith(f"{change}/")]
+        own.update(dict.fromkeys(in_use, version.number))
+        for folder in [folder for folder, last_used in own.items() if last_used <= version.number - max(n_kept, 1)]:
+            remove_own(f"{self.location}/data/{folder}")
+            del own[folder]
 
     def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        delivery: Delivery | None = None,
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], *deliveries: Delivery
     ) -> None:
         """Rewrite the partitions that `changes` touch as ``combine(their stored rows, changes)``.
 
-        A delivery that has been applied before is skipped without reading `changes`.
+        If all `deliveries` have been applied before, `changes` is not even read. This suits tables whose size the map
+        bounds; for those that grow with the input, see `roofatlas.sinks.change_log`.
         """
-        if delivery and self.has_applied(delivery):
+        if deliveries and not self.unapplied(deliveries):
+            logger.warning("Skipped %s: already applied to %s", ", ".join(map(str, deliveries)), self.location)
             return
         changes, found = materialize_measured(changes, touched=F.collect_set(F.col(self.partition_by).cast("string")))
         touched = set(found["touched"])
-        self.replace_partitions(combine(self.read(touched), changes), delivery, touched)
+        self.replace_partitions(combine(self.read(touched), changes), *deliveries, emptied=touched)
 
 
 def adding_up(*counts: str) -> Callable[[DataFrame, DataFrame], DataFrame]:

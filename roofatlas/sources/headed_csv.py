@@ -18,22 +18,35 @@ from roofatlas.functions.text import scanned_file_name
 from roofatlas.sources.schemas import empty_table
 
 
+def _text(field: StructField, header: tuple[str, ...]) -> Column:
+    return F.col(f"_c{header.index(field.name)}") if field.name in header else F.lit(None).cast("string")
+
+
 def _typed(field: StructField, header: tuple[str, ...]) -> Column:
-    text = F.col(f"_c{header.index(field.name)}") if field.name in header else F.lit(None).cast("string")
+    text = _text(field, header)
     if isinstance(field.dataType, IntegralType):
         # Data frame libraries write 3.0 for 3 in a column that has gaps.
         text = F.regexp_replace(text, r"\.0*\s*\z", "")
     return text.try_cast(field.dataType).alias(field.name)
 
 
+def _unreadable(fields: Iterable[StructField], header: tuple[str, ...]) -> Column:
+    def fault(field: StructField) -> Column:
+        text = _text(field, header)
+        reason = F.concat(F.lit(f"{field.name} is no {field.dataType.simpleString()}: "), text)
+        return F.when(_typed(field, header).isNull() & ~F.trim(text).isin("", "NaN"), reason)
+
+    return F.nullif(F.concat_ws("; ", *map(fault, fields)), F.lit("")).alias("unreadable")
+
+
 def read_headed_csv(
     spark: SparkSession, files: Iterable[str], schema: str, optional: Collection[str] = (), multi_line: bool = False
 ) -> DataFrame:
     """The columns of `schema`, and ``file_name``, from files that may each order their columns differently.
 
-    Other columns are ignored, and a value that does not fit its type becomes null. A file that lacks a column
-    which is not `optional` raises `ValueError` before any row is read. With `multi_line`, quoted values may hold line
-    breaks, but each file is then read by a single task.
+    Other columns are ignored. A value that does not fit its type becomes null, and ``unreadable`` then quotes it. A
+    file that lacks a column which is not `optional` raises `ValueError` before any row is read. With `multi_line`,
+    quoted values may hold line breaks, but each file is then read by a single task.
     """
     fields = StructType.fromDDL(schema).fields
     by_header = defaultdict(list)
@@ -48,5 +61,6 @@ def read_headed_csv(
     for header, paths in by_header.items():
         as_text = ", ".join(f"_c{position} string" for position in range(len(header)))
         rows = spark.read.csv(paths, schema=as_text, header=True, escape='"', multiLine=multi_line)
-        tables.append(rows.select(*(_typed(field, header) for field in fields), scanned_file_name().alias("file_name")))
-    return reduce(DataFrame.union, tables) if tables else empty_table(spark, f"{schema}, file_name string")
+        typed = (_typed(field, header) for field in fields)
+        tables.append(rows.select(*typed, scanned_file_name().alias("file_name"), _unreadable(fields, header)))
+    return reduce(DataFrame.union, tables, empty_table(spark, f"{schema}, file_name string, unreadable string"))

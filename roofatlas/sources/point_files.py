@@ -4,6 +4,8 @@ They are read as numbered lines and parsed against their own header, so that a b
 text and place, and any number of layouts is handled in one scan.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ POINT_COLUMNS = (*REQUIRED_COLUMNS, "area_malady")
 REJECT_COLUMNS = ("file_name", "line_no", "line_text", "status")
 SCAN_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
-_EXPORT_NAME = "substring_index(file_name, '/', 1) AS export_name"
+EXPORT_NAME = "substring_index(file_name, '/', 1) AS export_name"
 
 
 def with_origin(text: DataFrame, folder: str) -> DataFrame:
@@ -48,32 +50,45 @@ def read_point_lines(spark: SparkSession, folder: str) -> DataFrame:
     return numbered(with_origin(spark.read.options(**SCAN_OPTIONS).text(storage.without_wildcards(folder)), folder))
 
 
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """`read_point_lines` for a folder or for one file of any name."""
+    folder, _, name = storage.qualified(spark, path).rpartition("/")
+    if name not in storage.file_names(folder):
+        return read_point_lines(spark, path)
+    return numbered(with_origin(spark.read.text(storage.without_wildcards(f"{folder}/{name}")), folder))
+
+
 def export_names(lines: DataFrame) -> DataFrame:
     """The ``export_name`` of each file, whether or not it holds a point."""
-    return lines.where("line_no = 1").selectExpr(_EXPORT_NAME)
+    return lines.where("line_no = 1").selectExpr(EXPORT_NAME)
 
 
-def _layouts(lines: DataFrame) -> DataFrame:
-    """For each file with a sound header: its number of fields, and where each point column is (0 if nowhere)."""
+def _layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For each file with a sound header: its ``names``, and where each point column is (0 if nowhere)."""
     headers = with_computed(lines.where("line_no = 1"), names=F.transform(csv_fields(F.col("line_text")), csv_value))
-    named_once = " AND ".join(f"size(names) - size(array_remove(names, '{name}')) = 1" for name in REQUIRED_COLUMNS)
-    places = (f"int(array_position(names, '{name}')) AS {name}_at" for name in POINT_COLUMNS)
-    return headers.where(named_once).selectExpr("file_name", "size(names) AS n_fields", *places)
+    for name in columns[: len(REQUIRED_COLUMNS)]:
+        headers = headers.where(F.size("names") - F.size(F.array_remove("names", name)) == 1)
+    places = {f"{role}_at": F.array_position("names", name).cast("int") for role, name in zip(POINT_COLUMNS, columns)}
+    return headers.select("file_name", "names").withColumns(places)
 
 
 def _status() -> Column:
     return (
-        F.when(F.col("n_fields").isNull(), "bad_header")
-        .when(~F.array_size("fields").eqNullSafe(F.col("n_fields")), "bad_fields")
+        F.when(F.col("names").isNull(), "bad_header")
+        .when(~F.array_size("fields").eqNullSafe(F.array_size("names")), "bad_fields")
         .when(~is_valid_position(), "bad_position")
         .when(F.col("property_id").isNull() & (F.col("property_id_text") != ""), "bad_id")
         .otherwise("ok")
     )
 
 
-def parse_point_lines(lines: DataFrame) -> DataFrame:
-    """One row per non-empty data line, with its ``export_name``, ``status`` and, if that is 'ok', its values."""
-    body = Lookup.of(_layouts(lines)).join(lines.where("line_no != 1 AND line_text != ''"), ["file_name"], "left")
+def split_lines(lines: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
+    """Each non-empty data line with its ``fields``, its header's ``names``, the `POINT_COLUMNS` and a ``status``.
+
+    `required` is what the files call the id, the latitude and the longitude.
+    """
+    layouts = Lookup.of(_layouts(lines, [*required, *POINT_COLUMNS[len(required) :]]))
+    body = layouts.join(lines.where("line_no != 1 AND line_text != ''"), ["file_name"], "left")
     split = with_computed(body, fields=csv_fields(F.col("line_text")))
     texts = split.withColumns({f"{n}_text": csv_value(F.expr(f"get(fields, {n}_at - 1)")) for n in POINT_COLUMNS})
     typed = with_computed(
@@ -81,11 +96,10 @@ def parse_point_lines(lines: DataFrame) -> DataFrame:
         property_id=parse_integer(F.col("property_id_text")),
         **{name: parse_decimal(F.col(f"{name}_text")) for name in POINT_COLUMNS[1:]},
     )
-    return typed.withColumn("status", _status()).selectExpr(
-        "file_name",
-        "line_no",
-        "line_text",
-        _EXPORT_NAME,
-        "status",
-        *(f"if(status = 'ok', {name}, NULL) AS {name}" for name in POINT_COLUMNS),
-    )
+    return typed.withColumn("status", _status())
+
+
+def parse_point_lines(lines: DataFrame) -> DataFrame:
+    """One row per non-empty data line, with its ``export_name``, ``status`` and, if that is 'ok', its values."""
+    values = (f"if(status = 'ok', {name}, NULL) AS {name}" for name in POINT_COLUMNS)
+    return split_lines(lines).selectExpr("file_name", "line_no", "line_text", EXPORT_NAME, "status", *values)

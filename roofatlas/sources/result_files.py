@@ -1,6 +1,7 @@
 """The output folder of a zone summary: one ``{gid}_{zip}.csv`` per zone, with a header and at most one line."""
 
-from collections.abc import Iterator
+import json
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,15 +16,32 @@ from roofatlas.operators.computed import with_computed
 from roofatlas.sources.schemas import SCHEMAS, empty_table
 
 RESULT_COLUMNS = ("gid", "zcta5ce10", "avg", *BAND_COLUMNS)
+# The folder, among the results, for what runs note about themselves.
+BOOKKEEPING = ".runs"
 
 _RESULT_NAME = r"\A([0-9]{1,18})_([0-9]{1,18})\.csv\z"
 _RESULT_LINE = rf"\A[0-9]+,[0-9]+,(?:{DECIMAL_PATTERN})?(?:,[0-9]+){{{len(BAND_COLUMNS)}}}\z"
 
 
+def _superseded(folder: str) -> set[str]:
+    location = f"{folder}/{BOOKKEEPING}/superseded.json"
+    return set(json.loads(storage.read_text(location))) if storage.exists(location) else set()
+
+
+def supersede(folder: str, outdated: Iterable[str], current: Iterable[str]) -> None:
+    """Make `read_folder` pass over results that a file of another name has replaced.
+
+    Earlier runs' files are never deleted; ``{folder}/.runs/superseded.json`` lists those that can be.
+    """
+    names = (_superseded(folder) | set(outdated)) - set(current)
+    if names != _superseded(folder):
+        storage.write_json(f"{folder}/{BOOKKEEPING}/superseded.json", sorted(names))
+
+
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file of a folder as the table ``zone_files``. Spark's own readers would skip empty and hidden files."""
     folder = storage.qualified(spark, folder)
-    names = storage.file_names(folder)
+    names = sorted(set(storage.file_names(folder)) - _superseded(folder))
     if not names:
         return empty_table(spark, SCHEMAS["zone_files"])
 

@@ -2,20 +2,45 @@
 
 from fnmatch import fnmatchcase
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roofatlas import storage
 from roofatlas.functions.text import from_file_name
 from roofatlas.sources.headed_csv import read_headed_csv
+from roofatlas.sources.schemas import SCHEMAS
 
 _COLUMNS = "unit_id bigint, unit_latitude double, unit_longitude double, score_binned int, scored_at timestamp"
 
 
+def _file_names(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in storage.file_names(storage.qualified(spark, folder)) if fnmatchcase(name, "scores_*.csv")]
+
+
+def _carrier() -> Column:
+    return from_file_name(F.regexp_extract("file_name", r"(?s)\Ascores_(.*)\.csv\z", 1)).alias("carrier")
+
+
+def carriers_with_files(spark: SparkSession, folder: str) -> DataFrame:
+    names = F.lit(_file_names(spark, folder)).cast("array<string>")
+    return spark.range(1).select(F.explode(names).alias("file_name")).select(_carrier())
+
+
+def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    files = [f"{folder}/{name}" for name in _file_names(spark, folder)]
+    rows = read_headed_csv(spark, files, _COLUMNS, optional=["scored_at"]).withColumn("carrier", _carrier())
+    return rows.select(*StructType.fromDDL(SCHEMAS["unit_scores"]).names, "unreadable")
+
+
 def read_score_files(spark: SparkSession, folder: str) -> DataFrame:
-    """All score files of a folder as the table ``unit_scores``. Only ``scored_at`` may be absent from a file."""
-    folder = storage.qualified(spark, folder)
-    files = [f"{folder}/{name}" for name in storage.file_names(folder) if fnmatchcase(name, "scores_*.csv")]
-    rows = read_headed_csv(spark, files, _COLUMNS, optional=["scored_at"])
-    carrier = from_file_name(F.regexp_extract("file_name", r"(?s)\Ascores_(.*)\.csv\z", 1)).alias("carrier")
-    return rows.select("unit_id", carrier, "unit_latitude", "unit_longitude", "score_binned", "scored_at")
+    """All score files of a folder as the table ``unit_scores``, without their `unreadable_score_lines`.
+
+    Only ``scored_at`` may be absent from a file.
+    """
+    return _read_lines(spark, folder).where("unreadable IS NULL").drop("unreadable")
+
+
+def unreadable_score_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines with a value that does not fit its type: what could be read of them, and a ``reason``."""
+    return _read_lines(spark, folder).where("unreadable IS NOT NULL").withColumnRenamed("unreadable", "reason")

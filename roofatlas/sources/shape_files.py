@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roofatlas import storage
 from roofatlas.functions.geojson import NESTING, geojson_header, parse_geometry
 from roofatlas.functions.geometry import USABLE_STATUSES
-from roofatlas.operators.computed import with_computed
+from roofatlas.operators.computed import spread, with_computed
 from roofatlas.operators.shapes import inspected
 from roofatlas.sources.headed_csv import read_headed_csv
 from roofatlas.sources.schemas import SCHEMAS
@@ -16,13 +16,13 @@ def read_shape_files(spark: SparkSession, folder: str) -> DataFrame:
     """All CSV files of a folder as the table ``zone_shapes``."""
     folder = storage.qualified(spark, folder)
     files = [f"{folder}/{name}" for name in storage.file_names(folder) if name.endswith(".csv")]
-    return read_headed_csv(spark, files, SCHEMAS["zone_shapes"], multi_line=True).drop("file_name")
+    return read_headed_csv(spark, files, SCHEMAS["zone_shapes"], multi_line=True).drop("file_name", "unreadable")
 
 
 def parse_shapes(shapes: DataFrame) -> DataFrame:
     """Add ``geom``, its box and a ``status``: 'missing', 'malformed', 'unsupported', 'unusable' or 'ok'."""
     text, header = F.col("st_asgeojson"), F.col("_header")
-    typed = with_computed(shapes, _header=geojson_header(text))
+    typed = with_computed(spread(shapes), _header=geojson_header(text))
     parsed = with_computed(typed, geom=parse_geometry(text, header["type"]))
     status = (
         F.when(text.isNull() | (F.trim(text) == ""), "missing")

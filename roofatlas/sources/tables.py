@@ -7,7 +7,6 @@ as a folder ``{name}`` of those files, so every job runs on either form.
 from pyspark.sql import DataFrame, SparkSession
 
 from roofatlas import storage
-from roofatlas.operators.computed import spread
 from roofatlas.sources.count_files import read_count_files
 from roofatlas.sources.point_files import read_point_lines
 from roofatlas.sources.result_files import read_folder
@@ -23,16 +22,6 @@ _FILE_READERS = {
     "zone_shapes": read_shape_files,
 }
 
-# Tables whose rows take far longer to parse than to move, each with a column that tells its rows apart.
-_COSTLY_TABLES = {
-    "footprints": "footprint_id",
-    "zones": "gid",
-    "zone_shapes": "gid",
-    "annotation": "annotation_id",
-    "point_lines": "line_no",
-}
-_SMALL_FILE_BYTES = 32 << 20
-
 
 def has_table(spark: SparkSession, source: str, name: str) -> bool:
     """Whether `source` holds the table, as Parquet or as delivered files."""
@@ -40,15 +29,20 @@ def has_table(spark: SparkSession, source: str, name: str) -> bool:
     return storage.exists(f"{folder}.parquet") or (name in _FILE_READERS and storage.exists(folder))
 
 
-def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """A table of `source` with its declared schema."""
-    folder = f"{storage.qualified(spark, source)}/{name}"
+def delivered_folder(spark: SparkSession, source: str, name: str) -> str | None:
+    """The folder of the table's delivered files; None if the table is there as Parquet."""
     if not has_table(spark, source, name):
         raise FileNotFoundError(f"{source} holds no table {name!r}")
-    if not storage.exists(f"{folder}.parquet"):
+    folder = f"{storage.qualified(spark, source)}/{name}"
+    return None if storage.exists(f"{folder}.parquet") else folder
+
+
+def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """A table of `source` with its declared schema."""
+    if folder := delivered_folder(spark, source, name):
         return _FILE_READERS[name](spark, folder)
-    table = spark.read.schema(SCHEMAS[name]).parquet(storage.without_wildcards(f"{folder}.parquet"))
-    return _spread_if_small(table, name, f"{folder}.parquet")
+    location = f"{storage.qualified(spark, source)}/{name}.parquet"
+    return spark.read.schema(SCHEMAS[name]).parquet(storage.without_wildcards(location))
 
 
 def stream_table(spark: SparkSession, source: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -58,13 +52,4 @@ def stream_table(spark: SparkSession, source: str, name: str, files_per_batch: i
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # As a pattern, the name may be a single file as well as a folder.
-    table = reader.parquet(f"{storage.without_wildcards(folder)}/{{{name}.parquet}}")
-    return _spread_if_small(table, name, f"{folder}/{name}.parquet")
-
-
-def _spread_if_small(table: DataFrame, name: str, location: str) -> DataFrame:
-    """Share out a single small file, which one core would otherwise work through alone."""
-    size = storage.file_size(location)
-    if name in _COSTLY_TABLES and size is not None and size < _SMALL_FILE_BYTES:
-        return spread(table, _COSTLY_TABLES[name])
-    return table
+    return reader.parquet(f"{storage.without_wildcards(folder)}/{{{name}.parquet}}")

@@ -33,6 +33,15 @@ def qualified(spark: SparkSession, path: str) -> str:
     return default.rstrip("/") + path
 
 
+def shared(spark: SparkSession, path: str) -> str:
+    """`qualified`, for a place that executors write to. A cluster must say ``file://`` to mean a shared mount."""
+    location = qualified(spark, path)
+    is_guessed = location.startswith("file:") and not str(path).startswith("file:")
+    if is_guessed and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"{path!r} would be a different folder on each machine; give its scheme")
+    return location
+
+
 def path_of(location: str) -> str:
     """A location without its scheme and host."""
     return posixpath.normpath(re.sub(ORIGIN_PATTERN, "", location) + "/").rstrip("/")
@@ -52,10 +61,10 @@ def exists(location: str) -> bool:
     return system.get_file_info(path).type != fs.FileType.NotFound
 
 
-def file_size(location: str) -> int | None:
-    """The size in bytes of a plain file; None for a folder."""
-    system, path = resolve(location)
-    return system.get_file_info(path).size
+def file_stamps(locations: Iterable[str]) -> list[str]:
+    """For each file, a text that changes with its path, size or time of modification."""
+    found = (system.get_file_info(path) for system, path in map(resolve, locations))
+    return [f"{file.path} {file.size} {file.mtime_ns}" for file in found]
 
 
 def _entries(folder: str, kind: fs.FileType) -> list[str]:

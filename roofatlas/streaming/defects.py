@@ -7,26 +7,24 @@ from roofatlas.functions.times import utc_day, utc_week
 from roofatlas.operators.lookup import Lookup
 from roofatlas.operators.ordered import with_previous
 from roofatlas.plans.annotations import Annotations
-from roofatlas.scratch import materialize_measured, output_folder
-from roofatlas.sinks.versioned import Delivery, VersionedTable, adding_up
+from roofatlas.scratch import materialize, output_folder
+from roofatlas.sinks.change_log import ChangeLog, key_bucket, net_counts
+from roofatlas.sinks.versioned import Delivery
 from roofatlas.sources.tables import stream_table
 from roofatlas.streaming.batches import run_stream
 
 _WEEKLY_RESOLUTION = 3
 # Annotations that agree in these columns are one reading; the digest stands for the text of data_points.
 _READING = ["gtu_id", "vision_classifier_id", "created_at", "digest"]
-_SEEN_SCHEMA = (
-    "gtu_id bigint, vision_classifier_id bigint, created_at timestamp, digest binary, malady string, area double, "
-    "week date, batch bigint"
-)
-_WEEKS_SCHEMA = "week date, malady string, hex string, count bigint, n_pos bigint, quarter date"
+_SEEN_SCHEMA = "gtu_id bigint, vision_classifier_id bigint, created_at timestamp, digest binary, week date"
+_WEEKS_SCHEMA = "week date, malady string, hex string, count bigint, n_pos bigint"
 
 _SUBJECT = ["property_id", "malady"]
-_READINGS_SCHEMA = (
-    "property_id bigint, malady string, created_at timestamp, annotation_id bigint, area double, batch bigint"
-)
+_READINGS_SCHEMA = "property_id bigint, malady string, created_at timestamp, annotation_id bigint, area double"
+# An entry with a sign of -1 withdraws an alert.
 _ALERTS_SCHEMA = (
-    "annotation_id bigint, property_id bigint, malady string, day date, area_malady double, previous_id bigint"
+    "annotation_id bigint, property_id bigint, malady string, day date, area_malady double, previous_id bigint, "
+    "sign bigint"
 )
 
 
@@ -39,27 +37,24 @@ def stream_weekly_defect_rates(
 ) -> DataFrame:
     """Track each defect's weekly rate per large hexagon as annotations arrive, counting redelivered ones once.
 
-    The counts are kept in ``{output}/weeks``, divided by quarter, so that a late row rewrites only its own quarter.
-    ``{output}/seen`` remembers the readings. It is a table and not streaming state, because it must grow for good,
+    Each batch appends its counts to ``{output}/weeks``. ``{output}/seen`` remembers the readings in the order of their
+    weeks, and a batch reads only its own weeks. It is a table and not streaming state, because it must grow for good,
     and because copies within a batch can then be merged before they are shuffled.
     """
     output = output_folder(spark, output)
     annotations = Annotations.read(spark, source)
-    seen = VersionedTable(spark, f"{output}/seen", _SEEN_SCHEMA, "batch")
-    weeks = VersionedTable(spark, f"{output}/weeks", _WEEKS_SCHEMA, "quarter")
+    seen = ChangeLog(spark, f"{output}/seen", _SEEN_SCHEMA, F.unix_date("week"))
+    weeks = ChangeLog(spark, f"{output}/weeks", _WEEKS_SCHEMA, F.unix_date("week"), net_counts("count", "n_pos"))
 
     def apply_batch(batch: DataFrame, delivery: Delivery) -> None:
-        if not seen.has_applied(delivery):
-            digested = batch.withColumn("digest", F.unhex(F.coalesce(F.sha2("data_points", 256), F.lit(""))))
-            readings = annotations.with_rows(digested.where("created_at IS NOT NULL")).readings()
-            distinct = readings.select(*_READING, "malady", "area", utc_week("created_at").alias("week")).distinct()
-            distinct, span = materialize_measured(distinct, first=F.min("week"), last=F.max("week"))
-            earlier = seen.read().where(F.col("week").between(span["first"], span["last"]))
-            unseen = distinct.join(earlier, _READING, "left_anti")
-            seen.replace_partitions(unseen.withColumn("batch", F.lit(delivery.number)), delivery)
-        new = seen.read([str(delivery.number)])
-        changes = annotations.per_hex(["week", "malady"], _WEEKLY_RESOLUTION, new)
-        weeks.merge(changes.withColumn("quarter", F.trunc("week", "quarter")), adding_up("count", "n_pos"), delivery)
+        digested = batch.withColumn("digest", F.unhex(F.coalesce(F.sha2("data_points", 256), F.lit(""))))
+        readings = annotations.with_rows(digested.where("created_at IS NOT NULL")).readings()
+        readings = readings.select(*_READING, "malady", "area", utc_week("created_at").alias("week"))
+        distinct = materialize(readings.distinct())
+        unseen = materialize(distinct.join(seen.entries_near(distinct), _READING, "left_anti"))
+        # The counts go first: until the readings are remembered too, a replay finds the same ones unseen.
+        weeks.append(annotations.per_hex(["week", "malady"], _WEEKLY_RESOLUTION, unseen), delivery)
+        seen.append(unseen.drop("malady", "area"), delivery)
 
     run_stream(stream_table(spark, source, "annotation", files_per_batch), apply_batch, output, follow)
     return weeks.read().selectExpr("week", "malady", "hex", "count", "n_pos", "n_pos / count AS rate")
@@ -87,23 +82,26 @@ def stream_new_defect_alerts(
     """Raise an alert when a defect appears on a property whose previous reading was clear.
 
     A late reading can add, change or withdraw an alert. So all readings are kept in ``{output}/readings``, and each
-    batch works out afresh the standing alerts in ``{output}/alerts`` of the properties and defects that it mentions.
+    batch works out afresh the alerts of the properties and defects that it mentions. Only what differs from the
+    standing alerts is appended to ``{output}/alerts``.
     """
     output = output_folder(spark, output)
     annotations = Annotations.read(spark, source)
     properties = Lookup.of_stored(annotations.properties())
-    history = VersionedTable(spark, f"{output}/readings", _READINGS_SCHEMA, "batch")
-    alerts = VersionedTable(spark, f"{output}/alerts", _ALERTS_SCHEMA, "malady")
+    history = ChangeLog(spark, f"{output}/readings", _READINGS_SCHEMA, key_bucket(*_SUBJECT))
+    alerts = ChangeLog(spark, f"{output}/alerts", _ALERTS_SCHEMA, key_bucket(*_SUBJECT), net_counts("sign"))
 
     def apply_batch(batch: DataFrame, delivery: Delivery) -> None:
-        if alerts.has_applied(delivery):
-            return
         readings = annotations.with_rows(batch.where("created_at IS NOT NULL")).readings().where("area IS NOT NULL")
-        history.replace_partitions(properties.join(readings, ["gtu_id"]).withColumn("batch", F.lit(delivery.number)))
-        mentioned = Lookup.of(history.read([str(delivery.number)]).select(*_SUBJECT).distinct())
-        revised = new_defect_alerts(mentioned.join(history.read(), _SUBJECT, "left_semi"))
-        standing = mentioned.join(alerts.read(), _SUBJECT, "left_anti").unionByName(revised)
-        alerts.replace_partitions(standing, delivery, emptied=alerts.partitions())
+        located = properties.join(readings, ["gtu_id"])
+        arrived = materialize(located.select(*_SUBJECT, "created_at", "annotation_id", "area"))
+        # The alerts go first: until the readings are added too, a replay finds the same history.
+        if not alerts.has_applied(delivery):
+            mentioned = Lookup.of(arrived.select(*_SUBJECT).distinct())
+            earlier, raised = (mentioned.join(log.entries_near(arrived), _SUBJECT, "semi") for log in (history, alerts))
+            revised = new_defect_alerts(earlier.unionByName(arrived)).withColumn("sign", F.lit(1))
+            alerts.append(net_counts("sign")(revised.unionByName(raised.withColumn("sign", -F.col("sign")))), delivery)
+        history.append(arrived, delivery)
 
     run_stream(stream_table(spark, source, "annotation", files_per_batch), apply_batch, output, follow)
-    return alerts.read()
+    return alerts.read().drop("sign")

@@ -9,11 +9,12 @@ from roofatlas.functions.scores import is_low_bin
 from roofatlas.operators.hexgrid import with_cell
 from roofatlas.operators.lookup import Lookup
 from roofatlas.operators.rates import supported_rates
-from roofatlas.plans.carrier_tables import UNIT_KEY, current_rows, current_units_table, keep_current
+from roofatlas.plans.carrier_tables import UNIT_KEY, current_rows, current_units_table
 from roofatlas.plans.point_exports import count_points
 from roofatlas.plans.units import counted_units
 from roofatlas.scratch import materialize, output_folder
-from roofatlas.sinks.versioned import Delivery, VersionedTable, adding_up
+from roofatlas.sinks.change_log import ChangeLog, key_bucket, net_counts
+from roofatlas.sinks.versioned import Delivery, VersionedTable
 from roofatlas.sources.point_files import SCAN_OPTIONS, numbered, with_origin
 from roofatlas.sources.tables import stream_table
 from roofatlas.streaming.batches import run_stream
@@ -36,14 +37,14 @@ def stream_hex_counts(
     ``{output}/quarantine``.
     """
     output, inbox = output_folder(spark, output), f"{storage.qualified(spark, source)}/point_lines"
-    counts = VersionedTable(spark, f"{output}/counts", _COUNTS_SCHEMA, "export_name")
+    counts = ChangeLog(spark, f"{output}/counts", _COUNTS_SCHEMA, key_bucket("hex"), net_counts("count", "n_files"))
     quarantine = VersionedTable(spark, f"{output}/quarantine", _REJECTS_SCHEMA, "batch")
 
     def apply_batch(lines: DataFrame, delivery: Delivery) -> None:
         changes, rejected = count_points(numbered(lines))
         quarantine.replace_partitions(rejected.withColumn("batch", F.lit(delivery.number)))
         # A file lies in exactly one batch, so the numbers of files add up like the counts.
-        counts.merge(changes, adding_up("count", "n_files"), delivery)
+        counts.append(changes, delivery)
 
     reader = spark.readStream.options(**SCAN_OPTIONS)
     if files_per_batch:
@@ -74,17 +75,15 @@ def stream_current_low_score_hexes(
     """
     output = output_folder(spark, output)
     units = current_units_table(spark, output)
-    cells = VersionedTable(spark, f"{output}/cells", _CELLS_SCHEMA, "carrier")
-
-    def still_occupied(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return adding_up("count", "n_low")(stored, changes).where("count > 0")
+    cells = ChangeLog(spark, f"{output}/cells", _CELLS_SCHEMA, key_bucket("hex"), net_counts("count", "n_low"))
 
     def apply_batch(batch: DataFrame, delivery: Delivery) -> None:
         arrived = materialize(current_rows(batch))
-        before = materialize(Lookup.of_stored(arrived.select(*UNIT_KEY)).join(units.read(), UNIT_KEY, "left_semi"))
-        # The cells go first: until the units are merged too, a replay finds the same earlier rows.
-        cells.merge(cell_changes(before, current_rows(before.unionByName(arrived))), still_occupied, delivery)
-        units.merge(arrived, keep_current, delivery)
+        mentioned = Lookup.of_stored(arrived.select(*UNIT_KEY))
+        before = materialize(current_rows(mentioned.join(units.entries_near(arrived), UNIT_KEY, "left_semi")))
+        # The cells go first: until the units are added too, a replay finds the same earlier rows.
+        cells.append(cell_changes(before, current_rows(before.unionByName(arrived))), delivery)
+        units.append(arrived, delivery)
 
     run_stream(stream_table(spark, source, "unit_scores", files_per_batch), apply_batch, output, follow)
     return supported_rates(cells.read(), "n_low", "pct")

@@ -238,11 +238,30 @@ def _checks(rows):
     return grouped(rows, lambda r: (r.property_id, r.malady))
 
 
-def property_defect_profile(t):
+def _current_readings(t):
     measured = _checks(r for r in of_properties(t) if r.area is not None).values()
     current = (max(own, key=lambda r: nulls_first(r.created_at, r.annotation_id)) for own in measured)
+    return grouped(current, lambda r: r.property_id)
+
+
+def carrier_defect_exposure(t):
+    sites = [row for row in t.gtu if row.property_id is not None and valid_position(row.latitude, row.longitude)]
+    positions, readings, checks = np.array([(s.latitude, s.longitude) for s in sites]).T, _current_readings(t), []
+    for u in (u for u in points.current_units(t) if u.is_placed):
+        metres = metres_apart(*u.position, *positions)
+        if tied := [sites[n] for n in np.flatnonzero(metres <= min(50, metres.min() + 0.001))]:
+            checks += [(u, r) for r in readings.get(min(tied, key=lambda site: site.id).property_id, [])]
+    n_units, rows = Counter(u.carrier for u in points.current_units(t)), []
+    for key, own in grouped(checks, lambda check: (check[0].carrier, check[1].malady)).items():
+        areas = [r.area for _, r in own if r.found]
+        n_unwarned = sum(r.found and (u.score_binned or 0) > 1 for u, r in own)
+        rows.append((*key, n_units[key[0]], len(own), len(areas), len(areas) / len(own), sum(areas, 0.0), n_unwarned))
+    return rows
+
+
+def property_defect_profile(t):
     rows = []
-    for property_id, own in grouped(current, lambda r: r.property_id).items():
+    for property_id, own in _current_readings(t).items():
         found = {r.malady: r.area for r in sorted(own, key=lambda r: r.malady) if r.found}
         main = max(found, key=found.get, default=None)
         rows.append((property_id, len(own), len(found), sum(found.values(), 0.0), ",".join(found), main))

@@ -73,6 +73,21 @@ def hex_counts(t):
     return [row[:3] for row in stream_hex_counts(t)]
 
 
+def column_counts(source_of, lines, required=("property_id", "latitude", "longitude")):
+    headers = {name: _fields(text) or [] for name, line_no, text in lines if line_no == 1}
+    n_lines, n_filled = Counter(), Counter()
+    for name, line_no, text in lines:
+        header, fields = headers.get(name, []), _fields(text) or []
+        if line_no == 1 or len(fields) != len(header) or any(header.count(column) != 1 for column in required):
+            continue
+        row = dict(reversed(list(zip(header, fields))))
+        if valid_position(*(position := [decimal(row.pop(axis)) for axis in required[1:]])):
+            for column in row.keys() - {""}:
+                n_lines[key := (source_of(name), hexes.hex_of(*position), column)] += 1
+                n_filled[key] += row[column] not in ("", "NaN")
+    return [(*key, n, n_filled[key]) for key, n in n_lines.items()]
+
+
 def _unit(row):
     position, is_low = (row.unit_latitude, row.unit_longitude), row.score_binned is not None and row.score_binned <= 1
     return SimpleNamespace(**vars(row), position=position, is_placed=valid_position(*position), is_low=is_low)
@@ -110,6 +125,24 @@ def low_score_hexes(t):
     ]
 
 
+def map_changes(first, second):
+    """How the published low-score hexagons change when the `second` list of units is delivered after the `first`."""
+
+    def layers(delivery):
+        cells = _low_cells(u for u in delivery if u.is_placed and u.unit_id is not None)
+        return {row[:2]: (row[2], row[4], bytes(red_to_green(entry(row[5]), True)).hex()) for row in cells}
+
+    def change(old, new):
+        if not (old and new):
+            return "added" if new else "removed"
+        return "recolored" if old[2] != new[2] else "updated" if old != new else "same"
+
+    before, delivered, absent = layers(first), {u.carrier for u in second}, (None, None, None)
+    after = {key: values for key, values in before.items() if key[0] not in delivered} | layers(second)
+    sides = ((key, before.get(key), after.get(key)) for key in before | after)
+    return [(*key, change(old, new), *(old or absent), *(new or absent)) for key, old, new in sides]
+
+
 def low_score_hex_pyramid(t):
     return [(row[0], resolution, *row[1:]) for resolution in range(3, 9) for row in _low_cells(_counted(t), resolution)]
 
@@ -190,7 +223,7 @@ def ingest_carrier_files(t):
     return rows
 
 
-def _current(t):
+def current_units(t):
     versions = grouped((u for u in units(t) if u.unit_id is not None), lambda u: (u.carrier, u.unit_id)).values()
     return [
         max(own, key=lambda u: nulls_first(u.scored_at, u.score_binned, *map(finite, u.position))) for own in versions
@@ -198,11 +231,11 @@ def _current(t):
 
 
 def unit_score_upsert(t):
-    return [(u.carrier, u.unit_id, *map(finite, u.position), u.score_binned, u.scored_at) for u in _current(t)]
+    return [(u.carrier, u.unit_id, *map(finite, u.position), u.score_binned, u.scored_at) for u in current_units(t)]
 
 
 def stream_current_low_score_hexes(t):
-    return [row[:5] for row in _low_cells(u for u in _current(t) if u.is_placed)]
+    return [row[:5] for row in _low_cells(u for u in current_units(t) if u.is_placed)]
 
 
 def carrier_zone_exposure(t):

@@ -121,6 +121,17 @@ def repair_zone_summary(t):
     return _results(t, {file.gid for file in _files(t) if file.zip and file.n < 2 and file.zip.startswith(prefixes)})
 
 
+def listed_results(t, gids):
+    n_files, rows = Counter(file.gid for file in _files(t) if file.zip), []
+    zipcodes = {z.gid: z.zcta5ce10 for z in t.zones}
+    for gid in n_files.keys() | gids:
+        status = "unlisted" if gid not in gids else "unknown" if gid not in zipcodes else "empty"
+        is_run, is_computed = status == "empty", status == "empty" and gid in summaries(t)
+        values = ("computed", *summaries(t)[gid]) if is_computed else (status, *[None] * 6)
+        rows.append((gid, zipcodes.get(gid), *values, 1 if is_run else n_files[gid]))
+    return rows
+
+
 @cache
 def compact_zone_files(t):
     rows = []

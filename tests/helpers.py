@@ -76,6 +76,17 @@ def json_lines(folder):
     return [json.loads(line) for file in sorted(Path(folder).glob("*.json")) for line in file.read_text().splitlines()]
 
 
+def published(folder):
+    """The records of each layer in a folder, found the way a viewer finds them."""
+    index = json.loads(Path(folder, "index.json").read_text())
+    return {name: json_lines(Path(folder, location)) for name, location in index.items()}
+
+
+def stored_rows(folder):
+    """The number of rows in all Parquet files below a folder, whether or not they are still in use."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for a while."""

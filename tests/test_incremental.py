@@ -1,16 +1,32 @@
 """Streams and merges reach the result of one big batch, however the rows are divided and wherever a run stops."""
 
+import logging
 import random
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from roofatlas.jobs import JOBS
-from roofatlas.sinks.versioned import Delivery, VersionedTable, adding_up
+from roofatlas.plans.carrier_tables import unidentified_units_table
+from roofatlas.sinks.change_log import ChangeLog, key_bucket, net_counts
+from roofatlas.sinks.versioned import KEPT_VERSIONS_SETTING, Delivery, VersionedTable, adding_up
 from roofatlas.sources.schemas import SCHEMAS
 from tests.brute import defects, points, zones
+from tests.brute.tables import Tables
 from tests.brute.values import grouped
-from tests.helpers import Stopped, as_tuples, assert_same_rows, stopping_at, write_point_files, write_rows
+from tests.helpers import (
+    Stopped,
+    as_tuples,
+    assert_same_rows,
+    physical_plan,
+    settings,
+    stopping_at,
+    stored_rows,
+    write_point_files,
+    write_rows,
+    write_tables,
+)
 
 
 def in_three(rows):
@@ -84,7 +100,7 @@ def test_units_without_an_id_are_set_aside(spark, tmp_path):
         tmp_path / "unit_scores.parquet", "unit_scores", [(None, "c", 1.0, 2.0, 3, None), (1, "c", 1.0, 2.0, 3, None)]
     )
     JOBS["unit_score_upsert"](spark, str(tmp_path), str(tmp_path / "out"))
-    quarantine = VersionedTable(spark, f"file://{tmp_path}/out/quarantine", SCHEMAS["unit_scores"], "carrier")
+    quarantine = unidentified_units_table(spark, f"file://{tmp_path}/out")
     assert quarantine.read().collect() == [(None, "c", 1.0, 2.0, 3, None)]
 
 
@@ -106,3 +122,62 @@ def test_a_change_rewrites_only_its_partitions_and_shows_all_at_once(spark, tmp_
     assert_same_rows(table.read(), [("007", 11), ("a/b", 3)])
     assert before.count() == 3 and table.partitions()["a/b"] == folders["a/b"]
     assert len(table.unused_folders()) == 3 and {folders["007"], folders[""]} < set(table.unused_folders())
+
+
+def test_a_landing_folder_can_be_used_again(spark, odd_tables, tmp_path, caplog):
+    source, output = source_without(tmp_path / "in 100%", odd_tables, "annotation"), str(tmp_path / "out")
+    # The second delivery replaces the first, and the third joins the second.
+    for name, rows in zip("aab", in_three(as_tuples(odd_tables.annotation))):
+        write_rows(f"{source}/annotation.parquet/{name}.parquet", "annotation", rows)
+        JOBS["hex_count_merge"](spark, source, output)
+    with caplog.at_level(logging.WARNING, "roofatlas"):
+        assert_same_rows(JOBS["hex_count_merge"](spark, source, output), defects.hex_count_merge(odd_tables))
+    assert "b.parquet: already applied" in caplog.text
+
+
+def scores(numbers):
+    return [(n, "c", 30 + n / 100, -96.0, n % 5, None) for n in numbers]
+
+
+def readings(numbers):
+    """Each property is read twice, and has the defect the second time."""
+    return [(n, n // 2, 1, f'{{"key": {n % 2}}}', datetime(2024, 1, 1) + timedelta(hours=n)) for n in numbers]
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "rows"),
+    [
+        ("unit_score_upsert", "unit_scores", scores),
+        ("stream_current_low_score_hexes", "unit_scores", scores),
+        ("stream_weekly_defect_rates", "annotation", readings),
+        ("stream_new_defect_alerts", "annotation", readings),
+    ],
+)
+def test_a_small_batch_writes_little_however_much_is_stored(spark, tmp_path, name, table, rows):
+    lookups = write_tables(
+        tmp_path / "lookups",
+        gtu=[(n, n, n % 80, n % 170) for n in range(1010)],
+        auto_ingest_predict=[(1, 1)],
+        annotation_type=[(1, "prefixtarp")],
+        defect_keys=[("tarp", "key")],
+    )
+    source, written = source_without(tmp_path / "in", Tables(lookups), table), []
+    for numbers in (range(2000), range(2000, 2020)):
+        write_rows(f"{source}/{table}.parquet/{numbers[0] if 'stream' in name else 0}.parquet", table, rows(numbers))
+        JOBS[name](spark, source, str(tmp_path / "out"))
+        written.append(stored_rows(tmp_path / "out"))
+    assert written[0] >= 2000 and 20 <= written[1] - written[0] <= 40
+
+
+def test_a_change_log_compacts_and_can_expire_its_own_folders(spark, tmp_path):
+    log = ChangeLog(spark, f"file://{tmp_path}", "key bigint, n bigint", key_bucket("key"), net_counts("n"))
+    log.append(spark.range(1000).selectExpr("id AS key", "1L AS n"))
+    log.append(spark.sql("SELECT 5L AS key, -1L AS n"))
+    with settings(spark, {KEPT_VERSIONS_SETTING: "1"}):
+        for _ in range(7):
+            log.append(spark.sql("SELECT 7L AS key, 1L AS n"))
+    assert_same_rows(log.read(), [(key, 8 if key == 7 else 1) for key in range(1000) if key != 5])
+    # The large segment, the eight small ones as two rows, and the one from before expiry was asked for.
+    assert stored_rows(tmp_path) == 1000 + 2 + 1
+    near = log.entries_near(spark.sql("SELECT 7L AS key"))
+    assert "EqualTo(place" in physical_plan(near) and sorted(near.where("key = 7").collect()) == [(7, 1), (7, 7)]

@@ -5,21 +5,32 @@ from urllib.parse import urlsplit
 
 import pytest
 
+from roofatlas.jobs import JOBS
 from roofatlas.plans.annotations import defect_area_points
-from roofatlas.plans.carrier_hexes import low_score_hexes
+from roofatlas.plans.carrier_hexes import low_score_hexes, republish_carrier_maps
 from roofatlas.plans.carrier_points import read_point_tile, score_point_tiles, score_points
 from roofatlas.plans.defect_maps import clamped_defect_hexes, defect_hexes_from_annotations
-from roofatlas.plans.point_exports import hex_counts, ingest_point_files
+from roofatlas.plans.point_exports import hex_column_counts, hex_counts, ingest_point_files
 from roofatlas.plans.publishing import export_layer, publish_all_layers
+from roofatlas.sinks.tables import read_written
 from tests.brute import defects, points
 from tests.brute.values import grouped
-from tests.helpers import Stopped, assert_same_rows, json_lines, stopping_at
+from tests.helpers import (
+    Stopped,
+    as_tuples,
+    assert_same_rows,
+    json_lines,
+    published,
+    rows_of,
+    stopping_at,
+    write_tables,
+)
 
 
 def test_one_carriers_layer_is_written_in_its_own_palette_and_bounds(spark, odd_tables, tmp_path):
     rows = low_score_hexes(spark, odd_tables.folder, str(tmp_path), "large", ["000000", "ff0000"], vmax=0.3).collect()
-    assert [folder.name for folder in (tmp_path / "layers").glob("carrier=*")] == ["carrier=large"]
-    records = {record.pop("hex"): record for record in json_lines(tmp_path / "layers/carrier=large")}
+    assert list(published(tmp_path / "layers")) == ["large"]
+    records = {record.pop("hex"): record for record in published(tmp_path / "layers")["large"]}
     assert records == {
         row.hex: {"count": row["count"], "pct": row.pct, "fill_color": [row.color_index, 0, 0], "tooltip": row.tooltip}
         for row in rows
@@ -29,7 +40,7 @@ def test_one_carriers_layer_is_written_in_its_own_palette_and_bounds(spark, odd_
 
 def test_points_are_written_longitude_first(spark, odd_tables, tmp_path):
     score_points(spark, odd_tables.folder, str(tmp_path), carrier="no_bin")
-    assert json_lines(tmp_path / "layers/carrier=no_bin") == [
+    assert published(tmp_path / "layers")["no_bin"] == [
         {"position": [-96.07, 39.93], "unit_id": 1, "score_binned": None, "fill_color": [0, 0, 0], "tooltip": None}
     ]
 
@@ -49,11 +60,11 @@ def test_each_exports_counts_are_one_array_in_hex_order(spark, odd_tables, tmp_p
     }
     texts = {(line.file_name, line.line_no): line.line_text for line in odd_tables.point_lines}
     rejected = [(*row[:2], texts[row[:2]], row[3]) for row in points.ingest_point_files(odd_tables) if row[3] != "ok"]
-    assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine")), rejected)
+    assert_same_rows(read_written(spark, tmp_path / "quarantine"), rejected)
 
     ingested = ingest_point_files(spark, odd_tables.folder, str(tmp_path / "typed"))
-    assert_same_rows(spark.read.parquet(str(tmp_path / "typed/quarantine")), rejected)
-    assert spark.read.parquet(str(tmp_path / "typed/points")).count() == ingested.count() - len(rejected)
+    assert_same_rows(read_written(spark, tmp_path / "typed/quarantine"), rejected)
+    assert read_written(spark, tmp_path / "typed/points").count() == ingested.count() - len(rejected)
 
 
 def test_a_classifiers_positives_and_totals_are_separate_files(spark, odd_tables, tmp_path):
@@ -95,7 +106,7 @@ def test_a_precomputed_layer_is_published_as_it_is(spark, tmp_path):
 def test_precomputed_points_are_published_with_their_position(spark, tmp_path):
     layer = spark.sql("SELECT 'c' AS carrier, 40D AS latitude, -96D AS longitude, array(1, 2, 3) AS fill_color")
     export_layer(layer, "At {latitude}", str(tmp_path), by="carrier")
-    (record,) = json_lines(tmp_path / "layers/name=c")
+    (record,) = published(tmp_path / "layers")["c"]
     assert (record["position"], record["fill_color"], record["tooltip"]) == ([-96, 40], [1, 2, 3], "At 40")
 
 
@@ -111,3 +122,39 @@ def test_publishing_again_after_a_stop_writes_only_the_missing_layers(spark, odd
     assert written and set(tmp_path.glob("score_points/data/**/*.json")) == written
     for layer in json.loads((tmp_path / "manifest.json").read_text()):
         assert len(json_lines(urlsplit(layer["folder"]).path)) == layer["n_records"]
+
+
+@pytest.mark.parametrize("name", ["score_points", "defect_hexes_from_point_files", "zone_features"])
+def test_a_map_can_be_made_again_in_the_same_place(spark, odd_tables, tmp_path, name):
+    first = rows_of(JOBS[name](spark, odd_tables.folder, str(tmp_path)))
+    assert_same_rows(JOBS[name](spark, odd_tables.folder, str(tmp_path)), first)
+
+
+def test_a_delivery_replaces_its_own_carriers_layers_in_one_step(spark, odd_tables, tmp_path):
+    first, output = points.units(odd_tables), str(tmp_path / "out")
+    republish_carrier_maps(spark, odd_tables.folder, output)
+    before = published(tmp_path / "out/layers")
+    emptied, *untouched = sorted(before.keys() - {"large"})
+    second = [u for u in first if u.carrier == "large"][40:] + [u for u in first if u.carrier == emptied][:1]
+    source = write_tables(tmp_path / "in", unit_scores=[row[:6] for row in as_tuples(second)])
+    with stopping_at("layers/versions"), pytest.raises(Stopped):
+        republish_carrier_maps(spark, source, output)
+    assert published(tmp_path / "out/layers") == before
+
+    assert_same_rows(republish_carrier_maps(spark, source, output), points.map_changes(first, second))
+    after = published(tmp_path / "out/layers")
+    assert untouched and emptied not in after and all(after[name] == before[name] for name in untouched)
+    assert {row.change for row in republish_carrier_maps(spark, source, output, ["large"]).collect()} == {"same"}
+
+
+def test_any_csv_file_is_counted_under_its_own_column_names(spark, tmp_path):
+    lines = [",y,key,note,x,note", "0,40,7,,-96,b", '1,40,seven," NaN",-96,b', '2,40, ,"a, b",-96,', "3,91,7,a,0,", "4"]
+    for n_lines in (len(lines), 3):
+        (tmp_path / "my [points].txt").write_text("\n".join(lines[:n_lines]))
+        counts = hex_column_counts(spark, str(tmp_path / "my [points].txt"), str(tmp_path), "key", "y", "x")
+        numbered = [("my [points].txt", n, text) for n, text in enumerate(lines[:n_lines], 1)]
+        assert_same_rows(counts, expected := points.column_counts(str, numbered, ("key", "y", "x")))
+        written = json.loads((tmp_path / "counts/my [points].txt.json").read_text())
+        assert written == [{"hex": expected[0][1], "count": 2}]
+        rejected = read_written(spark, tmp_path / "quarantine").select("line_no", "status")
+        assert_same_rows(rejected, [(5, "bad_position"), (6, "bad_fields")] * (n_lines > 3))

@@ -10,6 +10,7 @@ from roofatlas.jobs import JOBS
 from tests.brute import defects, points, zones
 from tests.brute.tables import Tables
 from tests.helpers import assert_same_rows, write_tables
+from tests.odd_rows import HEADER
 
 JSON_PIECES = [
     *'{}[],:"',
@@ -92,3 +93,21 @@ def csv_lines():
 def test_corrupted_text_is_judged_as_python_judges_it(spark, tmp_path, make_tables, expected):
     tables = Tables(write_tables(tmp_path, **make_tables()))
     assert_same_rows(JOBS[expected.__name__](spark, tables.folder), expected(tables))
+
+
+def test_text_after_an_early_closing_brace_breaks_a_document(spark, tmp_path):
+    endings = ["", ',"model":"roof-2"', ',"crs":null', ',"complete":true} junk', ",{}", ",null", '],"x":[{}', "]}", "}"]
+    source = write_tables(
+        tmp_path / "in",
+        footprints=[(n, None, None, None, '{"score":{"value":0.9}}' + end, None) for n, end in enumerate(endings)],
+        zone_shapes=[(1, '{"type":"Point","coordinates":[1,2]}' + end) for end in endings],
+        zone_files=[("1_00601.csv", f"{HEADER}\n1,00601,0.5,1,0,0,0,0\n")],
+        **data_points() | {"annotation": [(n, 1, 1, '{"key":12.5}' + end, None) for n, end in enumerate(endings)]},
+    )
+    assert [row[0] for row in JOBS["footprint_score_bands"](spark, source).where("score IS NOT NULL").collect()] == [0]
+    assert [row[0] for row in JOBS["defect_area_points"](spark, source).collect()] == [0]
+    statuses = sorted(row.status for row in JOBS["ingest_zone_shapes"](spark, source).collect())
+    assert statuses == ["malformed"] * (len(endings) - 1) + ["ok"]
+    JOBS["zone_features"](spark, source, str(tmp_path))
+    documents = [json.loads(file.read_text()) for file in sorted(tmp_path.glob("documents/*"))]
+    assert [len(document["features"]) for document in documents] == [1] + [0] * 9

@@ -1,14 +1,15 @@
 """The command line, the scratch folder, and the shape of the plans that scan the large tables."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from roofatlas import cli, scratch, storage
 from roofatlas.jobs import JOBS
+from roofatlas.operators import lookup
 from roofatlas.plans.units import read_units, units_per_cell
 from roofatlas.plans.zone_summary import read_zone_index, summarize_zones
+from roofatlas.sources.tables import read_table
 from tests.brute import defects
 from tests.helpers import Stopped, assert_same_rows, physical_plan, settings
 
@@ -64,11 +65,41 @@ def test_a_cluster_must_name_a_shared_folder():
         scratch.new_folder(cluster)
 
 
+def test_a_cluster_must_say_that_a_local_path_is_shared(spark):
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", _jsc=spark.sparkContext._jsc))
+    with pytest.raises(ValueError, match="scheme"):
+        scratch.output_folder(cluster, "/maps")
+    assert scratch.output_folder(cluster, "file:///mounted/maps") == "file:///mounted/maps"
+
+
 def test_footprints_are_scanned_once_and_only_their_totals_are_shuffled(spark, odd_tables):
-    footprints = spark.read.parquet(str(Path(odd_tables.folder, "footprints.parquet")))
+    footprints = read_table(spark, odd_tables.folder, "footprints")
     plan = physical_plan(summarize_zones(footprints, read_zone_index(spark, odd_tables.folder)))
-    assert plan.count("Exchange hashpartitioning") == plan.count("from_json") == plan.count("inspect_geometry") == 1
+    assert plan.count("Exchange hashpartitioning") == plan.count("from_json") == plan.count("ArrowEvalPython") == 1
     assert plan.count("FileScan") == 2 and "survey_id" not in plan
+    assert plan.index("from_json") < plan.index("ArrowEvalPython") < plan.index("BroadcastHashJoin")
+
+
+def test_hot_tiles_are_found_without_parsing_or_python(spark, odd_tables, cramped, monkeypatch):
+    samples, hot_keys = [], lookup._hot_keys
+
+    def noting_the_sample(sample_keys, *others):
+        samples.append(physical_plan(sample_keys(0.001).select("tile")))
+        return hot_keys(sample_keys, *others)
+
+    monkeypatch.setattr(lookup, "_hot_keys", noting_the_sample)
+    footprints = read_table(spark, odd_tables.folder, "footprints")
+    plan = physical_plan(summarize_zones(footprints, read_zone_index(spark, odd_tables.folder)))
+    assert "SortMergeJoin" in plan and plan.count("from_json") == plan.count("ArrowEvalPython") == 1
+    (sample,) = samples
+    assert not any(word in sample for word in ("from_json", "Python", "predictions"))
+    assert "Generate" not in sample[sample.index("Sample") :]
+
+
+def test_unmatched_footprints_are_found_in_one_scan(spark, odd_tables):
+    footprints = read_table(spark, odd_tables.folder, "footprints")
+    plan = physical_plan(read_zone_index(spark, odd_tables.folder).unmatched(footprints, "footprint_id"))
+    assert plan.count("FileScan") == 2 and plan.count("ArrowEvalPython") == 1 and "SortMergeJoin" not in plan
 
 
 def test_units_are_counted_per_hexagon_without_leaving_the_jvm(spark, odd_tables):

@@ -2,18 +2,28 @@
 
 import json
 import logging
+import math
 from pathlib import Path
 
+import numpy as np
 import pytest
 
-from roofatlas.plans import zone_maps
+from roofatlas.plans import zone_maps, zone_summary
+from roofatlas.plans.footprint_store import FootprintStore, footprint_spatial_store
 from roofatlas.plans.footprints import footprint_geometry_audit
 from roofatlas.plans.zone_runs import compact_zone_files
-from roofatlas.plans.zone_summary import repair_zone_summary, resume_zone_summary, zone_score_summary
+from roofatlas.plans.zone_summary import (
+    listed_zone_summary,
+    repair_zone_summary,
+    resume_zone_summary,
+    zone_score_summary,
+)
+from roofatlas.sinks.tables import read_written
+from roofatlas.sources.tables import read_table
 from tests.brute import zones
 from tests.brute.values import grouped, padded
-from tests.helpers import Stopped, as_tuples, assert_same_rows, write_tables
-from tests.odd_rows import HEADER
+from tests.helpers import Stopped, as_tuples, assert_same_rows, physical_plan, write_tables
+from tests.odd_rows import HEADER, point
 
 
 def contents(folder):
@@ -85,21 +95,84 @@ def test_there_is_a_feature_collection_for_each_region(spark, odd_tables, tmp_pa
     assert (tmp_path / "joined/region=0").is_dir() and (tmp_path / "features/region=0").is_dir()
 
 
-def test_a_restarted_map_build_computes_only_unfinished_zones(spark, odd_tables, tmp_path, monkeypatch):
-    computed, compute = [], zone_maps.zone_results
+@pytest.fixture
+def stages(monkeypatch):
+    """The gids of each stage that begins. The second stage is stopped during its join."""
+    begun, compute = [], zone_summary.zone_results
 
-    def stop_at_second_stage(footprints, pending):
-        computed.append({row.zcta5ce10[:2] for row in pending.collect()})
-        if len(computed) == 2:
+    def stop_at_second_stage(footprints, pending, *others):
+        begun.append({row.gid for row in pending.collect()})
+        if len(begun) == 2:
             raise Stopped
-        return compute(footprints, pending)
+        return compute(footprints, pending, *others)
+
+    monkeypatch.setattr(zone_summary, "zone_results", stop_at_second_stage)
+    return begun
+
+
+def test_a_restarted_map_build_computes_only_unfinished_zones(spark, odd_tables, tmp_path, stages):
+    with pytest.raises(Stopped):
+        zone_maps.zip_map_build(spark, odd_tables.folder, str(tmp_path))
+    assert_same_rows(zone_maps.zip_map_build(spark, odd_tables.folder, str(tmp_path)), zones.zip_map_build(odd_tables))
+    assert set().union(*stages[2:]) == {zone.gid for zone in odd_tables.zones} - stages[0]
+
+
+def test_a_stop_during_the_join_keeps_the_finished_stages(spark, odd_tables, tmp_path, stages):
+    with pytest.raises(Stopped):
+        zone_score_summary(spark, odd_tables.folder, str(tmp_path / "zone_files"))
+    finished = [row for row in full_summary(odd_tables) if row[0] in stages[0]]
+    assert finished and len(contents(tmp_path / "zone_files")) == len(stages[0])
+    assert_same_rows(stored_results(spark, tmp_path), finished)
+
+
+def test_listed_zones_are_run_once_across_a_stop_and_supersede_their_files(spark, odd_tables, tmp_path, stages):
+    before, output = {file.file_name: file.file_text for file in odd_tables.zone_files}, tmp_path / "out"
+    output.mkdir()
+    for name, text in before.items():
+        (output / name).write_bytes(text.encode())
+    gids = {zone.gid for zone in odd_tables.zones} - {3} | {987654}
+    (tmp_path / "list.csv").write_text("note,gid\n" + "".join(f"x,{gid}\n" for gid in ["", *gids - {2}, 987654]))
+
+    def run():
+        return listed_zone_summary(spark, odd_tables.folder, str(output), [2], str(tmp_path / "list.csv"))
 
-    monkeypatch.setattr(zone_maps, "zone_results", stop_at_second_stage)
     with pytest.raises(Stopped):
-        zone_maps.zip_map_build(spark, odd_tables.folder, str(tmp_path), stages=["37"])
-    result = zone_maps.zip_map_build(spark, odd_tables.folder, str(tmp_path), stages=["37"])
-    assert_same_rows(result, zones.zip_map_build(odd_tables))
-    assert len(computed) == 3 and computed[0] == {"37"} and "37" not in computed[2]
+        run()
+    assert_same_rows(run(), zones.listed_results(odd_tables, gids))
+    assert set().union(*stages[2:]) == gids - {987654} - stages[0]
+    own_names = {f"{zone.gid}_{zone.zcta5ce10}.csv" for zone in odd_tables.zones if zone.gid in gids}
+    assert all((output / name).read_bytes().decode() == before[name] for name in before.keys() - own_names)
+    assert json.loads((output / ".runs/superseded.json").read_text())
+
+
+def test_the_store_has_even_compact_blocks(spark, larger_tables):
+    rows = footprint_spatial_store(spark, larger_tables.folder).collect()
+    boxes = ((f, f.shape.box if f.shape else [None] * 4) for f in zones.buildings(larger_tables))
+    assert_same_rows([row[:6] for row in rows], [(f.footprint_id, f.score, *box) for f, box in boxes])
+    blocks = grouped(rows, lambda row: row.block)
+    assert {(row.west, row.block_zones) for row in blocks.pop(None)} == {(None, None)}
+    assert blocks.keys() <= set(range(1, 257))
+    assert max(map(len, blocks.values())) <= math.ceil(sum(map(len, blocks.values())) / 256)
+    for own in blocks.values():
+        sides = np.array([row[2:6] for row in own])
+        box = [*sides.min(0)[:2], *sides.max(0)[2:]]
+        assert {row.block_zones for row in own} == {len(zones.zones_near(larger_tables, box))}
+    assert sum(own[0].block_zones for own in blocks.values()) <= 8 * len(zones.usable_zones(larger_tables)[0])
+
+
+def test_a_run_from_the_store_reads_only_the_blocks_of_its_zones(spark, odd_tables, tmp_path):
+    n_rows = footprint_spatial_store(spark, odd_tables.folder, str(tmp_path), n_blocks=21).count()
+    repaired = repair_zone_summary(spark, odd_tables.folder, store=str(tmp_path))
+    assert_same_rows(repaired, zones.repair_zone_summary(odd_tables))
+    fetched = FootprintStore.open(spark, tmp_path).near(read_table(spark, odd_tables.folder, "zones").where("gid = 2"))
+    assert fetched.dtypes == read_table(spark, odd_tables.folder, "footprints").dtypes
+    assert 0 < fetched.count() < n_rows * 0.7 and "PartitionFilters: [block" in physical_plan(fetched)
+
+
+def test_buildings_on_one_spot_are_divided_too(spark, tmp_path):
+    source = write_tables(tmp_path, footprints=[(n, None, None, point([1, 2]), None, None) for n in range(3000)])
+    sizes = [row[1] for row in footprint_spatial_store(spark, source, n_blocks=6).groupBy("block").count().collect()]
+    assert len(sizes) == 6 and max(sizes) < 600
 
 
 def test_the_choropleth_is_written_with_geometry_and_colour(spark, odd_tables, tmp_path):
@@ -115,7 +188,7 @@ def test_the_choropleth_is_written_with_geometry_and_colour(spark, odd_tables, t
 def test_rejected_shapes_outlines_and_lines_are_set_aside(spark, odd_tables, tmp_path):
     def quarantine(job, *columns):
         job(spark, odd_tables.folder, str(tmp_path / job.__name__))
-        return spark.read.parquet(str(tmp_path / job.__name__ / "quarantine")).select(*columns)
+        return read_written(spark, tmp_path / job.__name__ / "quarantine").select(*columns)
 
     bad_shapes = [row[:2] for row in zones.ingest_zone_shapes(odd_tables) if row[1] != "ok"]
     assert_same_rows(quarantine(zone_maps.ingest_zone_shapes, "gid", "status"), bad_shapes)
