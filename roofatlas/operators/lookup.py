@@ -84,14 +84,11 @@ class Lookup:
     ) -> DataFrame:
         """``facts.join(rows, on, how)`` for an inner, left, semi or anti join.
 
-        A small lookup is broadcast, so the facts are not shuffled at all. A large one is joined by shuffle, with
-        each hot key of the facts spread over as many tasks as its rows need. Those keys are found in a sample of the
-        facts; where they are costly to compute, pass `sample_keys` to draw it before the costly steps.
+        A small lookup is broadcast, so the facts are not shuffled at all. For a large one, see `salted_join`.
         """
         if self.is_small:
             return facts.join(F.broadcast(self.rows), list(on), how)
-        sample_keys = sample_keys or (lambda share: facts.select(*on).sample(share, seed=0))
-        return _salted_join(facts, self.rows, list(on), how, sample_keys)
+        return salted_join(facts, self.rows, on, how, sample_keys)
 
 
 def _hot_keys(sample_keys: KeySampler, key: Column, limit: int) -> Lookup:
@@ -101,7 +98,15 @@ def _hot_keys(sample_keys: KeySampler, key: Column, limit: int) -> Lookup:
     return Lookup.of(seen.agg(F.ceil(F.count("*") / share / limit).alias("_tasks")).where("_tasks > 1"))
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str, sample_keys: KeySampler) -> DataFrame:
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", sample_keys: KeySampler | None = None
+) -> DataFrame:
+    """A join by shuffle, with each hot key of the facts spread over as many tasks as its rows need.
+
+    Those keys are found in a sample of the facts; where they are costly to compute, pass `sample_keys` to draw it
+    before the costly steps.
+    """
+    on, sample_keys = list(on), sample_keys or (lambda share: facts.select(*on).sample(share, seed=0))
     # Keys are compared by hash, so that null is a key like any other. A collision only salts one key more.
     key = F.xxhash64(*(F.col(name).try_cast(dict(facts.dtypes)[name]) for name in on))
     hot_keys = _hot_keys(sample_keys, key, rows_per_task(facts))
