@@ -5,7 +5,7 @@ their bags reaches the threshold, and a class is all that chains of links connec
 
 1. Documents with equal bags become one *node*.
 2. Nodes whose signatures agree in a band share a bucket, and each is verified against one pivot of that bucket.
-3. That leaves few buckets with more than one class. Their nodes are settled exactly, by prefix filtering.
+3. That leaves few buckets whose other nodes differ in class. Those are settled exactly, by prefix filtering.
 
 Only verified links are used, no bucket is capped, and no bucket is expanded into all its pairs.
 """
@@ -27,7 +27,7 @@ from roofatlas.llm.frames import keyed
 from roofatlas.llm.words import GOLDEN, LOWER_CASED, Words
 from roofatlas.operators.components import component_leaders
 from roofatlas.operators.computed import with_computed
-from roofatlas.operators.lookup import Lookup, with_group_values
+from roofatlas.operators.lookup import Lookup, salted_join, with_group_values
 from roofatlas.scratch import materialize, materialize_counted, materialize_measured
 
 # Keeps rounding from tightening a bound.
@@ -85,8 +85,8 @@ def _bags(texts: DataFrame, length: int) -> DataFrame:
     return texts.select("node", "text").dropDuplicates(["node"]).mapInArrow(as_sets, "node long, bag array<long>")
 
 
-def _pivot_pairs(nodes: DataFrame) -> DataFrame:
-    """Pairs of a node and a pivot of one of its buckets.
+def _bucket_members(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` of each ``bucket`` with the bucket's ``pivot``, which itself has no row.
 
     Half of the buckets choose their lightest node, which is nearest to all that merely share a passage. The others
     choose at random, and so are likely to hit their largest family of copies.
@@ -94,16 +94,23 @@ def _pivot_pairs(nodes: DataFrame) -> DataFrame:
     entries = nodes.select("node", "weight", F.xxhash64("digest").alias("chance"), F.explode("buckets").alias("bucket"))
     rank = F.shiftleft(F.col("weight") * F.pmod("bucket", F.lit(2)), 32) + F.shiftrightunsigned("chance", 32)
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("n"), F.min_by("node", rank).alias("pivot"))
-    paired = Lookup.of(buckets.where("n > 1").drop("n")).join(entries.select("node", "bucket"), ["bucket"])
-    ends = F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")
-    return paired.select(*ends).where("a != b").distinct()
+    return Lookup.of(buckets.where("n > 1").drop("n")).join(entries.drop("chance"), ["bucket"]).where("node != pivot")
 
 
-def _verified(pairs: DataFrame, bags: Lookup, threshold: float) -> DataFrame:
-    """The pairs of nodes ``a`` and ``b`` that are similar enough."""
-    joined = pairs
-    for end in "ab":
-        joined = bags.renamed(end, f"bag_{end}").join(joined, [end])
+def _pivot_pairs(members: DataFrame, candidates: Lookup, threshold: float) -> DataFrame:
+    """Each node ``a`` and pivot ``b`` whose weights allow a link, once."""
+    pairs = members.groupBy(F.least("node", "pivot"), F.greatest("node", "pivot")).agg(
+        F.min_by("node", "pivot").alias("a"), F.min_by("weight", "pivot").alias("own"), F.min("pivot").alias("node")
+    )
+    may_link = F.least("own", "weight") / F.greatest("own", "weight") >= threshold
+    return candidates.join(pairs, ["node"]).where(may_link).select("a", F.col("node").alias("b"))
+
+
+def _verified(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
+    """The stored pairs of nodes ``a`` and ``b`` that are similar enough. One ``b`` may be in any share of them."""
+    bags_a, bags_b = (bags.select("node", "bag").toDF(end, f"bag_{end}") for end in "ab")
+    with_a = pairs.join(bags_a.hint("merge"), "a")
+    joined = salted_join(with_a, bags_b, ["b"], sample_keys=lambda share: pairs.sample(share, seed=0))
     counted = with_computed(joined, shared=F.size(F.array_intersect("bag_a", "bag_b")))
     either = F.size("bag_a").cast("long") + F.size("bag_b") - F.col("shared")
     return counted.where(F.col("shared") / either >= threshold).select(*pairs.columns)
@@ -125,7 +132,7 @@ def _prefix_entries(unsettled: DataFrame, threshold: float) -> DataFrame:
     is_mixed = (F.min("class") != F.max("class")).alias("is_mixed")
     mixed = elements.groupBy("element").agg(F.count("*").alias("n"), is_mixed).where("is_mixed").drop("is_mixed")
     rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), "element"))
-    ranked = Lookup.of(mixed).join(elements, ["element"]).withColumn("rest", rest + _SLACK)
+    ranked = salted_join(elements, materialize(mixed), ["element"]).withColumn("rest", rest + _SLACK)
     reach = F.floor(F.col("rest") * (1 + threshold) / threshold - F.col("weight")).alias("reach")
     in_prefix = F.col("rest") >= threshold * F.col("weight")
     return ranked.where(in_prefix).select("element", "node", "class", "weight", reach)
@@ -157,13 +164,13 @@ def _probe_pairs(entries: DataFrame) -> DataFrame:
     return paired.where("weight_a <= reach_b and weight_b <= reach_a").select("a", "b", "class_a", "class_b").distinct()
 
 
-def _settle(classes: DataFrame, unsettled: DataFrame, bags: Lookup, threshold: float) -> DataFrame:
-    """Merge the classes that any link between `unsettled` nodes joins.
+def _settle(classes: DataFrame, unsettled: DataFrame, threshold: float) -> DataFrame:
+    """Merge the classes that any link joins among the stored `unsettled` rows of ``node``, ``class`` and ``bag``.
 
     Probes are compared with all that they could link to and then retire. Classes are merged after each pass, so a
     large family collapses while only few of its members have been probes.
     """
-    entries = materialize(_prefix_entries(bags.join(unsettled, ["node"]), threshold))
+    entries = materialize(_prefix_entries(unsettled, threshold))
     for n_passes in count(1):
         chosen, found = materialize_measured(
             _with_probes(entries, _PROBE_GROWTH**n_passes),
@@ -172,7 +179,7 @@ def _settle(classes: DataFrame, unsettled: DataFrame, bags: Lookup, threshold: f
         )
         entries = chosen.where("not is_probe").select(*entries.columns)
         if found["probes"]:
-            links = _verified(materialize(_probe_pairs(chosen)), bags, threshold)
+            links = _verified(materialize(_probe_pairs(chosen)), unsettled, threshold)
             links, n_links = materialize_counted(links.select("class_a", "class_b").toDF("a", "b"))
             if n_links:
                 leaders = component_leaders(links)
@@ -183,31 +190,32 @@ def _settle(classes: DataFrame, unsettled: DataFrame, bags: Lookup, threshold: f
 
 def _node_classes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``key``, ``digest`` and ``class`` of each node that shares a bucket with another."""
-    pairs = materialize(_pivot_pairs(nodes))
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    candidates = Lookup.of(nodes.select("key", "digest", "node").join(paired, "node"))
-    bags = Lookup.of(_bags(candidates.join(texts, ["key"]), similarity.shingle_words))
+    members = materialize(_bucket_members(nodes))
+    paired = members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
+    candidates = Lookup.of(nodes.drop("buckets").join(paired, "node"))
+    bags = materialize(_bags(candidates.join(texts, ["key"]), similarity.shingle_words))
+    pairs = materialize(_pivot_pairs(members, candidates, similarity.threshold))
     leaders = component_leaders(materialize(_verified(pairs, bags, similarity.threshold)))
-    classes = _merged(candidates.rows.withColumn("class", F.col("node")), leaders)
+    classes, members = (_merged(rows.withColumn("class", F.col("node")), leaders) for rows in (candidates.rows, members))
 
-    members = nodes.select("node", "buckets").join(classes.select("node", "class"), "node")
-    members = materialize(members.select("node", "class", F.explode("buckets").alias("bucket")))
     mixed = members.groupBy("bucket").agg((F.min("class") != F.max("class")).alias("is_mixed")).where("is_mixed")
     unsettled = Lookup.of(mixed.select("bucket")).join(members, ["bucket"], "semi").select("node", "class").distinct()
-    return _settle(classes, materialize(unsettled), bags, similarity.threshold)
+    return _settle(classes, materialize(Lookup.of(unsettled).join(bags, ["node"])), similarity.threshold)
 
 
-def _keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's ``key``, and as ``keeper`` the least key of its class."""
+def _keepers(docs: DataFrame, similarity: Similarity, how: str) -> DataFrame:
+    """Rows' ``key``, and as ``keeper`` the least key of the class. An inner join leaves out most rows that are alone."""
     texts = keyed(docs.select("doc_id", "text")).select("key", "row.text")
     sketched = materialize(_sketched(texts, similarity))
-    bags = sketched.groupBy("digest").agg(*(F.min(name).alias(name) for name in ("key", "weight", "buckets")))
+    of_any_copy = (F.min(name).alias(name) for name in ("key", "weight", "buckets"))
+    bags = sketched.groupBy("digest").agg(*of_any_copy, (F.count("*") > 1).alias("has_copies"))
     # The numbers are stored before anything depends on them.
     nodes = materialize(bags.withColumn("node", F.monotonically_increasing_id()))
     linked = with_group_values(_node_classes(nodes, texts, similarity), ["class"], keeper=F.min("key"))
-    keepers = nodes.select("digest", "key").join(linked.select("digest", "keeper"), "digest", "left")
-    keepers = keepers.select("digest", F.coalesce("keeper", "key").alias("keeper"))
-    return Lookup.of(keepers).join(sketched.select("key", "digest"), ["digest"]).drop("digest")
+    keepers = linked.select("digest", "keeper").union(nodes.where("has_copies").select("digest", "key"))
+    keepers = Lookup.of(keepers.groupBy("digest").agg(F.min("keeper").alias("keeper")))
+    rows = keepers.join(sketched.select("key", "digest"), ["digest"], how)
+    return rows.select("key", F.coalesce("keeper", "key").alias("keeper"))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -218,12 +226,13 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     text, also if its id is repeated or null; ``class_id`` is null only if no row of the class has an id. No rows give
     no rows, and other columns are ignored.
     """
-    return _keepers(docs, similarity).select("key.doc_id", F.col("keeper.doc_id").alias("class_id"))
+    return _keepers(docs, similarity, "left").select("key.doc_id", F.col("keeper.doc_id").alias("class_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Of each of the `near_duplicate_classes`, one row with the least id, with all columns, whatever their names."""
-    counted = _keepers(docs, similarity).groupBy("key", (F.col("key") == F.col("keeper")).alias("stays")).count()
+    stays = (F.col("key") == F.col("keeper")).alias("stays")
+    counted = _keepers(docs, similarity, "inner").groupBy("key", stays).count()
     affected = Lookup.of(counted.where("count > 1 or not stays").drop("count"))
     kept = affected.join(keyed(docs), ["key"], "anti")
     repeated = Lookup.of_stored(affected.rows.where("stays"))

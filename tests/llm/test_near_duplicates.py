@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roofatlas.llm import near_duplicates
 from roofatlas.llm.bag_minhash import signatures
 from roofatlas.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
-from roofatlas.operators.lookup import Lookup
+from roofatlas.scratch import materialize
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpora import frame, lower_ascii, odd_rows, prose, windows_of, with_clashing, words_of
 
@@ -86,15 +86,15 @@ def test_odd_rows_chains_and_crowds_against_brute_force(spark):
 
 def test_settling_alone_finds_every_link_without_trying_all_pairs(spark, monkeypatch):
     texts = [edited(prose("family", 200), 1 if n < 150 else 4, n) for n in range(180)]
-    bags = Lookup.of(near_duplicates._bags(frame(spark, enumerate(texts)).toDF("node", "text"), 5))
-    alone, n_pairs, verified = bags.rows.select("node", F.col("node").alias("class")), [], near_duplicates._verified
+    bags = materialize(near_duplicates._bags(frame(spark, enumerate(texts)).toDF("node", "text"), 5))
+    alone, n_pairs, verified = bags.withColumn("class", F.col("node")), [], near_duplicates._verified
 
     def counting(pairs, *others):
         n_pairs.append(pairs.count())
         return verified(pairs, *others)
 
     monkeypatch.setattr(near_duplicates, "_verified", counting)
-    found = rows_of(near_duplicates._settle(alone, alone, bags, 0.8))
+    found = rows_of(near_duplicates._settle(alone.drop("bag"), alone, 0.8))
     least = {own: node for node, own in sorted(found, reverse=True)}
     assert_same_rows([(node, least[own]) for node, own in found], brute_force(list(enumerate(texts))))
     assert sum(n_pairs) < 180 * 179 / 2 / 2
