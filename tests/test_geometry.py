@@ -45,9 +45,11 @@ shapes_or_points = shapes() | shapes(most=1, corners=3) | vertices(1.0, 4).map(l
 @given(st.lists(st.tuples(shapes_or_points, shapes_or_points), min_size=1, max_size=4))
 def test_meeting(pairs):
     ones, others = zip(*pairs)
-    found = shape_meets.func(column(*ones), packed_edges(*others)).to_pylist()
+    types = ["Point" if len(one[0][0]) == 1 else "MultiPolygon" for one in ones]
+    geoms = pa.StructArray.from_arrays([types, column(*ones)], ["type", "coordinates"])
+    found = shape_meets.func(geoms, packed_edges(*others)).to_pylist()
     assert found == [Shape(one).meets(Shape(other)) for one, other in pairs]
-    assert shape_meets.func(column(*ones)[1:], packed_edges(*others)[1:]).to_pylist() == found[1:]
+    assert shape_meets.func(geoms[1:], packed_edges(*others)[1:]).to_pylist() == found[1:]
 
 
 @thoroughly

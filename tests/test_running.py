@@ -11,7 +11,7 @@ from roofatlas.plans.units import read_units, units_per_cell
 from roofatlas.plans.zone_summary import read_zone_index, summarize_zones
 from roofatlas.sources.tables import read_table
 from tests.brute import defects
-from tests.helpers import Stopped, assert_same_rows, physical_plan, settings
+from tests.helpers import Stopped, assert_same_rows, physical_plan, published, settings
 
 
 def test_a_job_runs_from_the_command_line(spark, sample_tables, tmp_path):
@@ -21,7 +21,7 @@ def test_a_job_runs_from_the_command_line(spark, sample_tables, tmp_path):
     )
     expected = [row for row in defects.defect_hexes_from_counts(sample_tables) if row[0] == "tarp"]
     assert_same_rows(spark.read.parquet(f"{tmp_path}/rows"), expected)
-    assert (tmp_path / "out/layers/malady=tarp").is_dir()
+    assert {name: len(rows) for name, rows in published(tmp_path / "out/layers").items()} == {"tarp": len(expected)}
 
 
 def test_options_take_the_types_of_the_parameters():

@@ -92,7 +92,7 @@ def test_there_is_a_feature_collection_for_each_region(spark, odd_tables, tmp_pa
         document = json.loads(documents[f"zipcode_region_{region}.json"])
         assert document["type"] == "FeatureCollection"
         assert_same_rows([(feature,) for feature in document["features"]], [row[-1:] for row in expected[region]])
-    assert (tmp_path / "joined/region=0").is_dir() and (tmp_path / "features/region=0").is_dir()
+    assert all(len(list(tmp_path.glob(f"{table}/data/*/region=0"))) == 1 for table in ("joined", "features"))
 
 
 @pytest.fixture
