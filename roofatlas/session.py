@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Geometry and JSON cost much per byte, so the row groups of even a modest file deserve a task each.
+    "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every column operation costs more than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One job generates more classes than the default of 100, and recompiled classes start cold.
