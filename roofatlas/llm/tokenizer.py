@@ -5,11 +5,10 @@ import hashlib
 import json
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from importlib.metadata import version
-from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -43,9 +42,8 @@ _ACCENTED_LEAD, _TIMES_OR_DIVIDED = 0xC3, 0xB7
 # The first and last of the marks that are cut off a word.
 _PUNCTUATION = "!", "/"
 
-# A worker forgets the words that it has encoded when they take this much memory.
-_MEMORY_BYTES = 192 << 20
-_BYTES_PER_ENTRY = 130
+# When a worker's encoded words take this much memory, it forgets the later half, which holds the rarer ones.
+_MEMORY_BYTES = 48 << 20
 _TEXTS_PER_CALL = 256
 
 
@@ -150,39 +148,45 @@ class _WordIds:
         self._tokenizer, self._alphabet = tokenizer, _byte_alphabet()
         self._drops_spaces = _steps(definition["pre_tokenizer"], "pretokenizers") == _SPLIT_WITHOUT_SPACES
         self._lower_cases = _LOWERCASE in _steps(definition["normalizer"], "normalizers")
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 
-    def _of_plain(self, words: list[str]) -> list[bytes]:
-        joined = "\n".join(words)
+    def _of_plain(self, words: pa.Array) -> pa.Array:
+        joined = "\n".join(words.to_numpy(zero_copy_only=False))
         joined = joined.replace(" ", "") if self._drops_spaces else joined
         joined = joined.lower() if self._lower_cases else joined
         spelled = codecs.charmap_decode(joined.encode(), "strict", self._alphabet)[0].split(self._alphabet[ord("\n")])
         tokenize = self._tokenizer.model.tokenize
-        return [array("I", [token.id for token in tokenize(word)]).tobytes() for word in spelled]
-
-    def __call__(self, distinct: pa.Array) -> np.ndarray:
-        if self._known_bytes > _MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        words = distinct.to_numpy(zero_copy_only=False)
-        found = np.fromiter(map(self._known.get, words), object, len(words))
-        missing = np.flatnonzero(np.equal(found, None))
+        return _packed([token.id for token in tokenize(word)] for word in spelled[: len(words)])
+
+    def __call__(self, distinct: pa.Array) -> pa.Array:
+        if self._known.nbytes > _MEMORY_BYTES:
+            self._known = self._known[: len(self._known) // 2]
+        places = pc.index_in(self._known["word"], distinct)
+        known, known_ids = places.drop_null().to_numpy(), self._known["ids"].filter(places.is_valid())
+        missing = np.delete(np.arange(len(distinct)), known)
         is_plain = pc.match_substring_regex(distinct.take(missing), _PLAIN_WORD).to_numpy(zero_copy_only=False)
-        found[missing[is_plain]] = np.fromiter(self._of_plain(words[missing[is_plain]].tolist()), object)
-        found[missing[~is_plain]] = np.fromiter(_whole_ids(self._tokenizer, distinct.take(missing[~is_plain])), object)
-        self._known.update(zip(words[missing], found[missing]))
-        self._known_bytes += len(missing) * _BYTES_PER_ENTRY + sum(map(len, chain(words[missing], found[missing])))
-        return found
-
-
-def _whole_ids(model: Tokenizer | SentencePieceProcessor, texts: pa.Array) -> Iterator[bytes]:
-    for done in range(0, len(texts), _TEXTS_PER_CALL):
-        some = texts[done : done + _TEXTS_PER_CALL].to_pylist()
-        if isinstance(model, Tokenizer):
-            ids = (encoding.ids for encoding in model.encode_batch_fast(some, add_special_tokens=False))
-        else:
-            ids = model.encode(some, num_threads=1)
-        yield from (array("I", each).tobytes() for each in ids)
+        plain, others = missing[is_plain], missing[~is_plain]
+        words = distinct.take(plain), distinct.take(others)
+        ids = pa.concat_arrays([self._of_plain(words[0]), _whole_ids(self._tokenizer, words[1])])
+        if len(missing):
+            self._known = pa.concat_tables([self._known, pa.table({"word": pa.concat_arrays(words), "ids": ids})])
+        return pa.concat_arrays([*known_ids.chunks, ids]).take(np.argsort(np.concatenate([known, plain, others])))
+
+
+def _packed(id_lists: Iterable[list[int]]) -> pa.Array:
+    return pa.array([array("I", ids).tobytes() for ids in id_lists], pa.binary())
+
+
+def _whole_ids(model: Tokenizer | SentencePieceProcessor, texts: pa.Array) -> pa.Array:
+    def id_lists() -> Iterator[list[int]]:
+        for done in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[done : done + _TEXTS_PER_CALL].to_pylist()
+            if isinstance(model, Tokenizer):
+                yield from (encoding.ids for encoding in model.encode_batch_fast(some, add_special_tokens=False))
+            else:
+                yield from model.encode(some, num_threads=1)
+
+    return _packed(id_lists())
 
 
 class Encoder:
@@ -210,7 +214,6 @@ class Encoder:
         data, offsets = flat_bytes(texts)
         starts = _word_starts(data, offsets) if self.cuts_words else np.unique(offsets)
         words = binary_column(data, starts).view(pa.string()).dictionary_encode()
-        distinct_ids = pa.array(self._ids_of(words.dictionary), pa.large_binary())
-        packed, packed_offsets = flat_bytes(distinct_ids.take(words.indices))
+        packed, packed_offsets = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
         sentence_ends = packed_offsets[1:-1][_ends_sentence(data, starts[1:-1])]
         return Tokens(packed.view(np.uint32), packed_offsets[np.searchsorted(starts, offsets)] // 4, sentence_ends // 4)
