@@ -21,6 +21,7 @@ from roofatlas.llm.arrays import SLICE_BYTES, binary_column, flat_bytes, offsets
 from roofatlas.llm.frames import PerWorker, document_key, keyed, let, shuffle_partitions
 from roofatlas.llm.spans import SPANS, merged, without_spans, words_in
 from roofatlas.llm.words import AS_WRITTEN, Words, mix, window_hashes
+from roofatlas.operators.computed import with_computed
 from roofatlas.operators.lookup import Lookup
 
 WINDOW = 13
@@ -181,10 +182,10 @@ def _repeated_spans(docs: DataFrame, window: int, bucket_bytes: int) -> DataFram
     return gathered.withColumn("spans", let(F.sort_array("spans"), _joined_up))
 
 
-def _cut_repeats(docs: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
+def _cut_repeats(docs: DataFrame, text: Column, window: int, bucket_bytes: int) -> DataFrame:
     rows = Lookup.of(_repeated_spans(docs, window, bucket_bytes)).join(keyed(docs), ["key"], "left")
     rows = rows.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
-    return rows.withColumn("rest", without_spans(F.col("row.text"), F.col("spans"), AS_WRITTEN))
+    return with_computed(rows, rest=without_spans(text, F.col("spans"), AS_WRITTEN))
 
 
 def find_repeated_passages(docs: DataFrame, window: int = WINDOW, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -197,11 +198,11 @@ def find_repeated_passages(docs: DataFrame, window: int = WINDOW, bucket_bytes:
     row with a null id neither loses words nor makes others lose any. Null, empty and short texts stay as they are,
     and long ones are searched whole. No rows give no rows, and other columns are ignored.
     """
-    rows = _cut_repeats(docs.select("doc_id", "text"), window, bucket_bytes)
+    rows = _cut_repeats(docs.select("doc_id", "text"), F.col("row.text"), window, bucket_bytes)
     return rows.select("row.doc_id", "rest.n_words", words_in(F.col("spans")).alias("n_removed"), "spans", "rest.text")
 
 
 def cut_repeated_passages(docs: DataFrame, window: int = WINDOW, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """All rows and columns, whatever those are named, with ``text`` as `find_repeated_passages` leaves it."""
-    rows = _cut_repeats(docs, window, bucket_bytes)
-    return rows.select(F.col("row").withField("text", F.col("rest.text")).alias("row")).select("row.*")
+    rows = _cut_repeats(docs, F.when(F.size("spans") > 0, F.col("row.text")), window, bucket_bytes)
+    return rows.select(F.col("row").withField("text", F.coalesce("rest.text", "row.text")).alias("row")).select("row.*")

@@ -8,7 +8,7 @@ import pytest
 from roofatlas.llm import substrings
 from roofatlas.llm.substrings import cut_repeated_passages, find_repeated_passages
 from roofatlas.llm.words import Words
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, physical_plan, rows_of
 from tests.llm.corpora import covered, frame, odd_rows, prose, windows_of, with_clashing, words_of
 
 
@@ -72,3 +72,9 @@ def test_cutting_keeps_layout_and_columns_without_broadcasts(spark, no_broadcast
 
 def test_empty_table(spark):
     assert find_repeated_passages(frame(spark, [])).collect() == []
+
+
+def test_a_later_filter_does_not_cut_the_texts_again(spark):
+    rest = cut_repeated_passages(frame(spark, [(1, prose(1, 20)), (2, prose(1, 20))])).where("text != ''")
+    assert physical_plan(rest).count("ArrowEvalPython") == 1
+    assert_same_rows(rest, [(1, prose(1, 20))])
