@@ -32,8 +32,8 @@ from roofatlas.scratch import materialize, materialize_counted, materialize_meas
 
 # Keeps rounding from tightening a bound.
 _SLACK = 1e-6
-# Each pass over the unsettled nodes tries this many times as many of each element's nodes as the one before.
-_PROBE_GROWTH = 16
+# How many of each element's nodes the first pass over the unsettled ones tries, and the factor for each further pass.
+_FIRST_PROBES, _PROBE_GROWTH = 16, 8
 
 
 @dataclass(frozen=True)
@@ -139,18 +139,19 @@ def _prefix_entries(unsettled: DataFrame, threshold: float) -> DataFrame:
 
 
 def _with_probes(entries: DataFrame, n_probes: int) -> DataFrame:
-    """The entries that may still link, with about `n_probes` per element chosen from outside its largest class."""
+    """The entries that may still link, marking about `n_probes` per element, and those outside its largest class."""
     limits = F.min("weight").alias("weight"), F.max("reach").alias("reach")
     classes = entries.groupBy("element", "class").agg(F.count("*").alias("n"), *limits)
     elements = classes.groupBy("element").agg(
         F.max_by("class", "n").alias("largest"),
-        (F.sum("n") - F.max("n")).alias("n_outside"),
+        F.count("*").alias("n_classes"),
+        F.sum("n").alias("n_nodes"),
         F.min("weight").alias("least_weight"),
         F.max("reach").alias("most_reach"),
     )
-    joined = Lookup.of(elements.where("n_outside > 0 and least_weight <= most_reach")).join(entries, ["element"])
+    joined = Lookup.of(elements.where("n_classes > 1 and least_weight <= most_reach")).join(entries, ["element"])
     is_outside = F.col("class") != F.col("largest")
-    is_probe = is_outside & (F.pmod(F.xxhash64("node"), F.lit(1 << 40)) / (1 << 40) < n_probes / F.col("n_outside"))
+    is_probe = F.pmod(F.xxhash64("node"), F.lit(1 << 40)) / (1 << 40) < n_probes / F.col("n_nodes")
     viable = joined.where("reach >= least_weight and weight <= most_reach")
     return viable.select(*entries.columns, is_outside.alias("is_outside"), is_probe.alias("is_probe"))
 
@@ -168,13 +169,13 @@ def _settle(classes: DataFrame, unsettled: DataFrame, threshold: float) -> DataF
     """Merge the classes that any link joins among the stored `unsettled` rows of ``node``, ``class`` and ``bag``.
 
     Probes are compared with all that they could link to and then retire. Classes are merged after each pass, so a
-    large family collapses while only few of its members have been probes.
+    large family takes in its strays while only few of its members have been probes.
     """
     entries = materialize(_prefix_entries(unsettled, threshold))
-    for n_passes in count(1):
+    for n_passes in count():
         chosen, found = materialize_measured(
-            _with_probes(entries, _PROBE_GROWTH**n_passes),
-            outside=F.count_if("is_outside"),
+            _with_probes(entries, _FIRST_PROBES * _PROBE_GROWTH**n_passes),
+            waiting=F.count_if(F.col("is_outside") & ~F.col("is_probe")),
             probes=F.count_if("is_probe"),
         )
         entries = chosen.where("not is_probe").select(*entries.columns)
@@ -184,7 +185,7 @@ def _settle(classes: DataFrame, unsettled: DataFrame, threshold: float) -> DataF
             if n_links:
                 leaders = component_leaders(links)
                 classes, entries = _merged(classes, leaders), _merged(entries, leaders)
-        if found["probes"] == found["outside"]:
+        if not found["waiting"]:
             return classes
 
 
@@ -196,7 +197,7 @@ def _node_classes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) ->
     bags = materialize(_bags(candidates.join(texts, ["key"]), similarity.shingle_words))
     pairs = materialize(_pivot_pairs(members, candidates, similarity.threshold))
     leaders = component_leaders(materialize(_verified(pairs, bags, similarity.threshold)))
-    classes, members = (_merged(rows.withColumn("class", F.col("node")), leaders) for rows in (candidates.rows, members))
+    classes, members = (_merged(df.withColumn("class", F.col("node")), leaders) for df in (candidates.rows, members))
 
     mixed = members.groupBy("bucket").agg((F.min("class") != F.max("class")).alias("is_mixed")).where("is_mixed")
     unsettled = Lookup.of(mixed.select("bucket")).join(members, ["bucket"], "semi").select("node", "class").distinct()
@@ -204,7 +205,7 @@ def _node_classes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) ->
 
 
 def _keepers(docs: DataFrame, similarity: Similarity, how: str) -> DataFrame:
-    """Rows' ``key``, and as ``keeper`` the least key of the class. An inner join leaves out most rows that are alone."""
+    """Each row's ``key``, and as ``keeper`` the least key of its class. An inner join skips most lone rows."""
     texts = keyed(docs.select("doc_id", "text")).select("key", "row.text")
     sketched = materialize(_sketched(texts, similarity))
     of_any_copy = (F.min(name).alias(name) for name in ("key", "weight", "buckets"))
