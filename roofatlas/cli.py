@@ -6,7 +6,7 @@ A job's options are the parameters of its function, so the two cannot drift apar
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import NoneType, UnionType
 from typing import get_args, get_origin
 
@@ -42,14 +42,15 @@ def _conversion(annotation: object) -> dict:
     return {"type": annotation}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="roofatlas", description="Turn roof scores and defects into map data.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="roofatlas", description="Run one job on a folder of tables.")
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0].replace("%", "%%"), description=description
         )
+        command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             if parameter.name == "source":
                 command.add_argument("source", help="folder of the input tables")
@@ -67,7 +68,7 @@ def build_parser() -> argparse.ArgumentParser:
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the chosen job, and save or print the rows that it returns."""
     options = vars(arguments).copy()
-    job, result = JOBS[options.pop("job")], options.pop("result")
+    job, result = options.pop("job"), options.pop("result")
     rows = job(spark, **options)
     if result:
         rows.write.parquet(result)
@@ -75,8 +76,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         rows.show(truncate=40)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("roofatlas").setLevel(logging.INFO)
     with build_session() as spark:
