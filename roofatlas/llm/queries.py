@@ -127,3 +127,20 @@ def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
     columns = held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
     return score_texts(docs, model).select("doc_id", *columns)
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        quality_verdicts,
+        toxicity_scores,
+        language_model_scores,
+        url_verdicts,
+        near_duplicates,
+        repeated_passages,
+        benchmark_overlap,
+        token_counts,
+        packed_pieces,
+        token_file_contents,
+    )
+}

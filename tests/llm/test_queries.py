@@ -1,8 +1,10 @@
 import duckdb
 import pytest
 
+from roofatlas import cli
 from roofatlas.llm import queries, sql
 from tests.helpers import assert_same_rows
+from tests.llm.corpora import frame
 
 STATED_IN_SQL = [
     (queries.url_verdicts, sql.URL_VERDICTS),
@@ -17,3 +19,11 @@ def test_query_agrees_with_its_sql(spark, sample_folder, query, statement):
         for name in ("documents", "benchmark", "pages"):
             database.read_parquet(f"{sample_folder}/{name}.parquet").create_view(name)
         assert_same_rows(query(spark, sample_folder), database.sql(statement).fetchall())
+
+
+def test_a_job_runs_from_the_command_line(spark, tmp_path):
+    frame(spark, [(1, "Hello world"), (2, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    words = ["token_counts", str(tmp_path), "--cache", f"{tmp_path}/cache", "--result", f"{tmp_path}/rows"]
+    cli.run(spark, cli.build_parser(queries.JOBS).parse_args(words))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/rows"), [(1, 11, 2, False), (2, 0, 0, False)])
+    assert any((tmp_path / "cache").glob("tokenizer=*/*.parquet"))
