@@ -21,8 +21,8 @@ def prose(seed, n_words):
     rng = random.Random(seed)
 
     def word():
-        is_function_word = rng.random() < 0.25
-        return rng.choice(_FUNCTION_WORDS) if is_function_word else "".join(rng.choices(_SYLLABLES, k=rng.randint(2, 4)))
+        is_common = rng.random() < 0.25
+        return rng.choice(_FUNCTION_WORDS) if is_common else "".join(rng.choices(_SYLLABLES, k=rng.randint(2, 4)))
 
     return "".join(word() + rng.choices([" ", ", ", ". ", ".\n"], [40, 3, 3, 1])[0] for _ in range(n_words)).strip()
 
