@@ -6,8 +6,8 @@ travels as a single string to that minimiser's bucket, where sorting brings equa
 "Memory efficient minimum substring partitioning", 2013). That moves a word about three times, not once per window.
 """
 
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
@@ -34,6 +34,10 @@ _NO_CORE = np.iinfo(np.uint64).max
 _SAMPLE_SHARE, _COMMON_IN_SAMPLE, _MOST_COMMON_CORES = 0.005, 10, 1_000_000
 # The text whose super-k-mers are sent off together, in one compressed block for each bucket.
 _SEND_BYTES = 8 << 20
+# A bucket that has received this many times its share of the text settles its copies before it takes more.
+_ROOM_FACTOR = 6
+# Where there are more buckets than this, each task works through several of them in turn.
+_MOST_TASKS = 100_000
 
 # Where a super-k-mer comes from, the size of its string, and further bits of its minimiser.
 _ORIGIN = np.dtype(
@@ -63,6 +67,11 @@ def _follows_another(groups: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     return doc_ids > least[groups]
 
 
+def _is_copy(strings: pa.Array, doc_ids: np.ndarray) -> np.ndarray:
+    """Whether an earlier document has the same super-k-mer. Such a copy is repeated whole and decides nothing else."""
+    return _follows_another(strings.dictionary_encode().indices.to_numpy(), doc_ids)
+
+
 def _minimisers(hashes: np.ndarray, at: np.ndarray, window: int, common: pd.Index) -> np.ndarray:
     """The minimiser of each window. A window that has only common cores gets a hash of all its words instead."""
     core = min(_CORE_WORDS, window)
@@ -91,7 +100,7 @@ def _super_kmers(batch: pa.RecordBatch, window: int, common: pd.Index) -> tuple[
     doc_ids, n_words = batch["doc_id"].to_numpy()[text], np.diff(runs) + window - 1
 
     strings = words.phrases(at, n_words)
-    is_settled = _follows_another(strings.dictionary_encode().indices.to_numpy(), doc_ids)
+    is_settled = _is_copy(strings, doc_ids)
     strings = pc.if_else(is_settled, b"", strings)
     destinations = mix(minimisers + np.where(is_settled, doc_ids, 0).view(np.uint64))
     fields = doc_ids, batch["text_hash"].to_numpy()[text], at - words.bounds[text], n_words
@@ -122,6 +131,10 @@ def _span_rows(origins: np.ndarray, firsts: np.ndarray | int, ends: np.ndarray)
     return pa.record_batch([*keys, *places], ["doc_id", "text_hash", "first", "end"])
 
 
+def _whole_spans(origins: np.ndarray) -> pa.RecordBatch:
+    return _span_rows(origins, 0, origins["n_words"])
+
+
 def _repeats_among(origins: np.ndarray, strings: pa.Array, window: int) -> pa.RecordBatch:
     """Sorting by hash sets the many unique windows aside, and sorting the others by their bytes groups them exactly."""
     words = Words.of(strings, AS_WRITTEN)
@@ -137,22 +150,34 @@ def _repeats_among(origins: np.ndarray, strings: pa.Array, window: int) -> pa.Re
     return _span_rows(origins.take(owner), firsts - words.bounds[owner], ends - words.bounds[owner])
 
 
-def _repeats_in_bucket(blocks: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    received, decompress = {"origins": bytearray(), "strings": bytearray()}, zstandard.ZstdDecompressor().decompress
-    for batch in blocks:
-        for name, content in received.items():
-            for block in batch[name]:
-                content += decompress(block.as_buffer())
-    origins = np.frombuffer(received["origins"], _ORIGIN)
-    strings = binary_column(np.frombuffer(received["strings"], np.uint8), offsets_of(origins["n_bytes"]))
-    is_settled = origins["n_bytes"] == 0
-    yield _span_rows(origins[is_settled], 0, origins["n_words"][is_settled])
+def _unpacked(origin_bytes: bytearray, string_bytes: bytearray) -> tuple[np.ndarray, pa.Array]:
+    origins = np.frombuffer(origin_bytes, _ORIGIN)
+    return origins, binary_column(np.frombuffer(string_bytes, np.uint8), offsets_of(origins["n_bytes"]))
+
 
+def _repeats_in_bucket(blocks: Iterable[Iterable[pa.Scalar]], window: int, room: int) -> Iterator[pa.RecordBatch]:
+    """However many documents share a passage, at most `room` bytes, or twice the distinct super-k-mers, are held."""
+    held, decompress = (bytearray(), bytearray()), zstandard.ZstdDecompressor().decompress
+    for block in blocks:
+        for content, packed in zip(held, block):
+            content += decompress(packed.as_buffer())
+        if sum(map(len, held)) > room:
+            origins, strings = _unpacked(*held)
+            is_open = (origins["n_bytes"] > 0) & ~_is_copy(strings, origins["doc_id"])
+            yield _whole_spans(origins[~is_open])
+            held = bytearray(origins[is_open].tobytes()), bytearray(flat_bytes(strings.filter(is_open))[0].data)
+            room = max(room, 2 * sum(map(len, held)))
+
+    origins, strings = _unpacked(*held)
+    is_settled = origins["n_bytes"] == 0
     n_parts = strings.nbytes // SLICE_BYTES + 1
     parts = np.where(is_settled, -1, origins["part"].astype(np.int32) % n_parts)
     for part in range(n_parts):
         rows = np.flatnonzero(parts == part)
-        yield _repeats_among(origins.take(rows), strings.take(rows), window)
+        own = strings.take(rows)
+        is_settled[rows] = is_copy = _is_copy(own, origins["doc_id"][rows])
+        yield _repeats_among(origins.take(rows[~is_copy]), own.filter(~is_copy), window)
+    yield _whole_spans(origins[is_settled])
 
 
 def _joined_up(spans: Column) -> Column:
@@ -172,10 +197,13 @@ def _repeated_spans(docs: DataFrame, window: int, bucket_bytes: int) -> DataFram
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_blocks(batch, window, common.get(), n_buckets) for batch in rebatched(batches, "text", _SEND_BYTES))
 
-    def receive(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _repeats_in_bucket(blocks, window)
+    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.columns))
+        for _, bucket in groupby(rows, lambda row: row[0].as_py()):
+            yield from _repeats_in_bucket((row[1:] for row in bucket), window, _ROOM_FACTOR * bucket_bytes)
 
-    buckets = texts.mapInArrow(send, "bucket int, origins binary, strings binary").repartitionById(n_buckets, "bucket")
+    blocks = texts.mapInArrow(send, "bucket int, origins binary, strings binary")
+    buckets = blocks.repartitionById(min(n_buckets, _MOST_TASKS), "bucket").sortWithinPartitions("bucket")
     found = buckets.mapInArrow(receive, "doc_id long, text_hash int, first int, end int")
     by_document = found.groupBy(document_key(F.col("doc_id"), F.col("text_hash")).alias("key"))
     gathered = by_document.agg(F.collect_set(F.struct("first", "end")).alias("spans"))

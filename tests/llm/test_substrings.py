@@ -35,6 +35,15 @@ def as_batch(rows):
     return pa.record_batch({"doc_id": doc_ids, "text_hash": np.zeros(len(rows), np.int32), "text": texts})
 
 
+def assert_bucket_as_brute_force(rows, batches, room):
+    blocks = pa.concat_batches([substrings._blocks(as_batch(own), 13, pd.Index([], np.uint64), 1) for own in batches])
+    found = substrings._repeats_in_bucket(zip(blocks["origins"], blocks["strings"]), 13, room)
+    removed = {doc_id: set() for doc_id, _ in rows}
+    for span in pa.Table.from_batches(found).to_pylist():
+        removed[span["doc_id"]] |= covered([span])
+    assert [sorted(places) for places in removed.values()] == [row[3] for row in brute_force(rows, 13)]
+
+
 def test_odd_rows(spark):
     assert_as_brute_force(spark, odd_rows(), bucket_bytes=30_000)
 
@@ -58,10 +67,25 @@ def test_a_passage_in_every_document_crowds_no_bucket(spark):
 def test_hash_collisions_remove_nothing(monkeypatch):
     monkeypatch.setattr(Words, "hashes", lambda words: (words.ends - words.starts).astype(np.uint64) // 9)
     rows = [(n, f"{prose(n, 30)} {prose(n % 3 + 100, 16)}") for n in range(9)]
-    blocks, removed = substrings._blocks(as_batch(rows), 13, pd.Index([], np.uint64), 1), {n: set() for n in range(9)}
-    for span in pa.Table.from_batches(substrings._repeats_in_bucket([blocks], 13)).to_pylist():
-        removed[span["doc_id"]] |= covered([span])
-    assert [sorted(places) for places in removed.values()] == [row[3] for row in brute_force(rows, 13)]
+    assert_bucket_as_brute_force(rows, [rows], room=1 << 20)
+
+
+def test_a_bucket_never_holds_all_copies_of_a_passage(monkeypatch):
+    sizes, unpacked = [], substrings._unpacked
+
+    def measuring(*held):
+        sizes.append(sum(map(len, held)))
+        return unpacked(*held)
+
+    monkeypatch.setattr(substrings, "_unpacked", measuring)
+    rows = [(n, f"{prose(n % 3, 5)} {prose('common', 40)}") for n in random.Random(0).sample(range(400), 400)]
+    assert_bucket_as_brute_force(rows, [rows[at : at + 2] for at in range(0, 400, 2)], room=10_000)
+    assert max(sizes) < 15_000 < sum(sizes) / 10
+
+
+def test_one_task_works_through_many_buckets(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "_MOST_TASKS", 2)
+    assert_as_brute_force(spark, odd_rows(), bucket_bytes=2000)
 
 
 def test_cutting_keeps_layout_and_columns_without_broadcasts(spark, no_broadcasts):
