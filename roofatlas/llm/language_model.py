@@ -21,6 +21,7 @@ from roofatlas.llm.arrays import list_column, offsets_of, ranges, rebatched
 from roofatlas.llm.frames import PerWorker
 from roofatlas.llm.suffix_tree import ANY, SuffixTree, pair_keys
 from roofatlas.llm.words import LOWER_CASED, Words
+from roofatlas.operators.lookup import salted_join
 from roofatlas.scratch import materialize, materialize_measured
 
 _END_TOKEN = 0
@@ -173,8 +174,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     # The numbers are stored before anything depends on them.
     scored = materialize(_scored_with_lexicon(docs, model).withColumn("number", F.monotonically_increasing_id()))
-    # Only a token that is common here but not in training can skew this join, and adaptive execution splits that.
-    known = scored.select("number", F.explode("others").alias("token")).join(model.vocabulary, "token")
+    # A token that was rare in training may still be in any share of these texts.
+    known = salted_join(scored.select("number", F.explode("others").alias("token")), model.vocabulary, ["token"])
     gain = F.sum(F.log10(F.col("n") / model.pseudo_count + 1)).alias("gain")
     corrected = scored.drop("others").join(known.groupBy("number").agg(gain, F.count("*").alias("n")), "number", "left")
     return corrected.fillna(0, ["gain", "n"]).select(

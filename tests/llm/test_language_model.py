@@ -7,7 +7,7 @@ import pytest
 
 from roofatlas.llm.language_model import Learning, score_texts, train_language_model
 from roofatlas.llm.queries import language_model_scores
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, physical_plan, rows_of
 from tests.llm.corpora import fold, frame, lower_ascii, odd_rows, words_of
 
 
@@ -79,3 +79,10 @@ def test_query_beats_the_base_on_held_out_documents(spark, sample_folder, sample
     assert_same_rows([row[:-1] for row in found], [(n, not fold(n, 10), *c, n_tokens, base) for n, *c, base in scores])
     base, own = np.array([row[-2:] for row in found if row[1]]).T
     assert own.sum() > 0.99 * base.sum() and (own > base).mean() > 0.8
+
+
+def test_a_token_that_was_rare_in_training_may_fill_the_scored_texts(spark, chain_model, no_broadcasts):
+    rows = [(n, f"rare1 rare1 rare{n}") for n in range(90)]
+    scored = score_texts(frame(spark, rows), chain_model)
+    assert "_salt" in physical_plan(scored)
+    assert_same_rows(scored.drop("score"), list(base_scores(rows, [(n, chain(n)) for n in range(300)])))
