@@ -55,7 +55,7 @@ def count_tokens(
     tokens, no rows give no rows, and other columns are ignored.
     """
     spark = docs.sparkSession
-    folder = f"{storage.qualified(spark, cache)}/tokenizer={tokenizer.digest()}"
+    folder = f"{storage.shared(spark, cache)}/tokenizer={tokenizer.digest()}"
     text = F.coalesce("text", F.lit(""))
     texts = docs.select("doc_id", (F.coalesce(normalize(text), F.lit("")) if normalize else text).alias("text"))
     texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))

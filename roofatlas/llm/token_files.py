@@ -15,6 +15,7 @@ import json
 import struct
 import zlib
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -102,19 +103,23 @@ def _id_counts(tokenized: DataFrame, n_ids: int, id_type: np.dtype) -> np.ndarra
 
 
 def _write_shards(sharded: DataFrame, folder: str, coder: PerWorker, id_type: np.dtype, block_bytes: int) -> DataFrame:
-    """Write each partition as a file and describe its blocks. A repeated task writes the same bytes again."""
+    """Stream each partition to a file and describe its blocks. A repeated task writes the same bytes again."""
 
-    def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks, checkpoints, position = [], [], 0
-        for batch in rebatched(batches, "ids", block_bytes):
+    def blocks(shard: int, batches: Iterator[pa.RecordBatch], checkpoints: list[dict]) -> Iterator[bytes]:
+        position = 0
+        for batch in batches:
             data, offsets = flat_bytes(batch["ids"])
-            ids, shard = data.view(id_type), batch["shard"][0].as_py()
-            blocks.append(encode_block(coder.get(), batch["doc_id"], ids, np.diff(offsets) // id_type.itemsize))
-            values = shard, position, len(blocks[-1]), len(ids), *pc.min_max(batch["doc_id"]).as_py().values()
+            ids = data.view(id_type)
+            block = encode_block(coder.get(), batch["doc_id"], ids, np.diff(offsets) // id_type.itemsize)
+            values = shard, position, len(block), len(ids), *pc.min_max(batch["doc_id"]).as_py().values()
             checkpoints.append(dict(zip(_CHECKPOINT.names, values)))
-            position += len(blocks[-1])
-        if blocks:
-            storage.write_whole(_shard_file(folder, shard), blocks)
+            position += len(block)
+            yield block
+
+    def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, own in groupby(rebatched(batches, "ids", block_bytes), lambda batch: batch["shard"][0].as_py()):
+            checkpoints = []
+            storage.write_whole(_shard_file(folder, shard), blocks(shard, own, checkpoints))
             yield pa.RecordBatch.from_pylist(checkpoints, _CHECKPOINT)
 
     return sharded.mapInArrow(write_shard, from_arrow_schema(_CHECKPOINT))
@@ -135,7 +140,7 @@ def write_token_files(
     valid folder without shards. Other columns are ignored.
     """
     spark = docs.sparkSession
-    folder = storage.qualified(spark, folder)
+    folder = storage.shared(spark, folder)
     if storage.file_names(folder) or storage.folder_names(folder):
         raise FileExistsError(f"{folder} is not empty")
     n_ids = max(Encoder(tokenizer).n_ids, end_id + 1)

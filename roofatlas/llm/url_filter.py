@@ -115,7 +115,7 @@ def build_rule_index(rules: DataFrame, folder: str, rules_per_shard: int = 2_000
     A null path counts as empty and so fits every path. A rule that is given with both verdicts blocks. Rules are left
     out if they have no host or another verdict than allow or block, or can fit no URL. No rules give an empty index.
     """
-    folder = storage.qualified(rules.sparkSession, folder)
+    folder = storage.shared(rules.sparkSession, folder)
     host, path = _lower_ascii(F.col("host")), F.coalesce("path", F.lit(""))
     can_fit = host.rlike(r"\A[^/]+\z") & path.rlike(r"\A(/|\z)")
     usable = rules.where(can_fit & F.col("verdict").isin(ALLOW, BLOCK))
