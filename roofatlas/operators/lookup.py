@@ -70,6 +70,11 @@ class Lookup:
         """The same rows with other names for all columns."""
         return Lookup(self.rows.toDF(*names), self.n_bytes)
 
+    def where(self, condition: Column) -> "Lookup":
+        """Some of the rows. Part of a small lookup is small too, and keeps the size of the whole as its bound."""
+        rows = self.rows.where(condition)
+        return Lookup(rows, self.n_bytes) if self.is_small else Lookup.of_stored(rows)
+
     @property
     def is_empty(self) -> bool:
         return self.n_bytes == 0

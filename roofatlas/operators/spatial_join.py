@@ -79,7 +79,7 @@ class ZoneIndex:
 
     def only(self, condition: Column) -> "ZoneIndex":
         """The index of the zones whose labels satisfy `condition`."""
-        return replace(self, tiles=Lookup.of_stored(self.tiles.rows.where(condition)))
+        return replace(self, tiles=self.tiles.where(condition))
 
     def _keys_at(self, x: str, y: str) -> str:
         return f"array({', '.join(_key_at(level, x, y) for level in self.levels)})"
