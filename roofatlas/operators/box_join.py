@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roofatlas.functions.numbers import array_sql
+from roofatlas.operators.lookup import salted_join
 from roofatlas.scratch import materialize_measured
 
 _SMALLEST_EXTENT = 2.0**-30
@@ -48,7 +49,9 @@ def overlapping_pairs(boxes: DataFrame, by: Sequence[str] = (), size_ratio: floa
     if size_ratio is not None:
         seeking = seeking.where(f"_grid <= {_level(size_ratio * 1.001)}")
     filed = _in_squares(sized.withColumn("_grid", F.col("_level")), "b", columns, by)
-    pairs = _in_squares(seeking, "a", columns, by).join(filed.hint("merge"), [*by, "_grid", "_x", "_y"])
+    # The hash lets the boxes of one crowded square be told apart, and so be spread over several tasks.
+    seeking = _in_squares(seeking, "a", columns, by).withColumn("_content", F.xxhash64("a"))
+    pairs = salted_join(seeking, filed, [*by, "_grid", "_x", "_y"])
     # Two boxes can share four squares. Their overlap begins in the one where, along each axis, one of them does.
     once = "(_a.x OR _b.x) AND (_a.y OR _b.y)"
     meeting = "a.west <= b.east AND b.west <= a.east AND a.south <= b.north AND b.south <= a.north"

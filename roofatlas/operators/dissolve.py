@@ -16,7 +16,7 @@ from roofatlas.functions import segments
 from roofatlas.functions.rings import link_edges
 from roofatlas.operators.box_join import overlapping_pairs
 from roofatlas.operators.computed import spread, with_computed
-from roofatlas.operators.lookup import Lookup, with_group_values
+from roofatlas.operators.lookup import Lookup, salted_join, with_group_values
 from roofatlas.operators.shapes import shape_edges
 from roofatlas.scratch import materialize, materialize_counted
 
@@ -86,7 +86,7 @@ def _boundary(edges: DataFrame, by: str) -> DataFrame:
         by, f"explode(sequence({first}, {last})) AS strip", "edge AS over", "weight AS over_weight"
     )
     # Each edge meets itself in its own strip, so none is lost from the join.
-    pairs = strips.selectExpr("*", f"{first} AS strip").join(overhead, [by, "strip"])
+    pairs = salted_join(strips.selectExpr("*", f"{first} AS strip", "hash(edge) AS content"), overhead, [by, "strip"])
     at_start, at_end = segments.side("over", "edge.x1", "edge.y1"), segments.side("over", "edge.x2", "edge.y2")
     is_above = f"over.x1 <= edge.x1 AND edge.x1 < over.x2 AND if({at_start} = 0, {at_end}, {at_start}) < 0"
     # A ray north from just past an edge's start counts the polygons above it, or east of it if it runs due north.

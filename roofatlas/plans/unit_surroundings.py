@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roofatlas.functions.numbers import finite
 from roofatlas.functions.positions import is_valid_position
 from roofatlas.functions.scores import HIGHEST_LOW_BIN, score_statistics
-from roofatlas.operators.lookup import Lookup
+from roofatlas.operators.lookup import Lookup, with_group_values
 from roofatlas.operators.proximity import nearest_sites, within_distance
 from roofatlas.operators.shapes import anchored, usable_shapes
 from roofatlas.plans.annotations import Annotations
@@ -23,11 +23,17 @@ _DISTANCE_TIE_METRES = 0.001
 
 
 def stacked_positions(spark: SparkSession, source: str, one_in: int = 1000) -> DataFrame:
-    """The fallback coordinates that make false hot spots: those holding at least one in `one_in` of all units."""
-    units = placed_units(read_units(spark, source))
-    n_valid = units.count()
-    stacks = units.groupBy(*_POSITION).agg(F.count("*").alias("n_rows"))
-    return stacks.where(F.col("n_rows") * one_in >= n_valid).withColumn("n_valid", F.lit(n_valid).cast("bigint"))
+    """The fallback coordinates that make false hot spots: those holding at least one in `one_in` of all units.
+
+    A first pass finds the few positions that may qualify, and only those are counted, exactly. `one_in` must be below
+    10,000.
+    """
+    units = placed_units(read_units(spark, source)).select(*_POSITION, F.xxhash64(*_POSITION).alias("key"))
+    (candidates,) = units.freqItems(["key"], 1 / (one_in + 1)).first()
+    position = (F.when(F.col("key").isin(candidates), F.col(name)).alias(name) for name in _POSITION)
+    counts = units.groupBy(*position).agg(F.count("*").alias("n_rows"))
+    counts = with_group_values(materialize(counts), [], n_valid=F.sum("n_rows"))
+    return counts.where(F.col("latitude").isNotNull() & (F.col("n_rows") * one_in >= F.col("n_valid")))
 
 
 def unit_position_audit(spark: SparkSession, source: str) -> DataFrame:
