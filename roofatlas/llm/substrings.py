@@ -7,7 +7,7 @@ travels as a single string to that minimiser's bucket, where sorting brings equa
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -34,10 +34,8 @@ _NO_CORE = np.iinfo(np.uint64).max
 _SAMPLE_SHARE, _COMMON_IN_SAMPLE, _MOST_COMMON_CORES = 0.005, 10, 1_000_000
 # The text whose super-k-mers are sent off together, in one compressed block for each bucket.
 _SEND_BYTES = 8 << 20
-# A bucket that has received this many times its share of the text settles its copies before it takes more.
-_ROOM_FACTOR = 6
-# Where there are more buckets than this, each task works through several of them in turn.
-_MOST_TASKS = 100_000
+# A bucket receives about four times its text. At this many times, it settles its copies before it takes more.
+_ROOM_FACTOR = 8
 
 # Where a super-k-mer comes from, the size of its string, and further bits of its minimiser.
 _ORIGIN = np.dtype(
@@ -170,14 +168,13 @@ def _repeats_in_bucket(blocks: Iterable[Iterable[pa.Scalar]], window: int, room:
 
     origins, strings = _unpacked(*held)
     is_settled = origins["n_bytes"] == 0
+    yield _whole_spans(origins[is_settled])
+
     n_parts = strings.nbytes // SLICE_BYTES + 1
     parts = np.where(is_settled, -1, origins["part"].astype(np.int32) % n_parts)
     for part in range(n_parts):
         rows = np.flatnonzero(parts == part)
-        own = strings.take(rows)
-        is_settled[rows] = is_copy = _is_copy(own, origins["doc_id"][rows])
-        yield _repeats_among(origins.take(rows[~is_copy]), own.filter(~is_copy), window)
-    yield _whole_spans(origins[is_settled])
+        yield _repeats_among(origins.take(rows), strings.take(rows), window)
 
 
 def _joined_up(spans: Column) -> Column:
@@ -198,12 +195,10 @@ def _repeated_spans(docs: DataFrame, window: int, bucket_bytes: int) -> DataFram
         return (_blocks(batch, window, common.get(), n_buckets) for batch in rebatched(batches, "text", _SEND_BYTES))
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.columns))
-        for _, bucket in groupby(rows, lambda row: row[0].as_py()):
-            yield from _repeats_in_bucket((row[1:] for row in bucket), window, _ROOM_FACTOR * bucket_bytes)
+        blocks = (block for batch in batches for block in zip(batch["origins"], batch["strings"]))
+        return _repeats_in_bucket(blocks, window, _ROOM_FACTOR * bucket_bytes)
 
-    blocks = texts.mapInArrow(send, "bucket int, origins binary, strings binary")
-    buckets = blocks.repartitionById(min(n_buckets, _MOST_TASKS), "bucket").sortWithinPartitions("bucket")
+    buckets = texts.mapInArrow(send, "bucket int, origins binary, strings binary").repartitionById(n_buckets, "bucket")
     found = buckets.mapInArrow(receive, "doc_id long, text_hash int, first int, end int")
     by_document = found.groupBy(document_key(F.col("doc_id"), F.col("text_hash")).alias("key"))
     gathered = by_document.agg(F.collect_set(F.struct("first", "end")).alias("spans"))

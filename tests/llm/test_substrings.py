@@ -83,9 +83,9 @@ def test_a_bucket_never_holds_all_copies_of_a_passage(monkeypatch):
     assert max(sizes) < 15_000 < sum(sizes) / 10
 
 
-def test_one_task_works_through_many_buckets(spark, monkeypatch):
-    monkeypatch.setattr(substrings, "_MOST_TASKS", 2)
-    assert_as_brute_force(spark, odd_rows(), bucket_bytes=2000)
+def test_odd_rows_when_every_bucket_overflows(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "_ROOM_FACTOR", 0)
+    assert_as_brute_force(spark, odd_rows())
 
 
 def test_cutting_keeps_layout_and_columns_without_broadcasts(spark, no_broadcasts):
