@@ -7,6 +7,7 @@ lists them in the other order.
 import csv
 from collections import defaultdict
 from collections.abc import Collection, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,8 @@ from roofatlas import storage
 from roofatlas.functions.text import scanned_file_name
 from roofatlas.sources.schemas import empty_table
 
+_HEADERS_AT_ONCE = 32
+
 
 def _text(field: StructField, header: tuple[str, ...]) -> Column:
     return F.col(f"_c{header.index(field.name)}") if field.name in header else F.lit(None).cast("string")
@@ -39,6 +42,13 @@ def _unreadable(fields: Iterable[StructField], header: tuple[str, ...]) -> Colum
     return F.nullif(F.concat_ws("; ", *map(fault, fields)), F.lit("")).alias("unreadable")
 
 
+def _headers(files: list[str]) -> list[tuple[str, ...]]:
+    """The column names of each file. The reads overlap, since on an object store each is mostly waiting."""
+    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+        lines = list(pool.map(storage.read_first_line, files))
+    return [tuple(name.strip() for name in next(csv.reader([line]))) for line in lines]
+
+
 def read_headed_csv(
     spark: SparkSession, files: Iterable[str], schema: str, optional: Collection[str] = (), multi_line: bool = False
 ) -> DataFrame:
@@ -49,9 +59,8 @@ def read_headed_csv(
     quoted values may hold line breaks, but each file is then read by a single task.
     """
     fields = StructType.fromDDL(schema).fields
-    by_header = defaultdict(list)
-    for file in (storage.qualified(spark, file) for file in files):
-        header = tuple(name.strip() for name in next(csv.reader([storage.read_first_line(file)])))
+    files, by_header = [storage.qualified(spark, file) for file in files], defaultdict(list)
+    for file, header in zip(files, _headers(files)):
         missing = [field.name for field in fields if field.name not in header and field.name not in optional]
         if missing:
             raise ValueError(f"{file} lacks the required column(s) {', '.join(missing)}")
