@@ -1,77 +1,68 @@
 """Scoring texts with a variable-length Markov model of their words, learned from a whole corpus.
 
 Tokens are the words between ASCII white space, with A to Z lower-cased, and one end after each text. They are told
-apart by 64-bit hashes. The symbols of the suffix tree are the frequent tokens and one symbol for all others; a rare
-token's probability is that symbol's times the token's smoothed share of it. So the tree has a bounded size and is
-broadcast, while the vocabulary, which grows with the corpus, stays a table and is joined.
+apart by 64-bit hashes. The symbols of the suffix tree are the end, the frequent words and one symbol for all others; a
+rare word's probability is that symbol's times the word's smoothed share of it. The vocabulary and the tree are tables
+that grow with the corpus. Only their commonest rows are broadcast, and the others are joined.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roofatlas.llm.arrays import list_column, offsets_of, ranges, rebatched
+from roofatlas.llm.arrays import list_column, offsets_of, owners, ranges, rebatched, run_offsets
 from roofatlas.llm.frames import PerWorker
-from roofatlas.llm.suffix_tree import ANY, SuffixTree, pair_keys
+from roofatlas.llm.split_table import Head, KeyFilter, SplitTable
+from roofatlas.llm.suffix_tree import SuffixTree, walk
 from roofatlas.llm.words import LOWER_CASED, Words
 from roofatlas.operators.lookup import salted_join
 from roofatlas.scratch import materialize, materialize_measured
 
-_END_TOKEN = 0
-# The symbol of all rare tokens, and the one that stands before each text. Frequent tokens follow.
-_RARE, _START, _FIRST_FREQUENT = range(3)
+# The token after each text, the symbol of all rare words, and the one before each text. Other symbols are word hashes.
+_END_TOKEN, _RARE, _START = range(3)
 # The text within which keys are counted before they are shuffled.
 _COUNTING_BYTES = 16 << 20
+# Counts leave Python in small batches, as the JVM holds each one outside its heap.
+_COUNTS_PER_BATCH = 1 << 15
+_TALLY = "array<struct<key: long, times: long>>"
 
 
 @dataclass(frozen=True)
 class Learning:
-    """A token or context is frequent if it has `least_share` of all tokens and occurs `least_count` times.
+    """A word, a context or its continuation is frequent if it occurs `least_count` times, in a corpus of any size.
 
-    So each depth has at most ``1 / least_share`` nodes. Likewise it has at most ``1 / entry_share`` probabilities of
-    its own, and at most that many token counts are broadcast; rarer next symbols take their share from shorter
-    contexts. `pseudo_count` is added to the count of every token, and of one more that stands for the unseen. For
-    `prior` and `least_divergence`, see `SuffixTree.with_states`.
+    Rarer continuations take their share from shorter contexts. `pseudo_count` is added to the count of every token,
+    and of one more that stands for the unseen. For `prior` and `least_divergence`, see `SuffixTree.deeper`. At most
+    `head_rows` words and as many weights of the tree are broadcast for looking up; scores do not depend on that.
     """
 
     max_depth: int = 3
-    least_share: float = 2e-5
-    entry_share: float = 5e-7
     least_count: int = 5
     pseudo_count: float = 0.1
     prior: float = 100.0
     least_divergence: float = 0.01
-
-
-class _Lexicon(NamedTuple):
-    """The counts and symbols of the commoner tokens. The last item of both stands for any other token."""
-
-    tokens: pd.Index
-    counts: np.ndarray
-    symbols: np.ndarray
-
-    def spell(self, places: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The symbols of the texts, each after a start symbol, and how many symbols of its text precede each."""
-        return np.insert(self.symbols[places], offsets[:-1], _START), ranges(0, np.diff(offsets) + 1)
+    head_rows: int = 1_000_000
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`vocabulary` has the count ``n`` of each ``token``; the counts add up to `n_tokens`, over `n_types` rows."""
+    """`vocabulary` has the count ``n`` of each ``token``; the counts add up to `n_tokens`, over `n_types` rows.
+
+    `lexicon` has the counts of the tokens that are symbols, and `weights` has those of `SuffixTree.weights`.
+    """
 
     vocabulary: DataFrame
     n_tokens: int
     n_types: int
     pseudo_count: float
-    lexicon: _Lexicon
+    lexicon: SplitTable
     tree: SuffixTree
+    weights: SplitTable
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -79,34 +70,92 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes().view(np.int64), words.bounds[1:], _END_TOKEN), offsets_of(words.counts + 1)
 
 
-def _key_counts(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    """How often each ``key`` occurs in all texts, as ``n``."""
+def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in rebatched(batches, "text", _COUNTING_BYTES):
+        tokens = np.concatenate([_tokens(part["text"])[0] for part in rebatched([batch], "text")])
+        yield pa.record_batch(list(np.unique_counts(tokens)), ["token", "n"])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rebatched(batches, "text", _COUNTING_BYTES):
-            keys = np.concatenate([keys_of(part["text"]) for part in rebatched([batch], "text")])
-            yield pa.record_batch(list(np.unique_counts(keys)), ["key", "n"])
 
-    return texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+def _pair_counts(first: np.ndarray, second: np.ndarray) -> list[np.ndarray]:
+    """Pairs and their counts, in order of the low halves. Pairs that share those may each come in several parts."""
+    order = np.argsort(first << 32 | second & 0xFFFFFFFF)
+    first, second = first[order], second[order]
+    runs = run_offsets(first, second)
+    return [first[runs[:-1]], second[runs[:-1]], np.diff(runs)]
+
 
+def _tallies(texts: np.ndarray, keys: np.ndarray, n_texts: int) -> pa.Array:
+    """For each text, a list of its keys and how many times each occurs."""
+    texts, keys, times = _pair_counts(texts, keys)
+    items = pa.StructArray.from_arrays([keys, times], ["key", "times"])
+    return list_column(items, offsets_of(np.bincount(texts, minlength=n_texts)))
 
-def _collect_from(counts: DataFrame, least: int) -> tuple[np.ndarray, np.ndarray]:
-    keys, totals = counts.where(F.col("n") >= least).toArrow().sort_by(counts.columns[0]).columns
-    return keys.to_numpy(), totals.to_numpy()
 
+def _join_tallies(numbered: DataFrame, tallies: str, table: DataFrame) -> DataFrame:
+    # A key that was rare in training may still be in any share of these texts.
+    return salted_join(numbered.select("number", F.inline(tallies)), table, ["key"])
 
-def _next_symbol_counts(texts: DataFrame, lexicon: _Lexicon, tree: SuffixTree) -> DataFrame:
-    """For each node of the deepest level, the count of every symbol that follows it, and of `ANY`."""
-    on_workers = PerWorker(texts.sparkSession, tuple, (lexicon, tree))
 
-    def keys_of(column: pa.Array) -> np.ndarray:
-        known, grown = on_workers.get()
-        tokens, offsets = _tokens(column)
-        symbols, n_before = known.spell(known.tokens.get_indexer(tokens), offsets)
-        *_, (_, at, nodes) = grown.walk(symbols, n_before)
-        return np.append(pair_keys(nodes, symbols[at]), pair_keys(nodes, ANY))
+def _with_tail_words(docs: DataFrame, lexicon: SplitTable) -> DataFrame:
+    """Add each text's frequent words that are not broadcast, as ``tail_words``."""
+    if not lexicon.n_tail:
+        return docs.withColumn("tail_words", F.array().cast("array<long>"))
+    on_workers = PerWorker(docs.sparkSession, Head, *lexicon.head)
 
-    return _key_counts(texts, keys_of)
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rebatched(batches, "text"):
+            tokens, offsets = _tokens(batch["text"])
+            _, at = on_workers.get().look_up(tokens)
+            asked = _tallies(owners(offsets)[at], tokens[at], len(batch))
+            yield pa.record_batch([*batch.columns, asked], [*batch.schema.names, "asked"])
+
+    asking = docs.mapInArrow(ask, docs.withColumn("asked", F.lit(None).cast(_TALLY)).schema)
+    numbered = materialize(asking.withColumn("number", F.monotonically_increasing_id()), "zstd")
+    found = _join_tallies(numbered, "asked", lexicon.tail)
+    by_text = found.groupBy("number").agg(F.collect_list("key").alias("tail_words"))
+    return materialize(numbered.join(by_text, "number", "left").drop("number", "asked"), "zstd")
+
+
+def _spell(
+    tokens: np.ndarray, offsets: np.ndarray, in_head: np.ndarray, tail_words: pa.Array
+) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of the texts, each after a start symbol, and how many symbols of its text precede each."""
+    is_symbol = in_head | (tokens == _END_TOKEN)
+    others = np.flatnonzero(~is_symbol)
+    is_symbol[others] = np.isin(tokens[others], tail_words.flatten().to_numpy())
+    return np.insert(np.where(is_symbol, tokens, _RARE), offsets[:-1], _START), ranges(0, np.diff(offsets) + 1)
+
+
+def _frequent_sequences(texts: DataFrame, lexicon: Head, tree: SuffixTree, learning: Learning) -> DataFrame:
+    """The ``context``, ``suffix`` and count ``n`` of the frequent sequences of the tree's next level."""
+    depth, above = len(tree.levels) + 1, None
+    if tree.levels:
+        above = KeyFilter.of(tree.levels[-1].sequences, tree.levels[-1].n_sequences, learning.head_rows)
+    on_workers = PerWorker(texts.sparkSession, tuple, (lexicon.keys, above))
+
+    def candidates(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        head_words, frequent = on_workers.get()
+        tokens, offsets = _tokens(batch["text"])
+        symbols, n_before = _spell(tokens, offsets, head_words.get_indexer(tokens) >= 0, batch["tail_words"])
+        *_, keys = walk(symbols, depth - 1)
+        is_candidate = n_before >= depth
+        if frequent is not None:
+            # A sequence can only be frequent if its context and its suffix are.
+            passed = frequent.passes(keys)
+            is_candidate &= passed & np.roll(passed, 1)
+        at = np.flatnonzero(is_candidate)
+        return keys[at - 1], keys[at]
+
+    def counted(batch: pa.RecordBatch) -> pa.Table:
+        contexts, suffixes = map(np.concatenate, zip(*map(candidates, rebatched([batch], "text"))))
+        return pa.table(_pair_counts(contexts, suffixes), ["context", "suffix", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rebatched(batches, "text", _COUNTING_BYTES):
+            yield from counted(batch).to_batches(_COUNTS_PER_BATCH)
+
+    counts = texts.mapInArrow(count, "context long, suffix long, n long").groupBy("context", "suffix")
+    return counts.agg(F.sum("n").alias("n")).where(F.col("n") >= learning.least_count)
 
 
 def train_language_model(docs: DataFrame, learning: Learning = Learning()) -> LanguageModel:
@@ -115,54 +164,68 @@ def train_language_model(docs: DataFrame, learning: Learning = Learning()) -> La
     A null text counts as empty, and so as one end. Repeated rows each count, and no rows give a model that knows no
     token. Other columns than ``text`` are ignored.
     """
-    texts = docs.select("text")
+    texts, n, is_end = docs.select("text"), F.col("n"), F.col("token") == _END_TOKEN
+    is_symbol = (n >= learning.least_count) | is_end
     vocabulary, found = materialize_measured(
-        _key_counts(texts, lambda column: _tokens(column)[0]).toDF("token", "n"),
-        n_tokens=F.coalesce(F.sum("n"), F.lit(0)),
+        texts.mapInArrow(_count_tokens, "token long, n long").groupBy("token").agg(F.sum(n).alias("n")),
+        n_tokens=F.coalesce(F.sum(n), F.lit(0)),
+        n_texts=F.coalesce(F.sum(F.when(is_end, n)), F.lit(0)),
+        n_rare_tokens=F.coalesce(F.sum(F.when(~is_symbol, n)), F.lit(0)),
         n_types=F.count("*"),
+        n_rare_types=F.count(F.when(~is_symbol, n)),
     )
-    least_frequent, least_entry = (
-        max(learning.least_count, math.ceil(share * found["n_tokens"]))
-        for share in (learning.least_share, min(learning.entry_share, learning.least_share))
-    )
-    tokens, counts = _collect_from(vocabulary, least_entry)
-    is_frequent = counts >= least_frequent
-    symbols = np.where(is_frequent, _FIRST_FREQUENT + offsets_of(is_frequent)[:-1], _RARE)
-    lexicon = _Lexicon(pd.Index(tokens), np.append(counts, 0), np.append(symbols, _RARE))
+    symbols = vocabulary.where(is_symbol).toDF("key", "n")
+    lexicon = SplitTable.of(symbols, "n", learning.head_rows)
+    texts = _with_tail_words(texts, lexicon)
 
     mass = found["n_tokens"] + learning.pseudo_count * (found["n_types"] + 1)
-    masses = counts[is_frequent] + learning.pseudo_count
-    tree = SuffixTree(np.log10(np.concatenate([[mass - masses.sum(), mass], masses]) / mass))
-    contexts = np.arange(len(tree.root))[:, None]
-    while len(contexts) and len(tree.levels) < learning.max_depth:
-        tree = tree.with_candidates(contexts)
-        keys, counts = _collect_from(_next_symbol_counts(texts, lexicon, tree), least_entry)
-        tree = tree.with_states(keys, counts, learning.prior, learning.least_divergence)
-        contexts = tree.sequences(keys[(counts >= least_frequent) & (keys & ANY != ANY)])
-    return LanguageModel(vocabulary, found["n_tokens"], found["n_types"], learning.pseudo_count, lexicon, tree)
-
-
-def _scored_with_lexicon(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Scores that take every token outside the lexicon for unseen, and those tokens as ``others``."""
-    on_workers, pseudo_count = PerWorker(docs.sparkSession, tuple, (model.lexicon, model.tree)), model.pseudo_count
-    mass = model.n_tokens + pseudo_count * (model.n_types + 1)
+    rare_mass = found["n_rare_tokens"] + learning.pseudo_count * (found["n_rare_types"] + 1)
+    root = symbols.withColumn("p", (n + learning.pseudo_count) / mass)
+    for row in (_RARE, found["n_rare_tokens"], rare_mass / mass), (_START, found["n_texts"], 0.0):
+        root = root.union(docs.sparkSession.range(1, numPartitions=1).select(*map(F.lit, row)))
+    tree = SuffixTree(root, found["n_types"] - found["n_rare_types"] + 2)
+    while len(tree.levels) < learning.max_depth and all(level.n_sequences for level in tree.levels):
+        counts = _frequent_sequences(texts, lexicon.head, tree, learning)
+        tree = tree.deeper(counts, learning.prior, learning.least_divergence)
+    weights = SplitTable.of(materialize(tree.weights()), "weight", learning.head_rows)
+    return LanguageModel(vocabulary, found["n_tokens"], found["n_types"], learning.pseudo_count, lexicon, tree, weights)
+
+
+def _scored_with_heads(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Scores from the broadcast rows alone, and what is left to look up: ``other_tokens`` and ``other_keys``."""
+    on_workers = PerWorker(docs.sparkSession, tuple, (model.lexicon.head, model.weights.head))
+    pseudo_count, max_depth = model.pseudo_count, len(model.tree.levels)
+    log_mass = math.log10(model.n_tokens + pseudo_count * (model.n_types + 1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon, tree = on_workers.get()
-        alone = np.log10((lexicon.counts + pseudo_count) / mass)
-        within_symbol = alone - tree.root[lexicon.symbols]
+        lexicon, weights = on_workers.get()
+        alone = np.log10(lexicon.values + pseudo_count) - log_mass
         for batch in rebatched(batches, "text"):
             tokens, offsets = _tokens(batch["text"])
-            places = lexicon.tokens.get_indexer(tokens)
-            symbols, n_before = lexicon.spell(places, offsets)
-            in_context = tree.log_probabilities(symbols, n_before)[n_before > 0] + within_symbol[places]
-            sums = (np.add.reduceat(values, offsets[:-1]) for values in (alone[places], in_context))
-            others = list_column(tokens[places < 0], offsets_of(places < 0)[offsets])
-            columns = [batch["doc_id"], np.diff(offsets), np.add.reduceat(places >= 0, offsets[:-1]), *sums, others]
-            yield pa.record_batch(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score", "others"])
-
-    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double, others array<long>"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, schema)
+            places = lexicon.keys.get_indexer(tokens)
+            symbols, n_before = _spell(tokens, offsets, places >= 0, batch["tail_words"])
+            base_scores = np.add.reduceat(alone[places], offsets[:-1])
+            scores, text_of, others = base_scores.copy(), np.cumsum(n_before == 0) - 1, []
+            for depth, keys in enumerate(walk(symbols, max_depth)):
+                texts, keys = text_of[n_before >= depth], keys[n_before >= depth]
+                values, at = weights.look_up(keys)
+                scores += np.bincount(texts, values, len(batch))
+                others.append((texts[at], keys[at]))
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "n_tokens": np.diff(offsets),
+                    "n_known": np.add.reduceat(places >= 0, offsets[:-1]),
+                    "base_score": base_scores,
+                    "score": scores,
+                    "other_tokens": _tallies(owners(offsets)[places < 0], tokens[places < 0], len(batch)),
+                    "other_keys": _tallies(*map(np.concatenate, zip(*others)), len(batch)),
+                }
+            )
+
+    sums = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+    texts = _with_tail_words(docs.select(F.col("doc_id").cast("long"), "text"), model.lexicon)
+    return texts.mapInArrow(score, f"{sums}, other_tokens {_TALLY}, other_keys {_TALLY}")
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -173,14 +236,21 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     other columns are ignored.
     """
     # The numbers are stored before anything depends on them.
-    scored = materialize(_scored_with_lexicon(docs, model).withColumn("number", F.monotonically_increasing_id()))
-    # A token that was rare in training may still be in any share of these texts.
-    known = salted_join(scored.select("number", F.explode("others").alias("token")), model.vocabulary, ["token"])
-    gain = F.sum(F.log10(F.col("n") / model.pseudo_count + 1)).alias("gain")
-    corrected = scored.drop("others").join(known.groupBy("number").agg(gain, F.count("*").alias("n")), "number", "left")
-    return corrected.fillna(0, ["gain", "n"]).select(
+    scored = materialize(_scored_with_heads(docs, model).withColumn("number", F.monotonically_increasing_id()))
+    times = F.col("times")
+    gain = times * F.log10(F.col("n") / model.pseudo_count + 1)
+    tokens = _join_tallies(scored, "other_tokens", model.vocabulary.toDF("key", "n"))
+    weights = _join_tallies(scored, "other_keys", model.weights.tail)
+    terms = tokens.select("number", times.alias("n"), gain.alias("gain")).unionByName(
+        weights.select("number", (times * F.col("weight")).alias("weight")), allowMissingColumns=True
+    )
+    names = ["n", "gain", "weight"]
+    sums = terms.groupBy("number").agg(*(F.sum(name).alias(name) for name in names))
+    corrected = scored.join(sums, "number", "left").fillna(0, names)
+    return corrected.select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.col("n")).alias("n_known"),
-        *((F.col(name) + F.col("gain")).alias(name) for name in ("base_score", "score")),
+        (F.col("base_score") + F.col("gain")).alias("base_score"),
+        (F.col("score") + F.col("gain") + F.col("weight")).alias("score"),
     )

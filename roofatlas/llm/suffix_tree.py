@@ -1,107 +1,112 @@
-"""A probabilistic suffix tree (Ron, Singer and Tishby, "The power of amnesia", 1996), held in flat arrays.
+"""A probabilistic suffix tree (Ron, Singer and Tishby, "The power of amnesia", 1996), held in Spark tables.
 
 A node at depth ``d`` is a context of ``d`` symbols, and its parent is that context without its oldest symbol. Every
 node has a smoothed distribution of the next symbol. A node is a *state* if that distribution diverges from what the
 shorter contexts predict; other nodes only lead to longer contexts.
+
+A *sequence* is a context and a next symbol, and its *suffix* is the same without the oldest symbol. Both, like
+contexts, are known by a 64-bit key; a single symbol is its own key.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roofatlas.llm.words import GOLDEN, mix
+from roofatlas.operators.lookup import Lookup
+from roofatlas.scratch import materialize, materialize_counted
+
 
-# Counts the occurrences of a context itself, in place of a next symbol.
-ANY = 0xFFFFFFFF
+def sequence_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    return mix(mix(contexts.view(np.uint64) + GOLDEN) + suffixes.view(np.uint64)).view(np.int64)
 
 
-def pair_keys(nodes: np.ndarray, symbols: np.ndarray | int) -> np.ndarray:
-    return nodes << 32 | symbols
+def walk(symbols: np.ndarray, depth: int) -> Iterator[np.ndarray]:
+    """For each depth from 0 on, the key of the sequence that ends at each place, if that many symbols precede it."""
+    keys = symbols
+    yield keys
+    for _ in range(depth):
+        keys = sequence_keys(np.roll(keys, 1), keys)
+        yield keys
+
+
+def _add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = sequence_keys(batch["context"].to_numpy(), batch["suffix"].to_numpy())
+        yield pa.record_batch([*batch.columns, keys], [*batch.schema.names, "key"])
 
 
 class Level(NamedTuple):
     """The nodes of one depth.
 
-    `edges` numbers them by parent and oldest symbol, and `contexts` spells them out, newest symbol first. For a state
-    and a next symbol in `entries`, `log_probabilities` has the answer. Any other symbol keeps the probability that
-    shorter contexts give it, times the node's `log_backoffs`.
+    `sequences` has the ``key``, the count ``n`` and the last symbol's probability ``p`` of every frequent sequence.
+    `states` has each state's ``context``, its count ``total`` and its ``backoff``. A state adds that to the log10
+    probability that shorter contexts give a symbol, and for one of its sequences also that sequence's ``gain``.
     """
 
-    edges: pd.Index
-    contexts: np.ndarray
-    entries: pd.Index
-    log_probabilities: np.ndarray
-    log_backoffs: np.ndarray
+    sequences: DataFrame
+    n_sequences: int
+    states: DataFrame
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """`root` has the log10 probability of each symbol without context."""
+    """`root` has the ``key``, the count ``n`` and the probability ``p`` without context of each of `n_symbols`."""
 
-    root: np.ndarray
+    root: DataFrame
+    n_symbols: int
     levels: tuple[Level, ...] = ()
 
-    def walk(self, symbols: np.ndarray, n_before: np.ndarray) -> Iterator[tuple[Level, np.ndarray, np.ndarray]]:
-        """For each level, the places whose last symbols, of the `n_before` that count, are a node; and that node."""
-        at, nodes = np.arange(len(symbols)), np.zeros(len(symbols), np.int64)
-        for depth, level in enumerate(self.levels, 1):
-            nodes = level.edges.get_indexer(pair_keys(nodes, symbols.take(at - depth, mode="clip")))
-            found = (nodes >= 0) & (n_before[at] >= depth)
-            at, nodes = at[found], nodes[found]
-            yield level, at, nodes
-
-    def log_probabilities(self, symbols: np.ndarray, n_before: np.ndarray) -> np.ndarray:
-        """Of each symbol, in the longest state that is a suffix of what precedes it."""
-        scores = self.root[symbols]
-        for level, at, nodes in self.walk(symbols, n_before):
-            entry = level.entries.get_indexer(pair_keys(nodes, symbols[at]))
-            scores[at] += level.log_backoffs[nodes]
-            scores[at[entry >= 0]] = level.log_probabilities[entry[entry >= 0]]
-        return scores
-
-    def with_candidates(self, contexts: np.ndarray) -> "SuffixTree":
-        """One level deeper, with those of `contexts` whose parents are nodes. None of them is a state yet."""
-        parents = np.zeros(len(contexts), np.int64)
-        for level, column in zip(self.levels, contexts.T):
-            parents = level.edges.get_indexer(pair_keys(parents, column))
-        contexts, parents = contexts[parents >= 0], parents[parents >= 0]
-        edges = pd.Index(pair_keys(parents, contexts[:, -1]))
-        level = Level(edges, contexts, edges[:0], np.empty(0), np.zeros(len(edges)))
-        return SuffixTree(self.root, (*self.levels, level))
-
-    def sequences(self, keys: np.ndarray) -> np.ndarray:
-        """The next symbol and then the context, for pair keys of the deepest level."""
-        return np.column_stack([keys & ANY, self.levels[-1].contexts[keys >> 32]])
-
-    def with_states(self, keys: np.ndarray, counts: np.ndarray, prior: float, least_divergence: float) -> "SuffixTree":
-        """Turn candidates into states, given the counts of their frequent next symbols and of `ANY`.
+    def deeper(self, counts: DataFrame, prior: float, least_divergence: float) -> "SuffixTree":
+        """With one more level, given the ``context``, ``suffix`` and count ``n`` of its frequent sequences.
 
         A distribution is smoothed by `prior` imagined observations from the shorter context, and its other symbols
         share what is left as they do there. It is retained if its Kullback-Leibler divergence from the shorter
         context's reaches `least_divergence`, and saves more than it takes to name its symbols and their counts.
         """
-        level, is_total = self.levels[-1], keys & ANY == ANY
-        totals = np.ones(len(level.edges))
-        totals[keys[is_total] >> 32] = counts[is_total]
-        keys, counts, node = keys[~is_total], counts[~is_total], keys[~is_total] >> 32
-
-        def by_node(values: np.ndarray | None) -> np.ndarray:
-            return np.bincount(node, values, len(totals))
-
-        spelled = self.sequences(keys)[:, ::-1]
-        places = np.broadcast_to(np.arange(spelled.shape[1]), spelled.shape)
-        shorter = 10 ** self.log_probabilities(spelled.ravel(), places.ravel()).reshape(spelled.shape)[:, -1]
-        own = (counts + prior * shorter) / (totals[node] + prior)
-        shorter_rest = np.maximum(1 - by_node(shorter), 1e-15)
-        own_rest = (totals - by_node(counts) + prior * shorter_rest) / (totals + prior)
-
-        divergence = by_node(own * np.log(own / shorter)) + own_rest * np.log(own_rest / shorter_rest)
-        description = by_node(None) * (np.log(len(self.root)) + np.log(totals) / 2)
-        is_state = (divergence >= least_divergence) & (totals * divergence > description)
-        fitted = level._replace(
-            entries=pd.Index(keys[is_state[node]]),
-            log_probabilities=np.log10(own[is_state[node]]),
-            log_backoffs=np.where(is_state, np.log10(own_rest / shorter_rest), 0),
+        # The context and the suffix of a sequence occur at least as often as it does, so the level above has both.
+        above = self.levels[-1].sequences if self.levels else self.root
+        keyed = counts.mapInArrow(_add_keys, "context long, suffix long, n long, key long")
+        keyed, n_sequences = materialize_counted(keyed)
+        suffixes = Lookup.of_stored(above.select("key", "p").toDF("suffix", "shorter"))
+        entries = materialize(suffixes.join(keyed, ["suffix"]).drop("suffix"))
+
+        total, shorter = F.col("total"), F.col("shorter")
+        mass, whole = F.col("n") + prior * shorter, total + prior
+        nodes = entries.groupBy("context").agg(
+            F.count("*").alias("n_entries"),
+            F.sum("n").alias("n"),
+            F.sum("shorter").alias("shorter"),
+            F.sum(mass * F.log(mass / shorter)).alias("surprise"),
         )
-        return SuffixTree(self.root, (*self.levels[:-1], fitted))
+        nodes = nodes.join(above.select("key", "n").toDF("context", "total"), "context")
+        shorter_rest = F.greatest(1 - shorter, F.lit(1e-15))
+        own_rest = (total - F.col("n") + prior * shorter_rest) / whole
+        divergence = (F.col("surprise") - mass * F.log(whole)) / whole + own_rest * F.log(own_rest / shorter_rest)
+        description = F.col("n_entries") * (math.log(self.n_symbols) + F.log(total) / 2)
+        retained = nodes.where((divergence >= least_divergence) & (total * divergence > description))
+        states = Lookup.of(retained.select("context", "total", F.log10(own_rest / shorter_rest).alias("backoff")))
+
+        own = mass / whole
+        fitted = F.coalesce(own, shorter).alias("p"), (F.log10(own / shorter) - F.col("backoff")).alias("gain")
+        sequences = materialize(states.join(entries, ["context"], "left").select("key", "n", *fitted))
+        return SuffixTree(self.root, self.n_symbols, (*self.levels, Level(sequences, n_sequences, states.rows)))
+
+    def weights(self) -> DataFrame:
+        """The ``weight`` that each occurrence of a ``key`` adds to a text's log10 probability, and its count ``n``.
+
+        At any place, each state cancels what the shorter ones predict. So the sum is what the longest state gives,
+        and its terms can be looked up apart from each other.
+        """
+        parts = [self.root.select("key", "n", F.lit(0.0).alias("weight")).limit(0)]
+        for level in self.levels:
+            parts.append(level.states.select("context", "total", "backoff"))
+            parts.append(level.sequences.select("key", "n", "gain").where(F.col("gain").isNotNull()))
+        return reduce(DataFrame.union, parts).groupBy("key").agg(F.max("n").alias("n"), F.sum("weight").alias("weight"))

@@ -1,12 +1,13 @@
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from roofatlas.llm.language_model import Learning, score_texts, train_language_model
 from roofatlas.llm.queries import language_model_scores
+from roofatlas.llm.suffix_tree import walk
 from tests.helpers import assert_same_rows, physical_plan, rows_of
 from tests.llm.corpora import fold, frame, lower_ascii, odd_rows, words_of
 
@@ -23,6 +24,38 @@ def base_scores(rows, training_rows):
         yield doc_id, len(own), sum(map(bool, own)), sum(math.log10((count + 0.1) / mass) for count in own)
 
 
+def tree_scores(rows, training_rows, prior=100.0):
+    """Each row's score, with every symbol predicted by the longest state before it."""
+    counts = Counter(token for _, text in training_rows for token in tokens_of(text))
+    mass = counts.total() + 0.1 * (len(counts) + 1)
+    root = {token: (n + 0.1) / mass for token, n in counts.items() if n >= 5 or token is None}
+    root["a rare word"] = 1 - sum(root.values())
+    following, states = defaultdict(Counter), {}
+
+    def steps(text):
+        symbols = ["the start", *(token if token in root else "a rare word" for token in tokens_of(text))]
+        return [(tuple(symbols[max(at - 3, 0) : at]), symbols[at]) for at in range(1, len(symbols))]
+
+    def probability(context, symbol):
+        own, backoff = states.get(context, ({}, 1)) if context else (root, 0)
+        return own.get(symbol) or backoff * probability(context[1:], symbol)
+
+    for context, symbol in (step for _, text in training_rows for step in steps(text)):
+        for oldest in range(len(context)):
+            following[context[oldest:]][symbol] += 1
+    for context in sorted(following, key=len):
+        total, kept = following[context].total(), {s: n for s, n in following[context].items() if n >= 5}
+        shorter = {s: probability(context[1:], s) for s in kept}
+        own = {s: (n + prior * shorter[s]) / (total + prior) for s, n in kept.items()}
+        shorter_rest = max(1 - sum(shorter.values()), 1e-15)
+        rest = (total - sum(kept.values()) + prior * shorter_rest) / (total + prior)
+        divergence = sum(own[s] * math.log(own[s] / shorter[s]) for s in kept) + rest * math.log(rest / shorter_rest)
+        if divergence >= 0.01 and total * divergence > len(kept) * (math.log(len(root) + 1) + math.log(total) / 2):
+            states[context] = own, rest / shorter_rest
+    for (_, text), base in zip(rows, base_scores(rows, training_rows)):
+        yield *base, base[-1] + sum(math.log10(probability(context, s) / root[s]) for context, s in steps(text))
+
+
 def chain(seed):
     """Words drawn at random, except that "p q" is always followed by "x", and "r q" by "y"."""
     rng, words = random.Random(seed), ["s"]
@@ -42,16 +75,27 @@ def probabilities(spark, model, texts):
 
 
 def test_only_contexts_that_matter_become_states(chain_model):
-    n_states = [len(set(level.entries.to_numpy() >> 32)) for level in chain_model.tree.levels]
+    n_states = [level.states.count() for level in chain_model.tree.levels]
     # The start, a rare word and "q"; then "q" after each of the six words; and nothing longer.
     assert n_states == [3, 6, 0]
 
 
 def test_every_state_has_a_distribution(chain_model):
     tree, rng = chain_model.tree, np.random.default_rng(0)
-    predictable = [0, *range(2, len(tree.root))]
-    for context in ([1, *rng.choice(predictable, length)] for length in range(4) for _ in range(40)):
-        ends = [tree.log_probabilities(np.array([*context, s]), np.arange(len(context) + 1))[-1] for s in predictable]
+    root = dict(rows_of(tree.root.select("key", "p")))
+    backoffs = [dict(rows_of(level.states.select("context", "backoff"))) for level in tree.levels]
+    gains = [dict(rows_of(level.sequences.select("key", "gain").dropna())) for level in tree.levels]
+
+    def log_probability(symbols):
+        keys = list(walk(np.array(symbols), len(symbols) - 1))
+        steps = zip(backoffs, gains, keys, keys[1:])
+        terms = (backoff.get(above[-2], 0) + gain.get(own[-1], 0) for backoff, gain, above, own in steps)
+        return math.log10(root[symbols[-1]]) + sum(terms)
+
+    start = 2
+    predictable = sorted(root.keys() - {start})
+    for context in ([start, *rng.choice(predictable, length)] for length in range(4) for _ in range(40)):
+        ends = [log_probability([*context, s]) for s in predictable]
         assert sum(10**end for end in ends) == pytest.approx(1)
 
 
@@ -86,3 +130,29 @@ def test_a_token_that_was_rare_in_training_may_fill_the_scored_texts(spark, chai
     scored = score_texts(frame(spark, rows), chain_model)
     assert "_salt" in physical_plan(scored)
     assert_same_rows(scored.drop("score"), list(base_scores(rows, [(n, chain(n)) for n in range(300)])))
+
+
+def test_five_occurrences_are_learned_in_a_large_corpus(spark):
+    filler = spark.range(110).selectExpr("id AS doc_id", "repeat('a ', 100000) AS text")
+    phrases = frame(spark, enumerate(["slate roof"] * 35 + ["slate tile", "copper gutter"] * 5))
+    model = train_language_model(filler.union(phrases.select("doc_id", "text")))
+    seen, crossed = probabilities(spark, model, ["slate tile", "slate gutter"])
+    assert model.n_tokens > 11_000_000
+    assert seen > 1000 * crossed
+
+
+@pytest.mark.parametrize("head_rows", [1_000_000, 50], ids=["all broadcast", "mostly joined"])
+def test_scores_are_those_of_the_whole_tree(spark, sample_rows, head_rows):
+    training_rows, rows = [row for row in sample_rows if fold(row[0], 10)], [*sample_rows, *odd_rows()]
+    model = train_language_model(frame(spark, training_rows), Learning(head_rows=head_rows))
+    for table in model.lexicon, model.weights:
+        assert 0 < len(table.head.keys) <= head_rows and (table.n_tail > 0) == (head_rows == 50)
+    assert_same_rows(score_texts(frame(spark, rows), model), list(tree_scores(rows, training_rows)))
+
+
+def test_scores_are_the_same_with_nothing_broadcast(spark, no_broadcasts):
+    training_rows = [(n, chain(n)) for n in range(60)] + list(enumerate(["e f g h", "i f g j"] * 40))
+    rows = [*training_rows[30:], (0, chain(60)), (None, None), (None, "unseen")]
+    scored = score_texts(frame(spark, rows), train_language_model(frame(spark, training_rows), Learning(head_rows=0)))
+    assert "_salt" in physical_plan(scored)
+    assert_same_rows(scored, list(tree_scores(rows, training_rows)))
