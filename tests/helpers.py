@@ -100,6 +100,18 @@ def settings(spark, values):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@contextmanager
+def as_cluster(spark, folder):
+    """Make the session look like a cluster's, with `folder` as its checkpoint folder, spelled without a scheme."""
+    get = spark.conf.get
+
+    def setting(name, *default):
+        return str(folder) if name == "spark.checkpoint.dir" else get(name, *default)
+
+    with mock.patch.object(spark.sparkContext, "master", "yarn"), mock.patch.object(spark.conf, "get", setting):
+        yield
+
+
 def physical_plan(df, mode="simple"):
     with redirect_stdout(io.StringIO()) as printed:
         df.explain(mode)

@@ -11,7 +11,7 @@ from roofatlas.plans.units import read_units, units_per_cell
 from roofatlas.plans.zone_summary import read_zone_index, summarize_zones
 from roofatlas.sources.tables import read_table
 from tests.brute import defects
-from tests.helpers import Stopped, assert_same_rows, physical_plan, published, settings
+from tests.helpers import Stopped, as_cluster, assert_same_rows, physical_plan, published, settings
 
 
 def test_a_job_runs_from_the_command_line(spark, sample_tables, tmp_path):
@@ -65,6 +65,23 @@ def test_a_cluster_must_name_a_shared_folder():
         scratch.new_folder(cluster)
 
 
+@pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("setting", ["spark.checkpoint.dir", "spark.sql.warehouse.dir"])
+def test_a_cluster_keeps_scratch_in_a_plain_checkpoint_path_or_its_warehouse(spark, tmp_path, master, setting):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, defaultParallelism=3, _jsc=spark._jsc)
+    conf = {"spark.sql.warehouse.dir": f"{tmp_path}/unused", setting: f"{tmp_path}/shared"}
+    cluster = SimpleNamespace(conf=conf, sparkContext=context, range=spark.range)
+    assert scratch.new_folder(cluster).startswith(f"file://{tmp_path}/shared/roofatlas-")
+    assert not list(tmp_path.rglob("part-*"))
+
+
+def test_a_scratch_folder_that_misses_files_of_an_executor_is_refused(spark, tmp_path, monkeypatch):
+    file_names = storage.file_names
+    monkeypatch.setattr(storage, "file_names", lambda folder: file_names(folder)[:-1])
+    with as_cluster(spark, tmp_path), pytest.raises(RuntimeError, match="differs between machines"):
+        scratch.new_folder(spark)
+
+
 def test_a_cluster_must_say_that_a_local_path_is_shared(spark):
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", _jsc=spark.sparkContext._jsc))
     with pytest.raises(ValueError, match="scheme"):
