@@ -10,6 +10,7 @@ from tests.llm.corpora import frame, prose
 N_ROWS = 12
 NAMES = [
     "pipeline",
+    "toxicity_scores",
 ]
 
 
