@@ -11,6 +11,7 @@ N_ROWS = 12
 NAMES = [
     "pipeline",
     "toxicity_scores",
+    "near_duplicates",
 ]
 
 
