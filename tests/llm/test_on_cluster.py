@@ -12,6 +12,7 @@ NAMES = [
     "pipeline",
     "toxicity_scores",
     "near_duplicates",
+    "packed_pieces",
 ]
 
 
