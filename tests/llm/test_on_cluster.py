@@ -13,6 +13,7 @@ NAMES = [
     "toxicity_scores",
     "near_duplicates",
     "packed_pieces",
+    "token_file_contents",
 ]
 
 
