@@ -14,6 +14,7 @@ NAMES = [
     "near_duplicates",
     "packed_pieces",
     "token_file_contents",
+    "token_counts",
 ]
 
 
