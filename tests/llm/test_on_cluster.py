@@ -15,6 +15,7 @@ NAMES = [
     "packed_pieces",
     "token_file_contents",
     "token_counts",
+    "benchmark_overlap",
 ]
 
 
