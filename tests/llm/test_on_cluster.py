@@ -16,6 +16,7 @@ NAMES = [
     "token_file_contents",
     "token_counts",
     "benchmark_overlap",
+    "url_verdicts",
 ]
 
 
