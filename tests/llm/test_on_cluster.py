@@ -17,6 +17,7 @@ NAMES = [
     "token_counts",
     "benchmark_overlap",
     "url_verdicts",
+    "repeated_passages",
 ]
 
 
