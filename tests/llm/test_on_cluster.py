@@ -18,6 +18,7 @@ NAMES = [
     "benchmark_overlap",
     "url_verdicts",
     "repeated_passages",
+    "language_model_scores",
 ]
 
 
