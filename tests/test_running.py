@@ -82,6 +82,14 @@ def test_a_scratch_folder_that_misses_files_of_an_executor_is_refused(spark, tmp
         scratch.new_folder(spark)
 
 
+def test_properties_per_hexagon_are_estimated_alike_on_a_cluster(spark, odd_tables, tmp_path):
+    job = JOBS["approx_properties_per_hex"]
+    expected = job(spark, odd_tables.folder).collect()
+    assert expected
+    with as_cluster(spark, tmp_path):
+        assert_same_rows(job(spark, odd_tables.folder).collect(), expected)
+
+
 def test_a_cluster_must_say_that_a_local_path_is_shared(spark):
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", _jsc=spark.sparkContext._jsc))
     with pytest.raises(ValueError, match="scheme"):
