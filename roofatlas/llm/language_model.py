@@ -9,19 +9,22 @@ that grow with the corpus. Only their commonest rows are broadcast, and the othe
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roofatlas.llm.arrays import list_column, offsets_of, owners, ranges, rebatched, run_offsets
-from roofatlas.llm.frames import PerWorker
+from roofatlas.llm.count_blocks import BLOCKS, SUMS, pack_counts, sum_counts
+from roofatlas.llm.frames import PerWorker, shuffle_partitions
 from roofatlas.llm.split_table import Head, KeyFilter, SplitTable
-from roofatlas.llm.suffix_tree import SuffixTree, walk
+from roofatlas.llm.suffix_tree import SuffixTree, sequence_keys, walk
 from roofatlas.llm.words import LOWER_CASED, Words
 from roofatlas.operators.lookup import salted_join
-from roofatlas.scratch import materialize, materialize_measured
+from roofatlas.scratch import materialize, materialize_measured, short_lived_scratch, short_lived_shuffles
 
 # The token after each text, the symbol of all rare words, and the one before each text. Other symbols are word hashes.
 _END_TOKEN, _RARE, _START = range(3)
@@ -29,6 +32,11 @@ _END_TOKEN, _RARE, _START = range(3)
 _COUNTING_BYTES = 16 << 20
 # Counts leave Python in small batches, as the JVM holds each one outside its heap.
 _COUNTS_PER_BATCH = 1 << 15
+# A token ends one sequence of each length, so one task adds up about this many partial counts at most.
+_TOKENS_PER_BUCKET = 1 << 20
+# The text that is scored at once. Every portion shuffles the model's tables again, so beyond a few, portions grow.
+PORTION_BYTES = 256 << 20
+_MOST_PORTIONS = 8
 _TALLY = "array<struct<key: long, times: long>>"
 
 
@@ -110,10 +118,11 @@ def _with_tail_words(docs: DataFrame, lexicon: SplitTable) -> DataFrame:
             yield pa.record_batch([*batch.columns, asked], [*batch.schema.names, "asked"])
 
     asking = docs.mapInArrow(ask, docs.withColumn("asked", F.lit(None).cast(_TALLY)).schema)
-    numbered = materialize(asking.withColumn("number", F.monotonically_increasing_id()), "zstd")
-    found = _join_tallies(numbered, "asked", lexicon.tail)
-    by_text = found.groupBy("number").agg(F.collect_list("key").alias("tail_words"))
-    return materialize(numbered.join(by_text, "number", "left").drop("number", "asked"), "zstd")
+    with short_lived_scratch() as lasting:
+        numbered = materialize(asking.withColumn("number", F.monotonically_increasing_id()), "zstd")
+        found = _join_tallies(numbered, "asked", lexicon.tail)
+        by_text = found.groupBy("number").agg(F.collect_list("key").alias("tail_words"))
+        return lasting(materialize, numbered.join(by_text, "number", "left").drop("number", "asked"), "zstd")
 
 
 def _spell(
@@ -126,17 +135,21 @@ def _spell(
     return np.insert(np.where(is_symbol, tokens, _RARE), offsets[:-1], _START), ranges(0, np.diff(offsets) + 1)
 
 
-def _frequent_sequences(texts: DataFrame, lexicon: Head, tree: SuffixTree, learning: Learning) -> DataFrame:
-    """The ``context``, ``suffix`` and count ``n`` of the frequent sequences of the tree's next level."""
+def _frequent_sequences(
+    texts: DataFrame, n_tokens: int, lexicon: Head, tree: SuffixTree, learning: Learning
+) -> DataFrame:
+    """The ``context``, ``suffix``, ``key`` and count ``n`` of the frequent sequences of the tree's next level."""
     depth, above = len(tree.levels) + 1, None
     if tree.levels:
         above = KeyFilter.of(tree.levels[-1].sequences, tree.levels[-1].n_sequences, learning.head_rows)
-    on_workers = PerWorker(texts.sparkSession, tuple, (lexicon.keys, above))
+    commonest_first = np.append([_END_TOKEN, _RARE, _START], lexicon.keys[np.argsort(-lexicon.values[:-1])])
+    on_workers = PerWorker(texts.sparkSession, tuple, (pd.Index(pd.unique(commonest_first)), above))
+    n_buckets = max(n_tokens // _TOKENS_PER_BUCKET + 1, shuffle_partitions(texts))
 
-    def candidates(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        head_words, frequent = on_workers.get()
+    def candidates(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        alphabet, frequent = on_workers.get()
         tokens, offsets = _tokens(batch["text"])
-        symbols, n_before = _spell(tokens, offsets, head_words.get_indexer(tokens) >= 0, batch["tail_words"])
+        symbols, n_before = _spell(tokens, offsets, alphabet.get_indexer(tokens) >= 0, batch["tail_words"])
         *_, keys = walk(symbols, depth - 1)
         is_candidate = n_before >= depth
         if frequent is not None:
@@ -144,26 +157,24 @@ def _frequent_sequences(texts: DataFrame, lexicon: Head, tree: SuffixTree, learn
             passed = frequent.passes(keys)
             is_candidate &= passed & np.roll(passed, 1)
         at = np.flatnonzero(is_candidate)
-        return keys[at - 1], keys[at]
+        return symbols, is_candidate, sequence_keys(keys[at - 1], keys[at])
 
-    def counted(batch: pa.RecordBatch) -> pa.Table:
-        contexts, suffixes = map(np.concatenate, zip(*map(candidates, rebatched([batch], "text"))))
-        return pa.table(_pair_counts(contexts, suffixes), ["context", "suffix", "n"])
+    def counted(batch: pa.RecordBatch) -> pa.RecordBatch:
+        symbols, is_last, keys = map(np.concatenate, zip(*map(candidates, rebatched([batch], "text"))))
+        return pack_counts(symbols, np.flatnonzero(is_last) - depth, keys, depth + 1, on_workers.get()[0], n_buckets)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rebatched(batches, "text", _COUNTING_BYTES):
-            yield from counted(batch).to_batches(_COUNTS_PER_BATCH)
+        return map(counted, rebatched(batches, "text", _COUNTING_BYTES))
 
-    counts = texts.mapInArrow(count, "context long, suffix long, n long").groupBy("context", "suffix")
-    return counts.agg(F.sum("n").alias("n")).where(F.col("n") >= learning.least_count)
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if blocks := list(batches):
+            sums = sum_counts(pa.concat_batches(blocks), depth + 1, on_workers.get()[0], learning.least_count)
+            yield from sums.to_batches(_COUNTS_PER_BATCH)
 
+    return texts.mapInArrow(count, BLOCKS).repartitionById(n_buckets, "bucket").mapInArrow(add_up, SUMS)
 
-def train_language_model(docs: DataFrame, learning: Learning = Learning()) -> LanguageModel:
-    """Count all tokens of all texts, and then grow the tree by one depth in each further pass.
 
-    A null text counts as empty, and so as one end. Repeated rows each count, and no rows give a model that knows no
-    token. Other columns than ``text`` are ignored.
-    """
+def _learn(docs: DataFrame, learning: Learning) -> LanguageModel:
     texts, n, is_end = docs.select("text"), F.col("n"), F.col("token") == _END_TOKEN
     is_symbol = (n >= learning.least_count) | is_end
     vocabulary, found = materialize_measured(
@@ -176,7 +187,6 @@ def train_language_model(docs: DataFrame, learning: Learning = Learning()) -> La
     )
     symbols = vocabulary.where(is_symbol).toDF("key", "n")
     lexicon = SplitTable.of(symbols, "n", learning.head_rows)
-    texts = _with_tail_words(texts, lexicon)
 
     mass = found["n_tokens"] + learning.pseudo_count * (found["n_types"] + 1)
     rare_mass = found["n_rare_tokens"] + learning.pseudo_count * (found["n_rare_types"] + 1)
@@ -184,21 +194,32 @@ def train_language_model(docs: DataFrame, learning: Learning = Learning()) -> La
     for row in (_RARE, found["n_rare_tokens"], rare_mass / mass), (_START, found["n_texts"], 0.0):
         root = root.union(docs.sparkSession.range(1, numPartitions=1).select(*map(F.lit, row)))
     tree = SuffixTree(root, found["n_types"] - found["n_rare_types"] + 2)
-    while len(tree.levels) < learning.max_depth and all(level.n_sequences for level in tree.levels):
-        counts = _frequent_sequences(texts, lexicon.head, tree, learning)
-        tree = tree.deeper(counts, learning.prior, learning.least_divergence)
+    with short_lived_scratch() as lasting:
+        texts = _with_tail_words(texts, lexicon)
+        while len(tree.levels) < learning.max_depth and all(level.n_sequences for level in tree.levels):
+            counts = _frequent_sequences(texts, found["n_tokens"], lexicon.head, tree, learning)
+            tree = lasting(tree.deeper, counts, learning.prior, learning.least_divergence)
     weights = SplitTable.of(materialize(tree.weights()), "weight", learning.head_rows)
     return LanguageModel(vocabulary, found["n_tokens"], found["n_types"], learning.pseudo_count, lexicon, tree, weights)
 
 
-def _scored_with_heads(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def train_language_model(docs: DataFrame, learning: Learning = Learning()) -> LanguageModel:
+    """Count all tokens of all texts, and then grow the tree by one depth in each further pass.
+
+    A null text counts as empty, and so as one end. Repeated rows each count, and no rows give a model that knows no
+    token. Other columns than ``text`` are ignored. Only the model's own tables stay on disk.
+    """
+    with short_lived_shuffles(docs.sparkSession):
+        return _learn(docs, learning)
+
+
+def _scored_with_heads(docs: DataFrame, model: LanguageModel, heads: PerWorker) -> DataFrame:
     """Scores from the broadcast rows alone, and what is left to look up: ``other_tokens`` and ``other_keys``."""
-    on_workers = PerWorker(docs.sparkSession, tuple, (model.lexicon.head, model.weights.head))
     pseudo_count, max_depth = model.pseudo_count, len(model.tree.levels)
     log_mass = math.log10(model.n_tokens + pseudo_count * (model.n_types + 1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon, weights = on_workers.get()
+        lexicon, weights = heads.get()
         alone = np.log10(lexicon.values + pseudo_count) - log_mass
         for batch in rebatched(batches, "text"):
             tokens, offsets = _tokens(batch["text"])
@@ -224,19 +245,13 @@ def _scored_with_heads(docs: DataFrame, model: LanguageModel) -> DataFrame:
             )
 
     sums = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    texts = _with_tail_words(docs.select(F.col("doc_id").cast("long"), "text"), model.lexicon)
+    texts = _with_tail_words(docs, model.lexicon)
     return texts.mapInArrow(score, f"{sums}, other_tokens {_TALLY}, other_keys {_TALLY}")
 
 
-def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Each row's ``doc_id``, its ``n_tokens`` of which ``n_known`` were learned, and two log10 probabilities.
-
-    ``score`` is the model's, and ``base_score`` that of the smoothed token counts alone. Texts of any length are scored
-    whole, and a null or empty one is just its end. Every row gives one row, whatever its id; no rows give no rows, and
-    other columns are ignored.
-    """
+def _score_portion(docs: DataFrame, model: LanguageModel, heads: PerWorker) -> DataFrame:
     # The numbers are stored before anything depends on them.
-    scored = materialize(_scored_with_heads(docs, model).withColumn("number", F.monotonically_increasing_id()))
+    scored = materialize(_scored_with_heads(docs, model, heads).withColumn("number", F.monotonically_increasing_id()))
     times = F.col("times")
     gain = times * F.log10(F.col("n") / model.pseudo_count + 1)
     tokens = _join_tallies(scored, "other_tokens", model.vocabulary.toDF("key", "n"))
@@ -254,3 +269,26 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         (F.col("base_score") + F.col("gain")).alias("base_score"),
         (F.col("score") + F.col("gain") + F.col("weight")).alias("score"),
     )
+
+
+def score_texts(docs: DataFrame, model: LanguageModel, portion_bytes: int = PORTION_BYTES) -> DataFrame:
+    """Each row's ``doc_id``, its ``n_tokens`` of which ``n_known`` were learned, and two log10 probabilities.
+
+    ``score`` is the model's, and ``base_score`` that of the smoothed token counts alone. Texts of any length are scored
+    whole, and a null or empty one is just its end. Every row gives one row, whatever its id; no rows give no rows, and
+    other columns are ignored.
+
+    A text's lookups can take several times its size on disk. So the rows are scored in portions, each of which frees
+    its lookups before the next begins. `docs` is read again for each, and must give the same rows every time.
+    """
+    spark, texts = docs.sparkSession, docs.select(F.col("doc_id").cast("long"), "text")
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_portions = min(n_bytes // portion_bytes + 1, _MOST_PORTIONS)
+    number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_portions))
+    *earlier, last = (texts.where(number == n) for n in range(n_portions))
+    heads, scores = PerWorker(spark, tuple, (model.lexicon.head, model.weights.head)), []
+    with short_lived_shuffles(spark):
+        for portion in earlier:
+            with short_lived_scratch() as lasting:
+                scores.append(lasting(materialize, _score_portion(portion, model, heads)))
+        return reduce(DataFrame.union, scores, _score_portion(last, model, heads))

@@ -15,13 +15,12 @@ from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roofatlas.llm.words import GOLDEN, mix
 from roofatlas.operators.lookup import Lookup
-from roofatlas.scratch import materialize, materialize_counted
+from roofatlas.scratch import materialize, materialize_counted, short_lived_scratch
 
 
 def sequence_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
@@ -37,12 +36,6 @@ def walk(symbols: np.ndarray, depth: int) -> Iterator[np.ndarray]:
         yield keys
 
 
-def _add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys = sequence_keys(batch["context"].to_numpy(), batch["suffix"].to_numpy())
-        yield pa.record_batch([*batch.columns, keys], [*batch.schema.names, "key"])
-
-
 class Level(NamedTuple):
     """The nodes of one depth.
 
@@ -65,7 +58,7 @@ class SuffixTree:
     levels: tuple[Level, ...] = ()
 
     def deeper(self, counts: DataFrame, prior: float, least_divergence: float) -> "SuffixTree":
-        """With one more level, given the ``context``, ``suffix`` and count ``n`` of its frequent sequences.
+        """With one more level, given the ``context``, ``suffix``, ``key`` and count ``n`` of its frequent sequences.
 
         A distribution is smoothed by `prior` imagined observations from the shorter context, and its other symbols
         share what is left as they do there. It is retained if its Kullback-Leibler divergence from the shorter
@@ -73,30 +66,29 @@ class SuffixTree:
         """
         # The context and the suffix of a sequence occur at least as often as it does, so the level above has both.
         above = self.levels[-1].sequences if self.levels else self.root
-        keyed = counts.mapInArrow(_add_keys, "context long, suffix long, n long, key long")
-        keyed, n_sequences = materialize_counted(keyed)
-        suffixes = Lookup.of_stored(above.select("key", "p").toDF("suffix", "shorter"))
-        entries = materialize(suffixes.join(keyed, ["suffix"]).drop("suffix"))
-
         total, shorter = F.col("total"), F.col("shorter")
         mass, whole = F.col("n") + prior * shorter, total + prior
-        nodes = entries.groupBy("context").agg(
-            F.count("*").alias("n_entries"),
-            F.sum("n").alias("n"),
-            F.sum("shorter").alias("shorter"),
-            F.sum(mass * F.log(mass / shorter)).alias("surprise"),
-        )
-        nodes = nodes.join(above.select("key", "n").toDF("context", "total"), "context")
         shorter_rest = F.greatest(1 - shorter, F.lit(1e-15))
-        own_rest = (total - F.col("n") + prior * shorter_rest) / whole
+        own, own_rest = mass / whole, (total - F.col("n") + prior * shorter_rest) / whole
         divergence = (F.col("surprise") - mass * F.log(whole)) / whole + own_rest * F.log(own_rest / shorter_rest)
         description = F.col("n_entries") * (math.log(self.n_symbols) + F.log(total) / 2)
-        retained = nodes.where((divergence >= least_divergence) & (total * divergence > description))
-        states = Lookup.of(retained.select("context", "total", F.log10(own_rest / shorter_rest).alias("backoff")))
-
-        own = mass / whole
+        backoff = F.log10(own_rest / shorter_rest).alias("backoff")
         fitted = F.coalesce(own, shorter).alias("p"), (F.log10(own / shorter) - F.col("backoff")).alias("gain")
-        sequences = materialize(states.join(entries, ["context"], "left").select("key", "n", *fitted))
+
+        with short_lived_scratch() as lasting:
+            counts, n_sequences = materialize_counted(counts)
+            suffixes = Lookup.of_stored(above.select("key", "p").toDF("suffix", "shorter"))
+            entries = materialize(suffixes.join(counts, ["suffix"]).drop("suffix"))
+            nodes = entries.groupBy("context").agg(
+                F.count("*").alias("n_entries"),
+                F.sum("n").alias("n"),
+                F.sum("shorter").alias("shorter"),
+                F.sum(mass * F.log(mass / shorter)).alias("surprise"),
+            )
+            nodes = nodes.join(above.select("key", "n").toDF("context", "total"), "context")
+            retained = nodes.where((divergence >= least_divergence) & (total * divergence > description))
+            states = lasting(Lookup.of, retained.select("context", "total", backoff))
+            sequences = lasting(materialize, states.join(entries, ["context"], "left").select("key", "n", *fitted))
         return SuffixTree(self.root, self.n_symbols, (*self.levels, Level(sequences, n_sequences, states.rows)))
 
     def weights(self) -> DataFrame:

@@ -1,14 +1,18 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
+from roofatlas.llm.count_blocks import pack_counts, sum_counts
 from roofatlas.llm.language_model import Learning, score_texts, train_language_model
 from roofatlas.llm.queries import language_model_scores
 from roofatlas.llm.suffix_tree import walk
-from tests.helpers import assert_same_rows, physical_plan, rows_of
+from tests.helpers import as_cluster, assert_same_rows, physical_plan, rows_of
 from tests.llm.corpora import fold, frame, lower_ascii, odd_rows, words_of
 
 
@@ -156,3 +160,45 @@ def test_scores_are_the_same_with_nothing_broadcast(spark, no_broadcasts):
     scored = score_texts(frame(spark, rows), train_language_model(frame(spark, training_rows), Learning(head_rows=0)))
     assert "_salt" in physical_plan(scored)
     assert_same_rows(scored, list(tree_scores(rows, training_rows)))
+
+
+@pytest.mark.parametrize("length", [2, 3, 4])
+def test_packed_counts_are_exact_and_take_a_few_bytes_each(length):
+    rng = np.random.default_rng(length)
+    hashes = rng.integers(-(2**63), 2**63, 5000)
+    alphabet, expected, blocks = pd.Index(hashes[:4900]), Counter(), []
+    for n_symbols in 60_000, length - 1, length, 40_000:
+        symbols = hashes[rng.zipf(1.2, n_symbols) % len(hashes)]
+        *_, shorter, keys = walk(symbols, length - 1)
+        ends = np.arange(length - 1, n_symbols)
+        expected.update(zip(shorter[ends - 1], shorter[ends], keys[ends]))
+        blocks.append(pack_counts(symbols, ends - length + 1, keys[ends], length, alphabet, 3))
+    blocks = pa.concat_batches(blocks)
+    sums = [sum_counts(blocks.filter(blocks["bucket"].to_numpy() == n), length, alphabet, 2) for n in range(3)]
+    found = [((row["context"], row["suffix"], row["key"]), row["n"]) for row in pa.concat_tables(sums).to_pylist()]
+    assert sorted(found) == sorted(item for item in expected.items() if item[1] >= 2)
+    assert blocks.nbytes < 2.5 * length * len(expected)
+
+
+def test_training_leaves_only_the_model_on_disk(spark, tmp_path):
+    local_folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {file for folder in local_folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    frame(spark, [(n, chain(n)) for n in range(20)]).write.parquet(f"{tmp_path}/docs")
+    before = shuffle_files()
+    with as_cluster(spark, tmp_path):
+        train_language_model(spark.read.parquet(f"{tmp_path}/docs"), Learning(max_depth=1, head_rows=2))
+    assert shuffle_files() <= before
+    # The vocabulary, the weights, and one level's states and sequences.
+    assert len(list(tmp_path.glob("roofatlas-*/*"))) == 4
+
+
+def test_portions_give_the_same_scores_and_free_their_lookups(spark, chain_model, tmp_path):
+    rows = [*((n % 15, chain(n)) for n in range(20)), (0, chain(0)), (None, None), (None, "unseen")]
+    with as_cluster(spark, tmp_path):
+        scored = score_texts(frame(spark, rows), chain_model, portion_bytes=2500)
+    assert_same_rows(scored, list(tree_scores(rows, [(n, chain(n)) for n in range(300)], prior=10.0)))
+    tables = [spark.read.parquet(str(folder)).columns for folder in tmp_path.glob("roofatlas-*/*")]
+    assert tables.count(scored.columns) == 2 and sum("other_keys" in columns for columns in tables) == 1
