@@ -112,6 +112,12 @@ def as_cluster(spark, folder):
         yield
 
 
+def spark_only(spark, path):
+    """A local `path` as a location in a store that Spark can open and PyArrow cannot."""
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.store.link./disk", "file:///")
+    return f"viewfs://store/disk{path}"
+
+
 def physical_plan(df, mode="simple"):
     with redirect_stdout(io.StringIO()) as printed:
         df.explain(mode)

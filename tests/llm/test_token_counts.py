@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from roofatlas.llm.queries import COUNTING_TOKENIZER, TRAINING_TOKENIZER, token_counts
 from roofatlas.llm.token_counts import count_tokens
 from roofatlas.llm.tokenizer import TokenizerFile
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, spark_only, stored_rows
 from tests.llm.corpora import frame, library_ids, odd_rows
 
 
@@ -47,3 +47,11 @@ def test_normalised_copies_share_an_entry_without_broadcasts(spark, tmp_path, no
 
 def test_query(spark, sample_folder, sample_rows):
     assert_same_rows(token_counts(spark, sample_folder), [(*row, row[2] > 512) for row in counted(sample_rows)])
+
+
+def test_a_cache_in_a_store_that_only_spark_opens_is_filled_once(spark, tmp_path):
+    rows, tokenizer = [(1, "a flat roof"), (2, "a flat roof"), (3, "")], TokenizerFile.load(COUNTING_TOKENIZER)
+    expected = [(doc_id, len(text), len(library_ids(COUNTING_TOKENIZER, text))) for doc_id, text in rows]
+    for _ in range(2):
+        assert_same_rows(count_tokens(frame(spark, rows), tokenizer, spark_only(spark, tmp_path)), expected)
+        assert stored_rows(tmp_path) == 2
