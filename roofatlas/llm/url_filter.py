@@ -22,11 +22,13 @@ from roofatlas.llm.arrays import list_column, offsets_of, ranges
 from roofatlas.llm.frames import let
 from roofatlas.operators.computed import with_computed
 from roofatlas.scratch import materialize_measured
+from roofatlas.sinks.named_files import write_named_files
 
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_ARROW_FILE_END = b"ARROW1"
 
 
 def _lower_ascii(text: Column) -> Column:
@@ -90,23 +92,24 @@ class RuleIndex:
 def _write_shards(rules: DataFrame, folder: str, n_shards: int) -> list[str | None]:
     """The name of each shard's file; None for a shard without rules."""
     build = uuid.uuid4().hex
+    names = [f"rules-{build}-{shard}.arrow" for shard in range(n_shards)]
 
-    def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shard_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[pa.Buffer]]]:
         if held := list(batches):
             rows = pa.concat_batches(held)
-            name, stored = f"rules-{build}-{rows['shard'][0].as_py()}.arrow", rows.drop_columns("shard")
+            name, stored = names[rows["shard"][0].as_py()], rows.drop_columns("shard")
             sink = pa.BufferOutputStream()
             with pa.ipc.new_file(sink, stored.schema) as writer:
                 writer.write(stored)
-            storage.write_whole(f"{folder}/{name}", [sink.getvalue()])
-            yield pa.record_batch({"shard": rows["shard"][:1], "name": [name]})
+            yield name, [sink.getvalue()]
 
     rule = F.concat("host", "path")
     keyed = rules.select(_digest(rule).alias("digest"), rule.alias("rule"), "blocks")
     sharded = keyed.withColumn("shard", F.pmod("digest", F.lit(n_shards)).cast("int"))
     ordered = sharded.repartitionById(n_shards, "shard").sortWithinPartitions("digest")
-    names = dict(ordered.mapInArrow(write_shard, "shard int, name string").collect())
-    return [names.get(shard) for shard in range(n_shards)]
+    write_named_files(ordered, folder, shard_file, last_byte=_ARROW_FILE_END[-1:])
+    filled = {shard for (shard,) in sharded.select("shard").distinct().collect()}
+    return [name if shard in filled else None for shard, name in enumerate(names)]
 
 
 def build_rule_index(rules: DataFrame, folder: str, rules_per_shard: int = 2_000_000) -> RuleIndex:

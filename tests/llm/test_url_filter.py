@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roofatlas.llm import url_filter
 from roofatlas.llm.queries import URL_RULES
 from roofatlas.llm.url_filter import RuleIndex, build_rule_index, judge_urls, open_rule_index
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, spark_only
 
 # All hosts are made up.
 RULES = [
@@ -53,6 +53,12 @@ def test_odd_urls_and_rules(spark, tmp_path):
     assert_as_brute_force(spark, tmp_path, RULES, URLS, UNUSABLE_RULES)
 
 
+def test_an_index_in_a_store_that_only_spark_opens(spark, tmp_path):
+    folder = spark_only(spark, tmp_path)
+    assert_as_brute_force(spark, folder, [], URLS)
+    assert_as_brute_force(spark, folder, RULES, URLS, UNUSABLE_RULES, rules_per_shard=1)
+
+
 def test_many_rules_in_shards_that_are_copied_to_the_executors(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(RuleIndex, "is_mounted", False)
     rng = random.Random(0)
