@@ -11,7 +11,7 @@ from roofatlas.plans.units import read_units, units_per_cell
 from roofatlas.plans.zone_summary import read_zone_index, summarize_zones
 from roofatlas.sources.tables import read_table
 from tests.brute import defects
-from tests.helpers import Stopped, as_cluster, assert_same_rows, physical_plan, published, settings
+from tests.helpers import Stopped, as_cluster, assert_same_rows, physical_plan, published, settings, spark_only
 
 
 def test_a_job_runs_from_the_command_line(spark, sample_tables, tmp_path):
@@ -90,6 +90,16 @@ def test_properties_per_hexagon_are_estimated_alike_on_a_cluster(spark, odd_tabl
         assert_same_rows(job(spark, odd_tables.folder).collect(), expected)
 
 
+def test_tables_are_found_without_pyarrow(spark, odd_tables, tmp_path, monkeypatch):
+    job = JOBS["approx_properties_per_hex"]
+    expected = job(spark, odd_tables.folder).collect()
+    assert expected
+    monkeypatch.delattr(storage, "resolve")
+    assert_same_rows(job(spark, spark_only(spark, odd_tables.folder)).collect(), expected)
+    with pytest.raises(FileNotFoundError, match="holds no table"):
+        job(spark, spark_only(spark, tmp_path))
+
+
 def test_a_cluster_must_say_that_a_local_path_is_shared(spark):
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", _jsc=spark.sparkContext._jsc))
     with pytest.raises(ValueError, match="scheme"):
