@@ -16,6 +16,7 @@ from roofatlas import storage
 from roofatlas.functions.documents import KEEP_NULLS
 from roofatlas.functions.text import scanned_file_name
 from roofatlas.operators.computed import spread
+from roofatlas.sinks.named_files import write_named_files
 
 _COLLECTION_HEAD = '{"type":"FeatureCollection","features":['
 _COLLECTION_TAIL = "]}"
@@ -37,15 +38,14 @@ def write_documents(
             yield separator.encode() + text if n else text
         yield tail.encode()
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[bytes]]]:
         rows = (row for batch in batches for row in zip(batch["file_name"].to_pylist(), batch["text"].to_pylist()))
         for name, document in groupby(rows, itemgetter(0)):
-            storage.write_whole(f"{folder}/{name}", framed(document))
-        yield from ()
+            yield name, framed(document)
 
     in_order = spread(records, "file_name").sortWithinPartitions("file_name", *order)
     encoded = in_order.select("file_name", F.col("text").cast("binary"))
-    encoded.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
+    write_named_files(encoded, folder, documents)
 
 
 def write_files(files: DataFrame, folder: str) -> None:
