@@ -2,7 +2,8 @@
 
 A folder holds:
 
-- ``shard-NNNNNN.rans``: blocks of whole documents in ascending order of their ids, each decodable alone.
+- ``shard-NNNNNN.rans``: blocks of whole documents in ascending order of their ids, each decodable alone, and then a
+  line feed, which lets Spark's own writer make the file.
 - ``checkpoints``: a Parquet table with each block's ``shard``, byte ``position`` and ``n_bytes``, the number of ids
   before it (``start``) and in it (``n_tokens``), and its least and greatest document id.
 - ``manifest.json``: the frequency table that all blocks share. It is written last and marks the folder as complete.
@@ -13,8 +14,9 @@ and a CRC-32 of all that.
 
 import json
 import struct
+import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -22,16 +24,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from roofatlas import storage
+from roofatlas.functions.text import scanned_file_name
 from roofatlas.llm.arrays import binary_column, flat_bytes, offsets_of, rebatched
 from roofatlas.llm.frames import PerWorker
 from roofatlas.llm.rans import Coder, scaled_frequencies
 from roofatlas.llm.shards import in_ordered_shards
 from roofatlas.llm.tokenizer import Encoder, TokenizerFile
+from roofatlas.operators.lookup import Lookup
 from roofatlas.operators.ordered import with_running_total
-from roofatlas.scratch import materialize, materialize_counted
+from roofatlas.scratch import materialize, materialize_measured, remove_own
+from roofatlas.sinks.named_files import write_named_files
+from roofatlas.sources.schemas import empty_table
 
 _MAGIC = b"rANS"
 # The magic bytes, the numbers of documents, lanes and words, and a CRC-32 of the decoded ids.
@@ -39,9 +44,8 @@ _HEADER = "<4sIIII"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("no_id", "?"), ("n_tokens", "<u4")])
 _CHECKSUM_BYTES = 4
-_CHECKPOINT = pa.schema(
-    [(name, pa.int64()) for name in ("shard", "position", "n_bytes", "n_tokens", "least_doc_id", "greatest_doc_id")]
-)
+_CHECKPOINT = "shard long, position long, n_bytes long, n_tokens long, least_doc_id long, greatest_doc_id long"
+_SHARD_NAME = "shard-%06d.rans"
 _BLOCKS_PER_TASK = 8
 
 
@@ -74,10 +78,6 @@ def decode_block(coder: Coder, block: bytes) -> tuple[pa.Array, np.ndarray, np.n
     return pa.array(documents["doc_id"].copy(), mask=documents["no_id"].copy()), ids, lengths
 
 
-def _shard_file(folder: str, shard: int) -> str:
-    return f"{folder}/shard-{shard:06}.rans"
-
-
 def _tokenized(docs: DataFrame, tokenizer: TokenizerFile, end_id: int, id_type: np.dtype) -> DataFrame:
     encoder = tokenizer.on_workers(docs.sparkSession)
 
@@ -102,27 +102,40 @@ def _id_counts(tokenized: DataFrame, n_ids: int, id_type: np.dtype) -> np.ndarra
     return totals
 
 
-def _write_shards(sharded: DataFrame, folder: str, coder: PerWorker, id_type: np.dtype, block_bytes: int) -> DataFrame:
-    """Stream each partition to a file and describe its blocks. A repeated task writes the same bytes again."""
+def _write_shards(
+    sharded: DataFrame, folder: str, coder: PerWorker, id_type: np.dtype, block_bytes: int, n_tokens: int
+) -> tuple[DataFrame, int]:
+    """Stream each partition to a file, and describe and count the blocks. A repeated task writes the same bytes."""
+    spark, listings = sharded.sparkSession, f"blocks-{uuid.uuid4().hex}"
 
-    def blocks(shard: int, batches: Iterator[pa.RecordBatch], checkpoints: list[dict]) -> Iterator[bytes]:
+    def blocks(shard: int, batches: Iterator[pa.RecordBatch], checkpoints: list[bytes]) -> Iterator[bytes]:
         position = 0
         for batch in batches:
             data, offsets = flat_bytes(batch["ids"])
             ids = data.view(id_type)
             block = encode_block(coder.get(), batch["doc_id"], ids, np.diff(offsets) // id_type.itemsize)
             values = shard, position, len(block), len(ids), *pc.min_max(batch["doc_id"]).as_py().values()
-            checkpoints.append(dict(zip(_CHECKPOINT.names, values)))
+            checkpoints.append(",".join("" if value is None else str(value) for value in values).encode() + b"\n")
             position += len(block)
             yield block
+        yield b"\n"
 
-    def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shard_files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterable[bytes]]]:
         for shard, own in groupby(rebatched(batches, "ids", block_bytes), lambda batch: batch["shard"][0].as_py()):
             checkpoints = []
-            storage.write_whole(_shard_file(folder, shard), blocks(shard, own, checkpoints))
-            yield pa.RecordBatch.from_pylist(checkpoints, _CHECKPOINT)
+            yield _SHARD_NAME % shard, blocks(shard, own, checkpoints)
+            yield f"{listings}/{shard}.csv", checkpoints
 
-    return sharded.mapInArrow(write_shard, from_arrow_schema(_CHECKPOINT))
+    try:
+        write_named_files(sharded, folder, shard_files)
+        location = storage.without_wildcards(f"{folder}/{listings}")
+        listed = spark.read.csv(location, _CHECKPOINT) if n_tokens else empty_table(spark, _CHECKPOINT)
+        listed, found = materialize_measured(listed, n_blocks=F.count("*"), n_tokens=F.sum("n_tokens"))
+    finally:
+        remove_own(f"{folder}/{listings}")
+    if (found["n_tokens"] or 0) != n_tokens:
+        raise RuntimeError(f"{folder} lacks some of the shards that were written; every executor must share it")
+    return listed, found["n_blocks"]
 
 
 def write_token_files(
@@ -146,21 +159,39 @@ def write_token_files(
     n_ids = max(Encoder(tokenizer).n_ids, end_id + 1)
     id_type = np.min_scalar_type(n_ids - 1)
     tokenized = materialize(_tokenized(docs, tokenizer, end_id, id_type), "zstd")
-    frequencies = scaled_frequencies(_id_counts(tokenized, n_ids, id_type))
+    counts = _id_counts(tokenized, n_ids, id_type)
+    frequencies = scaled_frequencies(counts)
 
     sharded, coder = in_ordered_shards(tokenized, "ids", shard_bytes), PerWorker(spark, Coder, frequencies)
-    blocks, n_blocks = materialize_counted(_write_shards(sharded, folder, coder, id_type, block_bytes))
+    blocks, n_blocks = _write_shards(sharded, folder, coder, id_type, block_bytes, int(counts.sum()))
     checkpoints = with_running_total(blocks, [], ["shard", "position"], "n_tokens")
     checkpoints.withColumnRenamed("before", "start").drop("total").write.parquet(f"{folder}/checkpoints")
     manifest = {"tokenizer": tokenizer.digest(), "end_id": end_id, "n_blocks": n_blocks}
     storage.write_json(f"{folder}/manifest.json", {**manifest, "frequencies": frequencies.tolist()})
 
 
+def _read_block(folder: str, checkpoint: dict) -> bytes:
+    system, path = storage.resolve(f"{folder}/{_SHARD_NAME % checkpoint['shard']}")
+    with system.open_input_file(path) as file:
+        return file.read_at(checkpoint["n_bytes"], checkpoint["position"])
+
+
+def _blocks_through_spark(folder: str, checkpoints: DataFrame) -> DataFrame:
+    """The ``start`` and ``block`` of each checkpoint. Spark reads a shard whole, but only those that are needed."""
+    by_shard = checkpoints.groupBy(F.format_string(_SHARD_NAME, "shard").alias("name"))
+    places = Lookup.of(by_shard.agg(F.collect_list(F.struct("start", "position", "n_bytes")).alias("places")))
+    files = [storage.without_wildcards(f"{folder}/{name}") for (name,) in places.rows.select("name").collect()]
+    shards = checkpoints.sparkSession.read.load(files, "binaryFile").withColumn("name", scanned_file_name())
+    placed = places.join(shards, ["name"]).select("content", F.inline("places"))
+    return placed.select("start", F.substring("content", F.col("position") + 1, F.col("n_bytes")).alias("block"))
+
+
 def read_token_files(spark: SparkSession, folder: str, doc_ids: tuple[int, int] | None = None) -> DataFrame:
     """Each document's ``doc_id``, ``start``, ``n_tokens`` and ``ids`` (little-endian, unsigned, 32 bits).
 
     ``start`` is the number of ids in all documents before it. With `doc_ids`, only the documents from the first to
-    the second id are returned, and only their blocks are read. A damaged block fails the job.
+    the second id are returned, and only their blocks are read, or their shards in a store that only Spark can open.
+    A damaged block fails the job.
     """
     folder = storage.qualified(spark, folder)
     manifest = json.loads(storage.read_text(f"{folder}/manifest.json"))
@@ -168,9 +199,7 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: tuple[int, int]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for checkpoint in (row for batch in batches for row in batch.to_pylist()):
-            system, path = storage.resolve(_shard_file(folder, checkpoint["shard"]))
-            with system.open_input_file(path) as file:
-                block = file.read_at(checkpoint["n_bytes"], checkpoint["position"])
+            block = checkpoint["block"] if "block" in checkpoint else _read_block(folder, checkpoint)
             documents, ids, lengths = decode_block(coder.get(), block)
             offsets = offsets_of(lengths)
             columns = [documents, checkpoint["start"] + offsets[:-1], lengths, binary_column(ids, offsets)]
@@ -180,6 +209,9 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: tuple[int, int]
     if doc_ids:
         checkpoints = checkpoints.where(F.col("greatest_doc_id") >= doc_ids[0])
         checkpoints = checkpoints.where(F.col("least_doc_id") <= doc_ids[1])
-    shared_out = checkpoints.repartition(manifest["n_blocks"] // _BLOCKS_PER_TASK + 1, "start")
+    if storage.opens_in_tasks(folder):
+        shared_out = checkpoints.repartition(manifest["n_blocks"] // _BLOCKS_PER_TASK + 1, "start")
+    else:
+        shared_out = _blocks_through_spark(folder, checkpoints)
     documents = shared_out.mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
     return documents.where(F.col("doc_id").between(*doc_ids)) if doc_ids else documents

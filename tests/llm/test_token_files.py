@@ -9,11 +9,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
+from roofatlas.llm import token_files
 from roofatlas.llm.queries import TRAINING_TOKENIZER, token_file_contents
 from roofatlas.llm.rans import Coder, scaled_frequencies
 from roofatlas.llm.token_files import decode_block, encode_block, read_token_files, write_token_files
 from roofatlas.llm.tokenizer import TokenizerFile
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, rows_of, spark_only
 from tests.llm.corpora import frame, library_ids, odd_rows, packed, prose
 
 
@@ -70,3 +71,26 @@ def test_query_reads_back_files_that_are_as_small_as_the_entropy_allows(spark, s
 def test_empty_table(spark, tmp_path):
     write_token_files(frame(spark, []), tmp_path, TokenizerFile.load(TRAINING_TOKENIZER), 1)
     assert read_token_files(spark, tmp_path).collect() == []
+
+
+def test_a_store_that_only_spark_opens_gets_the_same_files(spark, tmp_path):
+    rows, tokenizer = odd_rows() + [(100 + n, prose(n, 200)) for n in range(30)], TokenizerFile.load(TRAINING_TOKENIZER)
+    local, remote = tmp_path / "local", tmp_path / "remote"
+    store = spark_only(spark, remote)
+    for folder in (local, store):
+        write_token_files(frame(spark, rows), folder, tokenizer, 1, 15_000, 2500)
+    shards = {file.name: file.read_bytes() for file in local.glob("*.rans")}
+    assert len(shards) > 1
+    assert {file.name: file.read_bytes() for file in remote.glob("*.rans")} == shards
+    assert not any(tmp_path.glob("*/blocks-*"))
+    for doc_ids in (None, (110, 120), (1000, 2000)):
+        assert_same_rows(read_token_files(spark, store, doc_ids), rows_of(read_token_files(spark, local, doc_ids)))
+
+
+def test_a_lost_shard_is_noticed(spark, tmp_path, monkeypatch):
+    write = token_files.write_named_files
+    monkeypatch.setattr(token_files, "write_named_files", lambda rows, *rest: write(rows.where("shard > 0"), *rest))
+    docs = frame(spark, [(n, prose(n, 200)) for n in range(4)])
+    with pytest.raises(RuntimeError, match="lacks some of the shards"):
+        write_token_files(docs, tmp_path, TokenizerFile.load(TRAINING_TOKENIZER), 1, 500)
+    assert not (tmp_path / "manifest.json").exists()
