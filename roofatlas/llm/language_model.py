@@ -23,8 +23,14 @@ from roofatlas.llm.frames import PerWorker, shuffle_partitions
 from roofatlas.llm.split_table import Head, KeyFilter, SplitTable
 from roofatlas.llm.suffix_tree import SuffixTree, sequence_keys, walk
 from roofatlas.llm.words import LOWER_CASED, Words
-from roofatlas.operators.lookup import salted_join
-from roofatlas.scratch import materialize, materialize_measured, short_lived_scratch, short_lived_shuffles
+from roofatlas.operators.lookup import rows_per_task, salted_join
+from roofatlas.scratch import (
+    materialize,
+    materialize_bucketed,
+    materialize_measured,
+    short_lived_scratch,
+    short_lived_shuffles,
+)
 
 # The token after each text, the symbol of all rare words, and the one before each text. Other symbols are word hashes.
 _END_TOKEN, _RARE, _START = range(3)
@@ -34,7 +40,7 @@ _COUNTING_BYTES = 16 << 20
 _COUNTS_PER_BATCH = 1 << 15
 # A token ends one sequence of each length, so one task adds up about this many partial counts at most.
 _TOKENS_PER_BUCKET = 1 << 20
-# The text that is scored at once. Every portion shuffles the model's tables again, so beyond a few, portions grow.
+# The text that is scored at once. Every portion reads the model's tables again, so beyond a few, portions grow.
 PORTION_BYTES = 256 << 20
 _MOST_PORTIONS = 8
 _TALLY = "array<struct<key: long, times: long>>"
@@ -73,6 +79,15 @@ class LanguageModel:
     weights: SplitTable
 
 
+@dataclass(frozen=True)
+class _Tails:
+    """Where scoring finds what is not broadcast: the count ``n`` of a token's ``key``, and a key's ``weight``."""
+
+    tokens: DataFrame
+    weights: DataFrame
+    is_bucketed: bool = False
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = Words.of(texts, LOWER_CASED)
     return np.insert(words.hashes().view(np.int64), words.bounds[1:], _END_TOKEN), offsets_of(words.counts + 1)
@@ -99,9 +114,9 @@ def _tallies(texts: np.ndarray, keys: np.ndarray, n_texts: int) -> pa.Array:
     return list_column(items, offsets_of(np.bincount(texts, minlength=n_texts)))
 
 
-def _join_tallies(numbered: DataFrame, tallies: str, table: DataFrame) -> DataFrame:
+def _join_tallies(numbered: DataFrame, tallies: str, table: DataFrame, is_bucketed: bool = False) -> DataFrame:
     # A key that was rare in training may still be in any share of these texts.
-    return salted_join(numbered.select("number", F.inline(tallies)), table, ["key"])
+    return salted_join(numbered.select("number", F.inline(tallies)), table, ["key"], is_bucketed=is_bucketed)
 
 
 def _with_tail_words(docs: DataFrame, lexicon: SplitTable) -> DataFrame:
@@ -249,13 +264,27 @@ def _scored_with_heads(docs: DataFrame, model: LanguageModel, heads: PerWorker)
     return texts.mapInArrow(score, f"{sums}, other_tokens {_TALLY}, other_keys {_TALLY}")
 
 
-def _score_portion(docs: DataFrame, model: LanguageModel, heads: PerWorker) -> DataFrame:
+def _begin_portion(docs: DataFrame, model: LanguageModel, heads: PerWorker) -> DataFrame:
     # The numbers are stored before anything depends on them.
-    scored = materialize(_scored_with_heads(docs, model, heads).withColumn("number", F.monotonically_increasing_id()))
+    return materialize(_scored_with_heads(docs, model, heads).withColumn("number", F.monotonically_increasing_id()))
+
+
+def _in_buckets(tails: _Tails, scored: DataFrame) -> _Tails:
+    """Store the tails in buckets that each fit one task, as do their lookups from a portion like `scored`."""
+
+    def stored(table: DataFrame, tallies: str) -> DataFrame:
+        n_rows, n_asked = table.count(), scored.agg(F.sum(F.size(tallies))).first()[0] or 0
+        n_buckets = max(n_rows, n_asked) // rows_per_task(table) + 1
+        return materialize_bucketed(table, n_buckets, "key") if n_rows else table
+
+    return _Tails(stored(tails.tokens, "other_tokens"), stored(tails.weights, "other_keys"), is_bucketed=True)
+
+
+def _score_portion(scored: DataFrame, model: LanguageModel, tails: _Tails) -> DataFrame:
     times = F.col("times")
     gain = times * F.log10(F.col("n") / model.pseudo_count + 1)
-    tokens = _join_tallies(scored, "other_tokens", model.vocabulary.toDF("key", "n"))
-    weights = _join_tallies(scored, "other_keys", model.weights.tail)
+    tokens = _join_tallies(scored, "other_tokens", tails.tokens, tails.is_bucketed)
+    weights = _join_tallies(scored, "other_keys", tails.weights, tails.is_bucketed)
     terms = tokens.select("number", times.alias("n"), gain.alias("gain")).unionByName(
         weights.select("number", (times * F.col("weight")).alias("weight")), allowMissingColumns=True
     )
@@ -280,6 +309,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, portion_bytes: int = PORT
 
     A text's lookups can take several times its size on disk. So the rows are scored in portions, each of which frees
     its lookups before the next begins. `docs` is read again for each, and must give the same rows every time.
+    For several portions, the model's tables are first stored in buckets, so that no portion shuffles them.
     """
     spark, texts = docs.sparkSession, docs.select(F.col("doc_id").cast("long"), "text")
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -287,8 +317,12 @@ def score_texts(docs: DataFrame, model: LanguageModel, portion_bytes: int = PORT
     number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_portions))
     *earlier, last = (texts.where(number == n) for n in range(n_portions))
     heads, scores = PerWorker(spark, tuple, (model.lexicon.head, model.weights.head)), []
+    tails = _Tails(model.vocabulary.toDF("key", "n"), model.weights.tail)
     with short_lived_shuffles(spark):
         for portion in earlier:
             with short_lived_scratch() as lasting:
-                scores.append(lasting(materialize, _score_portion(portion, model, heads)))
-        return reduce(DataFrame.union, scores, _score_portion(last, model, heads))
+                scored = _begin_portion(portion, model, heads)
+                if not tails.is_bucketed:
+                    tails = lasting(_in_buckets, tails, scored)
+                scores.append(lasting(materialize, _score_portion(scored, model, tails)))
+        return reduce(DataFrame.union, scores, _score_portion(_begin_portion(last, model, heads), model, tails))

@@ -1,5 +1,6 @@
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -12,7 +13,8 @@ from roofatlas.llm.count_blocks import pack_counts, sum_counts
 from roofatlas.llm.language_model import Learning, score_texts, train_language_model
 from roofatlas.llm.queries import language_model_scores
 from roofatlas.llm.suffix_tree import walk
-from tests.helpers import as_cluster, assert_same_rows, physical_plan, rows_of
+from roofatlas.operators.lookup import ROWS_PER_TASK_SETTING
+from tests.helpers import as_cluster, assert_same_rows, physical_plan, rows_of, settings
 from tests.llm.corpora import fold, frame, lower_ascii, odd_rows, words_of
 
 
@@ -202,3 +204,22 @@ def test_portions_give_the_same_scores_and_free_their_lookups(spark, chain_model
     assert_same_rows(scored, list(tree_scores(rows, [(n, chain(n)) for n in range(300)], prior=10.0)))
     tables = [spark.read.parquet(str(folder)).columns for folder in tmp_path.glob("roofatlas-*/*")]
     assert tables.count(scored.columns) == 2 and sum("other_keys" in columns for columns in tables) == 1
+
+
+@pytest.fixture(scope="module")
+def joined_model(spark):
+    return train_language_model(frame(spark, [(n, chain(n)) for n in range(60)]), Learning(head_rows=7))
+
+
+@pytest.mark.parametrize("is_hot", [False, True], ids=["even keys", "hot keys"])
+def test_portions_do_not_shuffle_the_model(spark, joined_model, is_hot):
+    rows = [*((n % 15, chain(n)) for n in range(30)), (0, chain(0)), (None, None), (None, "unseen"), (7, "")]
+    with settings(spark, {ROWS_PER_TASK_SETTING: "10" if is_hot else "100"}):
+        scored = score_texts(frame(spark, rows), joined_model, portion_bytes=6000)
+    plan = physical_plan(scored)
+    assert joined_model.weights.n_tail and ("_salt" in plan) == is_hot
+    # The joins to the vocabulary and to the weights each shuffle one side only.
+    assert len(re.findall(r"SortMergeJoin \[key#\d+L\]", plan)) == 2
+    assert len(re.findall(r"Exchange hashpartitioning\(key#\d+L, \d+\)", plan)) == 2
+    assert_same_rows(scored, list(tree_scores(rows, [(n, chain(n)) for n in range(60)])))
+    assert all(table.isTemporary for table in spark.catalog.listTables())
