unit_accumulation: build the distance index without shuffling every place

Symptom: The query shuffled 58 MB for 0.02 GB of unit scores.
Evidence: Two of its four shuffles only prepared the search: 19 MB to merge places that were distinct already, and 8 MB to count every cube in order to find the crowded ones.
Fix: within_distance accepts sites that are merged already. It finds crowds by counting pools of cubes first, and then only the cubes of crowded pools, which gives the same crowds.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 387 -> 339 s, shuffle 1.96 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 226 -> 107 MB; at 6 GB of input CPU 2207 -> 2073 s, shuffle 12.81 -> 5.22 GB, spill 0.00 -> 0.00 GB, read 8.51 -> 8.68 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 400 -> 364 s, shuffle 1.97 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 226 -> 107 MB.

@@ -25,6 +25,8 @@ _DEFAULT_CROWD = 1024
 # Inner cubes are opened only on a probe's rim, where about half of their sites are measured in vain.
 _INNER_CROWD = 16
 _SMALLEST_CUBE_METRES = 1e-6
+# A pool of cubes holds this many times fewer sites than a crowd, on average.
+_POOLS_PER_CROWD = 8
 
 _AXES = ("x", "y", "z")
 _PROBE, _SITE, _CUBE, _INNER = ([f"_{role}_{axis}" for axis in _AXES] for role in ("probe", "site", "cube", "inner"))
@@ -50,6 +52,21 @@ def _chord(metres: float) -> float:
     return 2 * EARTH_RADIUS_METRES * math.sin(min(metres / (2 * EARTH_RADIUS_METRES), math.pi / 2))
 
 
+def _crowded(sites: DataFrame, group: Sequence[str], crowd: int) -> Lookup:
+    return Lookup.of(sites.groupBy(*group).agg(F.count("*").alias("_n")).where(F.col("_n") > crowd).drop("_n"))
+
+
+def _in_crowded_pools(sites: DataFrame, cube: Sequence[str], crowd: int) -> DataFrame:
+    """All sites of the crowded cubes, and a few others.
+
+    Counting by cube shuffles up to a row for each site. So cubes are pooled by hash and the pools are counted, since
+    only a crowded pool can hold a crowded cube.
+    """
+    n_pools = sites.count() * _POOLS_PER_CROWD // (crowd + 1) + 1
+    pooled = sites.withColumn("_pool", F.pmod(F.xxhash64(*cube), F.lit(n_pools)))
+    return _crowded(pooled, ["_pool"], crowd).join(pooled, ["_pool"], "left_semi")
+
+
 class _Level(NamedTuple):
     """The cubes of one size: the sites of those that hold few, and for the others the boxes of their inner cubes."""
 
@@ -69,7 +86,12 @@ class _SiteIndex:
 
     @classmethod
     def build(
-        cls, sites: DataFrame, metres: float, merge: Mapping[str, Callable[[str], Column]], by: Sequence[str]
+        cls,
+        sites: DataFrame,
+        metres: float,
+        merge: Mapping[str, Callable[[str], Column]],
+        by: Sequence[str],
+        are_merged: bool = False,
     ) -> "_SiteIndex":
         if metres <= 0:
             raise ValueError(f"The distance must be above 0, not {metres}")
@@ -77,11 +99,13 @@ class _SiteIndex:
         merged = [function(name).alias(name) for name, function in merge.items()]
         bounds = [F.expr(f"{pick}({site}) AS {site}_{pick}") for site in _SITE for pick in ("min", "max")]
         crowd, inner_size = int(sites.sparkSession.conf.get(CROWD_SETTING, str(_DEFAULT_CROWD))), reach / 2
-        sites = _with_cube(sites.withColumns(_in_space(_SITE)).groupBy(*by, *_SITE).agg(*merged), _CUBE, 4 * reach)
+        sites = sites.withColumns(_in_space(_SITE))
+        sites = sites.select(*by, *_SITE, *merge) if are_merged else sites.groupBy(*by, *_SITE).agg(*merged)
+        sites = _with_cube(sites, _CUBE, 4 * reach)
         while True:
             stored = Lookup.of(sites)
-            sizes = stored.rows.groupBy(*cube).agg(F.count("*").alias("_n"))
-            crowds = Lookup.of(sizes.where(F.col("_n") > crowd).drop("_n"))
+            # The sites of an inner cube are stored together, so they are counted before the shuffle.
+            crowds = _crowded(stored.rows if levels else _in_crowded_pools(stored.rows, cube, crowd), cube, crowd)
             if crowds.is_empty or inner_size < _SMALLEST_CUBE_METRES:
                 return cls(reach, list(merge), cube, [*levels, _Level(stored)])
             loose = Lookup.of(crowds.join(stored.rows, cube, "left_anti").sortWithinPartitions(*cube))
@@ -125,14 +149,16 @@ def within_distance(
     metres: float,
     merge: Mapping[str, Callable[[str], Column]],
     by: Sequence[str] = (),
+    are_merged: bool = False,
 ) -> DataFrame:
     """For each probe, rows that together stand for every site of its `by` group within `metres`, each site once.
 
     Both tables need a valid ``latitude`` and ``longitude``. A result row has the probe's columns and the `merge`
     columns of one or more sites, combined by their functions (such as ``F.sum`` or ``F.min``); sites that share a
-    row are themselves within `metres` of each other.
+    row are themselves within `metres` of each other. If the sites `are_merged` already, to one row for each group
+    and position, saying so saves a shuffle.
     """
-    index = _SiteIndex.build(sites, metres, merge, by)
+    index = _SiteIndex.build(sites, metres, merge, by, are_merged)
     return index.search(probes, F.lit(index.reach)).drop("distance")
 
 

@@ -64,7 +64,7 @@ def unit_accumulation(spark: SparkSession, source: str, metres: float = 200.0) -
     """For every insured place, the same insurer's units and low-scoring roofs within a distance."""
     places = materialize(counted_units(read_units(spark, source)).groupBy("carrier", *_POSITION).agg(*unit_counts()))
     probes = places.select("carrier", *_POSITION, F.col("count").alias("n_here"))
-    near = within_distance(probes, places, metres, {"count": F.sum, "n_low": F.sum}, by=["carrier"])
+    near = within_distance(probes, places, metres, {"count": F.sum, "n_low": F.sum}, by=["carrier"], are_merged=True)
     return near.groupBy(*probes.columns).agg(F.sum("count").alias("n_near"), F.sum("n_low").alias("n_low_near"))
 
 
