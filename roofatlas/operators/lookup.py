unit_accumulation: shuffle places by block when they are too many to broadcast

Symptom: Once the places outgrow the broadcast limit, the query shuffled 157 MB for 0.02 GB of unit scores (both runs with the limit at 1 MiB, to take that path).
Evidence: Each place was repeated for every cube that it reaches, with its derived coordinates, before the shuffle: 1.88 million rows and 102 MB for 555,160 places.
Fix: Shuffle both sides by blocks of cubes, and derive the coordinates and cubes afterwards. Hot blocks are salted, and the number of tasks follows the number of places.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 387 -> 339 s, shuffle 1.96 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 226 -> 107 MB; at 6 GB of input CPU 2207 -> 2073 s, shuffle 12.81 -> 5.22 GB, spill 0.00 -> 0.00 GB, read 8.51 -> 8.68 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 400 -> 364 s, shuffle 1.97 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 226 -> 107 MB.

@@ -20,6 +20,8 @@ _WORD = 8
 
 # Gives the join columns of a random share of the facts.
 KeySampler = Callable[[float], DataFrame]
+# Joins facts to a lookup, given the columns on which they must agree.
+Joiner = Callable[[DataFrame, DataFrame, list[str]], DataFrame]
 
 
 def rows_per_task(df: DataFrame) -> int:
@@ -110,19 +112,21 @@ def salted_join(
     how: str = "inner",
     sample_keys: KeySampler | None = None,
     is_bucketed: bool = False,
+    join: Joiner | None = None,
 ) -> DataFrame:
     """A join by shuffle, with each hot key of the facts spread over as many tasks as its rows need.
 
     Those keys are found in a sample of the facts; where they are costly to compute, pass `sample_keys` to draw it
     before the costly steps. If the lookup `is_bucketed` by `on`, only the rows of hot keys leave their buckets; they
-    are joined apart, for which both tables are read once more.
+    are joined apart, for which both tables are read once more. A `join` takes the place of the plain merge join.
     """
+    join = join or (lambda left, right, keys: left.join(right.hint("merge"), keys, how))
     on, sample_keys = list(on), sample_keys or (lambda share: facts.select(*on).sample(share, seed=0))
     # Keys are compared by hash, so that null is a key like any other. A collision only salts one key more.
     key = F.xxhash64(*(F.col(name).try_cast(dict(facts.dtypes)[name]) for name in on))
     hot_keys = _hot_keys(sample_keys, key, rows_per_task(facts))
     if hot_keys.is_empty:
-        return facts.join(lookup.hint("merge"), on, how)
+        return join(facts, lookup, on)
     # A list too long to broadcast is joined by shuffle, where adaptive execution splits the skewed partitions.
     hot = F.broadcast(hot_keys.rows) if hot_keys.is_small else hot_keys.rows.hint("merge")
     facts, lookup = facts.withColumn("_key", key), lookup.withColumn("_key", key)
@@ -135,11 +139,11 @@ def salted_join(
     salted = facts.join(hot, "_key", kept).withColumn("_salt", salt)
     copies = lookup.join(hot, "_key", kept).withColumn("_salt", F.explode(F.sequence(F.lit(0), n_tasks - 1)))
     salted, copies = (side.drop("_key", "_tasks") for side in (salted, copies))
-    joined = salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    joined = join(salted, copies, [*on, "_salt"]).drop("_salt")
     if not is_bucketed:
         return joined
     others = facts.join(hot, "_key", "left_anti").drop("_key")
-    return joined.unionByName(others.join(lookup.drop("_key").hint("merge"), on, how))
+    return joined.unionByName(join(others, lookup.drop("_key"), on))
 
 
 def with_group_values(df: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:

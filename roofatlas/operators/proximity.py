@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from roofatlas.functions.positions import EARTH_RADIUS_METRES, unit_vector
 from roofatlas.operators.computed import spread
-from roofatlas.operators.lookup import Lookup
+from roofatlas.operators.lookup import Lookup, rows_per_task, salted_join
 from roofatlas.scratch import materialize
 
 CROWD_SETTING = "spark.roofatlas.sitesPerCube"
@@ -27,9 +27,13 @@ _INNER_CROWD = 16
 _SMALLEST_CUBE_METRES = 1e-6
 # A pool of cubes holds this many times fewer sites than a crowd, on average.
 _POOLS_PER_CROWD = 8
+# A block is 2³ of the largest cubes wide: few probes reach beyond their own, and its loose sites still fit one task.
+_BLOCK_BITS = 3
+_MOST_CUBES_PER_PROBE = 8
 
 _AXES = ("x", "y", "z")
 _PROBE, _SITE, _CUBE, _INNER = ([f"_{role}_{axis}" for axis in _AXES] for role in ("probe", "site", "cube", "inner"))
+_BLOCK = [f"_block_{axis}" for axis in _AXES]
 
 
 def _in_space(names: Sequence[str]) -> dict[str, Column]:
@@ -40,6 +44,13 @@ def _with_cube(sites: DataFrame, names: Sequence[str], size: float) -> DataFrame
     return sites.selectExpr("*", *(f"floor({site} / {size}D) AS {name}" for site, name in zip(_SITE, names)))
 
 
+def _for_each(df: DataFrame, names: Sequence[str], spans: Sequence[Sequence[str]]) -> DataFrame:
+    """Repeat the rows for all numbers from the first to the last of each span."""
+    for name, (first, last) in zip(names, spans):
+        df = df.selectExpr("*", f"explode(sequence({first}, {last})) AS {name}")
+    return df
+
+
 def _length(parts: Sequence[str]) -> Column:
     return F.expr(f"sqrt({' + '.join(f'{part} * {part}' for part in parts)})")
 
@@ -114,20 +125,58 @@ class _SiteIndex:
             sites = _descend(sites).repartition(*cube).sortWithinPartitions(*cube)
             crowd, inner_size = min(crowd, _INNER_CROWD), inner_size / 4
 
+    @property
+    def _spans(self) -> list[list[str]]:
+        """On each axis, the first and the last of the largest cubes that a probe reaches."""
+        return [[f"floor(({probe} {sign} _reach) / {4 * self.reach}D)" for sign in "-+"] for probe in _PROBE]
+
+    def _join_by_block(self, probes: DataFrame, located: dict[str, Column], sites: DataFrame) -> DataFrame:
+        """Join probes to the `sites` in the largest cubes that they reach, with neither side broadcast.
+
+        A probe reaches several cubes but mostly one block. So it is shuffled to its blocks, and only there is given
+        the `located` columns and repeated for its cubes.
+        """
+        by, bits = self.cube[: -len(_CUBE)], _BLOCK_BITS
+        n_tasks = sites.count() * _MOST_CUBES_PER_PROBE // rows_per_task(sites) + 1
+        n_tasks = max(n_tasks, int(sites.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        blocks = [[f"{end} >> {bits}" for end in span] for span in self._spans]
+        cubes = [
+            (f"greatest({first}, {block} << {bits})", f"least({last}, (({block} + 1) << {bits}) - 1)")
+            for block, (first, last) in zip(_BLOCK, self._spans)
+        ]
+
+        def in_cubes(rows: DataFrame) -> DataFrame:
+            return _for_each(rows.withColumns(located), _CUBE, cubes)
+
+        def join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+            # Sides partitioned by id are joined in place. Partitioned by hash, they would be shuffled again by cube.
+            task = F.pmod(F.hash(*keys), F.lit(n_tasks))
+            left, right = (side.withColumn("_task", task).repartitionById(n_tasks, "_task") for side in (left, right))
+            on = [*_CUBE, "_task", *(key for key in keys if key not in _BLOCK)]
+            return in_cubes(left).join(right.drop(*_BLOCK).hint("merge"), on)
+
+        sent = _for_each(probes.withColumns(located), _BLOCK, blocks).drop(*located)
+        filed = sites.withColumns({block: F.shiftright(cube, bits) for block, cube in zip(_BLOCK, _CUBE)})
+        return salted_join(
+            sent, filed, [*by, *_BLOCK], sample_keys=lambda share: in_cubes(sent.sample(share, seed=0)), join=join
+        )
+
     def search(self, probes: DataFrame, reach: Column, opens_all: bool = False) -> DataFrame:
         """The sites and whole boxes within each probe's `reach`. A box's ``distance`` is that of its far corner."""
         columns, axes, found = probes.columns, list(zip(_PROBE, _SITE)), []
-        probes = probes.withColumns({**_in_space(_PROBE), "_reach": reach})
-        for probe, name in zip(_PROBE, _CUBE):
-            first, last = (f"floor(({probe} {sign} _reach) / {4 * self.reach}D)" for sign in "-+")
-            probes = probes.selectExpr("*", f"explode(sequence({first}, {last})) AS {name}")
+        given, located = probes, {**_in_space(_PROBE), "_reach": reach}
+        probes = _for_each(given.withColumns(located), _CUBE, self._spans)
 
         to_site = _length([f"({probe} - {site})" for probe, site in axes])
         near = _length([f"greatest({site}_min - {probe}, {probe} - {site}_max, 0D)" for probe, site in axes])
         far = _length([f"greatest({site}_max - {probe}, {probe} - {site}_min)" for probe, site in axes])
         is_whole = F.lit(not opens_all) & (far <= F.col("_reach"))
         for level in self.levels:
-            pairs = level.loose.join(probes, self.cube).where(to_site <= F.col("_reach"))
+            if level is self.levels[0] and not level.loose.is_small:
+                pairs = self._join_by_block(given, located, level.loose.rows)
+            else:
+                pairs = level.loose.join(probes, self.cube)
+            pairs = pairs.where(to_site <= F.col("_reach"))
             found.append(pairs.select(*columns, *self.values, to_site.alias("distance")))
             if level.crowds:
                 # The probes around a crowd are few for the work that they cause, and may all lie in one file.
